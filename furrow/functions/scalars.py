@@ -29,6 +29,18 @@ def map_category(value: Column, groups: Mapping[str, Sequence[str]], default: st
     return F.coalesce(*listed, F.lit(default))
 
 
+def position_in(values: Sequence, value: Column) -> Column:
+    """Where ``value`` stands in a list, counted from 0; null if it is not there."""
+    place = F.array_position(F.lit(list(values)), value) if values else F.lit(0)
+    return (F.nullifzero(place) - 1).cast("int")
+
+
+def entry_at(values: Sequence, position: Column, type_if_empty: str = "int") -> Column:
+    """The entry of a list at a position counted from 0; null if there is none."""
+    listed = F.lit(list(values)) if values else F.array().cast(f"array<{type_if_empty}>")
+    return F.get(listed, position.cast("int"))
+
+
 def stratum_key(columns: Sequence[str], separator: str = "_") -> Column:
     """The columns as one text; null if any of them is, so that no two strata merge."""
     parts = [part for name in columns for part in (F.lit(separator), F.col(name).cast("string"))]

@@ -29,13 +29,26 @@ def to_records(pieces: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarr
     return np.frombuffer(b"".join(pieces.to_pylist()), record)
 
 
-def pack_by(labels: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct labels, and a BINARY column that packs the records of each."""
+def pack_by(labels: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The distinct labels, their counts, and a BINARY column that packs the records of each."""
     order = np.argsort(labels, kind="stable")
     distinct, starts = _runs(labels[order])
-    offsets = np.append(starts, len(order)).astype(np.int32) * records.itemsize
+    bounds = np.append(starts, len(order))
+    offsets = (bounds * records.itemsize).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).tobytes())]
-    return distinct, pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+    return distinct, np.diff(bounds), pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+
+
+def rebatched(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches gathered into tables of about ``rows`` rows."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.Table.from_batches(pending).combine_chunks()
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()
 
 
 def positions_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -4,11 +4,14 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from furrow.functions.sql_text import quoted
+from furrow.session import task_slots
+
 # Categories, classes, strata and folds become plan literals, so there cannot be arbitrarily many.
 MAX_LISTED = 10_000
 
@@ -41,6 +44,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, share out rows that too few files would leave to few cores."""
+    slots = task_slots(df.sparkSession)
+    return df if df.isStreaming or len(df.inputFiles()) >= slots else df.repartition(slots)
+
+
+def dealt(df: DataFrame, keys: Sequence[str], turn: Column, tasks: int) -> GroupedData:
+    """Group by ``keys``, dealing the groups to ``tasks`` in the order of ``turn``.
+
+    For few, costly groups: hashing would leave some tasks with several and others with none, and
+    adaptive execution, which looks only at bytes, would merge them all into one.
+    """
+    numbered = df.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, "_task").groupBy(*keys, "_task")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Per key, the greatest combination of the ``recency`` columns, with null lowest.
 
@@ -50,7 +69,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -
     return newest.select(*keys, "_newest.*")
 
 
-def fingerprints(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, a ``fingerprint`` that changes with its rows but not with their order."""
-    total = F.sum(F.xxhash64(*df.columns).cast("decimal(20, 0)"))
-    return df.groupBy(*by).agg(F.concat_ws(":", F.count("*"), total).alias("fingerprint"))
+def fingerprint(df: DataFrame) -> str:
+    """A text that changes with the rows, but not with their order."""
+    total = F.sum(content_hash(df, df.columns).cast("decimal(20, 0)"))
+    return df.agg(F.concat_ws(":", F.count("*"), total)).first()[0]
+
+
+def content_hash(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of the columns, blind to the rounding that the order of a sum can change."""
+    coarser = {"double": "float", "array<double>": "array<float>"}
+    kinds = dict(df.dtypes)
+    content = [f"CAST({quoted(n)} AS {coarser.get(kinds[n], kinds[n])})" for n in columns]
+    return F.expr(f"xxhash64({int(seed)}L, {', '.join(content)})")

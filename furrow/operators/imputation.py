@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_null_safe
+from furrow.operators.joins import join_null_safe, settled
 
 NO_LEVEL = "none"
 
@@ -24,7 +24,7 @@ def fill_with_group_mean(
         mean = F.avg(column)
     else:
         mean = F.try_divide(F.sum(F.col(column) * F.col(weight)), F.sum(weight))
-    means = df.dropna(subset=column).groupBy(*by).agg(mean.alias("_mean"))
+    means = settled(df.dropna(subset=column).groupBy(*by).agg(mean.alias("_mean")))
     filled = join_null_safe(df, means, by, "left").withColumn(column, F.coalesce(column, "_mean"))
     return filled.drop("_mean")
 

@@ -1,6 +1,6 @@
-"""Equi-joins and cogroups for null keys and for hot keys.
+"""Equi-joins and cogroups for null keys, hot keys and per-group summaries.
 
-None of them forces a broadcast: Spark picks one when it has measured that a side is small.
+None of them forces a broadcast: Spark picks one when it knows that a side is small.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,10 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import quoted
+from furrow.operators.frames import local_frame
 from furrow.session import task_slots
+from furrow.sources.scratch import materialize
 
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
+INLINE_ROWS = 10_000
+
+
+def settled(summary: DataFrame, inline_rows: int = INLINE_ROWS) -> DataFrame:
+    """Compute a summary now, so that a join with it is planned from its true size.
+
+    Left lazy, it would make Spark shuffle the other side before finding out that it need not. Up
+    to ``inline_rows`` rows become part of the plan and are broadcast. More are stored, and a join
+    with a stored table is one whose hot keys adaptive execution can split.
+    """
+    few = summary.limit(inline_rows + 1).collect()
+    if len(few) > inline_rows:
+        return materialize(summary)
+    return local_frame(summary.sparkSession, few, summary.schema)
 
 
 def join_null_safe(
@@ -67,9 +83,9 @@ def cogroup_in_lanes(
     *,
     load: Column,
     spread_by: str,
-    partitions: int,
+    tasks: int,
 ) -> DataFrame:
-    """Call ``function(probes, held)`` per key, where ``held`` is bounded and probes are not.
+    """Call ``function(probes, held)`` per key that has both. Only ``held`` must be bounded per key.
 
     ``load`` is the share of one call that a probe takes up. A key with more is served by several
     lanes, each with its own copy of the held rows, among which probes are dealt by ``spread_by``.
@@ -81,8 +97,12 @@ def cogroup_in_lanes(
 
     def grouped(df: DataFrame, lane: Column):
         laned = df.join(crowded, list(keys), "left").select(*df.columns, lane.alias("_lane"))
-        return laned.repartition(partitions, *keys, "_lane").groupBy(*keys, "_lane")
+        return laned.repartition(tasks, *keys, "_lane").groupBy(*keys, "_lane")
+
+    def matched(some_probes: pa.Table, its_held: pa.Table) -> pa.Table:
+        both = len(some_probes) and len(its_held)
+        return function(some_probes, its_held) if both else pa.table({})
 
     dealt = grouped(probes, F.pmod(F.xxhash64(spread_by), lanes))
     copied = grouped(held, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.cogroup(copied).applyInArrow(function, schema)
+    return dealt.cogroup(copied).applyInArrow(matched, schema)

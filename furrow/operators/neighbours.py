@@ -18,6 +18,7 @@ from furrow.functions.scalars import haversine_km
 from furrow.operators.batches import to_matrix, vectors_by_group, with_vector_result
 from furrow.operators.box_tree import BoxTree, PointIndex
 from furrow.operators.distances import METRICS
+from furrow.operators.frames import spread
 from furrow.operators.joins import cogroup_in_lanes
 from furrow.session import task_slots
 from furrow.sources.scratch import materialize, with_stable_ids
@@ -130,7 +131,9 @@ def _broadcast_join(
     def find(group: int, vectors: np.ndarray) -> pa.Array | None:
         return held[group].neighbours(vectors, slack) if group in held else None
 
-    return with_vector_result(queries, find, vector_col, group_col, "neighbours", NEIGHBOURS_TYPE)
+    return with_vector_result(
+        spread(queries), find, vector_col, group_col, "neighbours", NEIGHBOURS_TYPE
+    )
 
 
 def _cell_join(
@@ -142,13 +145,13 @@ def _cell_join(
     trees = _outline_cells(search, thinned)
     cells = materialize(_with_home_cell(thinned.drop("copy"), trees, search.metric))
     _measure_cells(trees, cells, width)
-    partitions = 2 * max(task_slots(probes.sparkSession), rows // search.cell_rows)
+    tasks = 2 * max(task_slots(probes.sparkSession), rows // search.cell_rows)
 
     housed = _with_home_cell(probes, trees, search.metric).withColumn("radius", F.lit(math.inf))
-    at_home = materialize(_search_cells(search, housed, cells, partitions))
+    at_home = materialize(_search_cells(search, housed, cells, tasks))
     kth = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
     visits = _visits(at_home.withColumn("radius", kth).drop("neighbours"), trees, search)
-    found = at_home.unionByName(_search_cells(search, visits, cells, partitions))
+    found = at_home.unionByName(_search_cells(search, visits, cells, tasks))
 
     entries = found.select("_query", F.explode("neighbours").alias("entry"))
     place = F.row_number().over(Window.partitionBy("_query").orderBy("entry"))
@@ -215,13 +218,11 @@ def _visits(probes: DataFrame, trees: dict[int, BoxTree], search: NeighbourSearc
 
 
 def _search_cells(
-    search: NeighbourSearch, probes: DataFrame, cells: DataFrame, partitions: int
+    search: NeighbourSearch, probes: DataFrame, cells: DataFrame, tasks: int
 ) -> DataFrame:
     metric, k, slack = search.metric, search.k, search.slack
 
     def find(visitors: pa.Table, cell: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return pa.table({})
         radius = METRICS[metric].cost(visitors["radius"].to_numpy())
         found = _HeldPoints(cell, metric, k).neighbours(to_matrix(visitors["vector"]), slack, radius)
         kept = visitors.select(["_query", "group", "vector", "cell"])
@@ -235,5 +236,5 @@ def _search_cells(
         f"_query bigint, group int, vector array<double>, cell bigint, neighbours {NEIGHBOURS_TYPE}",
         load=F.lit(1 / QUERIES_PER_LANE),
         spread_by="_query",
-        partitions=partitions,
+        tasks=tasks,
     )

@@ -1,20 +1,20 @@
 """Exact and estimated quantiles per group, and bands cut at them.
 
-Spark's ``percentile`` keeps all of a group's distinct values in one task. Here a mergeable sketch
-first brackets each quantile, and a second scan keeps only the values inside a bracket, reducing
-the rest to counts. That is exact, and shuffles well under a hundredth of a large group.
+Spark's ``percentile`` keeps all of a group's distinct values in one task. Here each scan only
+counts the values in a bounded number of slices, and the next scan looks inside the slice that
+holds the wanted rank. Two scans usually settle it, three for billions of rows; no row is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.sql_text import double, quoted
-from furrow.operators.joins import join_null_safe
+from furrow.operators.joins import join_null_safe, settled
 
-# The sketch's rank error is at most a group's size divided by this.
-SKETCH_ACCURACY = 10_000
+LEADING_BITS = 9
+SLICES = 4096
+SORTABLE_ROWS = 100_000
 
 
 def exact_quantiles(
@@ -22,59 +22,61 @@ def exact_quantiles(
     by: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    accuracy: int = SKETCH_ACCURACY,
+    sortable_rows: int = SORTABLE_ROWS,
 ) -> DataFrame:
     """Per group with values: their count ``n`` and one column per named quantile.
 
     Quantile p interpolates linearly at position ``p * (n - 1)`` of the sorted non-null values.
-    ``accuracy`` changes only how much work the second scan leaves, never the result.
+    ``sortable_rows`` changes only how far slices are narrowed before sorting, never the result.
     """
     values = df.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    runs = _sorted_runs(values, by, list(quantiles.values()), accuracy)
-    group = f"PARTITION BY {', '.join(map(quoted, by))}"
-    placed = runs.selectExpr(
-        "*",
-        f"sum(_rows) OVER ({group} ORDER BY _least ROWS UNBOUNDED PRECEDING) AS _end",
-        f"sum(_rows) OVER ({group}) AS n",
+    # A DECIMAL position is whole exactly when it should be; a DOUBLE can fall just short.
+    positions = {name: f"({p:.12f}BD * (n - 1))" for name, p in quantiles.items()}
+    ranks = [f"bigint({side}({at}))" for at in positions.values() for side in ("floor", "ceil")]
+    coarse = _count_slices(values, by, _leading_bits(F.col("_value")))
+    targets = settled(
+        coarse.withColumn("n", F.sum("_rows").over(Window.partitionBy(*by)))
+        .withColumn("_rank", F.expr(f"explode(array_distinct(array({', '.join(ranks)})))"))
+        .withColumn("_skip", F.col("_rank"))
+        .transform(_slice_with_rank)
     )
-    picks = [F.expr(_interpolated(p)).alias(name) for name, p in quantiles.items()]
-    return placed.groupBy(*by, "n").agg(*picks)
 
+    def narrowed(slice_of: str) -> DataFrame:
+        inside = join_null_safe(values, targets, by).where("_value BETWEEN _low AND _high")
+        slices = _count_slices(inside, [*by, "n", "_rank", "_skip"], F.expr(slice_of))
+        return _slice_with_rank(slices)
 
-def _sorted_runs(
-    values: DataFrame, by: Sequence[str], probabilities: list[float], accuracy: int
-) -> DataFrame:
-    """One row per distinct value near a quantile, and one per stretch of values between."""
-    margin = 2 / accuracy
-    ends = [min(1.0, max(0.0, p + side)) for p in probabilities for side in (-margin, margin)]
-    brackets = values.groupBy(*by).agg(
-        # In a small group the margin is less than the two ranks that interpolation needs.
-        (F.count("*") <= 3 * accuracy).alias("_small"),
-        _sketch("_value", ends, accuracy).alias("_ends"),
-    )
-    lows = range(0, len(ends), 2)
-    inside = " OR ".join(f"_value BETWEEN _ends[{low}] AND _ends[{low + 1}]" for low in lows)
-    stretch = " + ".join(f"int(_value > _ends[{low}])" for low in lows)
-    marked = join_null_safe(values, brackets, by).selectExpr(
-        "*", f"{stretch} AS _stretch", f"if(_small OR {inside}, _value, NULL) AS _exact"
-    )
-    return marked.groupBy(*by, "_stretch", "_exact").agg(
-        F.count("*").alias("_rows"), F.min("_value").alias("_least")
-    )
+    while not targets.where(f"_rows > {sortable_rows} AND _low < _high").isEmpty():
+        targets = settled(narrowed(f"floor(try_divide(_value - _low, _high - _low) * {SLICES})"))
+    picks = [_interpolated(at).alias(name) for name, at in positions.items()]
+    return narrowed("_value").groupBy(*by, "n").agg(*picks)
 
 
-def _interpolated(probability: float) -> str:
-    # A DECIMAL position is whole exactly when it should be; a DOUBLE can fall just short.
-    position = f"({probability:.12f}BD * (n - 1))"
-    below, above = (
-        f"min_by(_exact, if(_end > {rank}({position}), _end, NULL))" for rank in ("floor", "ceil")
+def _leading_bits(value: Column) -> Column:
+    """The value, scaled and rounded to a few bits (Veltkamp's split): slices for any range."""
+    scaled = value * 2.0**-60
+    widened = scaled * (2.0 ** (53 - LEADING_BITS) + 1)
+    return F.nanvl(widened - (widened - scaled), value)
+
+
+def _count_slices(values: DataFrame, by: Sequence[str], slice_of: Column) -> DataFrame:
+    """Per slice: its ``_rows``, their range, and how many of the group's rows come ``_before``."""
+    slices = values.groupBy(*by, slice_of.alias("_slice")).agg(
+        F.expr("count(*) AS _rows"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
-    return f"{below} + ({above} - {below}) * double({position} % 1)"
+    running = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_low"))
+    return slices.select(*by, "_rows", "_low", "_high", (running - F.col("_rows")).alias("_before"))
+
+
+def _slice_with_rank(slices: DataFrame) -> DataFrame:
+    """Keep the slice reached by passing over ``_skip`` rows, and count ``_skip`` from its start."""
+    entered = slices.withColumn("_skip", F.expr("_skip - _before")).drop("_before")
+    return entered.where("_skip >= 0 AND _skip < _rows")
 
 
-def _sketch(value: str, probabilities: Sequence[float], accuracy: int) -> Column:
-    listed = ", ".join(map(double, probabilities))
-    return F.expr(f"percentile_approx({quoted(value)}, array({listed}), {accuracy})")
+def _interpolated(position: str) -> Column:
+    below, above = (f"max(if(_rank = {end}({position}), _low, NULL))" for end in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * double({position} % 1)")
 
 
 def estimated_quantiles(
@@ -88,7 +90,7 @@ def estimated_quantiles(
 
     Each estimate is one of the values, at most ``rank_error * n`` ranks from the true quantile.
     """
-    sketch = _sketch(value, list(quantiles.values()), round(2 / rank_error))
+    sketch = F.percentile_approx(value, list(quantiles.values()), round(2 / rank_error))
     estimates = [sketch[index].alias(name) for index, name in enumerate(quantiles)]
     return (
         df.dropna(subset=value)

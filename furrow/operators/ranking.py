@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import double, quoted
-from furrow.operators.joins import join_null_safe
+from furrow.operators.frames import content_hash
+from furrow.operators.joins import join_null_safe, settled
 from furrow.session import task_slots
 
 BUCKETS_PER_SLOT = 8
@@ -29,6 +30,12 @@ def number_copies(df: DataFrame, output: str, chunk: int = COPIES_PER_CHUNK) ->
     return chunks.repartition(*df.columns, "_first").select(*df.columns, numbers.alias(output))
 
 
+def with_content_ids(df: DataFrame, output: str) -> DataFrame:
+    """Give each row a 64-bit id that depends only on its own content; identical rows differ too."""
+    copies = number_copies(df, "_copy")
+    return copies.select(*df.columns, content_hash(copies, copies.columns).alias(output))
+
+
 def with_shuffled_position(
     df: DataFrame, by: Sequence[str], seed: int, output: str, key: Sequence[str] | None = None
 ) -> DataFrame:
@@ -37,10 +44,7 @@ def with_shuffled_position(
     The ``key`` columns, by default all of them, must tell the rows apart.
     """
     key = key or df.columns
-    kinds = dict(df.dtypes)
-    # Doubles are hashed at single precision, so rounding in an upstream sum does not move a row.
-    content = [f"float({quoted(n)})" if kinds[n] == "double" else quoted(n) for n in key]
-    drawn = df.withColumn("_draw", F.expr(f"xxhash64({int(seed)}L, {', '.join(content)})"))
+    drawn = df.withColumn("_draw", content_hash(df, key, seed))
     bits = (task_slots(df.sparkSession) * BUCKETS_PER_SLOT).bit_length()
     bucket = F.shiftright("_draw", 64 - bits)
     return _with_position(drawn, by, bucket, ["_draw", *key], output).drop("_draw")
@@ -72,7 +76,7 @@ def _with_position(
     keys = [*by, "_bucket"]
     bucketed = df.withColumn("_bucket", bucket)
     earlier = Window.partitionBy(*by).orderBy("_bucket")
-    offsets = (
+    offsets = settled(
         bucketed.groupBy(*keys)
         .agg(F.count("*").alias("_size"))
         .select(*keys, (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))

@@ -9,7 +9,7 @@ from furrow.operators.imputation import (
     level_means,
     with_fallback_mean,
 )
-from furrow.operators.joins import HotKeys, join_null_safe
+from furrow.operators.joins import HotKeys, join_null_safe, settled
 from furrow.plans.harvests import HARVEST_KEY, harvested, with_year
 from furrow.sources.tables import (
     MUNICIPALITIES,
@@ -50,7 +50,7 @@ def with_supplier_counts(municipalities: DataFrame, suppliers: DataFrame) -> Dat
     local = suppliers.groupBy("id_municipio").agg(F.count("*").alias("qtd_fertilizantes_mun"))
     statewide = suppliers.groupBy("uf").agg(F.count("*").alias("qtd_fertilizantes_uf"))
     joined = municipalities.join(local, "id_municipio", "left")
-    counted = join_null_safe(joined, statewide, ["uf"], "left")
+    counted = join_null_safe(joined, settled(statewide), ["uf"], "left")
     return counted.fillna(0, ["qtd_fertilizantes_mun", "qtd_fertilizantes_uf"])
 
 

@@ -136,7 +136,7 @@ def compute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feature_csv(outputs: Outputs) -> DataFrame:
     """The feature table that an earlier build finished writing."""
     path = outputs.data(FEATURE_CSV)
-    if not files.exists(outputs.spark, f"{path}/_SUCCESS"):
+    if not files.is_complete(outputs.spark, path):
         raise FileNotFoundError(f"No feature table at {path}. Run build_feature_table first.")
     schema = ", ".join(f"{name} {kind}" for name, kind in FEATURE_COLUMNS.items())
     return read_csv(outputs.spark, path, schema)
@@ -171,3 +171,9 @@ def build_feature_table(
         preview=[row.asDict() for row in first_rows],
     )
     return features
+
+
+def ensure_feature_csv(outputs: Outputs, data_dir: str) -> None:
+    """Build the feature table unless the output folder already holds a finished one."""
+    if not files.is_complete(outputs.spark, outputs.data(FEATURE_CSV)):
+        build_feature_table(outputs.spark, data_dir, outputs.root)

@@ -84,6 +84,12 @@ def _read_places(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return locate(*registers).select("id_municipio", "latitude", "longitude", "regiao"), weather
 
 
+def read_climates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered municipality with its region, its nearest station and the climate there."""
+    places, weather = _read_places(spark, data_dir)
+    return with_station(places, station_sites(places, climate_profiles(weather)))
+
+
 def _match_stations(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataFrame:
     places, weather = _read_places(spark, data_dir)
     sites = station_sites(places, weather.select("id_municipio").distinct())
@@ -112,9 +118,7 @@ def approx_nearest_station(spark: SparkSession, data_dir: str, slack: float = 0.
 
 def municipality_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality with the climate of its nearest station, gaps included."""
-    places, weather = _read_places(spark, data_dir)
-    matched = with_station(places, station_sites(places, climate_profiles(weather)))
-    return matched.select("id_municipio", STATION, STATION_KM, *CLIMATE)
+    return read_climates(spark, data_dir).select("id_municipio", STATION, STATION_KM, *CLIMATE)
 
 
 def station_distance_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Small control files on whichever file system holds the data (local, HDFS or an object store)."""
 
+import io
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether whatever wrote a folder got to the end, and left Spark's marker for that."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave that marker in a folder that was written in several steps."""
+    write_bytes(spark, f"{folder}/_SUCCESS", b"")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, hadoop_path = resolve(spark, folder)
@@ -27,28 +40,50 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The document that ``write_json`` stored."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, hadoop_path = resolve(spark, path)
     if not file_system.exists(hadoop_path):
         raise FileNotFoundError(path)
     stream = file_system.open(hadoop_path)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Store a document by renaming a finished draft, so that nobody reads half of it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Replace a small file by renaming a finished draft, so that nobody reads half of it."""
     file_system, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, ensure_ascii=False).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(file_system, draft, target, options)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document that ``write_json`` stored."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Replace a file with a JSON document on one line."""
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False).encode())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The arrays that ``write_arrays`` stored."""
+    return dict(np.load(io.BytesIO(read_bytes(spark, path))))
+
+
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Replace a file with named arrays in NumPy's ``npz`` format."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    write_bytes(spark, path, content.getvalue())

@@ -52,6 +52,10 @@ class Outputs:
             log.info("%s: %s = %s", name, label, value)
         files.write_json(self.spark, self.result(f"{name}.json"), figures)
 
+    def read_report(self, name: str) -> dict[str, Any]:
+        """The figures that ``report`` kept."""
+        return files.read_json(self.spark, self.result(f"{name}.json"))
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with the rows as Parquet, and return them as stored."""

@@ -5,14 +5,14 @@ Until then readers see the previous content. One job writes to a store at a time
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow.operators.frames import local_frame
+from furrow.operators.frames import distinct_values, latest_per_key, local_frame
 from furrow.sources import files
 
 
@@ -57,6 +57,25 @@ class SnapshotStore:
         files.write_json(self._spark, self._manifest_path, manifest)
         self._drop_superseded(manifest, previous)
 
+    def upsert(
+        self,
+        name: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        recency: Sequence[str],
+        notes: Mapping[str, Any] | None = None,
+    ) -> list | None:
+        """Keep, per key, the stored or new row that is greatest by the ``recency`` columns.
+
+        The order and repetition of updates therefore do not matter. Only the partitions that they
+        touch are rewritten, and these are returned.
+        """
+        column = self._layouts[name].partition_by
+        touched = distinct_values(updates, column) if column else None
+        versions = self.read(name, touched).unionByName(updates.select(*keys, *recency))
+        self.commit(notes, **{name: latest_per_key(versions, keys, recency)})
+        return touched
+
     def _manifest(self) -> dict[str, Any]:
         if files.exists(self._spark, self._manifest_path):
             return files.read_json(self._spark, self._manifest_path)

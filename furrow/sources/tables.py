@@ -20,10 +20,9 @@ class Table:
     columns: Mapping[str, str]
     accepts_csv: bool = False
 
-    @property
-    def schema(self) -> str:
-        """The declared columns as DDL."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+    def schema_with(self, **retyped: str) -> str:
+        """The declared columns as DDL, with the types of some replaced."""
+        return ", ".join(f"{name} {kind}" for name, kind in {**self.columns, **retyped}.items())
 
     def read_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every stored column, untouched. A missing table or declared column is an error."""
@@ -46,7 +45,8 @@ class Table:
         """The same rows as ``read``, as a stream of arriving files."""
         if not files.exists(spark, f"{data_dir}/{self.name}.parquet"):
             raise FileNotFoundError(f"Source table {self.name} is missing from {data_dir}.")
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema_with())
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return nan_as_null(reader.parquet(f"{data_dir}/{self.name}[.]parquet"))
 
