@@ -86,7 +86,7 @@ class IndicatorModel(_IndicatorColumns, Model):
         known = F.lit(True)
         for name, values in self.settings.categories.items():
             known &= F.col(name).cast("string").isin(values)
-        flags = F.array(*(F.col(name).cast("string") == v for name, v in self._indicated()))
+        flags = F.array(*(F.col(name).cast("string").eqNullSafe(v) for name, v in self._indicated()))
         indicators = F.when(known | self.settings.keep_unseen, flags.cast("array<int>"))
         return dataset.withColumn(self.settings.output_col, indicators)
 

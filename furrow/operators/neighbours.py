@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.scalars import haversine_km
-from furrow.operators.batches import to_matrix, vectors_by_group, with_vector_result
+from furrow.operators.batches import from_matrix, to_matrix, vectors_by_group, with_vector_result
 from furrow.operators.box_tree import BoxTree, PointIndex
 from furrow.operators.distances import METRICS
 from furrow.operators.frames import spread
@@ -64,7 +64,7 @@ class NeighbourSearch:
             (F.col(group_col) if group_col else F.lit(0)).cast("int").alias("group"),
             F.col(vector_col).alias("vector"),
         )
-        found = _cell_join(self, probes.dropna(), points, rows, width)
+        found = _cell_join(self, probes.dropna(), points, rows)
         return numbered.join(found, "_query", "left").drop("_query")
 
 
@@ -136,15 +136,13 @@ def _broadcast_join(
     )
 
 
-def _cell_join(
-    search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int, width: int
-) -> DataFrame:
+def _cell_join(search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int) -> DataFrame:
     # Identical points cannot be parted into cells, but only the first k of them can ever be chosen.
     copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id", "label"))
     thinned = materialize(points.withColumn("copy", copy).where(F.col("copy") <= search.k))
     trees = _outline_cells(search, thinned)
     cells = materialize(_with_home_cell(thinned.drop("copy"), trees, search.metric))
-    _measure_cells(trees, cells, width)
+    _measure_cells(trees, cells, search.metric)
     tasks = 2 * max(task_slots(probes.sparkSession), rows // search.cell_rows)
 
     housed = _with_home_cell(probes, trees, search.metric).withColumn("radius", F.lit(math.inf))
@@ -186,13 +184,15 @@ def _with_home_cell(df: DataFrame, trees: dict[int, BoxTree], metric: str) -> Da
     return with_vector_result(df, home, "vector", "group", "cell", "bigint").dropna(subset="cell")
 
 
-def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, width: int) -> None:
+def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) -> None:
     """Widen each cell's box from the sample's extent to that of all its points."""
+    embed, axes = METRICS[metric].embed, range(next(iter(trees.values())).low.shape[1])
+    spots = with_vector_result(cells, lambda _, own: from_matrix(embed(own)), "vector", "group", "spot")
     corners = [
-        F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in range(width))}) AS {end}")
+        F.expr(f"array({', '.join(f'{end}(spot[{axis}])' for axis in axes)}) AS {end}")
         for end in ("min", "max")
     ]
-    boxes = cells.groupBy("group", "cell").agg(*corners).toArrow()
+    boxes = spots.groupBy("group", "cell").agg(*corners).toArrow()
     for group, rows, low in vectors_by_group(boxes, "min", "group"):
         own = boxes.take(rows)
         trees[group].enclose(own["cell"].to_numpy(), low, to_matrix(own["max"]))

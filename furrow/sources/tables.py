@@ -12,7 +12,7 @@ from furrow.sources.text_formats import nan_as_null
 FILES_PER_BATCH = 1000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table kept as ``<name>.parquet``, which may be one file or a folder of files."""
 

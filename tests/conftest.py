@@ -32,6 +32,11 @@ def medium_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def empty_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

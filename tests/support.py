@@ -5,10 +5,13 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.sql import DataFrame, SparkSession
 
+from furrow.operators.frames import local_frame
 from furrow.sources import tables
 
 ALL_TABLES = (*tables.FEATURE_SOURCES, tables.VOTES, tables.SAMPLES)
@@ -37,6 +40,19 @@ def add_file(folder: Path, table: tables.Table, rows: pa.Table) -> str:
     return str(folder)
 
 
+def labelled_frame(spark: SparkSession, features, labels) -> DataFrame:
+    """Rows with the columns that learners read by default; whole-number labels are classes."""
+    labels = np.asarray(labels)
+    schema = f"row_id bigint, features array<double>, label {'int' if labels.dtype == int else 'double'}"
+    rows = zip(range(len(labels)), np.asarray(features, float).tolist(), labels.tolist())
+    return local_frame(spark, rows, schema)
+
+
+def outputs_of(model: Transformer, frame: DataFrame, column: str = "prediction") -> np.ndarray:
+    """What a model adds to each row of a ``labelled_frame``, in row order."""
+    return np.array([value for _, value in rows_of(model.transform(frame).select("row_id", column))])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over whichever source tables the folder has."""
     with duckdb.connect() as connection:
@@ -58,8 +74,8 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 
 def _sort_key(value) -> tuple:
-    if isinstance(value, float):
-        return (1, float(f"{value * math.pi:.7g}"))
+    if isinstance(value, (int, float)) and abs(value) < 2**31:
+        return (1, float(f"{value * math.pi:.8g}") / math.pi)
     if isinstance(value, list):
         return (1, [_sort_key(entry) for entry in value])
     return (0,) if value is None else (1, value)
