@@ -41,6 +41,11 @@ def entry_at(values: Sequence, position: Column, type_if_empty: str = "int") ->
     return F.get(listed, position.cast("int"))
 
 
+def group_number(group_col: str | None) -> Column:
+    """The row's ``group``; without a column for it, all rows are in group 0."""
+    return (F.col(group_col) if group_col else F.lit(0)).cast("int").alias("group")
+
+
 def stratum_key(columns: Sequence[str], separator: str = "_") -> Column:
     """The columns as one text; null if any of them is, so that no two strata merge."""
     parts = [part for name in columns for part in (F.lit(separator), F.col(name).cast("string"))]

@@ -1,11 +1,12 @@
 """Names and values as Spark SQL text.
 
-Fitted models become expressions with hundreds of terms. Handing Spark one string is much faster
-than building such an expression term by term from Python.
+Handing Spark one string is much faster than building an expression term by term from Python.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import Any
 
 
 def quoted(name: str) -> str:
@@ -20,8 +21,10 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
-def double_per_group(values: Sequence[float | None], group_col: str | None) -> str:
-    """The entry of ``values`` at the row's group number, or the only entry if there are no groups."""
-    if group_col is None or not values:
-        return double(values[0] if values else None)
-    return f"get(array({', '.join(map(double, values))}), {quoted(group_col)})"
+def per_group(values: Mapping[int, Any], kind: str, group_col: str | None) -> str:
+    """The numbers, of SQL type ``kind``, listed for the row's group, or for 0 if there are no groups.
+
+    They are given as JSON, which Spark folds into one constant.
+    """
+    listed = json.dumps([values.get(group) for group in range(max(values, default=0) + 1)])
+    return f"get(from_json('{listed}', 'array<{kind}>'), {quoted(group_col) if group_col else 0})"

@@ -4,14 +4,18 @@ They differ from Spark ML's own stages in their conventions: the first category
 than the last, deviations are the population's, and a gap stays null instead of failing the job.
 """
 
+import math
+from collections import defaultdict
+
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.scalars import entry_at, position_in
-from furrow.functions.sql_text import double_per_group, quoted
+from furrow.functions.scalars import entry_at, group_number, position_in
+from furrow.functions.sql_text import per_group, quoted
 from furrow.ml.stage import Setting, Stage
 from furrow.operators.frames import collect_bounded, distinct_values
+from furrow.operators.profiling import entry_moments
 
 
 class _LabelColumns(Stage):
@@ -91,60 +95,55 @@ class IndicatorModel(_IndicatorColumns, Model):
         return dataset.withColumn(self.settings.output_col, indicators)
 
 
-class _ScaledColumns(Stage):
+class Assembler(Stage, Transformer):
+    """Lines up numbers, then indicators, as one ARRAY<DOUBLE>; null if any part is null."""
+
     input_cols = Setting([], "the numeric columns")
-    output_cols = Setting(None, "their z-scores; by default they replace the input")
+    indicators_col = Setting(None, "an array to append")
+    output_col = Setting("features", "the feature array")
+    keep_gaps = Setting(False, "whether a null number gives a null entry instead of a null array")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        own = self.settings
+        numbers = [f"double({quoted(name)})" for name in own.input_cols]
+        usable = "true" if own.keep_gaps else " AND ".join(f"{n} IS NOT NULL" for n in numbers)
+        features = F.expr(f"if({usable}, array({', '.join(numbers)}), NULL)")
+        if own.indicators_col:
+            features = F.concat(features, F.col(own.indicators_col).cast("array<double>"))
+        return dataset.withColumn(own.output_col, features)
+
+
+class _ScaledColumns(Stage):
+    input_col = Setting("features", "an ARRAY<DOUBLE>")
+    output_col = Setting("features", "the same as z-scores")
+    leading = Setting(None, "how many entries to scale, leaving the rest as they are; None for all")
     group_col = Setting(None, "a number from 0; each group gets statistics of its own")
 
 
 class Standardizer(_ScaledColumns, Estimator):
-    """Learns each column's mean and population deviation, which is taken as 1 if it is constant."""
+    """Learns each entry's mean and population deviation, which is taken as 1 if it is constant."""
 
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
-        columns, group = list(map(quoted, self.settings.input_cols)), self.settings.group_col
-        # Sums of a constant can miss it by rounding, so constants are told by their extremes.
-        means = ", ".join(f"if(min({c}) = max({c}), min({c}), avg({c}))" for c in columns)
-        scales = ", ".join(f"if(min({c}) = max({c}), 1D, stddev_pop({c}))" for c in columns)
-        summary = dataset.groupBy((F.col(group) if group else F.lit(0)).alias("group")).agg(
-            F.expr(f"array({means}) AS means"), F.expr(f"array({scales}) AS scales")
-        )
-        found = {row.group: row for row in collect_bounded(summary, "groups")}
-        groups = [found.get(number) for number in range(max(found, default=0) + 1)]
-        fitted = {
-            figure: [[row and row[figure][index] for row in groups] for index in range(len(columns))]
-            for figure in ("means", "scales")
-        }
-        return self._copyValues(StandardizerModel(**fitted))
+        own, fitted = self.settings, defaultdict(list)
+        grouped = dataset.select(group_number(own.group_col), own.input_col)
+        for entry in entry_moments(grouped, own.input_col, ["group"]):
+            if own.leading is not None and entry.position >= own.leading:
+                fitted[entry.group].append([0.0, 1.0])
+            # Sums of a constant can miss it by rounding, so constants are told by their extremes.
+            elif entry.low == entry.high:
+                fitted[entry.group].append([entry.low, 1.0])
+            else:
+                fitted[entry.group].append([entry.mean, math.sqrt(entry.variance) or 1.0])
+        return self._copyValues(StandardizerModel(statistics=list(fitted.items())))
 
 
 class StandardizerModel(_ScaledColumns, Model):
-    """Adds z-scores; null where the value is null or the column had no training values."""
-
-    means = Setting([], "per column, each group's mean")
-    scales = Setting([], "per column, each group's deviation")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        own = self.settings
-        scores = [
-            f"try_divide({quoted(name)} - {double_per_group(means, own.group_col)},"
-            f" {double_per_group(scales, own.group_col)})"
-            for name, means, scales in zip(own.input_cols, own.means, own.scales)
-        ]
-        return dataset.withColumns(dict(zip(own.output_cols or own.input_cols, map(F.expr, scores))))
-
-
-class Assembler(Stage, Transformer):
-    """Lines up numbers, then indicators, as one ARRAY<DOUBLE>; null if any part is null."""
+    """Adds z-scores; null where the entry is null or had no training values."""
 
-    input_cols = Setting([], "the numeric columns")
-    indicators_col = Setting(None, "an array to append")
-    output_col = Setting("features", "the feature array")
+    statistics = Setting([], "each group's number, and the mean and deviation of each entry")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         own = self.settings
-        numbers = [f"double({quoted(name)})" for name in own.input_cols]
-        complete = " AND ".join(f"{number} IS NOT NULL" for number in numbers)
-        features = F.expr(f"if({complete}, array({', '.join(numbers)}), NULL)")
-        if own.indicators_col:
-            features = F.concat(features, F.col(own.indicators_col).cast("array<double>"))
-        return dataset.withColumn(own.output_col, features)
+        figures = per_group(dict(own.statistics), "array<array<double>>", own.group_col)
+        scores = f"zip_with({quoted(own.input_col)}, {figures}, (x, own) -> (x - own[0]) / own[1])"
+        return dataset.withColumn(own.output_col, F.expr(scores))

@@ -15,7 +15,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.scalars import entry_at, position_in
+from furrow.functions.scalars import entry_at, group_number, position_in
 from furrow.ml.stage import Setting, Stage
 from furrow.operators.frames import collect_bounded
 from furrow.operators.splits import SEED
@@ -84,7 +84,7 @@ class Learner(_ModelColumns, Estimator):
         own = self.settings
         label = F.col(own.label_col)
         rows = dataset.select(
-            (F.col(own.group_col) if own.group_col else F.lit(0)).cast("int").alias("group"),
+            group_number(own.group_col),
             F.col(own.key_col).cast("bigint").alias("key"),
             (label if self.classifies else label.cast("double")).alias("label"),
             F.col(own.features_col).alias("vector"),

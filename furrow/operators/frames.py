@@ -80,4 +80,6 @@ def content_hash(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Column
     coarser = {"double": "float", "array<double>": "array<float>"}
     kinds = dict(df.dtypes)
     content = [f"CAST({quoted(n)} AS {coarser.get(kinds[n], kinds[n])})" for n in columns]
-    return F.expr(f"xxhash64({int(seed)}L, {', '.join(content)})")
+    # The hash passes over nulls, so it has to be told where they are.
+    gaps = [f"{quoted(name)} IS NULL" for name in columns]
+    return F.expr(f"xxhash64({int(seed)}L, {', '.join(content + gaps)})")

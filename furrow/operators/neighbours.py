@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.scalars import haversine_km
+from furrow.functions.scalars import group_number, haversine_km
 from furrow.operators.batches import from_matrix, to_matrix, vectors_by_group, with_vector_result
 from furrow.operators.box_tree import BoxTree, PointIndex
 from furrow.operators.distances import METRICS
@@ -59,11 +59,7 @@ class NeighbourSearch:
         if rows * (width + 3) * 8 <= self.broadcast_bytes:
             return _broadcast_join(self, queries, points, vector_col, group_col)
         numbered = with_stable_ids(queries, "_query")
-        probes = numbered.select(
-            "_query",
-            (F.col(group_col) if group_col else F.lit(0)).cast("int").alias("group"),
-            F.col(vector_col).alias("vector"),
-        )
+        probes = numbered.select("_query", group_number(group_col), F.col(vector_col).alias("vector"))
         found = _cell_join(self, probes.dropna(), points, rows)
         return numbered.join(found, "_query", "left").drop("_query")
 

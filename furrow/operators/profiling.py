@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import quoted
-from furrow.operators.frames import local_frame, union_all
+from furrow.operators.frames import collect_bounded, local_frame, union_all
 from furrow.operators.quantiles import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MAX_MOMENTS = 1_000_000
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,6 +62,14 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def entry_moments(df: DataFrame, array_col: str, by: Sequence[str]) -> list[Row]:
+    """``n``, ``mean``, ``variance``, ``low`` and ``high``, sorted by group and array ``position``."""
+    entries = df.select(*by, F.posexplode(array_col).alias("position", "x"))
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    moments = entries.groupBy(*by, "position").agg(*(f("x").alias(n) for n, f in figures.items()))
+    return sorted(collect_bounded(moments, "entries over all groups", MAX_MOMENTS))
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for each ordered pair of columns, over the ``n`` rows that have both.
 

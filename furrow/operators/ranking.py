@@ -1,10 +1,12 @@
 """Row numbers within groups of any size.
 
-A window over a group puts the whole group in one task. These operators cut the sort order into
-buckets, number the rows of each bucket separately and add the sizes of the buckets before it.
+A window over a group puts the whole group in one task. Here the sort order is cut into buckets;
+the rows of each bucket are numbered separately, and the sizes of the buckets before it are added.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +24,18 @@ COPIES_PER_CHUNK = 10_000
 def number_copies(df: DataFrame, output: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Number identical rows from 0, which makes every row unique whatever order they came in.
 
-    Copies are counted before the shuffle and written out again in chunks spread over the cluster.
+    Copies are counted before the shuffle. Those beyond a row's first ``chunk`` are written out
+    again in chunks that are spread over the cluster.
     """
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    chunks = counted.withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {chunk}L))"))
+    overflow = (
+        counted.where(F.col("_copies") > chunk)
+        .withColumn("_first", F.expr(f"explode(sequence({chunk}L, _copies - 1, {chunk}L))"))
+        .repartition(task_slots(df.sparkSession), *df.columns, "_first")
+    )
+    chunks = counted.withColumn("_first", F.lit(0)).unionByName(overflow)
     numbers = F.expr(f"explode(sequence(_first, least(_first + {chunk}, _copies) - 1))")
-    return chunks.repartition(*df.columns, "_first").select(*df.columns, numbers.alias(output))
+    return chunks.select(*df.columns, numbers.alias(output))
 
 
 def with_content_ids(df: DataFrame, output: str) -> DataFrame:
@@ -36,27 +44,62 @@ def with_content_ids(df: DataFrame, output: str) -> DataFrame:
     return copies.select(*df.columns, content_hash(copies, copies.columns).alias(output))
 
 
-def with_shuffled_position(
-    df: DataFrame, by: Sequence[str], seed: int, output: str, key: Sequence[str] | None = None
-) -> DataFrame:
-    """Number each group's rows from 0 in a pseudo-random order set by ``seed`` and their key.
-
-    The ``key`` columns, by default all of them, must tell the rows apart.
-    """
-    key = key or df.columns
-    drawn = df.withColumn("_draw", content_hash(df, key, seed))
-    bits = (task_slots(df.sparkSession) * BUCKETS_PER_SLOT).bit_length()
-    bucket = F.shiftright("_draw", 64 - bits)
-    return _with_position(drawn, by, bucket, ["_draw", *key], output).drop("_draw")
-
-
-def with_sorted_position(df: DataFrame, by: Sequence[str], key: str, output: str) -> DataFrame:
-    """Number each group's rows from 0 in the order of a unique numeric key."""
-    buckets = min(task_slots(df.sparkSession) * BUCKETS_PER_SLOT, MAX_RANGE_BUCKETS)
-    shares = [index / buckets for index in range(1, buckets)]
-    bounds = sorted(set(df.approxQuantile(key, shares, 0.25 / buckets)))
-    bucket = F.expr(_binary_search(f"double({quoted(key)})", bounds, 0, len(bounds)))
-    return _with_position(df, by, bucket, [key], output)
+@dataclass(frozen=True)
+class Ordering:
+    """Each group's rows in some ``order``, along which their ``_bucket`` never decreases."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def shuffled(cls, df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> "Ordering":
+        """A pseudo-random order, drawn from ``seed`` and the first of the columns of a unique key."""
+        bits = (task_slots(df.sparkSession) * BUCKETS_PER_SLOT).bit_length()
+        drawn = df.withColumn("_draw", content_hash(df, key[:1], seed))
+        return cls(drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits)), by, ["_draw", *key])
+
+    @classmethod
+    def sorted(cls, df: DataFrame, by: Sequence[str], key: str) -> "Ordering":
+        """The order of a unique numeric key."""
+        buckets = min(task_slots(df.sparkSession) * BUCKETS_PER_SLOT, MAX_RANGE_BUCKETS)
+        shares = [index / buckets for index in range(1, buckets)]
+        bounds = sorted(set(df.approxQuantile(key, shares, 0.25 / buckets)))
+        bucket = F.expr(_binary_search(f"double({quoted(key)})", bounds, 0, len(bounds)))
+        return cls(df.withColumn("_bucket", bucket), by, [key])
+
+    def sizes(self) -> DataFrame:
+        """The ``_size`` of each group."""
+        return self._buckets.where("_offset = 0").select(*self.by, "_size")
+
+    def numbered(self) -> DataFrame:
+        """The rows with their ``_position`` from 0, and their group's ``_size``."""
+        return self._numbered(self._buckets)
+
+    def flag_first(self, quota: Column, output: str) -> DataFrame:
+        """The rows, with whether each is among the first ``quota`` of its group.
+
+        Only the bucket in which a quota ends is sorted. All other rows stay where they are.
+        """
+        buckets = self._buckets.withColumn("_quota", quota)
+        straddling = buckets.where("_quota > _offset AND _quota <= _offset + _rows")
+        last = self._numbered(straddling).where("_position = _quota - 1")
+        limits = settled(last.select(*self.by, F.struct(*self.order).alias("_last")))
+        within = F.coalesce(F.struct(*self.order) <= F.col("_last"), F.lit(False))
+        return join_null_safe(self.rows, limits, self.by, "left").withColumn(output, within)
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        group = Window.partitionBy(*self.by)
+        counts = self.rows.groupBy(*self.by, "_bucket").agg(F.count("*").alias("_rows"))
+        offset = F.sum("_rows").over(group.orderBy("_bucket")) - F.col("_rows")
+        return settled(counts.withColumns({"_offset": offset, "_size": F.sum("_rows").over(group)}))
+
+    def _numbered(self, buckets: DataFrame) -> DataFrame:
+        keys = [*self.by, "_bucket"]
+        within = F.row_number().over(Window.partitionBy(*keys).orderBy(*self.order))
+        joined = join_null_safe(self.rows, buckets, keys)
+        return joined.withColumn("_position", F.col("_offset") + within - 1)
 
 
 def _binary_search(value: str, bounds: Sequence[float], low: int, high: int) -> str:
@@ -67,20 +110,3 @@ def _binary_search(value: str, bounds: Sequence[float], low: int, high: int) ->
     lower = _binary_search(value, bounds, low, middle)
     upper = _binary_search(value, bounds, middle + 1, high)
     return f"if({value} <= {double(bounds[middle])}, {lower}, {upper})"
-
-
-def _with_position(
-    df: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[str], output: str
-) -> DataFrame:
-    """``bucket`` must never decrease along ``order``."""
-    keys = [*by, "_bucket"]
-    bucketed = df.withColumn("_bucket", bucket)
-    earlier = Window.partitionBy(*by).orderBy("_bucket")
-    offsets = settled(
-        bucketed.groupBy(*keys)
-        .agg(F.count("*").alias("_size"))
-        .select(*keys, (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))
-    )
-    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    numbered = join_null_safe(bucketed, offsets, keys)
-    return numbered.select(*df.columns, (F.col("_offset") + within - 1).alias(output))

@@ -1,17 +1,17 @@
 """Train/test splits and folds of exact sizes that depend only on the rows and a seed."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from furrow.operators.frames import collect_bounded, local_frame
+from furrow.functions.scalars import entry_at, position_in
+from furrow.operators.frames import collect_bounded
 from furrow.operators.joins import join_null_safe
-from furrow.operators.ranking import number_copies, with_shuffled_position, with_sorted_position
+from furrow.operators.ranking import Ordering, with_content_ids
 from furrow.sources.scratch import materialize
 
 SEED = 42
@@ -42,81 +42,70 @@ def stratified_split(
     seed: int = SEED,
     min_stratum_rows: int = 1,
 ) -> DataFrame:
-    """Add ``split``, with each stratum's exact quota of test rows, and a unique ``row_id``.
+    """Add ``split``, with each stratum's exact quota of test rows, and a 64-bit ``row_id``.
 
     Rows need no key: identical ones are drawn independently of each other. A stratum smaller than
     ``min_stratum_rows`` is an error.
     """
-    rows = materialize(number_copies(df, "_copy"))
-    sizes = _stratum_sizes(rows, stratum)
-    too_small = [name for name, size in sizes.items() if size < min_stratum_rows]
-    if too_small:
+    # Rows that differ only in the last digits of a number share an id; the exact hash orders them.
+    keyed = with_content_ids(df, "row_id").withColumn("_exact", F.xxhash64(*df.columns))
+    ordering = Ordering.shuffled(materialize(keyed), [stratum], ["row_id", "_exact"], seed)
+    sizes = _stratum_sizes(ordering)
+    if too_small := [name for name, size in sizes.items() if size < min_stratum_rows]:
         raise ValueError(f"Strata with fewer than {min_stratum_rows} rows: {too_small}.")
-    quotas = held_out_quotas(list(sizes.values()), test_share)
-    placed = with_shuffled_position(rows, [stratum], seed, "_position")
-    return _with_stratum_figures(placed, stratum, sizes, _quota=quotas).select(
-        *df.columns,
-        _side(F.col("_position") < F.col("_quota")),
-        (F.col("_start") + F.col("_position")).alias("row_id"),
-    )
+    return _with_split(ordering, sizes, test_share).select(*df.columns, "split", "row_id")
 
 
 def grouped_split(
     df: DataFrame, group: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split`` such that all rows of a group fall on one side; the share is of the groups."""
-    groups = materialize(df.select(group).distinct())
-    n_groups = groups.count()
-    quota = held_out_quotas([n_groups], test_share)[0] if n_groups else 0
-    placed = with_shuffled_position(groups, [], seed, "_position")
-    # Joining a stored table lets adaptive execution split a group that holds many of the rows.
-    sides = materialize(placed.select(group, _side(F.col("_position") < quota)))
-    return join_null_safe(df, sides, [group])
+    groups = materialize(df.select(group, F.lit(0).alias("_stratum")).distinct())
+    ordering = Ordering.shuffled(groups, ["_stratum"], [group], seed)
+    sides = _with_split(ordering, _stratum_sizes(ordering), test_share)
+    return join_null_safe(df, sides.select(group, "split"), [group])
 
 
 def shuffled_folds(
     df: DataFrame, key: str, folds: int, stratum: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Add a pseudo-random ``fold``. Sizes differ by at most one, overall and in each stratum."""
-    placed = with_shuffled_position(df, [stratum] if stratum else [], seed, "_position", [key])
-    turn = F.col("_position")
-    if stratum:
-        # Each stratum carries on dealing where the one before it stopped.
-        placed = _with_stratum_figures(placed, stratum, _stratum_sizes(df, stratum))
-        turn += F.col("_start")
-    return placed.select(*df.columns, (turn % folds).cast("int").alias("fold"))
+    layered = df.withColumn("_stratum", F.col(stratum) if stratum else F.lit(0))
+    ordering = Ordering.shuffled(layered, ["_stratum"], [key], seed)
+    sizes = _stratum_sizes(ordering)
+    # Each stratum carries on dealing where the one before it stopped.
+    start = _per_stratum("_stratum", sizes, accumulate(sizes.values(), initial=0))
+    fold = ((start + F.col("_position")) % folds).cast("int")
+    return ordering.numbered().select(*df.columns, fold.alias("fold"))
 
 
 def interleaved_folds(df: DataFrame, key: str, folds: int, stratum: str) -> DataFrame:
     """Add a ``fold`` by dealing each stratum's rows out in key order, one to each fold in turn."""
-    placed = with_sorted_position(df, [stratum], key, "_position")
-    return placed.select(*df.columns, (F.col("_position") % folds).cast("int").alias("fold"))
+    placed = Ordering.sorted(df, [stratum], key).numbered()
+    return placed.select(*df.columns, F.expr(f"int(_position % {folds}) AS fold"))
 
 
 def consecutive_folds(df: DataFrame, key: str, folds: int, stratum: str) -> DataFrame:
-    """Add a ``fold`` by cutting each stratum's rows, in key order, into stretches of equal length."""
-    placed = with_sorted_position(df, [stratum], key, "_position")
-    sized = _with_stratum_figures(placed, stratum, _stratum_sizes(df, stratum))
-    return sized.select(*df.columns, F.expr(f"int(_position * {folds} DIV _size) AS fold"))
+    """Add a ``fold`` by cutting each stratum's rows, in key order, into equally long stretches."""
+    placed = Ordering.sorted(df, [stratum], key).numbered()
+    return placed.select(*df.columns, F.expr(f"int(_position * {folds} DIV _size) AS fold"))
 
 
-def _side(is_test: Column) -> Column:
-    return F.when(is_test, TEST).otherwise(TRAIN).alias("split")
+def _with_split(ordering: Ordering, sizes: dict, test_share: float) -> DataFrame:
+    quota = _per_stratum(*ordering.by, sizes, held_out_quotas(list(sizes.values()), test_share))
+    flagged = ordering.flag_first(quota, "split")
+    return flagged.withColumn("split", F.when(F.col("split"), TEST).otherwise(TRAIN))
 
 
-def _stratum_sizes(df: DataFrame, stratum: str) -> dict:
+def _stratum_sizes(ordering: Ordering) -> dict:
     """Rows per stratum, in the strata's sort order with null first."""
-    counts = collect_bounded(df.groupBy(stratum).count(), "strata")
+    counts = collect_bounded(ordering.sizes(), "strata")
     return dict(sorted(counts, key=lambda row: (row[0] is not None, row[0])))
 
 
-def _with_stratum_figures(
-    df: DataFrame, stratum: str, sizes: dict, **more: Sequence[int]
-) -> DataFrame:
-    """Attach each stratum's ``_size``, the ``_start`` of its rows among all, and ``more``."""
-    figures = {"_size": sizes.values(), "_start": accumulate(sizes.values(), initial=0), **more}
-    schema = StructType().add(stratum, df.schema[stratum].dataType)
-    for name in figures:
-        schema.add(name, LongType())
-    table = local_frame(df.sparkSession, zip(sizes, *figures.values()), schema)
-    return join_null_safe(df, table, [stratum])
+def _per_stratum(stratum: str, names: Iterable, figures: Iterable[int]) -> Column:
+    """The figure that is listed for the row's stratum."""
+    listed = dict(zip(names, figures))
+    of_null = listed.pop(None, 0)
+    named = entry_at(list(listed.values()), position_in(list(listed), F.col(stratum)))
+    return F.coalesce(named, F.lit(of_null))

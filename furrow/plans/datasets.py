@@ -16,6 +16,7 @@ from furrow.ml.encoding import (
 )
 from furrow.ml.stage import Stage, load_model, save_model
 from furrow.operators.frames import collect_bounded, union_all
+from furrow.operators.joins import settled
 from furrow.operators.splits import TEST, TRAIN, stratified_split
 from furrow.plans.bands import BAND, CUTS, band_cuts, with_band
 from furrow.plans.features import compute_features, ensure_feature_csv, read_feature_csv
@@ -90,25 +91,19 @@ def encoding_stages(categories: list[str] = CATEGORIES, keep_unseen: bool = Fals
     ]
 
 
-def scaling_stages() -> list[Stage]:
-    """The stages that go on to make ``scaled_features``. Indicators stay 0 and 1."""
-    scaled = [f"scaled_{name}" for name in NUMERIC_FEATURES]
-    return [
-        Standardizer(input_cols=NUMERIC_FEATURES, output_cols=scaled),
-        Assembler(input_cols=scaled, indicators_col="indicators", output_col="scaled_features"),
-    ]
-
-
 def split_and_encode(rows: DataFrame, task: str) -> TaskSet:
     """Split complete rows by the task's strata, and encode them by its training rows alone."""
     layered = rows.select(*MODEL_COLUMNS, stratum_key(STRATA[task]).alias("stratum"))
-    split = materialize(stratified_split(layered, "stratum", min_stratum_rows=2))
-    pipeline = Pipeline(stages=[*encoding_stages(), *scaling_stages()])
-    encoder = pipeline.fit(split.where(F.col("split") == TRAIN))
-    encoded = encoder.transform(split)
-    if unseen := encoded.where("indicators IS NULL").select(*CATEGORIES).first():
-        raise ValueError(f"A {task} test row has a category unseen in training: {unseen.asDict()}.")
-    return TaskSet(task, encoded, encoder)
+    split = stratified_split(layered, "stratum", min_stratum_rows=2)
+    scaler = Standardizer(output_col="scaled_features", leading=len(NUMERIC_FEATURES))
+    encoder, combinations = run_concurrently(
+        rows.sparkSession,
+        lambda: Pipeline(stages=[*encoding_stages(), scaler]).fit(split.where(split.split == TRAIN)),
+        lambda: settled(split.select(*CATEGORIES).distinct()),
+    )
+    if unseen := encoder.stages[0].transform(combinations).where("indicators IS NULL").first():
+        raise ValueError(f"A {task} test row has a category unseen in training: {unseen[:-1]}.")
+    return TaskSet(task, encoder.transform(split), encoder)
 
 
 def _labelled(task_set: TaskSet, cuts: DataFrame, classes: LabelEncoderModel) -> TaskSet:

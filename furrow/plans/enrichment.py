@@ -1,5 +1,7 @@
 """What zoning, suppliers, prices and satellites add to a harvest, and how their gaps are filled."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from furrow.operators.imputation import (
 )
 from furrow.operators.joins import HotKeys, join_null_safe, settled
 from furrow.plans.harvests import HARVEST_KEY, harvested, with_year
+from furrow.sources.scratch import materialize
 from furrow.sources.tables import (
     MUNICIPALITIES,
     NDVI,
@@ -45,13 +48,25 @@ def risk_means(zoning: DataFrame) -> DataFrame:
     )
 
 
-def with_supplier_counts(municipalities: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Add the number of fertilizer establishments in the municipality and in its state."""
-    local = suppliers.groupBy("id_municipio").agg(F.count("*").alias("qtd_fertilizantes_mun"))
-    statewide = suppliers.groupBy("uf").agg(F.count("*").alias("qtd_fertilizantes_uf"))
-    joined = municipalities.join(local, "id_municipio", "left")
-    counted = join_null_safe(joined, settled(statewide), ["uf"], "left")
-    return counted.fillna(0, ["qtd_fertilizantes_mun", "qtd_fertilizantes_uf"])
+class SupplierCounts(NamedTuple):
+    """The number of fertilizer establishments per municipality and per state."""
+
+    local: DataFrame
+    statewide: DataFrame
+
+    @classmethod
+    def of(cls, suppliers: DataFrame) -> "SupplierCounts":
+        """A state's count includes the establishments that name no municipality."""
+        return cls(
+            suppliers.groupBy("id_municipio").agg(F.expr("count(*) AS qtd_fertilizantes_mun")),
+            settled(suppliers.groupBy("uf").agg(F.expr("count(*) AS qtd_fertilizantes_uf"))),
+        )
+
+    def attach(self, municipalities: DataFrame) -> DataFrame:
+        """Add both counts, 0 where there is no establishment. A null state matches a null state."""
+        joined = municipalities.join(self.local, "id_municipio", "left")
+        counted = join_null_safe(joined, self.statewide, ["uf"], "left")
+        return counted.fillna(0, ["qtd_fertilizantes_mun", "qtd_fertilizantes_uf"])
 
 
 def price_means(prices: DataFrame) -> DataFrame:
@@ -60,9 +75,8 @@ def price_means(prices: DataFrame) -> DataFrame:
     return means.where("level != 'municipality' OR id_municipio IS NOT NULL")
 
 
-def with_price(crops_at_places: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the most local mean price that exists, and the ``price_level`` it comes from."""
-    means = price_means(prices)
+def with_price(crops_at_places: DataFrame, means: DataFrame) -> DataFrame:
+    """Add the most local of the ``price_means`` that exists, and its ``price_level``."""
     return with_fallback_mean(crops_at_places, means, PRICE_LEVELS, PRICE, "price_level")
 
 
@@ -87,7 +101,7 @@ def zoning_risk_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def fertilizer_supplier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fertilizer establishments every municipality, and its state, has."""
     municipalities, suppliers = read_tables(spark, data_dir, MUNICIPALITIES, SUPPLIERS)
-    return with_supplier_counts(municipalities.select("id_municipio", "uf"), suppliers)
+    return SupplierCounts.of(suppliers).attach(municipalities.select("id_municipio", "uf"))
 
 
 def price_level_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +122,8 @@ def price_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, PRODUCTION, MUNICIPALITIES, PRICES
     )
     grown = production.select(*CROP_AT_PLACE).distinct().join(municipalities, "id_municipio")
-    return with_price(grown, prices).select(*CROP_AT_PLACE, PRICE, "price_level")
+    priced = with_price(grown, materialize(price_means(prices)))
+    return priced.select(*CROP_AT_PLACE, PRICE, "price_level")
 
 
 def fill_ndvi_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,22 +110,24 @@ class FeatureBuild:
         hot, conditions = run_concurrently(
             self.spark, lambda: HotKeys.find(reports, "id_municipio"), self._growing_conditions
         )
-        names = self.of_crops(tables.CROPS).selectExpr("id_cultura", "nome_padronizado AS cultura")
-        # There is at most one name for each crop asked for.
-        named = with_year(reports).join(F.broadcast(names), "id_cultura")
-        seasons = enrichment.with_ndvi(named, self.sources[tables.NDVI.name], hot)
+        seasons = enrichment.with_ndvi(with_year(reports), self.sources[tables.NDVI.name], hot)
         return hot.join(seasons, conditions, CROP_AT_PLACE)
 
     def _growing_conditions(self) -> DataFrame:
         """Everything that depends on municipality and crop alone, so reports join it only once."""
-        places = geography.with_station(self._locations, self.stations)
-        supplied = enrichment.with_supplier_counts(places, self.sources[tables.SUPPLIERS.name])
-        crop = F.explode(F.lit(sorted(set(self.crops))).cast("array<bigint>"))
-        priced = enrichment.with_price(
-            supplied.withColumn("id_cultura", crop), self.of_crops(tables.PRICES)
+        names = self.of_crops(tables.CROPS).selectExpr("id_cultura", "nome_padronizado AS cultura")
+        places, suppliers, prices, risks = run_concurrently(
+            self.spark,
+            lambda: geography.with_station(self._locations, self.stations),
+            lambda: enrichment.SupplierCounts.of(self.sources[tables.SUPPLIERS.name]),
+            lambda: materialize(enrichment.price_means(self.of_crops(tables.PRICES))),
+            lambda: materialize(enrichment.risk_means(self.of_crops(tables.ZONING))),
         )
-        risks = enrichment.risk_means(self.of_crops(tables.ZONING)).select(*CROP_AT_PLACE, RISK)
-        return priced.join(risks, CROP_AT_PLACE, "left")
+        crop = F.explode(F.lit(sorted(set(self.crops))).cast("array<bigint>"))
+        # There is at most one name for each crop asked for.
+        grown = suppliers.attach(places).withColumn("id_cultura", crop)
+        priced = enrichment.with_price(grown.join(F.broadcast(names), "id_cultura"), prices)
+        return priced.join(risks.select(*CROP_AT_PLACE, RISK), CROP_AT_PLACE, "left")
 
 
 def compute_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,12 +61,12 @@ def test_indicators_drop_the_first_category_and_reject_unseen_ones(spark):
     assert [row.indicators for row in lenient.collect()][3:] == [[0, 0], [0, 0]]
 
 
-def test_scaler_uses_the_population_deviation(spark):
-    rows = [(x, 0.1, None) for x in (1, 2, 3, 6, None)]
-    train = local_frame(spark, rows, "x double, flat double, none double")
-    scaler = Standardizer(input_cols=train.columns).fit(train)
-    scaled = scaler.transform(local_frame(spark, [(4, 2.1, 1), (None, 0.1, 1)], train.schema))
-    assert_same_rows(scaled, [(1 / 3.5**0.5, 2, None), (None, 0, None)])
+def test_scaler_uses_the_population_deviation_and_can_leave_a_tail(spark):
+    rows = [([x, 0.1, None, x],) for x in (1, 2, 3, 6, None)]
+    train = local_frame(spark, rows, "features array<double>")
+    asked = local_frame(spark, zip([[4, 2.1, 1, 4], [None, 0.1, 1, 0], None]), train.schema)
+    scaled = Standardizer(leading=3).fit(train).transform(asked)
+    assert_same_rows(scaled, zip([[1 / 3.5**0.5, 2, None, 4], [None, 0, None, 0], None]))
 
 
 def test_assembled_features_are_null_if_a_part_is(spark):
@@ -107,7 +107,7 @@ def test_neighbour_weights_and_ties(spark):
 @each_learner
 def test_a_reloaded_pipeline_predicts_as_before(spark, frame, tmp_path, learner):
     raw = frame.selectExpr("row_id", "label", "nullif(features[0], 0) AS a", "features[1] AS b")
-    inputs = [Standardizer(input_cols=["a", "b"]), Assembler(input_cols=["a", "b"])]
+    inputs = [Assembler(input_cols=["a", "b"]), Standardizer()]
     model = Pipeline(stages=[*inputs, learner]).fit(raw)
     save_model(spark, f"{tmp_path}/model", model)
     asked = raw.withColumn("a", F.expr("if(row_id = 0, NULL, a)"))

@@ -69,10 +69,17 @@ def test_copies_are_numbered_across_chunks(rows):
 
 def test_sorted_positions_equal_a_plain_window(keyed):
     plain = F.row_number().over(Window.partitionBy("kind").orderBy("key")) - 1
-    found = ranking.with_sorted_position(keyed.repartition(5), ["kind"], "key", "position")
+    ordering = ranking.Ordering.sorted(keyed.repartition(5), ["kind"], "key")
+    found = ordering.numbered().select(*keyed.columns, "_position")
     assert rows_of(found) == rows_of(keyed.withColumn("position", plain))
 
 
+def test_flagging_the_first_rows_equals_numbering_them(keyed):
+    ordering, quota = ranking.Ordering.shuffled(keyed, ["kind"], ["key"], 1), F.expr("kind % 9 * 40")
+    flagged = ordering.flag_first(quota, "first").select("key", "first")
+    assert rows_of(flagged) == rows_of(ordering.numbered().select("key", F.col("_position") < quota))
+
+
 def spread_of(folds, count):
     sizes = [folds.count(fold) for fold in range(count)]
     return max(sizes) - min(sizes)
