@@ -13,7 +13,7 @@ from furrow.sources.outputs import Outputs, write_table
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()]
+    listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
     parser = argparse.ArgumentParser(
         prog="furrow",
         description="Run a job and show the start of its result.",
@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", help="the source tables; a later stage needs only --output")
     parser.add_argument("--output", help="where to keep the whole result and all the job stores")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many to show")
     return parser
 
 

@@ -22,7 +22,7 @@ def double(value: float | None) -> str:
 
 
 def per_group(values: Mapping[int, Any], kind: str, group_col: str | None) -> str:
-    """The numbers, of SQL type ``kind``, listed for the row's group, or for 0 if there are no groups.
+    """The numbers of SQL type ``kind`` listed for the row's group, or for 0 without groups.
 
     They are given as JSON, which Spark folds into one constant.
     """

@@ -9,6 +9,7 @@ from furrow.plans import (
     evaluation,
     exploration,
     features,
+    generalisation,
     geography,
     grading,
     grading_trials,
@@ -76,9 +77,10 @@ _ALL = (
     yield_models.forest_feature_importance,
     yield_models.actual_vs_predicted_grid,
     yield_models.forest_grid_search,
-    yield_models.score_new_season,
-    yield_models.boosting_error_curve,
-    yield_models.spatial_cross_validation,
+    generalisation.score_new_season,
+    generalisation.boosting_error_curve,
+    generalisation.spatial_cross_validation,
+    generalisation.split_leakage_effect,
     band_models.naive_bayes_band_model,
     band_models.knn_band_model,
     band_models.mlp_band_model,

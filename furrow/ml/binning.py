@@ -5,12 +5,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from furrow.functions.sql_text import per_group
 from furrow.ml.learner import GroupSummary, TrainingSet
-from furrow.ml.trees import BINS
-from furrow.operators.batches import rebatched, to_matrix, vectors_by_group
+from furrow.ml.trees import BINS, Tally
+from furrow.operators.batches import each_row, rebatched, to_matrix, vectors_by_group
 
 # The most rows that are ever gathered in one task. More are tallied wherever they lie.
 TASK_ROWS = 500_000
@@ -27,7 +28,7 @@ class Units(NamedTuple):
 
     @classmethod
     def of(cls, group: GroupSummary) -> "Units":
-        """As fine as lets the sum over all rows fit in 64 bits, up to 2^-32 of the labels' range."""
+        """2^-32 of the labels' range, or coarser if a sum over all rows would not fit 64 bits."""
         bits = min(32, 60 - group.rows.bit_length())
         return cls(group.mean, (group.high - group.low or 1) / 2**bits)
 
@@ -47,21 +48,18 @@ def bin_edges(train: TrainingSet) -> dict[int, np.ndarray]:
 
     As in Spark ML, the borders come from a bounded sample. Every row is then binned and used.
     """
-    if not train.groups:
-        return {}
-    sizes = [train.groups[g].rows if g in train.groups else 1 for g in range(max(train.groups) + 1)]
-    drawn = F.pmod(F.xxhash64("key"), F.lit(sizes)[F.col("group")]) < EDGE_SAMPLE_ROWS
 
     def borders(sample: pa.Table) -> pa.Table:
-        edges = np.stack([_feature_edges(values) for values in _single(to_matrix(sample["vector"]))])
+        edges = np.stack(list(map(_feature_edges, _coarsened(to_matrix(sample["vector"])))))
         return pa.table({"group": sample["group"][:1], "edges": [edges.tobytes()]})
 
-    sample = train.rows.where(drawn).select("group", "vector")
+    size = per_group({number: own.rows for number, own in train.groups.items()}, "bigint", "group")
+    sample = train.rows.where(f"pmod(xxhash64(key), {size}) < {EDGE_SAMPLE_ROWS}")
     found = sample.groupBy("group").applyInArrow(borders, "group int, edges binary").collect()
     return {group: np.frombuffer(edges).reshape(train.width, -1) for group, edges in found}
 
 
-def _single(vectors: np.ndarray) -> np.ndarray:
+def _coarsened(vectors: np.ndarray) -> np.ndarray:
     """Features as (feature, row), at a precision that the order of an upstream sum cannot move."""
     limit = np.finfo(np.float32).max
     return np.clip(vectors.T, -limit, limit).astype(np.float32).astype(float, order="C")
@@ -78,7 +76,7 @@ def _feature_edges(values: np.ndarray) -> np.ndarray:
 
 def to_codes(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bins of feature vectors, as (feature, row)."""
-    return np.uint8([np.searchsorted(own, values) for own, values in zip(edges, _single(vectors))])
+    return np.uint8(list(map(np.searchsorted, edges, _coarsened(vectors))))
 
 
 def to_blocks(
@@ -102,30 +100,33 @@ def to_blocks(
     return rows.where(F.col("group").isin(list(edges))).mapInArrow(pack, BLOCK_SCHEMA)
 
 
-def summed_cells(
+def tallies_by_tree(
     blocks: DataFrame,
-    tallies: Callable[[dict], Iterator[tuple[Sequence[int], np.ndarray, np.ndarray]]],
-    owner: Sequence[str],
-    n_stats: int,
-) -> DataFrame:
-    """Add up over all blocks the cells that ``tallies(block)`` yields with the tree that owns them.
+    count: Callable[[dict], Iterator[tuple[Sequence[int], Tally]]],
+    tree_key: Mapping[str, str],
+    n_targets: int,
+) -> GroupedData:
+    """Add up what ``count`` tallies in each block for each tree, whose key has the given types.
 
-    The shuffle is by cell, so even a node that holds every row is spread over all tasks.
+    The sums are shuffled by cell, so even a node that holds every row is spread over all tasks.
     """
-    stats = [f"sum{index}" for index in range(n_stats)]
-    names = [*owner, "cell", *stats]
+    sums = [f"sum{index}" for index in range(1 + n_targets)]
+    names = [*tree_key, "cell", *sums]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            for tree, cells, sums in tallies(block):
-                yield pa.record_batch([*(np.full(len(cells), n) for n in tree), cells, *sums], names)
+        for block in each_row(batches):
+            for key, own in count(block):
+                repeated = [np.full(len(own.cells), part) for part in key]
+                yield pa.record_batch([*repeated, own.cells, *own.sums], names)
 
     partial = blocks.mapInArrow(emit, ", ".join(f"{name} bigint" for name in names))
-    return partial.groupBy(*owner, "cell").agg(*(F.sum(name).alias(name) for name in stats))
+    typed = [F.col(name).cast(kind).alias(name) for name, kind in tree_key.items()]
+    cells = partial.groupBy(*typed, "cell").agg(*(F.sum(name).alias(name) for name in sums))
+    return cells.groupBy(*tree_key)
 
 
-def cells_of(summed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """One tree's rows of ``summed_cells`` as a tally again."""
-    ordered = summed.sort_by("cell")
+def as_tally(cells: pa.Table) -> Tally:
+    """One group of ``tallies_by_tree``."""
+    ordered = cells.sort_by("cell")
     sums = [ordered[name].to_numpy() for name in ordered.column_names if name.startswith("sum")]
-    return ordered["cell"].to_numpy(), np.stack(sums)
+    return Tally(ordered["cell"].to_numpy(), np.stack(sums))

@@ -63,7 +63,7 @@ class _IndicatorColumns(Stage):
 
 
 class IndicatorEncoder(_IndicatorColumns, Estimator):
-    """Learns one 0/1 indicator for each category of each column, but for the first in sort order."""
+    """Learns a 0/1 indicator for each category of each column except the first in sort order."""
 
     def _fit(self, dataset: DataFrame) -> "IndicatorModel":
         columns = list(self.settings.input_cols)
@@ -90,8 +90,8 @@ class IndicatorModel(_IndicatorColumns, Model):
         known = F.lit(True)
         for name, values in self.settings.categories.items():
             known &= F.col(name).cast("string").isin(values)
-        flags = F.array(*(F.col(name).cast("string").eqNullSafe(v) for name, v in self._indicated()))
-        indicators = F.when(known | self.settings.keep_unseen, flags.cast("array<int>"))
+        flags = [F.col(name).cast("string").eqNullSafe(value) for name, value in self._indicated()]
+        indicators = F.when(known | self.settings.keep_unseen, F.array(*flags).cast("array<int>"))
         return dataset.withColumn(self.settings.output_col, indicators)
 
 

@@ -36,7 +36,7 @@ class GroupSummary(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with the columns ``group``, ``key``, ``label`` and ``vector``, and what is known of them.
+    """Rows of ``group``, ``key``, ``label`` and ``vector``, and what is known about them.
 
     In classification ``label`` is a position in ``classes``; in regression ``classes`` is None.
     """

@@ -12,6 +12,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.sources import files
+from furrow.sources.scratch import write_parquet
 
 
 class Setting(Param):
@@ -73,7 +74,7 @@ class _StageWriter(MLWriter):
         if stage.arrays:
             files.write_arrays(self.sparkSession, f"{path}/arrays.npz", stage.arrays)
         if stage.table is not None:
-            stage.table.write.parquet(f"{path}/table")
+            write_parquet(stage.table, f"{path}/table")
         _write_metadata(self.sparkSession, path, stage, vars(stage.settings))
 
 
@@ -101,8 +102,9 @@ class _PipelineWriter(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         spark, stages = self.sparkSession, self.pipeline.stages
+        folder = f"{path}/stages"
         for index, stage in enumerate(stages):
-            own = PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), f"{path}/stages")
+            own = PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), folder)
             stage.write().session(spark).save(own)
         settings = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
         _write_metadata(spark, path, self.pipeline, settings)
@@ -111,7 +113,8 @@ class _PipelineWriter(MLWriter):
 
 def _write_metadata(spark: SparkSession, path: str, saved: Params, settings: Mapping) -> None:
     kind = f"{type(saved).__module__}.{type(saved).__name__}"
-    files.write_json(spark, f"{path}/metadata", {"class": kind, "uid": saved.uid, "paramMap": settings})
+    metadata = {"class": kind, "uid": saved.uid, "paramMap": settings}
+    files.write_json(spark, f"{path}/metadata", metadata)
 
 
 def save_model(spark: SparkSession, path: str, *stages: Transformer) -> None:

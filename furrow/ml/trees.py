@@ -4,15 +4,21 @@ A tree grows a level at a time. A cell is one bin of one feature in one open nod
 sums of its rows' statistics: their weight, then their weighted targets. Cells from any number of
 tasks simply add up. The sums are integers, so a tree does not depend on how its rows were spread.
 With one target per class, lowering the squared error is the same as lowering Gini impurity.
+
+Throughout, ``codes`` are bins as (feature, row), and ``at`` is the node that each row has reached.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 BIN_BITS = 8
 BINS = 1 << BIN_BITS
 
+# The depth that stands in for no limit. It allows a billion leaves.
+FULL_DEPTH = 30
+
 # In place of a left child: a finished leaf, and a node that may yet be split.
 LEAF, OPEN = -1, -2
 
@@ -22,62 +28,82 @@ NEGLIGIBLE_GAIN = 1e-13
 
 @dataclass(frozen=True)
 class Rule:
-    """When a tree may split. ``draw`` seeds the choice among equally good features."""
+    """When and how a node splits. ``draw`` seeds the choice among equally good features."""
 
-    max_depth: int
-    draw: tuple[int, ...]
+    max_depth: int = FULL_DEPTH
     min_split: int = 2
     penalty: float = 0.0
+    draw: tuple[int, ...] = ()
+
+    def allows(self, nodes: np.ndarray) -> np.ndarray:
+        """Which nodes are shallow and large enough to split."""
+        return (nodes["depth"] < self.max_depth) & (nodes["rows"] >= self.min_split)
+
+    def score(self, sums: np.ndarray) -> np.ndarray:
+        """The squared error that is removed by giving rows with these sums their own value."""
+        return np.square(sums[1:], dtype=float).sum(axis=0) / (sums[0] + self.penalty)
+
+
+class Tally(NamedTuple):
+    """The occupied cells, numbered by feature, then open node, then bin, and their sums."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+
+class _Cuts(NamedTuple):
+    """Each open node's sums and best cut. The score is -1 if its rows cannot be told apart."""
+
+    total: np.ndarray
+    left: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    score: np.ndarray
 
 
 def node_type(targets: int) -> np.dtype:
     """Rows with ``feature`` up to bin ``cut`` go to node ``left``, the others to the next one."""
-    numbers = [("rows", "f4"), ("gain", "f4"), ("value", "f4", (targets,))]
-    return np.dtype([("left", "i4"), ("feature", "i2"), ("cut", "i2"), *numbers])
+    shape = [("left", "i4"), ("feature", "i2"), ("cut", "u1"), ("depth", "u1")]
+    return np.dtype([*shape, ("rows", "f4"), ("gain", "f4"), ("value", "f4", (targets,))])
 
 
-def seedling(targets: int) -> np.ndarray:
+def seedling(targets: int, depth: int = 0) -> np.ndarray:
     """A tree that is only an open root."""
     root = np.zeros(1, node_type(targets))
-    root["left"] = OPEN
+    root["left"], root["depth"] = OPEN, depth
     return root
 
 
-def descend(
-    nodes: np.ndarray, codes: np.ndarray, steps: int = 64, min_split: int = 0
-) -> np.ndarray:
-    """The node at which each row comes to rest. ``codes`` are the bins as (feature, row)."""
-    splits = (nodes["left"] >= 0) & (nodes["rows"] >= min_split)
+def descend(nodes: np.ndarray, codes: np.ndarray, rule: Rule | None = None) -> np.ndarray:
+    """The node at which each row comes to rest, in the tree as ``rule`` would have grown it."""
+    splits = (nodes["left"] >= 0) & (rule.allows(nodes) if rule else True)
     at, rows = np.zeros(codes.shape[1], np.intp), np.arange(codes.shape[1])
-    for _ in range(steps):
-        rows = rows.compress(splits.take(at.take(rows)))
-        if not len(rows):
-            break
-        at[rows] = _children(nodes, at.take(rows), codes, rows)
+    while len(rows := rows.compress(splits.take(at.take(rows)))):
+        _step_down(nodes, at, codes, rows)
     return at
 
 
-def _children(nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    own = nodes.take(at)
+def _step_down(nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> None:
+    own = nodes.take(at.take(rows))
     bins = codes.take(own["feature"] * np.intp(codes.shape[1]) + rows)
-    return own["left"] + (bins > own["cut"])
+    at[rows] = own["left"] + (bins > own["cut"])
 
 
-def tally(
-    nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, stats: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted numbers of the cells that the rows at open nodes fall in, and their sums."""
+def tally(nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, stats: np.ndarray) -> Tally:
+    """Sum the statistics of the rows that are at open nodes."""
     is_open = nodes["left"] == OPEN
-    rows, n_open = np.flatnonzero(is_open.take(at)), np.count_nonzero(is_open)
-    first_cell = (np.cumsum(is_open) - 1).take(at.take(rows)) << BIN_BITS
+    rows, per_feature = np.flatnonzero(is_open.take(at)), np.count_nonzero(is_open) * BINS
+    first_cell = (np.cumsum(is_open) - 1).take(at.take(rows)) * BINS
     if len(rows) < len(at):
         codes, stats = codes.take(rows, axis=1), stats.take(rows, axis=1)
-    # Sorting beats a table of all cells once most of them would stay empty.
-    count = _tally_dense if len(rows) > n_open * BINS // 8 else _tally_sorted
-    return count(first_cell, codes, stats, n_open << BIN_BITS)
+    # Sorting the rows beats a table of all cells once most of those would stay empty.
+    count = _tally_in_table if 4 * len(rows) > per_feature else _tally_by_sorting
+    return count(first_cell, codes, stats, per_feature)
 
 
-def _tally_dense(first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int):
+def _tally_in_table(
+    first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int
+) -> Tally:
     sums = np.zeros((len(stats), len(codes), per_feature), np.int64)
     for feature, bins in enumerate(codes):
         cell = first_cell + bins
@@ -85,10 +111,12 @@ def _tally_dense(first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, p
             np.add.at(total, cell, values)
     sums = sums.reshape(len(stats), -1)
     cells = np.flatnonzero(sums[0] > 0)
-    return cells, sums.take(cells, axis=1)
+    return Tally(cells, sums.take(cells, axis=1))
 
 
-def _tally_sorted(first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int):
+def _tally_by_sorting(
+    first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int
+) -> Tally:
     row_bits = len(first_cell).bit_length()
     keys = np.left_shift(codes, row_bits, dtype=np.int64)
     keys += (first_cell << row_bits) + np.arange(len(first_cell))
@@ -98,7 +126,7 @@ def _tally_sorted(first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray,
     keys += np.arange(len(codes))[:, None] * per_feature
     ends = _run_ends(keys.ravel())
     running = np.cumsum(stats.take(rows, axis=1), axis=1).take(ends, axis=1)
-    return keys.take(ends), np.diff(running, prepend=0)
+    return Tally(keys.take(ends), np.diff(running, prepend=0))
 
 
 def _run_ends(ordered: np.ndarray) -> np.ndarray:
@@ -107,82 +135,79 @@ def _run_ends(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_last)
 
 
-def extend(
-    nodes: np.ndarray, cells: np.ndarray, sums: np.ndarray, rule: Rule, depth: int, eager=False
-) -> np.ndarray:
+def extend(nodes: np.ndarray, counted: Tally, rule: Rule, eager: bool = False) -> np.ndarray:
     """Split or close each open node, given the tally of all their rows.
 
     An ``eager`` node takes its best cut even if that gains nothing, as a later cut still may.
     """
     open_nodes = np.flatnonzero(nodes["left"] == OPEN)
-    total, left, feature, cut, score = _best_cuts(cells, sums, len(open_nodes), rule, depth)
-    unsplit = _score(total, rule)
-    worthwhile = score >= 0 if eager else score - unsplit > NEGLIGIBLE_GAIN * unsplit
-    chosen = np.flatnonzero(worthwhile & (total[0] >= rule.min_split))
-    sides = np.stack([left, total - left], axis=-1)[:, chosen].reshape(len(sums), -1)
+    depth = int(nodes["depth"][-1])
+    best = _best_cuts(counted, len(open_nodes), rule, depth)
+    gain = best.score - rule.score(best.total)
+    worthwhile = best.score >= 0 if eager else gain > NEGLIGIBLE_GAIN * np.abs(best.score)
+    chosen = np.flatnonzero(worthwhile & (best.total[0] >= rule.min_split))
+    sides = np.stack([best.left, best.total - best.left], axis=-1)[:, chosen]
 
     grown = np.zeros(len(nodes) + 2 * len(chosen), nodes.dtype)
     grown.view(np.uint8)[: nodes.nbytes] = nodes.view(np.uint8)
     children, parents = slice(len(nodes), None), open_nodes[chosen]
-    for place, own in ((open_nodes, total), (children, sides)):
-        grown["rows"][place] = own[0]
-        grown["value"][place] = np.rint(own[1:] / (own[0] + rule.penalty)).T
+    for place, sums in ((open_nodes, best.total), (children, sides.reshape(len(sides), -1))):
+        grown["rows"][place] = sums[0]
+        grown["value"][place] = np.rint(sums[1:] / (sums[0] + rule.penalty)).T
+    grown["depth"][children] = depth + 1
+    grown["left"][children] = np.where(rule.allows(grown[children]), OPEN, LEAF)
     grown["left"][open_nodes] = LEAF
-    grown["left"][children] = OPEN if depth + 1 < rule.max_depth else LEAF
     grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
-    for name, values in (("feature", feature), ("cut", cut), ("gain", score - unsplit)):
-        grown[name][parents] = np.maximum(values[chosen], 0)
+    for name, values in (("feature", best.feature), ("cut", best.bin), ("gain", gain.clip(0))):
+        grown[name][parents] = values[chosen]
     return grown
 
 
-def _score(sums: np.ndarray, rule: Rule) -> np.ndarray:
-    """The squared error that predicting a node's value removes."""
-    return np.square(sums[1:], dtype=float).sum(axis=0) / (sums[0] + rule.penalty)
-
-
-def _best_cuts(cells: np.ndarray, sums: np.ndarray, n_open: int, rule: Rule, depth: int):
-    """Per open node: its sums, and the left sums, feature, bin and score (or -1) of its best cut."""
+def _best_cuts(counted: Tally, n_open: int, rule: Rule, depth: int) -> _Cuts:
     # A run is the cells of one feature in one node. A cut can follow any of them but the last.
+    cells, running = counted.cells, np.cumsum(counted.sums, axis=1)
     run = cells >> BIN_BITS
-    running = np.cumsum(sums, axis=1)
     run_end = running.take(_run_ends(run), axis=1)
     run_total = np.diff(run_end, prepend=0)
     cuts = np.flatnonzero(run[1:] == run[:-1])
     run = run.take(cuts)
     right = run_end.take(run, axis=1) - running.take(cuts, axis=1)
-    scores = _score(run_total.take(run, axis=1) - right, rule) + _score(right, rule)
+    scores = rule.score(run_total.take(run, axis=1) - right) + rule.score(right)
 
     run_best = np.full(run_end.shape[1], -1.0)
     np.maximum.at(run_best, run, scores)
+    reaching = np.flatnonzero(scores == run_best.take(run))
+    best_cell = np.full(len(run_best), len(cells) - 1)
+    np.minimum.at(best_cell, run.take(reaching), cuts.take(reaching))
+
     order = np.random.default_rng([*rule.draw, depth]).permutation(len(run_best) // n_open)
     feature = order[run_best.reshape(-1, n_open)[order].argmax(axis=0)]
     winner = feature * n_open + np.arange(n_open)
-    reaching = np.flatnonzero(scores == run_best.take(run))
-    first_best = np.full(len(run_best), len(cells) - 1)
-    np.minimum.at(first_best, run.take(reaching), cuts.take(reaching))
-
-    cell, total = first_best[winner], run_total[:, :n_open]
+    cell, total = best_cell[winner], run_total[:, :n_open]
+    left = total - run_end[:, winner] + running[:, cell]
     halfway = (cells[cell] + cells.take(cell + 1, mode="clip") - 1) // 2 % BINS
-    return total, total - run_end[:, winner] + running[:, cell], feature, halfway, run_best[winner]
+    return _Cuts(total, left, feature, halfway, run_best[winner])
 
 
 def grow(
-    codes: np.ndarray, stats: np.ndarray, rule: Rule, depth: int = 0, labels: np.ndarray | None = None
+    root: np.ndarray,
+    codes: np.ndarray,
+    stats: np.ndarray,
+    rule: Rule,
+    labels: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The subtree of a node at ``depth`` whose rows are all in this task, and each row's leaf.
+    """The subtree under a root whose rows are all in this task, and each row's leaf in it.
 
-    Given the rows' ``labels``, it grows until the rows in a leaf agree or cannot be told apart.
+    Given the rows' ``labels``, it grows until those in a leaf agree or cannot be told apart.
     """
-    nodes, at = seedling(len(stats) - 1), np.zeros(codes.shape[1], np.intp)
-    for level in range(depth, rule.max_depth):
-        eager = labels is not None and (level > depth or labels.min() < labels.max())
-        nodes = extend(nodes, *tally(nodes, at, codes, stats), rule, level, eager)
+    nodes, at = root, np.zeros(codes.shape[1], np.intp)
+    eager = labels is not None and labels.min() < labels.max()
+    while OPEN in nodes["left"]:
+        nodes = extend(nodes, tally(nodes, at, codes, stats), rule, eager)
         moving = np.flatnonzero((nodes["left"] >= 0).take(at))
-        at[moving] = _children(nodes, at.take(moving), codes, moving)
-        if labels is not None:
+        _step_down(nodes, at, codes, moving)
+        if eager:
             _close_pure(nodes, at.take(moving), labels.take(moving))
-        if OPEN not in nodes["left"]:
-            break
     return nodes, at
 
 

@@ -1,6 +1,6 @@
 """Passing Arrow batches to NumPy and back inside a task, without touching rows one by one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,13 @@ def pack_by(labels: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, np.diff(bounds), pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one at a time, for tables in which a row packs a whole block of data."""
+    for batch in batches:
+        for index in range(len(batch)):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def rebatched(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """The batches gathered into tables of about ``rows`` rows."""
     pending = []

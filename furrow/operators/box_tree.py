@@ -106,8 +106,8 @@ class PointIndex:
         reach = metric.relaxed(radius, slack)
         least_costs = np.tile(radius[:, None], k)
         home = tree.home(queries)
-        found = []
-        for leaf, visitors in chain(positions_by(home), tree.away(queries, home, reach, metric.power)):
+        away, found = tree.away(queries, home, reach, metric.power), []
+        for leaf, visitors in chain(positions_by(home), away):
             members = tree.members[leaf]
             for start in range(0, len(visitors), QUERIES_PER_BLOCK):
                 rows = visitors[start : start + QUERIES_PER_BLOCK]

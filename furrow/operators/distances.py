@@ -15,7 +15,7 @@ ROUNDING = 1e-12
 
 
 class Estimate(NamedTuple):
-    """The cost from query i to point j is ``offset[i] + unit * block[i, j]``, within ``error[i]``."""
+    """Query i to point j costs ``offset[i] + unit * block[i, j]``, give or take ``error[i]``."""
 
     block: np.ndarray
     offset: np.ndarray
@@ -102,15 +102,15 @@ class Manhattan(Metric):
 
 
 class GreatCircle(Euclidean):
-    """For (latitude, longitude) in degrees: the chord on the unit sphere, which rises with the arc."""
+    """For latitude and longitude in degrees: the unit sphere's chord, which rises with the arc."""
 
     leaf_size = 128
     embedding_error = 1e-14
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         latitude, longitude = np.radians(vectors).T
-        ring = np.cos(latitude)
-        return np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
+        ring, height = np.cos(latitude), np.sin(latitude)
+        return np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), height])
 
     def exact(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         # Working from differences in degrees keeps mirror-image sites exactly tied.

@@ -45,7 +45,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Ahead of costly work on each row, share out rows that too few files would leave to few cores."""
+    """Ahead of costly work on each row, share out rows that come from fewer files than cores."""
     slots = task_slots(df.sparkSession)
     return df if df.isStreaming or len(df.inputFiles()) >= slots else df.repartition(slots)
 
@@ -56,6 +56,7 @@ def dealt(df: DataFrame, keys: Sequence[str], turn: Column, tasks: int) -> Group
     For few, costly groups: hashing would leave some tasks with several and others with none, and
     adaptive execution, which looks only at bytes, would merge them all into one.
     """
+    tasks = max(tasks, 1)
     numbered = df.withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
     return numbered.repartitionById(tasks, "_task").groupBy(*keys, "_task")
 

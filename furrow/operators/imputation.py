@@ -19,7 +19,7 @@ def fill_with_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fill_with_group_mean(
     df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Replace nulls with their group's mean, optionally weighted. A group without one stays null."""
+    """Replace nulls with their group's mean, optionally weighted, if the group has one."""
     if weight is None:
         mean = F.avg(column)
     else:

@@ -15,6 +15,9 @@ from furrow.operators.frames import local_frame
 from furrow.session import task_slots
 from furrow.sources.scratch import materialize
 
+# The most that a model or an index may measure and still be sent to every task.
+BROADCAST_BYTES = 64 << 20
+
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 INLINE_ROWS = 10_000

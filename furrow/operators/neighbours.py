@@ -19,13 +19,13 @@ from furrow.operators.batches import from_matrix, to_matrix, vectors_by_group, w
 from furrow.operators.box_tree import BoxTree, PointIndex
 from furrow.operators.distances import METRICS
 from furrow.operators.frames import spread
-from furrow.operators.joins import cogroup_in_lanes
+from furrow.operators.joins import BROADCAST_BYTES, cogroup_in_lanes
 from furrow.session import task_slots
 from furrow.sources.scratch import materialize, with_stable_ids
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, id: bigint, label: int>>"
+PROBE_SCHEMA = "_query bigint, group int, vector array<double>, cell bigint"
 
-BROADCAST_BYTES = 64 << 20
 CELL_ROWS = 100_000
 QUERIES_PER_LANE = 20_000
 OUTLINE_ROWS_PER_CELL = 64
@@ -59,8 +59,8 @@ class NeighbourSearch:
         if rows * (width + 3) * 8 <= self.broadcast_bytes:
             return _broadcast_join(self, queries, points, vector_col, group_col)
         numbered = with_stable_ids(queries, "_query")
-        probes = numbered.select("_query", group_number(group_col), F.col(vector_col).alias("vector"))
-        found = _cell_join(self, probes.dropna(), points, rows)
+        probes = numbered.select("_query", group_number(group_col), vector_col).dropna()
+        found = _cell_join(self, probes.withColumnRenamed(vector_col, "vector"), points, rows)
         return numbered.join(found, "_query", "left").drop("_query")
 
 
@@ -132,7 +132,9 @@ def _broadcast_join(
     )
 
 
-def _cell_join(search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int) -> DataFrame:
+def _cell_join(
+    search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int
+) -> DataFrame:
     # Identical points cannot be parted into cells, but only the first k of them can ever be chosen.
     copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id", "label"))
     thinned = materialize(points.withColumn("copy", copy).where(F.col("copy") <= search.k))
@@ -182,8 +184,12 @@ def _with_home_cell(df: DataFrame, trees: dict[int, BoxTree], metric: str) -> Da
 
 def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) -> None:
     """Widen each cell's box from the sample's extent to that of all its points."""
-    embed, axes = METRICS[metric].embed, range(next(iter(trees.values())).low.shape[1])
-    spots = with_vector_result(cells, lambda _, own: from_matrix(embed(own)), "vector", "group", "spot")
+
+    def embed(_: int, vectors: np.ndarray) -> pa.Array:
+        return from_matrix(METRICS[metric].embed(vectors))
+
+    spots = with_vector_result(cells, embed, "vector", "group", "spot")
+    axes = range(max(tree.low.shape[1] for tree in trees.values()))
     corners = [
         F.expr(f"array({', '.join(f'{end}(spot[{axis}])' for axis in axes)}) AS {end}")
         for end in ("min", "max")
@@ -220,7 +226,8 @@ def _search_cells(
 
     def find(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         radius = METRICS[metric].cost(visitors["radius"].to_numpy())
-        found = _HeldPoints(cell, metric, k).neighbours(to_matrix(visitors["vector"]), slack, radius)
+        held = _HeldPoints(cell, metric, k)
+        found = held.neighbours(to_matrix(visitors["vector"]), slack, radius)
         kept = visitors.select(["_query", "group", "vector", "cell"])
         return kept.append_column("neighbours", found)
 
@@ -229,7 +236,7 @@ def _search_cells(
         cells,
         ["group", "cell"],
         find,
-        f"_query bigint, group int, vector array<double>, cell bigint, neighbours {NEIGHBOURS_TYPE}",
+        f"{PROBE_SCHEMA}, neighbours {NEIGHBOURS_TYPE}",
         load=F.lit(1 / QUERIES_PER_LANE),
         spread_by="_query",
         tasks=tasks,

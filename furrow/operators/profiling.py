@@ -28,10 +28,9 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Per ``column_name``: the table's ``n_rows``, and ``n_missing`` nulls and NaNs. One scan."""
-    counts = [
-        f"count(nanvl({quoted(name)}, NULL))" if kind in ("float", "double") else f"count({quoted(name)})"
-        for name, kind in df.dtypes
-    ]
+    values = {name: quoted(name) for name in df.columns}
+    values |= {n: f"nanvl({values[n]}, NULL)" for n, t in df.dtypes if t in ("float", "double")}
+    counts = [f"count({value})" for value in values.values()]
     present = F.map_from_arrays(F.lit(df.columns), F.expr(f"array({', '.join(counts)})"))
     return (
         df.agg(F.count("*").alias("n_rows"), present.alias("present"))
@@ -63,11 +62,13 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def entry_moments(df: DataFrame, array_col: str, by: Sequence[str]) -> list[Row]:
-    """``n``, ``mean``, ``variance``, ``low`` and ``high``, sorted by group and array ``position``."""
-    entries = df.select(*by, F.posexplode(array_col).alias("position", "x"))
+    """``n``, ``mean``, ``variance``, ``low`` and ``high``, sorted by group and ``position``."""
+    # For a plain explode, Spark would compute each array twice more just to filter out empty ones.
+    entries = df.select(*by, F.posexplode_outer(array_col).alias("position", "x"))
     figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     moments = entries.groupBy(*by, "position").agg(*(f("x").alias(n) for n, f in figures.items()))
-    return sorted(collect_bounded(moments, "entries over all groups", MAX_MOMENTS))
+    found = collect_bounded(moments, "entries over all groups", MAX_MOMENTS)
+    return sorted(row for row in found if row.position is not None)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,7 +88,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS r"),
     )
     ordered = {(*names, index) for index, pair in enumerate(pairs) for names in (pair, pair[::-1])}
-    grid = local_frame(df.sparkSession, sorted(ordered), "column_a string, column_b string, pair int")
+    schema = "column_a string, column_b string, pair int"
+    grid = local_frame(df.sparkSession, sorted(ordered), schema)
     return grid.join(moments, "pair", "left").selectExpr(
         "column_a",
         "column_b",

@@ -7,6 +7,7 @@ the rows of each bucket are numbered separately, and the sizes of the buckets be
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,14 +54,15 @@ class Ordering:
     order: Sequence[str]
 
     @classmethod
-    def shuffled(cls, df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> "Ordering":
-        """A pseudo-random order, drawn from ``seed`` and the first of the columns of a unique key."""
+    def shuffled(cls, df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> Self:
+        """A pseudo-random order, drawn from ``seed`` and the first column of a unique key."""
         bits = (task_slots(df.sparkSession) * BUCKETS_PER_SLOT).bit_length()
         drawn = df.withColumn("_draw", content_hash(df, key[:1], seed))
-        return cls(drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits)), by, ["_draw", *key])
+        bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bits))
+        return cls(bucketed, by, ["_draw", *key])
 
     @classmethod
-    def sorted(cls, df: DataFrame, by: Sequence[str], key: str) -> "Ordering":
+    def sorted(cls, df: DataFrame, by: Sequence[str], key: str) -> Self:
         """The order of a unique numeric key."""
         buckets = min(task_slots(df.sparkSession) * BUCKETS_PER_SLOT, MAX_RANGE_BUCKETS)
         shares = [index / buckets for index in range(1, buckets)]

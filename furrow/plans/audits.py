@@ -126,9 +126,10 @@ def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weights = accumulate(BUILD_STEPS.values(), "{} * {}".format)
     totals = [f"zeroifnull(sum(n * {weight}))" for weight in weights]
+    changes = zip(BUILD_STEPS, totals, totals[:1] + totals)
     steps = [
         f"{step}, '{name}', {total}, {total} - {before}"
-        for step, (name, total, before) in enumerate(zip(BUILD_STEPS, totals, totals[:1] + totals), 1)
+        for step, (name, total, before) in enumerate(changes, 1)
     ]
     return traced.selectExpr(
         f"stack({len(steps)}, {', '.join(steps)}) AS (step, step_name, n_rows, n_change)"

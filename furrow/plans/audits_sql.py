@@ -41,7 +41,9 @@ registered AS (
     SELECT * FROM dated
     JOIN dim_cultura USING (id_cultura) JOIN ({MUNICIPALITY_CLIMATES}) USING (id_municipio)
 ),
-multiplied AS (SELECT registered.* FROM registered LEFT JOIN {DATED_NDVI} USING (id_municipio, ano)),
+multiplied AS (
+    SELECT registered.* FROM registered LEFT JOIN {DATED_NDVI} USING (id_municipio, ano)
+),
 harvested AS (SELECT * FROM multiplied WHERE area_colhida_ha > 0),
 yielding AS (SELECT * FROM harvested WHERE qtde_produzida_ton IS NOT NULL),
 steps(step, step_name, n_rows) AS (

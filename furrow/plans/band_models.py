@@ -4,25 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.voting import plurality
-from furrow.ml.averaging import Round, training_status
 from furrow.ml.learner import Predictor
+from furrow.ml.network_state import training_status
 from furrow.operators.frames import local_frame
 from furrow.operators.splits import TEST
 from furrow.plans.bands import BAND
-from furrow.plans.datasets import CLASSIFICATION, TaskSet, obtain_task_set
+from furrow.plans.datasets import CLASSIFICATION, TaskSet, open_task
 from furrow.plans.experiments import BAGGED_NETWORKS, BAND_NETWORK, NAIVE_BAYES, NEIGHBOURS
 from furrow.plans.harvests import HARVEST_KEY
 from furrow.session import map_concurrently
-from furrow.sources.outputs import Outputs
 
 SHOWN = [*HARVEST_KEY, BAND, "split"]
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Outputs, TaskSet]:
-    outputs = Outputs.at(spark, output_dir)
-    return outputs, obtain_task_set(outputs, data_dir, CLASSIFICATION)
-
-
 def _to_score(task_set: TaskSet, only_test: bool = False) -> DataFrame:
     """Every row. A training row that is not to be scored passes through without its features."""
     features = F.col("scaled_features")
@@ -41,21 +35,21 @@ def naive_bayes_band_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save Gaussian naive Bayes, and give every row its most probable band."""
-    outputs, task_set = _open(spark, data_dir, output_dir)
+    outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     probability = F.array_max("probabilities").alias("probability")
     return _named(NAIVE_BAYES.fit_base(outputs, task_set), task_set, probability)
 
 
 def knn_band_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each test row the most frequent band among its five nearest training rows."""
-    outputs, task_set = _open(spark, data_dir, output_dir)
+    outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     votes = F.expr("array_size(filter(neighbours, x -> x.label = prediction)) AS votes")
     return _named(NEIGHBOURS.fit_base(outputs, task_set), task_set, votes, only_test=True)
 
 
 def mlp_band_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save a network with 100 hidden units, and give every row its band probabilities."""
-    outputs, task_set = _open(spark, data_dir, output_dir)
+    outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     return _named(BAND_NETWORK.fit_base(outputs, task_set), task_set, "probabilities")
 
 
@@ -63,7 +57,7 @@ def bagged_mlp_band_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit and save ten networks on bootstrap samples, and average their band probabilities."""
-    outputs, task_set = _open(spark, data_dir, output_dir)
+    outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     return _named(BAGGED_NETWORKS.fit_base(outputs, task_set), task_set, "probabilities")
 
 
@@ -71,7 +65,7 @@ def band_vote_ensemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Let naive Bayes, nearest neighbours and a network vote on each test row's band."""
-    _, task_set = _open(spark, data_dir, output_dir)
+    _, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     voters = {f"vote_{own.name}": own.learner for own in (NAIVE_BAYES, NEIGHBOURS, BAND_NETWORK)}
     learners = [learner.with_settings(prediction_col=vote) for vote, learner in voters.items()]
     # Each model adds its vote to the rows as they pass, so no join can mix up or multiply them.
@@ -86,16 +80,14 @@ def band_vote_ensemble(
 
 def mlp_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The band network's training loss and accuracy, round by round. A stopped run resumes."""
-    outputs, task_set = _open(spark, data_dir, output_dir)
+    outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     progress_file = outputs.progress("band_network.npz")
     model = BAND_NETWORK.fit_base(outputs, task_set, progress_file=progress_file)
-    history = [Round(int(passes), *scores) for passes, *scores in model.history()]
-    n_train, max_passes = task_set.train.count(), BAND_NETWORK.learner.settings.max_passes
-    return local_frame(
-        spark,
-        [
-            (index, passes, n_train, loss, accuracy, training_status(history[: index + 1], max_passes))
-            for index, (passes, loss, accuracy) in enumerate(history)
-        ],
-        "round int, passes int, n_train bigint, loss double, accuracy double, status string",
-    )
+    history, n_train = model.history(), task_set.train.count()
+    limit = BAND_NETWORK.learner.settings.max_passes
+    rows = [
+        (index, passes, n_train, loss, accuracy, training_status(history[: index + 1], limit))
+        for index, (passes, loss, accuracy) in enumerate(history)
+    ]
+    schema = "round int, passes int, n_train bigint, loss double, accuracy double, status string"
+    return local_frame(spark, rows, schema)

@@ -1,9 +1,10 @@
 """From the feature table to train and test sets: band the target, split, encode and scale."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.scalars import stratum_key
@@ -18,7 +19,7 @@ from furrow.ml.stage import Stage, load_model, save_model
 from furrow.operators.frames import collect_bounded, union_all
 from furrow.operators.joins import settled
 from furrow.operators.splits import TEST, TRAIN, stratified_split
-from furrow.plans.bands import BAND, CUTS, band_cuts, with_band
+from furrow.plans.bands import BAND, band_cuts, with_band
 from furrow.plans.features import compute_features, ensure_feature_csv, read_feature_csv
 from furrow.plans.harvests import HARVEST_KEY, YIELD
 from furrow.session import map_concurrently, run_concurrently
@@ -78,6 +79,11 @@ class TaskSet:
         return [*NUMERIC_FEATURES, *self.encoder.stages[0].names()]
 
 
+def lacks_a_feature() -> Column:
+    """Whether a feature row is missing one of the numeric inputs."""
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in NUMERIC_FEATURES))
+
+
 def complete_rows(features: DataFrame) -> DataFrame:
     """The columns that models need, of the feature rows that have every numeric input."""
     return features.dropna(subset=NUMERIC_FEATURES).select(*MODEL_COLUMNS)
@@ -91,14 +97,20 @@ def encoding_stages(categories: list[str] = CATEGORIES, keep_unseen: bool = Fals
     ]
 
 
-def split_and_encode(rows: DataFrame, task: str) -> TaskSet:
-    """Split complete rows by the task's strata, and encode them by its training rows alone."""
+def split_rows(rows: DataFrame, task: str) -> DataFrame:
+    """Hold out a fifth of each of the task's strata. For classification the rows need a band."""
     layered = rows.select(*MODEL_COLUMNS, stratum_key(STRATA[task]).alias("stratum"))
-    split = stratified_split(layered, "stratum", min_stratum_rows=2)
+    return stratified_split(layered, "stratum", min_stratum_rows=2)
+
+
+def split_and_encode(rows: DataFrame, task: str) -> TaskSet:
+    """Split complete rows, and encode them by what the training rows alone show."""
+    split = split_rows(rows, task)
     scaler = Standardizer(output_col="scaled_features", leading=len(NUMERIC_FEATURES))
+    pipeline = Pipeline(stages=[*encoding_stages(), scaler])
     encoder, combinations = run_concurrently(
         rows.sparkSession,
-        lambda: Pipeline(stages=[*encoding_stages(), scaler]).fit(split.where(split.split == TRAIN)),
+        lambda: pipeline.fit(split.where(F.col("split") == TRAIN)),
         lambda: settled(split.select(*CATEGORIES).distinct()),
     )
     if unseen := encoder.stages[0].transform(combinations).where("indicators IS NULL").first():
@@ -137,53 +149,61 @@ def read_task_set(outputs: Outputs, task: str) -> TaskSet:
     return TaskSet(task, rows, encoder, classes)
 
 
-def obtain_task_set(outputs: Outputs, data_dir: str, task: str) -> TaskSet:
-    """The stored sets if there are any; otherwise the same sets, made from the sources."""
-    if files.is_complete(outputs.spark, outputs.data(SETS)):
-        return read_task_set(outputs, task)
-    rows = complete_rows(compute_features(outputs.spark, data_dir))
+def open_task(
+    spark: SparkSession, data_dir: str, output_dir: str | None, task: str
+) -> tuple[Outputs, TaskSet]:
+    """The output folder and its sets. If it has none, the same sets are made from the sources."""
+    outputs = Outputs.at(spark, output_dir)
+    if files.is_complete(spark, outputs.data(SETS)):
+        return outputs, read_task_set(outputs, task)
+    rows = complete_rows(compute_features(spark, data_dir))
     if task == REGRESSION:
-        return split_and_encode(rows, task)
+        return outputs, split_and_encode(rows, task)
     _, [task_set] = _prepare(rows, [task])
-    return task_set
+    return outputs, task_set
 
 
 def prepare_stage(outputs: Outputs) -> DataFrame:
     """Store both tasks' sets and encoders for the stored feature table, and return the sets."""
-    spark = outputs.spark
     features = materialize(read_feature_csv(outputs).select(*MODEL_COLUMNS))
-    lacking = features.where(" OR ".join(f"{name} IS NULL" for name in NUMERIC_FEATURES))
+    lacking = features.where(lacks_a_feature())
     (cuts, task_sets), n_lacking = run_concurrently(
-        spark,
+        outputs.spark,
         lambda: _prepare(complete_rows(features), list(STRATA)),
         lambda: write_table(lacking, outputs.data("model_sets_set_aside")).count(),
     )
-    models = {f"{own.task}/encoder": own.encoder for own in task_sets}
-    models[CLASS_NAMES] = task_sets[0].classes
-    map_concurrently(spark, lambda name: save_model(spark, outputs.model(name), models[name]), models)
-    rows = union_all(own.rows.withColumn("task", F.lit(own.task)) for own in task_sets)
-    # The sets come last, because finished sets are taken to mean that their encoders are there.
-    rows.write.partitionBy("task", "split").mode("overwrite").parquet(outputs.data(SETS))
-
-    stored = spark.read.schema(rows.schema).parquet(outputs.data(SETS))
-    counts = collect_bounded(stored.groupBy("task", "split", BAND).count(), "classes")
+    stored = _store(outputs, task_sets)
+    set_sizes, class_counts = {task: Counter() for task in STRATA}, Counter()
+    counts = stored.groupBy("task", "split", BAND).count()
+    for task, side, band, n in collect_bounded(counts, "classes"):
+        set_sizes[task][side] += n
+        class_counts[band] += n if task == CLASSIFICATION else 0
     outputs.report(
-        "model_sets",
+        SETS,
         rows_lacking_a_feature=n_lacking,
-        band_cuts={row.cultura: [row[cut] for cut in CUTS] for row in collect_bounded(cuts, "crops")},
-        class_counts={
-            name: sum(n for task, _, band, n in counts if (task, band) == (CLASSIFICATION, name))
-            for name in task_sets[0].classes.settings.names
-        },
-        set_sizes={
-            task: {side: sum(row[-1] for row in counts if row[:2] == (task, side)) for side in (TRAIN, TEST)}
-            for task in STRATA
-        },
+        band_cuts={crop: own for crop, *own in collect_bounded(cuts.drop("n"), "crops")},
+        class_counts=class_counts,
+        set_sizes=set_sizes,
     )
     return stored.select("task", *SET_COLUMNS)
 
 
-def prepare_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _store(outputs: Outputs, task_sets: list[TaskSet]) -> DataFrame:
+    """The sets count as finished only once the encoders that belong to them are saved too."""
+    spark, path = outputs.spark, outputs.data(SETS)
+    rows = union_all(own.rows.withColumn("task", F.lit(own.task)) for own in task_sets)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", ["task", "split"])
+    for own in task_sets:
+        save_model(spark, outputs.model(f"{own.task}/encoder"), own.encoder)
+    save_model(spark, outputs.model(CLASS_NAMES), task_sets[0].classes)
+    files.mark_complete(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def prepare_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store train and test sets for predicting yield and for predicting its band.
 
     The feature table is built first if the output folder has none.

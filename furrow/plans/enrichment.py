@@ -70,7 +70,7 @@ class SupplierCounts(NamedTuple):
 
 
 def price_means(prices: DataFrame) -> DataFrame:
-    """Mean prices at each level. A quote without a municipality counts for state and nation only."""
+    """Mean prices at each level. A quote with no municipality counts for state and nation only."""
     means = level_means(prices, "valor_kg", PRICE_LEVELS)
     return means.where("level != 'municipality' OR id_municipio IS NOT NULL")
 
@@ -129,13 +129,14 @@ def price_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_ndvi_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvests with their season's vegetation index; a gap gets the mean over these same rows."""
     production, ndvi = read_tables(spark, data_dir, PRODUCTION, NDVI)
-    return fill_with_mean(with_ndvi(with_year(production.select(*HARVEST_KEY)), ndvi), NDVI_MEASURES)
+    harvests = with_year(production.select(*HARVEST_KEY))
+    return fill_with_mean(with_ndvi(harvests, ndvi), NDVI_MEASURES)
 
 
 def fill_risk_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zoning risk of each harvested crop and place; a gap gets the mean over the crop's reports."""
+    """The zoning risk of each harvested crop and place; a gap gets the crop's own mean."""
     production, zoning = read_tables(spark, data_dir, PRODUCTION, ZONING)
     grown = harvested(production).groupBy(*CROP_AT_PLACE).agg(F.count("*").alias("n_rows"))
     rated = grown.join(risk_means(zoning).select(*CROP_AT_PLACE, RISK), CROP_AT_PLACE, "left")
-    flagged = rated.withColumn("risk_missing", F.col(RISK).isNull())
+    flagged = materialize(rated.withColumn("risk_missing", F.col(RISK).isNull()))
     return fill_with_group_mean(flagged, RISK, ["id_cultura"], weight="n_rows")

@@ -1,4 +1,4 @@
-"""The models that are tried on each task: their base settings, their grids, and where they are kept."""
+"""The models tried on each task: their base settings, their grids, and where they are kept."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

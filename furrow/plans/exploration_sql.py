@@ -139,7 +139,8 @@ UNION ALL SELECT 'shape', 'table', 'columns', 29
 UNION ALL SELECT 'describe', measure, statistic, value FROM described
     UNPIVOT INCLUDE NULLS (value FOR statistic IN (count, mean, std, min, p25, p50, p75, max))
 UNION ALL SELECT 'missing', item, 'nulls', value
-    FROM (SELECT count(*) - count(COLUMNS(*)) FROM features) UNPIVOT (value FOR item IN (COLUMNS(*)))
+    FROM (SELECT count(*) - count(COLUMNS(*)) FROM features)
+    UNPIVOT (value FOR item IN (COLUMNS(*)))
 UNION ALL SELECT 'crop', cultura, 'rows', count(*)
     FROM features WHERE cultura IS NOT NULL GROUP BY cultura
 """

@@ -45,7 +45,7 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate(municipalities: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """Add coordinates and region. Codes are compared as text, so a malformed one matches nothing."""
+    """Add coordinates and region. Codes are compared as text: a malformed one matches nothing."""
     by_text = coordinates.withColumn("codigo_ibge", F.col("codigo_ibge").cast("string"))
     joined = municipalities.join(by_text, "codigo_ibge", "left")
     return with_region(joined.select(*municipalities.columns, "latitude", "longitude"))

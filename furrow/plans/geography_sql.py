@@ -29,7 +29,7 @@ FROM {WEATHER} GROUP BY id_municipio
 
 NEAREST_STATIONS = f"""
 WITH placed AS (SELECT * FROM ({LOCATIONS}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-stations AS (SELECT * FROM placed WHERE id_municipio IN (SELECT id_municipio FROM fato_meteorologia)),
+stations AS (SELECT * FROM placed SEMI JOIN fato_meteorologia USING (id_municipio)),
 nearest AS (
     SELECT here.id_municipio, there.id_municipio AS id_estacao_proxima,
         2 * 6371.0 * asin(sqrt(least(1,

@@ -73,7 +73,7 @@ def neighbours(train: str, scored: str, metric: str, k: int) -> str:
 
 
 def neighbour_votes(near: str, by: str) -> str:
-    """The ``predicted`` class and its ``vote_share``, from neighbours that name their ``weights``."""
+    """The ``predicted`` class and its ``vote_share``, from neighbours with their ``weights``."""
     return f"""(
         WITH weighed AS (
             SELECT *, CASE WHEN weights = 'uniform' THEN 1

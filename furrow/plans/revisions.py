@@ -7,6 +7,7 @@ from furrow.operators.frames import collect_bounded
 from furrow.plans.harvests import HARVEST_KEY, with_year, without_year
 from furrow.session import map_concurrently
 from furrow.sources.outputs import Outputs, write_table
+from furrow.sources.scratch import materialize
 from furrow.sources.snapshots import Layout, SnapshotStore
 from furrow.sources.tables import HARVEST_MEASURES, PRODUCTION
 
@@ -26,28 +27,28 @@ def harvest_store(outputs: Outputs) -> SnapshotStore:
     return SnapshotStore(outputs.spark, outputs.data("current_harvests"), harvests=layout)
 
 
-def delivery(production: DataFrame, year: int) -> DataFrame:
-    """The reports loaded in one calendar year, as a range that lets Parquet skip the others."""
-    start, end = (f"make_timestamp_ntz({edge}, 1, 1, 0, 0, 0)" for edge in (year, year + 1))
-    return production.where(f"carregado_em >= {start} AND carregado_em < {end}")
-
-
 def upsert_production_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each delivery that is new, or has grown since it was merged, and return the table."""
+    """Merge each delivery that is new, or has grown since it was merged, and return the table.
+
+    A delivery is all the reports that were loaded in one calendar year.
+    """
     outputs = Outputs.at(spark, output_dir)
     store, production = harvest_store(outputs), PRODUCTION.read(spark, data_dir)
-    sizes = collect_bounded(production.groupBy(F.year("carregado_em")).count(), "deliveries")
-    merged = store.notes()
+    delivered = production.withColumn("delivery", F.year("carregado_em"))
+    sizes, merged = collect_bounded(delivered.groupBy("delivery").count(), "years"), store.notes()
     pending = {year: size for year, size in sorted(sizes) if merged.get(str(year)) != size}
+    # Sorted into folders once, no delivery has to scan the others.
+    staged = materialize(delivered.where(F.col("delivery").isin(list(pending))), "delivery")
+    deliveries = {year: staged.where(F.col("delivery") == year) for year in pending}
 
     def set_aside(year: int) -> None:
-        undated = without_year(delivery(production, year))
+        undated = without_year(deliveries[year]).drop("delivery")
         write_table(undated, outputs.data(f"harvests_set_aside/delivery={year}"))
 
-    map_concurrently(spark, set_aside, pending)
-    for year, size in pending.items():
-        reports = with_year(delivery(production, year))
-        store.upsert("harvests", reports, HARVEST_KEY, RECENCY, notes={str(year): size})
+    map_concurrently(spark, set_aside, deliveries)
+    for year, reports in deliveries.items():
+        notes = {str(year): pending[year]}
+        store.upsert("harvests", with_year(reports), HARVEST_KEY, RECENCY, notes)
     return store.read("harvests").select(*HARVEST_KEY, *HARVEST_MEASURES)

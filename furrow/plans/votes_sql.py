@@ -45,7 +45,8 @@ LEFT JOIN counts USING (classifier, actual, predicted)
 """
 
 MACRO_METRICS = f"""
-SELECT classifier, coalesce(sum(support), 0)::BIGINT AS n, sum(n_correct) / sum(support) AS accuracy,
+SELECT classifier, coalesce(sum(support), 0)::BIGINT AS n,
+    sum(n_correct) / sum(support) AS accuracy,
     avg("precision") AS precision_macro, avg(recall) AS recall_macro, avg(f1) AS f1_macro
 FROM unnest(['c1', 'c2', 'c3']) listed(classifier)
 LEFT JOIN {_CLASS_SCORES} USING (classifier) GROUP BY classifier

@@ -19,10 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A job compiles more classes than the default cache holds, and wide rows make methods that are
-    # too long for the JIT compiler.
+    # One job compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

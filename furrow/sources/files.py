@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 
 
@@ -82,7 +83,7 @@ def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(read_bytes(spark, path))))
 
 
-def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, ArrayLike]) -> None:
     """Replace a file with named arrays in NumPy's ``npz`` format."""
     content = io.BytesIO()
     np.savez(content, **arrays)

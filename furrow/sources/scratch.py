@@ -11,6 +11,14 @@ from furrow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet is written and read thousands of rows at a time, too many when each row packs a block.
+PACKED_ROW_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -29,31 +37,44 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/furrow/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write a new folder, in small row groups if there is a BINARY column."""
+    packed = any(kind == "binary" for _, kind in df.dtypes)
+    writer = df.write.options(**(PACKED_ROW_OPTIONS if packed else {}))
+    writer.parquet(folder, partitionBy=partition_by)
+
+
 class ScratchTable:
-    """The rows of a DataFrame, written once to a new folder that lasts as long as the application."""
+    """A DataFrame's rows, written once to a new folder that lasts as long as the application."""
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, partition_by: str | None = None):
         spark = df.sparkSession
         folder = new_folder(spark, "scratch")
-        df.write.parquet(folder)
+        write_parquet(df, folder, partition_by)
         self._file_system, self._path = files.resolve(spark, folder)
         self._file_system.deleteOnExit(self._path)
         self.rows = spark.read.schema(df.schema).parquet(folder)
 
+    def replaced_by(self, df: DataFrame) -> "ScratchTable":
+        """A table of rows that may be computed from these, which are then dropped."""
+        successor = ScratchTable(df)
+        self.drop()
+        return successor
+
     def drop(self) -> None:
         """Free the space early. ``rows`` cannot be read afterwards."""
         self._file_system.delete(self._path, True)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     A Parquet table, unlike an RDD checkpoint, lets later steps prune columns and gives the
     optimizer a true size to choose joins by.
     """
-    return ScratchTable(df).rows
+    return ScratchTable(df, partition_by).rows
 
 
 def with_stable_ids(df: DataFrame, output: str) -> DataFrame:
-    """Give rows unique ids, and store them so that a retried task cannot number them differently."""
+    """Give rows unique ids, and store them so that a retried task cannot renumber them."""
     return materialize(df.withColumn(output, F.monotonically_increasing_id()))

@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up, into a table that a restart neither shortens nor doubles."""
+"""Running a stream until it has caught up, so that a restart neither loses nor doubles rows."""
 
 from collections.abc import Callable
 
@@ -10,8 +10,9 @@ from furrow.sources.outputs import Outputs
 
 def append_to_table(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
     """Append the arriving rows to a Parquet table, each exactly once, and return the table."""
-    _catch_up(stream.writeStream.format("parquet").option("path", outputs.data(name)), outputs, name)
-    return outputs.spark.read.schema(stream.schema).parquet(outputs.data(name))
+    path = outputs.data(name)
+    _catch_up(stream.writeStream.format("parquet").option("path", path), outputs, name)
+    return outputs.spark.read.schema(stream.schema).parquet(path)
 
 
 def merge_batches(

@@ -20,10 +20,9 @@ def stream_station_climate(
 ) -> DataFrame:
     """Each station's climate over all readings so far. The state is a few sums per station."""
     outputs, name = Outputs.at(spark, output_dir), "station_climates"
-    profiles = (
-        WEATHER.read_stream(spark, data_dir)
-        .groupBy("id_municipio")
-        .agg(F.count("*").alias("n_readings"), F.max("dia").alias("last_day"), *climate_aggregates())
+    stations = WEATHER.read_stream(spark, data_dir).groupBy("id_municipio")
+    profiles = stations.agg(
+        F.count("*").alias("n_readings"), F.max("dia").alias("last_day"), *climate_aggregates()
     )
     store = SnapshotStore(spark, outputs.data(name), profiles=Layout(profiles.schema))
 

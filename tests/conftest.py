@@ -9,7 +9,7 @@ from furrow.session import build_session
 from furrow.sources import tables
 from tests.support import ALL_TABLES
 
-NEVER_NULL = {"id_municipio", "id_cultura", "ano", "id_caso", "id_amostra", "nome_padronizado"}
+NEVER_NULL = {"ano", "nome_padronizado"}
 
 
 @pytest.fixture(scope="session")
@@ -57,20 +57,25 @@ def messy_dir(small_dir, tmp_path_factory):
     for table in ALL_TABLES:
         name = f"{table.name}.parquet"
         source = f"(SELECT *, row_number() OVER () AS n FROM '{small_dir}/{name}')"
-        changes = ["n AS n"]
-        for salt, (column, kind) in enumerate(table.columns.items()):
-            if kind in ("double", "string") and column not in NEVER_NULL:
-                other = "'NaN'::DOUBLE" if kind == "double" else column
-                chance = f"hash(n * 100 + {salt}) % 80"
-                changes.append(
-                    f"CASE {chance} WHEN 0 THEN NULL WHEN 1 THEN {other} ELSE {column} END AS {column}"
-                )
+        changes = {"n": "n", **_gaps(table)}
         if table in (tables.PRODUCTION, tables.ZONING, tables.PRICES):
             hot = f"(SELECT min(id_municipio) FROM '{small_dir}/dim_municipio.parquet')"
-            changes.append(f"if(n % 3 = 0, {hot}, id_municipio) AS id_municipio")
-        rows = f"SELECT * REPLACE ({', '.join(changes)}) FROM {source}"
+            changes["id_municipio"] = f"if(n % 3 = 0, {hot}, id_municipio)"
+        replaced = ", ".join(f"{value} AS {column}" for column, value in changes.items())
+        rows = f"SELECT * REPLACE ({replaced}) FROM {source}"
         if table in tables.FACT_TABLES:
             rows = f"{rows} UNION ALL {rows} WHERE n % 17 = 0"
         shuffled = f"SELECT * EXCLUDE (n) FROM ({rows}) ORDER BY hash(n)"
         duckdb.execute(f"COPY ({shuffled}) TO '{folder}/{name}'")
     return str(folder)
+
+
+def _gaps(table):
+    """For each measure or text that may be null, SQL that blanks it in a few rows."""
+    gaps = {}
+    for salt, (column, kind) in enumerate(table.columns.items()):
+        if kind in ("double", "string") and column not in NEVER_NULL:
+            other = "'NaN'::DOUBLE" if kind == "double" else column
+            chance = f"hash(n * 100 + {salt}) % 80"
+            gaps[column] = f"CASE {chance} WHEN 0 THEN NULL WHEN 1 THEN {other} ELSE {column} END"
+    return gaps

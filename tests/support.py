@@ -43,14 +43,15 @@ def add_file(folder: Path, table: tables.Table, rows: pa.Table) -> str:
 def labelled_frame(spark: SparkSession, features, labels) -> DataFrame:
     """Rows with the columns that learners read by default; whole-number labels are classes."""
     labels = np.asarray(labels)
-    schema = f"row_id bigint, features array<double>, label {'int' if labels.dtype == int else 'double'}"
+    kind = "int" if labels.dtype == int else "double"
     rows = zip(range(len(labels)), np.asarray(features, float).tolist(), labels.tolist())
-    return local_frame(spark, rows, schema)
+    return local_frame(spark, rows, f"row_id bigint, features array<double>, label {kind}")
 
 
 def outputs_of(model: Transformer, frame: DataFrame, column: str = "prediction") -> np.ndarray:
     """What a model adds to each row of a ``labelled_frame``, in row order."""
-    return np.array([value for _, value in rows_of(model.transform(frame).select("row_id", column))])
+    scored = model.transform(frame).select("row_id", column)
+    return np.array([value for _, value in rows_of(scored)])
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -18,7 +18,8 @@ def assert_within_rank_error(values, estimates):
 
 
 def test_band_cuts(spark, large_dir):
-    crops = run_sql(f"FROM {YIELDS}", large_dir).to_pandas().groupby("id_cultura").produtividade_kg_ha
+    yields = run_sql(f"FROM {YIELDS}", large_dir).to_pandas()
+    crops = yields.groupby("id_cultura").produtividade_kg_ha
     found = rows_of(bands.approx_band_cuts(spark, large_dir))
     assert [row[:2] for row in found] == list(crops.size().items())
     for crop, _, low, high in found:
@@ -32,8 +33,8 @@ def test_weather_quartiles(spark, large_dir):
         WHERE NOT isnan(value)"""
     groups = run_sql(values, large_dir).to_pandas().groupby(["mes", "measure"]).value
     found = rows_of(exploration.approx_weather_quartiles(spark, large_dir))
-    for (*key, n, least, p25, p50, p75, most), (expected_key, own) in zip(found, groups, strict=True):
-        assert (*key, n, least, most) == (*expected_key, len(own), own.min(), own.max())
+    for (*key, n, least, p25, p50, p75, most), (names, own) in zip(found, groups, strict=True):
+        assert (*key, n, least, most) == (*names, len(own), own.min(), own.max())
         assert_within_rank_error(own, {0.25: p25, 0.5: p50, 0.75: p75})
 
 
@@ -59,7 +60,8 @@ def test_nearest_station(spark, large_dir):
 def test_graded_neighbours(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     samples = run_sql(f"FROM {standardised(COMPLETE, GRADED)}", data_dir).to_pandas()
-    graded, ungraded = (samples[side].set_index("id_amostra") for side in (samples.classe.notna(), samples.classe.isna()))
+    samples = samples.set_index("id_amostra")
+    graded, ungraded = samples[samples.classe.notna()], samples[samples.classe.isna()]
     found = grading.approx_graded_neighbours(spark, data_dir).toPandas().sort_values("place")
     assert len(found) == 7 * len(ungraded)
     points, close_enough = np.stack(graded.measures), 0

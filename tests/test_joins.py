@@ -26,7 +26,8 @@ def test_salting_changes_no_row(spark, skewed, how):
     lookup = spark.range(60).selectExpr("id % 30 AS key", "id AS detail")
     hot = HotKeys.find(skewed, "key", rows=500)
     assert hot.values == [7]
-    assert rows_of(hot.join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
+    salted = hot.join(skewed, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_a_summary_too_large_to_inline_is_stored_whole(skewed):

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from furrow.ml import selection
@@ -70,7 +72,8 @@ def test_scaler_uses_the_population_deviation_and_can_leave_a_tail(spark):
 
 
 def test_assembled_features_are_null_if_a_part_is(spark):
-    rows = local_frame(spark, [(1, 2, [0]), (None, 2, [0]), (1, 2, None)], "a int, b int, c array<int>")
+    parts = [(1, 2, [0]), (None, 2, [0]), (1, 2, None)]
+    rows = local_frame(spark, parts, "a int, b int, c array<int>")
     assembled = Assembler(input_cols=["b", "a"], indicators_col="c").transform(rows)
     assert [row.features for row in assembled.collect()] == [[2, 1, 0], None, None]
 
@@ -79,7 +82,8 @@ def test_naive_bayes_agrees_with_spark_ml(frame):
     vectors = frame.withColumn("features", array_to_vector("features"))
     theirs = NaiveBayes(modelType="gaussian").fit(vectors).transform(vectors).orderBy("row_id")
     expected = np.array(theirs.select(vector_to_array("probability")).collect())[:, 0]
-    assert outputs_of(GaussianNaiveBayes().fit(frame), frame, "probabilities") == pytest.approx(expected)
+    found = outputs_of(GaussianNaiveBayes().fit(frame), frame, "probabilities")
+    assert found == pytest.approx(expected)
 
 
 def test_naive_bayes_gives_a_remote_row_to_the_widest_class(spark, frame):
@@ -101,7 +105,7 @@ def test_neighbour_weights_and_ties(spark):
     asked = labelled_frame(spark, [[0], [0.01]], [0, 0])
     candidates = [{"k": 3, "weights": "distance"}, {"k": 3}, {"k": 9}]
     scored = NearestNeighbours().fit_candidates(train, candidates).transform_candidates(asked)
-    assert [row[2] for row in rows_of(scored.select("candidate", "row_id", "prediction"))] == [1, 1] + [0] * 4
+    assert rows_of(scored.select("candidate", "prediction").distinct()) == [(0, 1), (1, 0), (2, 0)]
 
 
 @each_learner
@@ -130,6 +134,19 @@ def test_out_of_fold_predictions_equal_a_separate_fit(frame, learner):
     assert_same_rows(together.select("row_id", "prediction"), alone.select("row_id", "prediction"))
 
 
+def test_learners_and_folds_work_with_spark_ml_tuning(frame):
+    learner = BoostedTrees(trees=3)
+    theirs = CrossValidator(
+        estimator=learner,
+        estimatorParamMaps=ParamGridBuilder().addGrid(learner.max_depth, [1, 4]).build(),
+        evaluator=RegressionEvaluator(metricName="mae"),
+        numFolds=3,
+        foldCol="fold",
+    ).fit(frame)
+    ours = selection.grid_search(frame, learner, selection.grid({"max_depth": [1, 4]}), "mae")
+    assert ours.means == pytest.approx(theirs.avgMetrics)
+
+
 def test_an_unfinished_model_is_not_loaded(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No finished model"):
         load_model(spark, str(tmp_path))

@@ -1,16 +1,27 @@
 """The prepared sets against NumPy, and the single-model jobs by their held-out scores."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
 from furrow.ml.stage import load_model
 from furrow.operators.frames import local_frame
-from furrow.plans import band_models, datasets, features, grading, grading_trials, yield_models
+from furrow.plans import (
+    band_models,
+    datasets,
+    features,
+    generalisation,
+    grading,
+    grading_trials,
+    yield_models,
+)
 from furrow.plans.datasets import CATEGORIES, CLASSIFICATION, NUMERIC_FEATURES, REGRESSION
 from furrow.plans.features_sql import FEATURES
 from furrow.plans.harvests import HARVEST_KEY, YIELD
+from furrow.sources import tables
 from furrow.sources.outputs import Outputs
-from tests.support import assert_same_rows, run_sql
+from tests.support import add_file, assert_same_rows, run_sql
 
 NAMES = np.array(["Alto", "Baixo", "Médio"])
 
@@ -59,7 +70,7 @@ def r2(frame):
 @pytest.mark.parametrize("task", [REGRESSION, CLASSIFICATION])
 def test_sets_hold_every_complete_row_encoded_by_the_training_rows(sets, feature_rows, task):
     own, complete = sets[task], feature_rows.dropna(subset=NUMERIC_FEATURES)
-    indicators = [complete[c] == value for c in CATEGORIES for value in sorted(set(complete[c]))[1:]]
+    indicators = [complete[c] == v for c in CATEGORIES for v in sorted(set(complete[c]))[1:]]
     expected = np.column_stack([complete[[*HARVEST_KEY, YIELD, *NUMERIC_FEATURES]], *indicators])
     raw = np.stack(own.features)
     assert_same_rows(np.hstack([own[[*HARVEST_KEY, YIELD]], raw]).tolist(), expected.tolist())
@@ -81,7 +92,7 @@ def test_sets_hold_every_complete_row_encoded_by_the_training_rows(sets, feature
 @pytest.mark.parametrize("task", [REGRESSION, CLASSIFICATION])
 def test_sets_made_from_the_sources_equal_the_stored_ones(spark, medium_dir, sets, task):
     columns = [*HARVEST_KEY, YIELD, "split"]
-    made = datasets.obtain_task_set(Outputs.at(spark, None), medium_dir, task)
+    _, made = datasets.open_task(spark, medium_dir, None, task)
     assert_same_rows(made.rows.select(*columns), tuples(sets[task], *columns))
 
 
@@ -94,7 +105,12 @@ def test_a_test_category_unseen_in_training_stops_preparation(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [yield_models.forest_yield_model, yield_models.boosted_yield_model, yield_models.mlp_yield_model]
+    "job",
+    [
+        yield_models.forest_yield_model,
+        yield_models.boosted_yield_model,
+        yield_models.mlp_yield_model,
+    ],
 )
 def test_yield_models_explain_most_of_the_held_out_variance(run, sets, job):
     scored, columns = run(job), [*HARVEST_KEY, YIELD, "split"]
@@ -109,7 +125,8 @@ def test_forest_importances_and_grid(run):
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.importance[["area_plantada_ha", "ndvi_mean_safra"]].min() > 0.05
 
-    test, grid = held_out(run(yield_models.forest_yield_model)), run(yield_models.actual_vs_predicted_grid)
+    test = held_out(run(yield_models.forest_yield_model))
+    grid = run(yield_models.actual_vs_predicted_grid)
     assert grid.n.sum() == len(test)
     assert grid.n @ grid.mean_predicted == pytest.approx(test.prediction.sum())
     assert set(tuples(grid, "actual_min", "actual_max")) == {(test[YIELD].min(), test[YIELD].max())}
@@ -164,7 +181,8 @@ def test_a_saved_classifier_names_the_bands_of_raw_feature_rows(spark, run, outp
 
 
 def test_the_loss_curve_ends_at_the_band_network(run):
-    curve, scored = run(band_models.mlp_loss_curve).sort_values("round"), run(band_models.mlp_band_model)
+    curve = run(band_models.mlp_loss_curve).sort_values("round")
+    scored = run(band_models.mlp_band_model)
     assert curve["round"].tolist() == list(range(len(curve)))
     assert curve.passes.iloc[0] == 0 and (curve.passes.diff()[1:] > 0).all()
     assert curve.status.tolist() == ["running"] * (len(curve) - 1) + ["converged"]
@@ -174,7 +192,7 @@ def test_the_loss_curve_ends_at_the_band_network(run):
 
 
 def test_the_newest_season_is_scored_or_explained(run, feature_rows):
-    scored, newest = run(yield_models.score_new_season), feature_rows.query("ano == ano.max()")
+    scored, newest = run(generalisation.score_new_season), feature_rows.query("ano == ano.max()")
     assert_same_rows(tuples(scored, *HARVEST_KEY, YIELD), tuples(newest, *HARVEST_KEY, YIELD))
     incomplete = newest[NUMERIC_FEATURES].isna().any(axis=1)
     assert (scored.status == "missing_feature").sum() == incomplete.sum()
@@ -182,8 +200,8 @@ def test_the_newest_season_is_scored_or_explained(run, feature_rows):
     assert r2(scored.dropna()) > 0.65
 
 
-def test_boosting_starts_at_the_mean_and_never_worsens_on_training_rows(spark, medium_dir, feature_rows):
-    curve = yield_models.boosting_error_curve(spark, medium_dir).toPandas().sort_values("trees")
+def test_boosting_starts_at_the_mean_and_keeps_improving(spark, medium_dir, feature_rows):
+    curve = generalisation.boosting_error_curve(spark, medium_dir).toPandas().sort_values("trees")
     complete = feature_rows.dropna(subset=NUMERIC_FEATURES)
     past, new = (complete.query(f"ano {sign} ano.max()")[YIELD] for sign in ("<", "=="))
     start = [0, len(past), len(new), past.std(ddof=0), ((new - past.mean()) ** 2).mean() ** 0.5]
@@ -193,7 +211,7 @@ def test_boosting_starts_at_the_mean_and_never_worsens_on_training_rows(spark, m
 
 
 def test_the_forest_carries_over_to_unseen_regions(spark, medium_dir, feature_rows):
-    found = yield_models.spatial_cross_validation(spark, medium_dir).toPandas()
+    found = generalisation.spatial_cross_validation(spark, medium_dir).toPandas()
     complete, expected = feature_rows.dropna(subset=NUMERIC_FEATURES), []
     for region, own in complete.groupby("regiao")[YIELD]:
         others = complete[YIELD].drop(own.index)
@@ -202,12 +220,44 @@ def test_the_forest_carries_over_to_unseen_regions(spark, medium_dir, feature_ro
     assert found.mae @ found.n_test < 0.7 * (found.baseline_mae @ found.n_test)
 
 
+def test_the_newest_yields_have_no_say_in_their_predictions(spark, small_dir, tmp_path):
+    doubled = """
+        SELECT * REPLACE (qtde_produzida_ton * if(ano = '2022', 2, 1) AS qtde_produzida_ton)
+        FROM fato_producao_pam"""
+    for table in tables.FEATURE_SOURCES:
+        sql = doubled if table is tables.PRODUCTION else f"FROM {table.name}"
+        add_file(tmp_path, table, run_sql(sql, small_dir))
+    plain, changed = (generalisation.score_new_season(spark, str(d)) for d in (small_dir, tmp_path))
+    assert_same_rows(changed, plain.withColumn(YIELD, plain[YIELD] * 2))
+
+
+def test_both_holdouts_score_the_same_rows(spark, medium_dir, run):
+    found = generalisation.split_leakage_effect(spark, medium_dir).toPandas().set_index("held_out")
+    by_row = run(yield_models.forest_yield_model)
+    assert set(found.n_train + found.n_test) == {len(by_row)}
+    assert found.r2["rows"] == pytest.approx(r2(held_out(by_row)))
+    assert found.r2["municipalities"] > 0.6
+
+
+def test_every_forest_candidate_beats_the_mean_on_every_fold(run, sets):
+    found = run(yield_models.forest_grid_search).sort_values("candidate")
+    train = sets[REGRESSION].query("split == 'train'")[YIELD]
+    settings = list(tuples(found.fillna({"max_depth": 0}), "max_depth", "min_split", "trees"))
+    assert settings == list(product([10, 20, 0], [2, 5], [100, 200]))
+    errors = np.stack(found.fold_mae)
+    assert errors.shape == (12, 5) and errors.max() < 0.5 * (train - train.mean()).abs().mean()
+    assert np.allclose(found.mean_mae, errors.mean(axis=1)) and set(found.n_train) == {len(train)}
+    assert found.index[found.is_best].tolist() == [found.mean_mae.idxmin()]
+
+
 @pytest.mark.parametrize(
-    ("job", "least_accuracy"), [(grading.tree_grade_samples, 0.68), (grading.bagged_trees_grade_samples, 0.8)]
+    ("job", "least_accuracy"),
+    [(grading.tree_grade_samples, 0.68), (grading.bagged_trees_grade_samples, 0.8)],
 )
 def test_trees_grade_held_out_samples(spark, medium_dir, job, least_accuracy):
     scored = job(spark, medium_dir).toPandas().sort_values("id_amostra")
-    assert scored.prediction.notna().all() and (scored.classe.isna() == (scored.split == "new")).all()
+    assert scored.prediction.notna().all()
+    assert (scored.classe.isna() == (scored.split == "new")).all()
     assert ((scored.groupby("classe").cumcount() % 5 == 4) == (scored.split == "test")).all()
     accuracy = (scored.prediction == scored.classe).groupby(scored.split).mean()
     assert accuracy["train"] > 0.98 and accuracy["test"] > least_accuracy
@@ -220,16 +270,16 @@ def test_scaling_matters_to_networks_but_not_to_trees(spark, medium_dir, tmp_pat
     samples = Outputs.at(spark, str(tmp_path)).read_report("scaling_ablation")["samples"]
     assert len(found) == 18 and {*variants.support.sum(), *variants.n_predicted.sum()} == {samples}
     assert accuracy[:, True].min() > 0.8 > accuracy["mlp", False]
-    assert accuracy["bagged_trees", False] == pytest.approx(accuracy["bagged_trees", True], abs=0.01)
+    assert np.ptp(accuracy["bagged_trees"]) <= 0.01
     assert spark.read.parquet(f"{tmp_path}/results/ablation_confusions").count() == 6 * 9
 
 
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [
-        (yield_models.score_new_season, 0),
-        (yield_models.boosting_error_curve, 101),
-        (yield_models.spatial_cross_validation, 0),
+        (generalisation.score_new_season, 0),
+        (generalisation.boosting_error_curve, 101),
+        (generalisation.spatial_cross_validation, 0),
         (yield_models.forest_yield_model, 0),
         (band_models.band_vote_ensemble, 0),
         (datasets.prepare_datasets, 0),

@@ -40,7 +40,8 @@ def test_join_equals_brute_force(spark, metric, route):
     rows = [(n, n % 4, vector) for n, vector in enumerate(asked.tolist())] + [(200, 0, None)]
     queries = local_frame(spark, rows, "n int, fold int, spot array<double>")
 
-    found = NeighbourSearch(k, metric, **ROUTES[route]).join(queries, points, "spot", "fold").collect()
+    search = NeighbourSearch(k, metric, **ROUTES[route])
+    found = search.join(queries, points, "spot", "fold").collect()
     assert sorted(row.n for row in found) == list(range(201))
     for row in found:
         if row.fold == 3 or row.spot is None:
@@ -48,7 +49,7 @@ def test_join_equals_brute_force(spark, metric, route):
             continue
         own = groups == row.fold
         expected = sorted(zip(true_distances(metric, row.spot, vectors[own]), ids[own]))[:k]
-        assert [(near.id, near.label) for near in row.neighbours] == [(i, i % 3) for _, i in expected]
+        assert [near[1:] for near in row.neighbours] == [(i, i % 3) for _, i in expected]
         assert [near.distance for near in row.neighbours] == pytest.approx([d for d, _ in expected])
 
 
@@ -58,9 +59,10 @@ def test_slack_bounds_every_distance(spark, route):
     vectors, asked = rng.normal(size=(4000, 3)), rng.normal(size=(200, 3))
     points = local_frame(spark, [(0, n, 0, v) for n, v in enumerate(vectors.tolist())], POINTS)
     queries = local_frame(spark, zip(asked.tolist() + vectors[:20].tolist()), "spot array<double>")
-    for spot, near in NeighbourSearch(3, slack=0.5, **ROUTES[route]).join(queries, points, "spot").collect():
+    search = NeighbourSearch(3, slack=0.5, **ROUTES[route])
+    for spot, near in search.join(queries, points, "spot").collect():
         best = np.sort(true_distances("euclidean", spot, vectors))[:3]
-        assert all(found.distance <= 1.5 * true + 1e-12 for found, true in zip(near, best, strict=True))
+        assert ([found.distance for found in near] <= 1.5 * best + 1e-12).all()
 
 
 def nearest(spark, places, sites):
@@ -75,7 +77,8 @@ def nearest(spark, places, sites):
 
 
 def test_nearest_site_with_ties_the_date_line_a_pole_and_gaps(spark):
-    sites = [(9, 0, 1), (3, 0, -1), (5, 0, -179.5), (6, 0, 178), (8, 89, 0), (7, 89, 120), (1, None, 0)]
+    sites = [(9, 0, 1), (3, 0, -1), (5, 0, -179.5), (6, 0, 178)]
+    sites += [(8, 89, 0), (7, 89, 120), (1, None, 0)]
     places = [(0, 0, 0), (1, 0, 179.5), (2, 90, 33), (3, None, 0), (4, 0, 1)]
     degree = 111.19492664455873
     expected = [(0, 3, degree), (1, 5, degree), (2, 7, degree), (3, None, None), (4, 9, 0)]

@@ -38,7 +38,8 @@ def test_quotas_go_by_largest_remainder():
 def test_quotas_are_exact_and_proportional(sizes):
     quotas, total = splits.held_out_quotas(sizes, 0.2), sum(sizes)
     assert sum(quotas) == -(-total // 5)
-    assert all(abs(quota * total - sum(quotas) * size) < total for quota, size in zip(quotas, sizes))
+    for quota, size in zip(quotas, sizes, strict=True):
+        assert abs(quota * total - sum(quotas) * size) < total
 
 
 def test_split_is_exact_complete_and_repeatable(rows):
@@ -75,9 +76,11 @@ def test_sorted_positions_equal_a_plain_window(keyed):
 
 
 def test_flagging_the_first_rows_equals_numbering_them(keyed):
-    ordering, quota = ranking.Ordering.shuffled(keyed, ["kind"], ["key"], 1), F.expr("kind % 9 * 40")
+    ordering = ranking.Ordering.shuffled(keyed, ["kind"], ["key"], 1)
+    quota = F.expr("kind % 9 * 40")
     flagged = ordering.flag_first(quota, "first").select("key", "first")
-    assert rows_of(flagged) == rows_of(ordering.numbered().select("key", F.col("_position") < quota))
+    numbered = ordering.numbered().select("key", F.col("_position") < quota)
+    assert rows_of(flagged) == rows_of(numbered)
 
 
 def spread_of(folds, count):
@@ -136,7 +139,11 @@ def test_sample_folds_keep_the_mix_of_grades(spark, messy_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [holdouts.split_leakage_report, holdouts.municipality_grouped_split, grading_trials.stratified_folds],
+    [
+        holdouts.split_leakage_report,
+        holdouts.municipality_grouped_split,
+        grading_trials.stratified_folds,
+    ],
 )
 def test_nothing_to_split(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -41,8 +41,8 @@ def test_quantiles_equal_numpy_however_far_they_are_narrowed(spark, sortable_row
 @given(values=st.lists(st.floats(-1e300, 1e300), min_size=1, max_size=30))
 def test_quantiles_of_any_finite_values(spark, values):
     [(_, _, *found)] = rows_of(exact_quantiles(grouped(spark, a=values), ["g"], "x", QUANTILES))
-    margin = 1e-12 * max(map(abs, values))
-    assert found == pytest.approx(np.quantile(values, list(QUANTILES.values())), abs=margin + 1e-320)
+    margin = 1e-12 * max(map(abs, values)) + 1e-320
+    assert found == pytest.approx(np.quantile(values, list(QUANTILES.values())), abs=margin)
 
 
 def test_bands_put_a_value_on_a_cut_below_it(spark):
@@ -55,7 +55,8 @@ def test_bands_put_a_value_on_a_cut_below_it(spark):
 
 def test_describe_interpolates_and_lists_empty_measures(spark):
     frame = local_frame(spark, [(x, None) for x in (1, 2, 4, 8, None)], "x double, y double")
-    expected = [("x", 4, 3.75, np.std([1, 2, 4, 8], ddof=1), 1, 1.75, 3, 5, 8), ("y", 0, *[None] * 7)]
+    deviation = np.std([1, 2, 4, 8], ddof=1)
+    expected = [("x", 4, 3.75, deviation, 1, 1.75, 3, 5, 8), ("y", 0, *[None] * 7)]
     assert_same_rows(profiling.describe(frame, ["x", "y"]), expected)
 
 
@@ -123,7 +124,8 @@ def test_gaps_get_the_mean_or_stay_gaps(spark):
 
 def test_fallback_takes_the_finest_level_with_a_mean(spark):
     levels = {"town": ["crop", "town"], "state": ["crop", "state"], "nation": ["crop"]}
-    quotes = [(1, 1, "SP", 1), (1, 1, "SP", 3), (1, None, "SP", 8), (1, 9, None, 12), (1, 2, "SP", None)]
+    quotes = [(1, 1, "SP", 1), (1, 1, "SP", 3), (1, None, "SP", 8)]
+    quotes += [(1, 9, None, 12), (1, 2, "SP", None)]
     means = imputation.level_means(
         local_frame(spark, quotes, "crop int, town int, state string, x double"), "x", levels
     )

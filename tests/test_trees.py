@@ -44,7 +44,8 @@ def test_a_bootstrapped_tree_equals_the_plain_one(frame):
     weights = bootstrap_counts(np.arange(600), 42, 0, 1.0)
     drawn = weights > 0
     found = outputs_of(ForestRegressor(trees=1, max_depth=4).fit(frame), frame)
-    assert found[drawn] == pytest.approx(plain_tree(X[drawn], Y[drawn], weights[drawn], 4), abs=1e-4)
+    expected = plain_tree(X[drawn], Y[drawn], weights[drawn], 4)
+    assert found[drawn] == pytest.approx(expected, abs=1e-4)
 
 
 def test_a_gini_tree_equals_the_plain_one(spark):

@@ -52,7 +52,9 @@ def test_the_leaderboard_repeats_the_written_scores(finished):
 
 
 def test_settings_are_reported_as_people_write_them(finished):
-    base = {row.model: row.params for task in (CLASSIFICATION, REGRESSION) for row in finished[1][task][::2]}
+    _, trained, _ = finished
+    results = trained[CLASSIFICATION] + trained[REGRESSION]
+    base = {row.model: row.params for row in results if row.variant == "base"}
     assert base["forest"] == {"max_depth": "none", "min_split": "2", "trees": "100"}
     assert base["mlp"] == {"alpha": "0.0001", "layers": "100", "learning_rate": "0.001"}
     assert base["naive_bayes"] == {"smoothing": "1e-9"}
@@ -60,11 +62,13 @@ def test_settings_are_reported_as_people_write_them(finished):
 
 def test_reloaded_models_score_as_they_did_in_training(spark, messy_dir, finished):
     folder, trained, _ = finished
-    figures = {row[:3]: row[3] for row in rows_of(evaluation.evaluate_saved_models(spark, messy_dir, folder))}
+    evaluated = evaluation.evaluate_saved_models(spark, messy_dir, folder)
+    figures = {row[:3]: row[3] for row in rows_of(evaluated)}
     for tuned in trained[CLASSIFICATION][1::2]:
         if tuned.model in ("knn", "bagged_mlp"):
             cells = [n for key, n in figures.items() if key[:2] == (tuned.model, "confusion")]
-            assert len(cells) == 9 and sum(cells) == tuned.n_test == figures[tuned.model, "rows", "all"]
+            assert len(cells) == 9
+            assert sum(cells) == tuned.n_test == figures[tuned.model, "rows", "all"]
             assert figures[tuned.model, "accuracy", "all"] == pytest.approx(tuned.accuracy)
             assert figures[tuned.model, "f1", "macro"] == pytest.approx(tuned.f1_macro)
     assert sum(n for key, n in figures.items() if key[1] == "importance") == pytest.approx(1)
@@ -72,7 +76,8 @@ def test_reloaded_models_score_as_they_did_in_training(spark, messy_dir, finishe
 
 def test_evaluation_fits_base_models_when_none_are_saved(spark, small_dir, tmp_path):
     figures = evaluation.evaluate_saved_models(spark, small_dir, str(tmp_path))
-    assert dict(figures.groupBy("model").count().collect()) == {"forest": 22, "knn": 31, "bagged_mlp": 31}
+    per_model = dict(figures.groupBy("model").count().collect())
+    assert per_model == {"forest": 22, "knn": 31, "bagged_mlp": 31}
 
 
 def test_a_step_with_unfinished_output_is_redone_with_all_after_it(spark, tmp_path):
@@ -83,7 +88,7 @@ def test_a_step_with_unfinished_output_is_redone_with_all_after_it(spark, tmp_pa
             ran.append(name)
             files.mark_complete(spark, outputs.data(leaves))
 
-        return workflow.Step(name, run, [outputs.data(path) for path in reads], [outputs.data(leaves)])
+        return workflow.Step(name, run, list(map(outputs.data, reads)), [outputs.data(leaves)])
 
     workflow.run_steps(outputs, [step("a", "one"), step("b", "two", ["one"]), step("c", "three")])
     workflow.run_steps(outputs, [step("a", "one"), step("b", "elsewhere"), step("c", "three")])
