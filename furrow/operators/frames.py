@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from furrow.functions.sql_text import quoted
 from furrow.session import task_slots
+from furrow.sources.scratch import materialize
 
 # Categories, classes, strata and folds become plan literals, so there cannot be arbitrarily many.
 MAX_LISTED = 10_000
@@ -39,6 +40,14 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def settled(summary: DataFrame, inline_rows: int = MAX_LISTED) -> DataFrame:
+    """Compute a summary once: into the plan itself if it has few rows, or else into a table."""
+    few = summary.limit(inline_rows + 1).collect()
+    if len(few) > inline_rows:
+        return materialize(summary)
+    return local_frame(summary.sparkSession, few, summary.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

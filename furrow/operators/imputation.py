@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_null_safe, settled
+from furrow.operators.joins import join_null_safe, join_summary
 
 NO_LEVEL = "none"
 
@@ -24,8 +24,8 @@ def fill_with_group_mean(
         mean = F.avg(column)
     else:
         mean = F.try_divide(F.sum(F.col(column) * F.col(weight)), F.sum(weight))
-    means = settled(df.dropna(subset=column).groupBy(*by).agg(mean.alias("_mean")))
-    filled = join_null_safe(df, means, by, "left").withColumn(column, F.coalesce(column, "_mean"))
+    means = df.dropna(subset=column).groupBy(*by).agg(mean.alias("_mean"))
+    filled = join_summary(df, means, by, "left").withColumn(column, F.coalesce(column, "_mean"))
     return filled.drop("_mean")
 
 
@@ -59,7 +59,9 @@ def with_fallback_mean(
     joined = df
     for name, keys in levels.items():
         level = means.where(F.col("level") == name).select(*keys, F.col("mean").alias(f"_{name}"))
-        joined = join_null_safe(joined, level, keys, "left")
+        # Only the finest level is expected to grow with the rows.
+        join = join_null_safe if joined is df else join_summary
+        joined = join(joined, level, keys, "left")
     found_at = [F.when(F.col(f"_{name}").isNotNull(), name) for name in levels]
     return joined.select(
         *df.columns,

@@ -1,7 +1,4 @@
-"""Equi-joins and cogroups for null keys, hot keys and per-group summaries.
-
-None of them forces a broadcast: Spark picks one when it knows that a side is small.
-"""
+"""Equi-joins and cogroups for null keys, hot keys and per-group summaries."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,29 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import quoted
-from furrow.operators.frames import local_frame
+from furrow.operators.frames import settled
 from furrow.session import task_slots
-from furrow.sources.scratch import materialize
 
 # The most that a model or an index may measure and still be sent to every task.
 BROADCAST_BYTES = 64 << 20
 
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
-INLINE_ROWS = 10_000
-
-
-def settled(summary: DataFrame, inline_rows: int = INLINE_ROWS) -> DataFrame:
-    """Compute a summary now, so that a join with it is planned from its true size.
-
-    Left lazy, it would make Spark shuffle the other side before finding out that it need not. Up
-    to ``inline_rows`` rows become part of the plan and are broadcast. More are stored, and a join
-    with a stored table is one whose hot keys adaptive execution can split.
-    """
-    few = summary.limit(inline_rows + 1).collect()
-    if len(few) > inline_rows:
-        return materialize(summary)
-    return local_frame(summary.sparkSession, few, summary.schema)
 
 
 def join_null_safe(
@@ -46,6 +28,19 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Attach a per-group summary to the rows, null keys included.
+
+    The summary is computed and counted first; left lazy, it would make Spark shuffle all the rows
+    before finding out that it need not. A small one is broadcast. A large one is stored, and the
+    hot keys of a join with a stored table are split by adaptive execution.
+    """
+    known = settled(summary)
+    return join_null_safe(rows, F.broadcast(known) if known.isLocal() else known, on, how)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a fact table's key that are too frequent for one task.

@@ -11,6 +11,7 @@ from furrow.operators.frames import collect_bounded, local_frame, union_all
 from furrow.operators.quantiles import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+DISTINCT_BUCKETS = 16_384
 MAX_MOMENTS = 1_000_000
 
 
@@ -45,6 +46,29 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(F.desc("n"), column)
 
 
+def estimated_distinct(df: DataFrame, column: str, by: str) -> DataFrame:
+    """Per group and, under a null ``by``, over all: exact ``n_rows`` and about ``n_distinct``.
+
+    Values are hashed into buckets, and the smaller the least hash in each, the more values it holds
+    (after Giroire, 2009). The error is about 0.8%. Unlike that of Spark's mergeable sketches, the
+    estimate does not change with the order or the repetition of rows.
+    """
+    hashed, scale = f"xxhash64({quoted(column)})", 1 << 32
+    bucket = F.expr(f"nvl2({quoted(column)}, pmod({hashed}, {DISTINCT_BUCKETS}), NULL) AS _bucket")
+    least = F.expr(f"min(shiftrightunsigned({hashed}, 32)) AS _least")
+    n_rows = F.expr("sum(n_rows) AS n_rows")
+    sketches = (
+        df.groupBy(by, bucket)
+        .agg(F.expr("count(*) AS n_rows"), least)
+        .groupingSets([[by, "_bucket"], ["_bucket"]], by, "_bucket")
+        .agg(F.grouping(by).alias("_all"), n_rows, F.expr("min(_least) AS _least"))
+    )
+    searched = f"{DISTINCT_BUCKETS} - sum(nvl2(_bucket, {scale} - _least, 0)) / {scale}"
+    estimate = f"bigint(round({DISTINCT_BUCKETS} * count(_bucket) / ({searched})))"
+    totals = sketches.groupBy(by, "_all").agg(n_rows, F.expr(f"{estimate} AS n_distinct"))
+    return totals.drop("_all")
+
+
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``measure``: count, mean, sample deviation, extremes and exact quartiles."""
     values = df.unpivot([], list(columns), "measure", "value").dropna(subset="value")

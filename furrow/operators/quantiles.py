@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_null_safe, settled
+from furrow.operators.frames import settled
+from furrow.operators.joins import join_summary
 
 LEADING_BITS = 9
 SLICES = 4096
@@ -42,7 +43,7 @@ def exact_quantiles(
     )
 
     def narrowed(slice_of: str) -> DataFrame:
-        inside = join_null_safe(values, targets, by).where("_value BETWEEN _low AND _high")
+        inside = join_summary(values, targets, by).where("_value BETWEEN _low AND _high")
         slices = _count_slices(inside, [*by, "n", "_rank", "_skip"], F.expr(slice_of))
         return _slice_with_rank(slices)
 
@@ -124,5 +125,5 @@ def with_bands(
         for cut, label in zip(cut_columns, lower_labels, strict=True)
     ]
     band = F.coalesce(*bands, F.when(F.col(value) > F.col(cut_columns[-1]), top_label))
-    joined = join_null_safe(df, cuts.select(*by, *cut_columns), by, "left")
+    joined = join_summary(df, cuts.select(*by, *cut_columns), by, "left")
     return joined.withColumn(output, band).drop(*cut_columns)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import double, quoted
-from furrow.operators.frames import content_hash
-from furrow.operators.joins import join_null_safe, settled
+from furrow.operators.frames import content_hash, settled
+from furrow.operators.joins import join_summary
 from furrow.session import task_slots
 
 BUCKETS_PER_SLOT = 8
@@ -86,9 +86,9 @@ class Ordering:
         buckets = self._buckets.withColumn("_quota", quota)
         straddling = buckets.where("_quota > _offset AND _quota <= _offset + _rows")
         last = self._numbered(straddling).where("_position = _quota - 1")
-        limits = settled(last.select(*self.by, F.struct(*self.order).alias("_last")))
+        limits = last.select(*self.by, F.struct(*self.order).alias("_last"))
         within = F.coalesce(F.struct(*self.order) <= F.col("_last"), F.lit(False))
-        return join_null_safe(self.rows, limits, self.by, "left").withColumn(output, within)
+        return join_summary(self.rows, limits, self.by, "left").withColumn(output, within)
 
     @cached_property
     def _buckets(self) -> DataFrame:
@@ -100,7 +100,7 @@ class Ordering:
     def _numbered(self, buckets: DataFrame) -> DataFrame:
         keys = [*self.by, "_bucket"]
         within = F.row_number().over(Window.partitionBy(*keys).orderBy(*self.order))
-        joined = join_null_safe(self.rows, buckets, keys)
+        joined = join_summary(self.rows, buckets, keys)
         return joined.withColumn("_position", F.col("_offset") + within - 1)
 
 

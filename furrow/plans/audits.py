@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.scalars import parse_year
 from furrow.operators.frames import union_all
-from furrow.operators.profiling import null_counts
+from furrow.operators.profiling import estimated_distinct, null_counts
 from furrow.plans.features import MODELLED_CROPS, FeatureBuild
 from furrow.plans.geography import STATION, municipality_climate
 from furrow.plans.harvests import with_year
@@ -144,22 +144,12 @@ def feature_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_municipality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many municipalities each source covers, per crop and (null crop) over all crops.
+    """About how many municipalities each source covers, per crop and (null crop) over all crops."""
+
+    def coverage(table: Table) -> DataFrame:
+        found = estimated_distinct(table.read(spark, data_dir), "id_municipio", "id_cultura")
+        named = found.withColumnRenamed("n_distinct", "n_municipalities")
+        return named.select(F.lit(table.name).alias("table_name"), "*")
 
-    One HyperLogLog sketch per crop, with an error of about 1%, is merged into the total, so each
-    table is scanned once.
-    """
     sources = (tables.PRODUCTION, tables.ZONING, tables.PRICES)
-    per_crop = union_all(
-        facts.groupBy("id_cultura").agg(
-            F.lit(table.name).alias("table_name"),
-            F.expr("count(*) AS n"),
-            F.expr("hll_sketch_agg(id_municipio, 14) AS places"),
-        )
-        for table, facts in zip(sources, tables.read_tables(spark, data_dir, *sources))
-    )
-    levels = [["table_name", "id_cultura"], ["table_name"]]
-    return per_crop.groupingSets(levels, "table_name", "id_cultura").agg(
-        F.expr("sum(n) AS n_rows"),
-        F.expr("hll_sketch_estimate(hll_union_agg(places)) AS n_municipalities"),
-    )
+    return union_all(map_concurrently(spark, coverage, sources))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from furrow.ml.encoding import LabelEncoder
 from furrow.ml.stage import save_model
-from furrow.operators.joins import settled
+from furrow.operators.frames import settled
+from furrow.operators.joins import join_summary
 from furrow.operators.quantiles import estimated_quantiles, exact_quantiles, with_bands
 from furrow.plans.harvests import YIELD, newest_year, read_yields
 from furrow.sources.outputs import Outputs
@@ -44,7 +45,7 @@ def yield_band_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crop's exact cuts and the size of each band, which ties can make unequal."""
     yields = read_yields(spark, data_dir)
     return (
-        yields.join(band_cuts(yields), "id_cultura")
+        join_summary(yields, band_cuts(yields), ["id_cultura"])
         .groupBy("id_cultura", "n", *CUTS)
         .agg(
             F.expr(f"count_if({YIELD} <= cut_low) AS n_baixo"),

@@ -16,8 +16,7 @@ from furrow.ml.encoding import (
     Standardizer,
 )
 from furrow.ml.stage import Stage, load_model, save_model
-from furrow.operators.frames import collect_bounded, union_all
-from furrow.operators.joins import settled
+from furrow.operators.frames import collect_bounded, settled, union_all
 from furrow.operators.splits import TEST, TRAIN, stratified_split
 from furrow.plans.bands import BAND, band_cuts, with_band
 from furrow.plans.features import compute_features, ensure_feature_csv, read_feature_csv

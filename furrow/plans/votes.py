@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.voting import majority_or, plurality, votes_cast, votes_for
 from furrow.operators import metrics
-from furrow.operators.frames import local_frame
-from furrow.operators.joins import settled
+from furrow.operators.frames import local_frame, settled
 from furrow.sources.outputs import Outputs, write_table
 from furrow.sources.tables import VOTERS, VOTES
 from furrow.sources.text_formats import write_json_records

@@ -1,5 +1,6 @@
 """One Spark session, and folders of source tables from tidy to empty."""
 
+import contextlib
 import os
 
 import duckdb
@@ -13,10 +14,11 @@ NEVER_NULL = {"ano", "nome_padronizado"}
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"}
-    )
+def spark(tmp_path_factory):
+    """Started elsewhere, so that its workers, like a cluster's, cannot import the package."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g"}
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

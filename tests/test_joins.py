@@ -4,8 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.operators.frames import collect_bounded, fingerprint, local_frame
-from furrow.operators.joins import HotKeys, cogroup_in_lanes, join_null_safe, settled
+from furrow.operators.frames import collect_bounded, fingerprint, local_frame, settled
+from furrow.operators.joins import HotKeys, cogroup_in_lanes, join_null_safe, join_summary
 from tests.support import rows_of
 
 
@@ -37,6 +37,15 @@ def test_a_summary_too_large_to_inline_is_stored_whole(skewed):
     assert large.inputFiles() and not small.inputFiles()
 
 
+@pytest.mark.parametrize(("groups", "is_broadcast"), [(10, True), (10_001, False)])
+def test_only_a_summary_counted_to_be_small_is_broadcast(spark, capsys, groups, is_broadcast):
+    rows = spark.range(20_002).selectExpr(f"id % {groups} AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    joined.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == 20_002
+
+
 def test_too_many_rows_to_list_is_an_error(skewed):
     with pytest.raises(ValueError, match="more than 10 keys"):
         collect_bounded(skewed, "keys", limit=10)

@@ -70,6 +70,16 @@ def test_value_counts_come_most_frequent_first(spark):
     assert profiling.value_counts(frame, "t").collect() == [("c", 2), ("a", 1), ("b", 1)]
 
 
+@pytest.mark.parametrize("distinct", [3, 700, 30_000, 2_000_000])
+def test_distinct_estimates_are_close_and_ignore_order_and_repeats(spark, distinct):
+    rows = spark.range(distinct + 2).selectExpr("int(id < 2) AS g", "if(id < 2, NULL, id) AS x")
+    found = rows_of(profiling.estimated_distinct(rows, "x", "g"))
+    estimate = pytest.approx(distinct, rel=0.025)
+    assert found == [(None, distinct + 2, estimate), (0, distinct, estimate), (1, 2, 0)]
+    repeated = profiling.estimated_distinct(rows.union(rows).repartition(3, "x"), "x", "g")
+    assert rows_of(repeated) == [(group, 2 * n_rows, same) for group, n_rows, same in found]
+
+
 def test_correlations_are_pairwise_and_null_for_constants(spark):
     rows = [(1, 2, 0.1, None), (2, 1, 0.1, None), (3, 0, 0.1, None), (9, None, 0.1, None)]
     frame = local_frame(spark, rows, "a double, b double, flat double, none double").repartition(3)
