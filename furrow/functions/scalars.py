@@ -64,7 +64,7 @@ def bin_index(value: Column, low: float, high: float, bins: int) -> Column:
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance between two points in degrees; null if a coordinate is."""
     north_south = F.sin(F.radians(lat2 - lat1) / 2) ** 2
-    east_west = F.sin(F.radians(lon2 - lon1) / 2) ** 2
+    east_west = F.sin(F.radians((lon2 - lon1) % 360) / 2) ** 2
     haversine = north_south + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east_west
     # Rounding can push opposite points just past 1, where the arcsine is NaN.
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)

@@ -35,7 +35,7 @@ nearest AS (
         2 * 6371.0 * asin(sqrt(least(1,
             sin(radians(there.latitude - here.latitude) / 2) ** 2
             + cos(radians(here.latitude)) * cos(radians(there.latitude))
-                * sin(radians(there.longitude - here.longitude) / 2) ** 2
+                * sin(radians((there.longitude - here.longitude) % 360) / 2) ** 2
         ))) AS distancia_estacao_km
     FROM placed here, stations there
     QUALIFY row_number() OVER (

@@ -5,7 +5,8 @@ from furrow.sources import tables
 
 def _cleaned(table: tables.Table) -> str:
     doubles = [name for name, kind in table.columns.items() if kind == "double"]
-    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in doubles)
+    # DuckDB drops an isnan() on the word of Parquet statistics, which some writers keep NaN out of.
+    replaced = ", ".join(f"if({x}::VARCHAR LIKE '%nan', NULL, {x}) AS {x}" for x in doubles)
     return f"(SELECT * REPLACE ({replaced}) FROM {table.name})"
 
 

@@ -41,8 +41,8 @@ def test_coordinates_may_be_csv_and_codes_must_match_exactly(spark, tmp_path):
 def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     # Made up for the test: text that tends to break CSV readers.
     texts = [" a ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "x\ny", "x\r\ny", "x\ry"]
-    texts += ["\n", " ", "NA", "null", "#note", "é", "é", "text", "﻿a", "z" * 30_000]
-    texts += ['"\0"', "\U0001f33d"]
+    texts += ["\n", " ", "NA", "null", "#note", "é", "e\u0301", "text", "z" * 30_000]
+    texts += ['"\0"', "\U0001f33d", "\ufeffa"]
     rows = [(text, 0.1 + 0.2 * index) for index, text in enumerate(texts)]
     blank = [("", 1e-310), (None, float("nan"))]
     frame, path = local_frame(spark, rows + blank, "text string, x double"), f"{tmp_path}/csv"
