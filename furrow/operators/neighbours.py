@@ -136,7 +136,8 @@ def _cell_join(
     search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int
 ) -> DataFrame:
     # Identical points cannot be parted into cells, but only the first k of them can ever be chosen.
-    copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id", "label"))
+    same_spot = Window.partitionBy(F.xxhash64("group", "vector"), "group", "vector")
+    copy = F.row_number().over(same_spot.orderBy("id", "label"))
     thinned = materialize(points.withColumn("copy", copy).where(F.col("copy") <= search.k))
     trees = _outline_cells(search, thinned)
     cells = materialize(_with_home_cell(thinned.drop("copy"), trees, search.metric))

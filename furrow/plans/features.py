@@ -145,11 +145,18 @@ def read_feature_csv(outputs: Outputs) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crops: Sequence[int] = MODELLED_CROPS,
+    weather_years: float = geography.WEATHER_YEARS,
 ) -> DataFrame:
-    """Join the nine sources into the soy and corn feature table, and write it as CSV."""
+    """Join the nine sources into the feature table of soy and corn, and write it as CSV.
+
+    Production rows with an unreadable year are set aside. Row counts and a preview are reported.
+    """
     outputs = Outputs.at(spark, output_dir)
-    build = FeatureBuild.open(spark, data_dir)
+    build = FeatureBuild.open(spark, data_dir, crops=crops, weather_years=weather_years)
     undated = without_year(build.of_crops(tables.PRODUCTION))
     features, shapes, _ = run_concurrently(
         spark,

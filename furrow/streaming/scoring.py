@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.ml.stage import load_model
+from furrow.operators.joins import HotKeys
 from furrow.plans.bands import BAND, CUTS_SCHEMA, band_cuts, with_band
 from furrow.plans.geography import read_regions
 from furrow.plans.grading import BAYES_GRADER, GRADE, PROBABILITY, SAMPLE, save_bayes_grader
@@ -15,6 +16,13 @@ from furrow.sources.tables import PRODUCTION, SAMPLES
 from furrow.streaming.sinks import append_to_table
 
 
+def _fix_season(store: SnapshotStore, yields: DataFrame) -> None:
+    """Store the cuts, with the newest season and the municipalities whose reports need salting."""
+    season = newest_year(yields)
+    notes = {"season": season, "hot_municipalities": HotKeys.find(yields, "id_municipio").values}
+    store.commit(notes, cuts=band_cuts(yields.where(F.col("ano") < season)))
+
+
 def stream_band_new_harvest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,12 +33,12 @@ def stream_band_new_harvest(
     outputs = Outputs.at(spark, output_dir)
     fixed = SnapshotStore(spark, outputs.model("season_cuts"), cuts=Layout(CUTS_SCHEMA))
     if fixed.notes().get("season") is None:
-        yields = read_yields(spark, data_dir)
-        season = newest_year(yields)
-        fixed.commit({"season": season}, cuts=band_cuts(yields.where(F.col("ano") < season)))
+        _fix_season(fixed, read_yields(spark, data_dir))
+    notes = fixed.notes()
     arriving = usable_harvests(PRODUCTION.read_stream(spark, data_dir))
-    in_season = arriving.where(F.col("ano") == fixed.notes()["season"])
-    placed = in_season.join(read_regions(spark, data_dir), "id_municipio", "left")
+    in_season = arriving.where(F.col("ano") == notes["season"])
+    hot = HotKeys("id_municipio", notes["hot_municipalities"])
+    placed = hot.join(in_season, read_regions(spark, data_dir), ["id_municipio"], "left")
     banded = with_band(placed, fixed.read("cuts")).select(*HARVEST_KEY, YIELD, "regiao", BAND)
     return append_to_table(banded, outputs, "season_bands")
 
