@@ -42,6 +42,8 @@ def local_frame(
 
 def settled(summary: DataFrame, inline_rows: int = MAX_LISTED) -> DataFrame:
     """Compute a summary once: into the plan itself if it has few rows, or else into a table."""
+    if summary.isLocal():
+        return summary
     few = summary.limit(inline_rows + 1).collect()
     if len(few) > inline_rows:
         return materialize(summary)

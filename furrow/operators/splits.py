@@ -70,7 +70,7 @@ def shuffled_folds(
     df: DataFrame, key: str, folds: int, stratum: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Add a pseudo-random ``fold``. Sizes differ by at most one, overall and in each stratum."""
-    layered = df.withColumn("_stratum", F.col(stratum) if stratum else F.lit(0))
+    layered = df.withColumn("_stratum", F.col(stratum) if stratum else F.isnull(key))
     ordering = Ordering.shuffled(layered, ["_stratum"], [key], seed)
     sizes = _stratum_sizes(ordering)
     # Each stratum carries on dealing where the one before it stopped.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.scalars import parse_year
 from furrow.operators.frames import union_all
 from furrow.operators.profiling import estimated_distinct, null_counts
-from furrow.plans.features import MODELLED_CROPS, FeatureBuild
+from furrow.plans.features import MODELLED_CROPS, TRACE_COLUMNS, compute_features
 from furrow.plans.geography import STATION, municipality_climate
 from furrow.plans.harvests import with_year
 from furrow.session import map_concurrently
@@ -139,8 +139,9 @@ def feature_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and crop, how many feature rows rest on a filled-in or fallback value."""
     counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in FILLED_IN.items()]
-    rows = FeatureBuild.open(spark, data_dir).traced_rows()
-    return rows.groupBy("regiao", "cultura").agg(F.count("*").alias("n_rows"), *counts)
+    keys = ["regiao", "cultura"]
+    rows = compute_features(spark, data_dir, [*keys, "qtd_fertilizantes_mun", *TRACE_COLUMNS])
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *counts)
 
 
 def approx_municipality_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def band_vote_ensemble(
 
 
 def mlp_loss_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The band network's training loss and accuracy, round by round. A stopped run resumes."""
+    """The band network's loss and accuracy as training goes on. A stopped run resumes."""
     outputs, task_set = open_task(spark, data_dir, output_dir, CLASSIFICATION)
     progress_file = outputs.progress("band_network.npz")
     model = BAND_NETWORK.fit_base(outputs, task_set, progress_file=progress_file)

@@ -155,7 +155,7 @@ def open_task(
     outputs = Outputs.at(spark, output_dir)
     if files.is_complete(spark, outputs.data(SETS)):
         return outputs, read_task_set(outputs, task)
-    rows = complete_rows(compute_features(spark, data_dir))
+    rows = complete_rows(compute_features(spark, data_dir, MODEL_COLUMNS))
     if task == REGRESSION:
         return outputs, split_and_encode(rows, task)
     _, [task_set] = _prepare(rows, [task])

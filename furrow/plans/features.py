@@ -1,6 +1,6 @@
 """The feature table: nine sources joined into one row per harvest and vegetation reading."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -55,6 +55,18 @@ FEATURE_COLUMNS = {
     "amplitude_termica_media": "double",
 }
 REQUIRED_COLUMNS = [YIELD, "precipitacao_anual_mm", "temp_media_anual"]
+
+# What the last steps read, and what they can tell about which values were filled in.
+FINISHING_COLUMNS = (
+    "id_cultura",
+    "area_colhida_ha",
+    "qtde_produzida_ton",
+    RISK,
+    *tables.NDVI_MEASURES,
+    *REQUIRED_COLUMNS,
+)
+TRACE_COLUMNS = ("max_missing", "mean_missing", "risk_missing", "price_level")
+
 FEATURE_CSV = "features_csv"
 PREVIEW_ROWS = 5
 
@@ -81,20 +93,18 @@ class FeatureBuild:
         profiles = geography.climate_profiles(weather, self.weather_years).drop("n_readings")
         return geography.station_sites(self._locations, profiles)
 
-    def rows(self) -> DataFrame:
-        """The feature table."""
-        return self.traced_rows().select(*FEATURE_COLUMNS)
-
-    def traced_rows(self) -> DataFrame:
-        """The feature table, with flags that tell which values were filled in.
+    def rows(self, columns: Collection[str] = tuple(FEATURE_COLUMNS)) -> DataFrame:
+        """The feature table, or some of its columns, among which may be the ``TRACE_COLUMNS``.
 
         The order of the steps is part of the definition: vegetation means include the reports
         without a harvest, and risk means include those that end up without a yield or a climate.
         """
-        with_vegetation = fill_with_mean(materialize(self._joined()), tables.NDVI_MEASURES)
+        joined = self._joined()
+        needed = [name for name in joined.columns if name in (*columns, *FINISHING_COLUMNS)]
+        with_vegetation = fill_with_mean(materialize(joined.select(*needed)), tables.NDVI_MEASURES)
         rated = harvested(with_vegetation).withColumn("risk_missing", F.col(RISK).isNull())
         filled = fill_with_group_mean(rated, RISK, ["id_cultura"])
-        return with_yield(filled).dropna(subset=REQUIRED_COLUMNS)
+        return with_yield(filled).dropna(subset=REQUIRED_COLUMNS).select(*columns)
 
     def of_crops(self, table: tables.Table) -> DataFrame:
         """A source's rows about the modelled crops."""
@@ -130,9 +140,9 @@ class FeatureBuild:
         return priced.join(risks.select(*CROP_AT_PLACE, RISK), CROP_AT_PLACE, "left")
 
 
-def compute_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table straight from the sources, for jobs that do not need it as CSV."""
-    return FeatureBuild.open(spark, data_dir).rows()
+def compute_features(spark: SparkSession, data_dir: str, columns: Collection[str]) -> DataFrame:
+    """Columns of the feature table straight from the sources, for jobs that need no CSV."""
+    return FeatureBuild.open(spark, data_dir).rows(columns)
 
 
 def read_feature_csv(outputs: Outputs) -> DataFrame:

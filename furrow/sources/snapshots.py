@@ -1,7 +1,7 @@
 """Parquet tables that jobs update in place without ever exposing half an update.
 
-An update writes its rows to a new folder and then renames a small manifest that points at them.
-Until then readers see the previous content. One job writes to a store at a time.
+An update writes its rows to a new folder and then adds a small, numbered manifest that points at
+them. Until then readers see the previous content. One job writes to a store at a time.
 """
 
 import uuid
@@ -30,7 +30,6 @@ class SnapshotStore:
         self._spark = spark
         self._folder = folder
         self._layouts = layouts
-        self._manifest_path = f"{folder}/manifest.json"
         self._written_here: set[str] = set()
 
     def notes(self) -> dict[str, Any]:
@@ -54,7 +53,7 @@ class SnapshotStore:
         for name, rows in tables.items():
             current[name] = {**current.get(name, {}), **self._write(name, rows)}
         manifest = {"tables": current, "notes": {**previous["notes"], **(notes or {})}}
-        files.write_json(self._spark, self._manifest_path, manifest)
+        files.write_json(self._spark, self._manifest_path(self._version() + 1), manifest)
         self._drop_superseded(manifest, previous)
 
     def upsert(
@@ -76,9 +75,16 @@ class SnapshotStore:
         self.commit(notes, **{name: latest_per_key(versions, keys, recency)})
         return touched
 
+    def _version(self) -> int:
+        names = files.list_names(self._spark, f"{self._folder}/manifests")
+        return max((int(name.split(".")[0]) for name in names if name.endswith(".json")), default=0)
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._folder}/manifests/{version}.json"
+
     def _manifest(self) -> dict[str, Any]:
-        if files.exists(self._spark, self._manifest_path):
-            return files.read_json(self._spark, self._manifest_path)
+        if version := self._version():
+            return files.read_json(self._spark, self._manifest_path(version))
         return {"tables": {}, "notes": {}}
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:

@@ -35,18 +35,19 @@ class Table:
         raise FileNotFoundError(f"Source table {self.name} is missing from {data_dir}.")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns in their declared types, with NaN read as null."""
+        """The declared columns in their declared types, with NaN read as null.
+
+        The schema is enforced here because Spark's reader would fill a missing column with nulls.
+        """
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         return nan_as_null(self.read_stored(spark, data_dir).selectExpr(*typed))
 
-    def read_stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
-    ) -> DataFrame:
+    def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The same rows as ``read``, as a stream of arriving files."""
         if not files.exists(spark, f"{data_dir}/{self.name}.parquet"):
             raise FileNotFoundError(f"Source table {self.name} is missing from {data_dir}.")
         reader = spark.readStream.schema(self.schema_with())
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return nan_as_null(reader.parquet(f"{data_dir}/{self.name}[.]parquet"))
 

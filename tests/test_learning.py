@@ -147,6 +147,13 @@ def test_learners_and_folds_work_with_spark_ml_tuning(frame):
     assert ours.means == pytest.approx(theirs.avgMetrics)
 
 
+def test_out_of_fold_predictions_of_a_spark_ml_estimator(frame):
+    vectors = frame.withColumn("features", array_to_vector("features"))
+    found = selection.cross_val_predict(vectors, [NaiveBayes(modelType="gaussian")])
+    expected = selection.cross_val_predict(frame, [GaussianNaiveBayes()])
+    assert_same_rows(found.select("row_id", "prediction"), expected.select("row_id", "prediction"))
+
+
 def test_an_unfinished_model_is_not_loaded(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No finished model"):
         load_model(spark, str(tmp_path))

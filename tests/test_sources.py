@@ -105,6 +105,16 @@ def test_upsert_keeps_the_newest_and_rewrites_only_touched_partitions(spark, tmp
     assert rows_of(store.read("rows")) == [(1, 2020, 5, "a"), (1, 2021, 5, "b"), (2, 2021, 1, "c")]
 
 
+def test_a_store_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
+    def commit_through(store):
+        store.commit(rows=local_frame(spark, [(1, 2020, 1, "a")], SCHEMA))
+        return store.read("rows").inputFiles()[0]
+
+    inherited, store = commit_through(open_store(spark, tmp_path)), open_store(spark, tmp_path)
+    versions = [inherited, *(commit_through(store) for _ in range(3))]
+    assert [files.exists(spark, file) for file in versions] == [True, False, True, True]
+
+
 def test_a_failed_commit_leaves_the_previous_table(spark, tmp_path):
     store = open_store(spark, tmp_path)
     store.commit({"step": 1}, rows=local_frame(spark, [(1, 2020, 1, "a")], SCHEMA))
