@@ -1,6 +1,8 @@
 """Rows as trees see them: a byte per feature and an integer label, packed into blocks."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -11,13 +13,16 @@ from pyspark.sql import functions as F
 from furrow.functions.sql_text import per_group
 from furrow.ml.learner import GroupSummary, TrainingSet
 from furrow.ml.trees import BINS, Tally
-from furrow.operators.batches import each_row, rebatched, to_matrix, vectors_by_group
+from furrow.operators.batches import each_row, positions_by, to_matrix
+from furrow.operators.merging import merge_down, parts_of
+from furrow.session import task_slots
 
 # The most rows that are ever gathered in one task. More are tallied wherever they lie.
 TASK_ROWS = 500_000
 BLOCK_ROWS = 131_072
+BLOCKS_PER_TASK = 16
 EDGE_SAMPLE_ROWS = 20_000
-BLOCK_SCHEMA = "group int, rows bigint, records binary"
+TALLY_BYTES = 256 << 20
 
 
 class Units(NamedTuple):
@@ -84,49 +89,85 @@ def to_blocks(
 ) -> DataFrame:
     """Pack ``key``, ``label`` and ``vector`` into blocks of one group each, without a shuffle."""
 
+    def as_records(own: pa.RecordBatch, group: int) -> np.ndarray:
+        origin, step = units[group] if units else (0, 1)
+        records = np.zeros(len(own), record_type(len(edges[group])))
+        records["key"] = own["key"].to_numpy()
+        records["label"] = np.rint((own["label"].to_numpy() - origin) / step)
+        records["codes"] = to_codes(to_matrix(own["vector"]), edges[group]).T
+        return records
+
+    def block(group: int, pending: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [np.int32([group]), [sum(map(len, pending))], [b"".join(pending)]]
+        return pa.record_batch(columns, ["group", "rows", "records"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in rebatched(batches, BLOCK_ROWS):
-            for group, own, vectors in vectors_by_group(table, "vector", "group"):
-                labels = table["label"].take(own).to_numpy()
-                origin, step = units[group] if units else (0, 1)
-                records = np.zeros(len(own), record_type(vectors.shape[1]))
-                records["key"] = table["key"].take(own).to_numpy()
-                records["label"] = np.rint((labels - origin) / step)
-                records["codes"] = to_codes(vectors, edges[group]).T
-                yield pa.record_batch(
-                    {"group": np.int32([group]), "rows": [len(own)], "records": [records.tobytes()]}
-                )
+        pending = defaultdict(list)
+        for batch in batches:
+            for group, own in positions_by(batch["group"].to_numpy()):
+                pending[group].append(as_records(batch.take(own), group))
+                if sum(map(len, pending[group])) >= BLOCK_ROWS:
+                    yield block(group, pending.pop(group))
+        yield from starmap(block, pending.items())
+
+    usable = rows.where(F.col("group").isin(list(edges))).dropna(subset="vector")
+    return usable.mapInArrow(pack, "group int, rows bigint, records binary")
+
 
-    return rows.where(F.col("group").isin(list(edges))).mapInArrow(pack, BLOCK_SCHEMA)
+def scan_tasks(blocks: DataFrame, rows: int) -> int:
+    """About how many tasks it takes to scan so many rows in blocks."""
+    return max(task_slots(blocks.sparkSession), rows // (BLOCKS_PER_TASK * BLOCK_ROWS))
 
 
 def tallies_by_tree(
     blocks: DataFrame,
-    count: Callable[[dict], Iterator[tuple[Sequence[int], Tally]]],
+    count: Callable[[dict], Iterator[tuple[tuple[int, ...], Tally]]],
     tree_key: Mapping[str, str],
     n_targets: int,
+    tasks: int,
 ) -> GroupedData:
-    """Add up what ``count`` tallies in each block for each tree, whose key has the given types.
+    """Gather what ``count`` tallies in each block for each tree, whose key has the given types.
 
-    The sums are shuffled by cell, so even a node that holds every row is spread over all tasks.
+    Tallies are added up within each of about ``tasks`` tasks, and then in a tree of merges.
     """
-    sums = [f"sum{index}" for index in range(1 + n_targets)]
-    names = [*tree_key, "cell", *sums]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in each_row(batches):
-            for key, own in count(block):
-                repeated = [np.full(len(own.cells), part) for part in key]
-                yield pa.record_batch([*repeated, own.cells, *own.sums], names)
-
-    partial = blocks.mapInArrow(emit, ", ".join(f"{name} bigint" for name in names))
-    typed = [F.col(name).cast(kind).alias(name) for name, kind in tree_key.items()]
-    cells = partial.groupBy(*typed, "cell").agg(*(F.sum(name).alias(name) for name in sums))
-    return cells.groupBy(*tree_key)
-
-
-def as_tally(cells: pa.Table) -> Tally:
-    """One group of ``tallies_by_tree``."""
-    ordered = cells.sort_by("cell")
-    sums = [ordered[name].to_numpy() for name in ordered.column_names if name.startswith("sum")]
-    return Tally(ordered["cell"].to_numpy(), np.stack(sums))
+        counted = chain.from_iterable(map(count, each_row(batches)))
+        for key, total in _running_totals(counted):
+            if len(total.cells):
+                yield pa.record_batch([*zip(key), [_packed(total)]], [*tree_key, "part"])
+
+    def merge(parts: list[bytes]) -> bytes:
+        return _packed(_unpacked(parts, n_targets))
+
+    schema = ", ".join([*(f"{name} bigint" for name in tree_key), "part binary"])
+    typed = {name: F.col(name).cast(kind) for name, kind in tree_key.items()}
+    partial = blocks.mapInArrow(emit, schema).withColumns(typed)
+    return merge_down(partial, list(tree_key), tasks, merge).groupBy(*tree_key)
+
+
+def as_tally(rows: pa.Table, n_targets: int) -> Tally:
+    """The total of one group of ``tallies_by_tree``."""
+    return _unpacked(parts_of(rows), n_targets)
+
+
+def _running_totals(counted: Iterator[tuple[tuple, Tally]]) -> Iterator[tuple[tuple, Tally]]:
+    """Each key's total; in several instalments if all of them would not fit in memory."""
+    totals, held = {}, 0
+    for key, own in counted:
+        earlier = [totals[key]] if key in totals else []
+        totals[key] = Tally.total([*earlier, own]) if earlier else own
+        held += totals[key].sums.nbytes - sum(past.sums.nbytes for past in earlier)
+        if held > TALLY_BYTES:
+            yield from totals.items()
+            totals, held = {}, 0
+    yield from totals.items()
+
+
+def _packed(tally: Tally) -> bytes:
+    return tally.cells.tobytes() + tally.sums.tobytes()
+
+
+def _unpacked(parts: list[bytes], n_targets: int) -> Tally:
+    tables = (np.frombuffer(part, np.int64).reshape(2 + n_targets, -1) for part in parts)
+    return Tally.total([Tally(table[0], table[1:]) for table in tables])

@@ -8,6 +8,7 @@ With one target per class, lowering the squared error is the same as lowering Gi
 Throughout, ``codes`` are bins as (feature, row), and ``at`` is the node that each row has reached.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,6 +51,22 @@ class Tally(NamedTuple):
     cells: np.ndarray
     sums: np.ndarray
 
+    @classmethod
+    def of_table(cls, sums: np.ndarray) -> "Tally":
+        """The occupied part of a table with a column for every cell."""
+        cells = np.flatnonzero(sums[0] > 0)
+        return cls(cells, sums.take(cells, axis=1))
+
+    @classmethod
+    def total(cls, tallies: Sequence["Tally"]) -> "Tally":
+        """The tally of all the rows behind the given ones."""
+        size = 1 + max(own.cells.max(initial=0) for own in tallies)
+        table = np.zeros((len(tallies[0].sums), size), np.int64)
+        for own in tallies:
+            for total, values in zip(table, own.sums):
+                np.add.at(total, own.cells, values)
+        return cls.of_table(table)
+
 
 class _Cuts(NamedTuple):
     """Each open node's sums and best cut. The score is -1 if its rows cannot be told apart."""
@@ -109,9 +126,7 @@ def _tally_in_table(
         cell = first_cell + bins
         for total, values in zip(sums[:, feature], stats):
             np.add.at(total, cell, values)
-    sums = sums.reshape(len(stats), -1)
-    cells = np.flatnonzero(sums[0] > 0)
-    return Tally(cells, sums.take(cells, axis=1))
+    return Tally.of_table(sums.reshape(len(stats), -1))
 
 
 def _tally_by_sorting(

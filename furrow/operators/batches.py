@@ -46,18 +46,6 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(index, 1).to_pylist()
 
 
-def rebatched(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """The batches gathered into tables of about ``rows`` rows."""
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= rows:
-            yield pa.Table.from_batches(pending).combine_chunks()
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending).combine_chunks()
-
-
 def positions_by(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct label with the positions at which it occurs."""
     order = np.argsort(labels, kind="stable")

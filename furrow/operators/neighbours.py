@@ -230,7 +230,7 @@ def _search_cells(
         held = _HeldPoints(cell, metric, k)
         found = held.neighbours(to_matrix(visitors["vector"]), slack, radius)
         kept = visitors.select(["_query", "group", "vector", "cell"])
-        return kept.append_column("neighbours", found)
+        return kept.append_column("neighbours", found).filter(found.value_lengths().to_numpy() > 0)
 
     return cogroup_in_lanes(
         probes,

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from furrow.ml import binning
 from furrow.ml.boosting import BoostedTrees
 from furrow.ml.forest import DecisionTree, ForestClassifier, ForestRegressor
 from furrow.ml.learner import bootstrap_counts
+from furrow.operators import merging
 from tests.support import labelled_frame, outputs_of
 
 RNG = np.random.default_rng(5)
@@ -19,6 +21,13 @@ def frame(spark):
     return labelled_frame(spark, X, Y)
 
 
+@pytest.fixture
+def cramped(monkeypatch):
+    """Limits so low that tallies are flushed early and merged in several steps."""
+    monkeypatch.setattr(binning, "TALLY_BYTES", 10_000)
+    monkeypatch.setattr(merging, "FAN_IN", 3)
+
+
 def plain_tree(x, y, weights, depth, penalty=0.0):
     """Each row's leaf value, found by trying every cut."""
 
@@ -76,8 +85,8 @@ def test_a_forest_is_the_same_when_no_task_may_hold_its_rows(frame):
     assert shares[0] == pytest.approx(shares[1])
 
 
-def test_a_classifier_is_the_same_in_pieces(spark):
-    frame = labelled_frame(spark, X, np.digitize(Y, [30, 80]))
+def test_a_classifier_is_the_same_in_pieces(spark, cramped):
+    frame = labelled_frame(spark, X, np.digitize(Y, [30, 80])).repartition(20)
     whole, split = (ForestClassifier(trees=2, task_rows=rows).fit(frame) for rows in (600, 400))
     found = outputs_of(split, frame, "probabilities")
     assert found == pytest.approx(outputs_of(whole, frame, "probabilities"))
@@ -105,7 +114,7 @@ def test_boosting_equals_plain_boosting_after_every_tree(frame):
     assert found == pytest.approx(np.concatenate(fitted), abs=1e-4)
 
 
-def test_boosting_is_the_same_when_no_task_may_hold_its_rows(frame):
+def test_boosting_is_the_same_when_no_task_may_hold_its_rows(frame, cramped):
     halves = frame.withColumn("half", frame.row_id % 2)
     candidates = [{"trees": 2}, {"trees": 3}, {"trees": 2, "max_depth": 1, "learning_rate": 0.5}]
     learner = BoostedTrees(max_depth=3, group_col="half")
