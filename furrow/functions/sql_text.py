@@ -21,10 +21,12 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
-def per_group(values: Mapping[int, Any], kind: str, group_col: str | None) -> str:
-    """The numbers of SQL type ``kind`` listed for the row's group, or for 0 without groups.
+def constant(numbers: Any, kind: str) -> str:
+    """Nested numbers as a value of SQL type ``kind``. Spark folds the JSON into one literal."""
+    return f"from_json('{json.dumps(numbers)}', '{kind}')"
 
-    They are given as JSON, which Spark folds into one constant.
-    """
-    listed = json.dumps([values.get(group) for group in range(max(values, default=0) + 1)])
-    return f"get(from_json('{listed}', 'array<{kind}>'), {quoted(group_col) if group_col else 0})"
+
+def per_group(numbers: Mapping[int, Any], kind: str, group_col: str | None) -> str:
+    """The numbers of SQL type ``kind`` listed for the row's group, or for 0 without groups."""
+    listed = [numbers.get(group) for group in range(max(numbers, default=0) + 1)]
+    return f"get({constant(listed, f'array<{kind}>')}, {quoted(group_col) if group_col else 0})"

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.sql_text import double, quoted
+from furrow.functions.sql_text import constant, quoted
 from furrow.operators.frames import content_hash, settled
 from furrow.operators.joins import join_summary
 from furrow.session import task_slots
@@ -67,8 +67,7 @@ class Ordering:
         buckets = min(task_slots(df.sparkSession) * BUCKETS_PER_SLOT, MAX_RANGE_BUCKETS)
         shares = [index / buckets for index in range(1, buckets)]
         bounds = sorted(set(df.approxQuantile(key, shares, 0.25 / buckets)))
-        bucket = F.expr(_binary_search(f"double({quoted(key)})", bounds, 0, len(bounds)))
-        return cls(df.withColumn("_bucket", bucket), by, [key])
+        return cls(df.withColumn("_bucket", _count_below(bounds, key)), by, [key])
 
     def sizes(self) -> DataFrame:
         """The ``_size`` of each group."""
@@ -104,11 +103,9 @@ class Ordering:
         return joined.withColumn("_position", F.col("_offset") + within - 1)
 
 
-def _binary_search(value: str, bounds: Sequence[float], low: int, high: int) -> str:
-    """SQL for the number of ``bounds`` below ``value``, known to lie from ``low`` to ``high``."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    lower = _binary_search(value, bounds, low, middle)
-    upper = _binary_search(value, bounds, middle + 1, high)
-    return f"if({value} <= {double(bounds[middle])}, {lower}, {upper})"
+def _count_below(bounds: Sequence[float], value: str) -> Column:
+    """How many of the sorted ``bounds`` lie below a column's value, by binary search."""
+    steps = ", ".join(str(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1))
+    bound = f"try_element_at({constant(bounds, 'array<double>')}, _count + _step)"
+    advanced = f"if({bound} < double({quoted(value)}), _count + _step, _count)"
+    return F.expr(f"aggregate(array({steps}), 0, (_count, _step) -> {advanced})")

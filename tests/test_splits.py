@@ -75,6 +75,16 @@ def test_sorted_positions_equal_a_plain_window(keyed):
     assert rows_of(found) == rows_of(keyed.withColumn("position", plain))
 
 
+def test_a_larger_cluster_deals_the_same(rows, keyed, monkeypatch):
+    def dealt():
+        folded = splits.interleaved_folds(keyed, "key", 10, "kind")
+        return rows_of(folded), rows_of(splits.stratified_split(rows, "stratum"))
+
+    expected = dealt()
+    monkeypatch.setattr(ranking, "task_slots", lambda spark: 8000)
+    assert dealt() == expected
+
+
 def test_flagging_the_first_rows_equals_numbering_them(keyed):
     ordering = ranking.Ordering.shuffled(keyed, ["kind"], ["key"], 1)
     quota = F.expr("kind % 9 * 40")
