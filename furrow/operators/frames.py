@@ -44,10 +44,10 @@ def settled(summary: DataFrame, inline_rows: int = MAX_LISTED) -> DataFrame:
     """Compute a summary once: into the plan itself if it has few rows, or else into a table."""
     if summary.isLocal():
         return summary
-    few = summary.limit(inline_rows + 1).collect()
+    few = summary.limit(inline_rows + 1).toArrow()
     if len(few) > inline_rows:
         return materialize(summary)
-    return local_frame(summary.sparkSession, few, summary.schema)
+    return summary.sparkSession.createDataFrame(few, summary.schema)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
