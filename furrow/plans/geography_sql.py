@@ -31,18 +31,17 @@ NEAREST_STATIONS = f"""
 WITH placed AS (SELECT * FROM ({LOCATIONS}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 stations AS (SELECT * FROM placed SEMI JOIN fato_meteorologia USING (id_municipio)),
 nearest AS (
-    SELECT here.id_municipio, there.id_municipio AS id_estacao_proxima,
-        2 * 6371.0 * asin(sqrt(least(1,
+    SELECT here.id_municipio, min({{
+        'km': 2 * 6371.0 * asin(sqrt(least(1,
             sin(radians(there.latitude - here.latitude) / 2) ** 2
             + cos(radians(here.latitude)) * cos(radians(there.latitude))
                 * sin(radians((there.longitude - here.longitude) % 360) / 2) ** 2
-        ))) AS distancia_estacao_km
-    FROM placed here, stations there
-    QUALIFY row_number() OVER (
-        PARTITION BY here.id_municipio ORDER BY distancia_estacao_km, id_estacao_proxima
-    ) = 1
+        ))),
+        'station': there.id_municipio
+    }}) AS best
+    FROM placed here, stations there GROUP BY here.id_municipio
 )
-SELECT id_municipio, id_estacao_proxima, distancia_estacao_km
+SELECT id_municipio, best.station AS id_estacao_proxima, best.km AS distancia_estacao_km
 FROM dim_municipio LEFT JOIN nearest USING (id_municipio)
 """
 

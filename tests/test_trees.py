@@ -8,7 +8,7 @@ from furrow.ml.boosting import BoostedTrees
 from furrow.ml.forest import DecisionTree, ForestClassifier, ForestRegressor
 from furrow.ml.learner import bootstrap_counts
 from furrow.operators import merging
-from tests.support import labelled_frame, outputs_of
+from tests.support import labelled_frame, outputs_of, rows_of
 
 RNG = np.random.default_rng(5)
 X = RNG.integers(0, 40, (600, 4)).astype(float)
@@ -93,6 +93,18 @@ def test_a_classifier_is_the_same_in_pieces(spark, cramped):
     assert found.sum(axis=1) == pytest.approx(1)
 
 
+def test_a_large_and_a_small_group_grow_side_by_side(frame):
+    grouped = frame.selectExpr("*", "int(row_id >= 100) AS side")
+    asked = frame.selectExpr(
+        "row_id", "if(row_id = 0, NULL, features) AS features", "int(row_id % 3) AS side"
+    )
+    learner = ForestRegressor(trees=2, group_col="side")
+    models = [learner.with_settings(task_rows=rows).fit(grouped) for rows in (500, 300)]
+    whole, split = (rows_of(m.transform(asked).select("row_id", "prediction")) for m in models)
+    assert split == whole
+    assert [key for key, value in split if value is None] == [0, *range(2, 600, 3)]
+
+
 def test_importances_favour_the_features_that_matter(frame):
     shares = dict(ForestRegressor(trees=10).fit(frame).importances().collect())
     assert sum(shares.values()) == pytest.approx(1)
