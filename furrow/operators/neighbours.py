@@ -27,7 +27,11 @@ NEIGHBOURS_TYPE = "array<struct<distance: double, id: bigint, label: int>>"
 PROBE_SCHEMA = "_query bigint, group int, vector array<double>, cell bigint"
 
 CELL_ROWS = 100_000
-QUERIES_PER_LANE = 20_000
+QUERIES_PER_LANE = 10_000
+
+# Cells are hashed to tasks, so it takes spare tasks to keep costly cells from sharing one.
+TASKS_PER_CELL = 8
+
 OUTLINE_ROWS_PER_CELL = 64
 MAX_OUTLINE_ROWS = 1_000_000
 
@@ -142,7 +146,7 @@ def _cell_join(
     trees = _outline_cells(search, thinned)
     cells = materialize(_with_home_cell(thinned.drop("copy"), trees, search.metric))
     _measure_cells(trees, cells, search.metric)
-    tasks = 2 * max(task_slots(probes.sparkSession), rows // search.cell_rows)
+    tasks = max(task_slots(probes.sparkSession), TASKS_PER_CELL * rows // search.cell_rows)
 
     housed = _with_home_cell(probes, trees, search.metric).withColumn("radius", F.lit(math.inf))
     at_home = materialize(_search_cells(search, housed, cells, tasks))
