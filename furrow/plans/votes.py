@@ -59,22 +59,23 @@ def vote_ensemble_report(
     cases = with_ensemble(VOTES.read(spark, data_dir))
     judged = cases.withColumn("correct", F.col(ENSEMBLE) == F.col("y_true"))
     stored = write_table(judged, Outputs.at(spark, output_dir).result("ensemble_votes"))
+    counted = {"n_cases": "true", "n_correct": "vote = y_true"}
     cells = {
-        f"{actual}_as_{vote}".lower(): F.expr(f"count_if(y_true = '{actual}' AND vote = '{vote}')")
+        f"{actual}_as_{vote}".lower(): f"y_true = '{actual}' AND vote = '{vote}'"
         for actual, vote in product(CLASSES, CLASSES)
     }
+    sums = {name: F.expr(f"sum(if({test}, n, 0))") for name, test in (counted | cells).items()}
     classifiers = (*VOTERS, ENSEMBLE)
     scores = (
         ballots(stored, classifiers)
+        .groupBy("classifier", "y_true", "vote")
+        .agg(F.count("*").alias("n"))
         .groupBy("classifier")
-        .agg(
-            F.expr("count(*) AS n_cases"),
-            F.expr("count_if(vote = y_true) AS n_correct"),
-            F.expr("count_if(vote = y_true) / count(*) AS accuracy"),
-            *(count.alias(name) for name, count in cells.items()),
-        )
+        .agg(*(total.alias(name) for name, total in sums.items()))
     )
-    return _listing_all(scores, classifiers, ["n_cases", "n_correct", *cells])
+    accuracy = F.try_divide("n_correct", "n_cases").alias("accuracy")
+    listed = _listing_all(scores, classifiers, list(sums))
+    return listed.select("classifier", *counted, accuracy, *cells)
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
