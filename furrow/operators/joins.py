@@ -15,7 +15,6 @@ from furrow.session import task_slots
 BROADCAST_BYTES = 64 << 20
 
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1000
 
 
 def join_null_safe(
@@ -54,9 +53,20 @@ class HotKeys:
 
     @classmethod
     def find(cls, facts: DataFrame, column: str, rows: int = HOT_KEY_ROWS) -> "HotKeys":
-        """The most frequent keys with more than ``rows`` rows. All others join unsalted."""
-        counts = facts.groupBy(column).count().where(F.col("count") > rows)
-        return cls(column, [row[0] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)])
+        """The keys with more than ``rows`` rows."""
+        return cls.among(facts.groupBy(column).count(), column, "count", rows)
+
+    @classmethod
+    def among(
+        cls, counts: DataFrame, column: str, count: str, rows: int = HOT_KEY_ROWS
+    ) -> "HotKeys":
+        """The same, from a table that holds the ``count`` of each key.
+
+        No more are listed than there are tasks, since any further key has less than one task's
+        even share of the rows. It joins unsalted.
+        """
+        hot = counts.where(F.col(count) > rows).orderBy(F.desc(count)).select(column)
+        return cls(column, [row[0] for row in hot.take(task_slots(counts.sparkSession))])
 
     def join(
         self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -64,7 +74,8 @@ class HotKeys:
         """An inner or left join that spreads each hot key's facts over many tasks."""
         if not self.values:
             return facts.join(lookup, list(on), how)
-        is_hot = F.col(self.column).isin(self.values)
+        key = F.col(self.column)
+        is_hot = key.isin(self.values) | (key.isNull() & F.lit(None in self.values))
         lanes = F.when(is_hot, task_slots(facts.sparkSession)).otherwise(1)
         # The partition number separates identical rows too, and is the same when a task is retried.
         salted = facts.withColumn("_lane", F.spark_partition_id() % lanes)

@@ -37,20 +37,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/furrow/{label}-{uuid.uuid4().hex}"
 
 
-def write_parquet(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    df: DataFrame, folder: str, partition_by: str | None = None, compression: str | None = None
+) -> None:
     """Write a new folder, in small row groups if there is a BINARY column."""
     packed = any(kind == "binary" for _, kind in df.dtypes)
     writer = df.write.options(**(PACKED_ROW_OPTIONS if packed else {}))
-    writer.parquet(folder, partitionBy=partition_by)
+    writer.parquet(folder, partitionBy=partition_by, compression=compression)
 
 
 class ScratchTable:
     """A DataFrame's rows, written once to a new folder that lasts as long as the application."""
 
-    def __init__(self, df: DataFrame, partition_by: str | None = None):
+    def __init__(
+        self, df: DataFrame, partition_by: str | None = None, compression: str | None = None
+    ):
         spark = df.sparkSession
         folder = new_folder(spark, "scratch")
-        write_parquet(df, folder, partition_by)
+        write_parquet(df, folder, partition_by, compression)
         self._file_system, self._path = files.resolve(spark, folder)
         self._file_system.deleteOnExit(self._path)
         self.rows = spark.read.schema(df.schema).parquet(folder)
