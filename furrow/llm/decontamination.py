@@ -60,7 +60,7 @@ def find_leaks(
         search = partial(_search_shard, shared=docs.sparkSession.sparkContext.broadcast(phrases))
         docs = with_text_results(docs, search, ["text", *so_far], _FINDINGS, shard_bytes)
         so_far = ["item_ids", "spans"]
-    return docs.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
+    return docs.withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
