@@ -155,8 +155,8 @@ def _fix_bits(pending: DataFrame, free: int, step: int, radius: int) -> DataFram
 
 def _meeting(free: int, max_distance: int):
     """The function that spells out one cell's variants and links fingerprints that share one."""
-    balls = [np.array(_ball(free, spare)) for spare in range((max_distance + 1) // 2 + 1)]
-    rest_mask = (1 << free) - 1
+    radius, rest_mask = (max_distance + 1) // 2, (1 << free) - 1
+    balls = [np.array(_ball(free, spare)) for spare in range(radius + 1)]
 
     def meet(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("spare")
@@ -173,7 +173,8 @@ def _meeting(free: int, max_distance: int):
         members = np.searchsorted(emitted, order, "right") - 1
         # Each member is paired only with the one nearest the variant: if any two members are close
         # by way of this variant, both are close to that one.
-        gaps = np.bitwise_count(rest[members] ^ variants[order]).astype(np.int64)
+        gaps = radius - spare[members].astype(np.int64)
+        gaps += np.bitwise_count(rest[members] ^ variants[order])
         hubs = np.minimum.reduceat(gaps * size + members, np.flatnonzero(heads)) % size
         a, b = np.divmod(np.unique(hubs[np.cumsum(heads) - 1] * size + members), size)
         close = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
