@@ -18,22 +18,27 @@ from collections.abc import Sequence
 import numpy as np
 import zstandard
 
-from furrow.llm.arrays import bounds_of, pack_ascending, unpack_ascending
+from furrow.llm.arrays import bounds_of, pack_ascending, run_heads, unpack_ascending
 
 HEADER = "<III"
 HEADER_BYTES = struct.calcsize(HEADER)
-MAX_BLOCK_IDS = 1 << 16
+MAX_BLOCK_IDS = 1 << 13
 
 # The coder's range is widened by a word whenever it falls below this, and so stays under 2**62.
 MIN_RANGE = 1 << 30
 WORD_BITS = 32
 
-WEIGHT_BITS = 16
-CONTEXT_BITS = 12
-FIRST_RECOUNT = 32
+CONTEXT_BITS = 11
+LANES_PER_COPY = 16
 
-# A prediction is an id times four plus a confidence. This is how a miss or a hit changes it.
-CONFIDENCE_CHANGES = np.array([0, -1, -1, -1, 1, 1, 1, 0])
+# The model is brought up to date at these positions: often at first, and then ever more rarely.
+UPDATES = frozenset([16, 32, 64, 128, 256, 512, 1024, 2048, 4096])
+
+# From this position on, the mixture's weights learn only from every fourth id.
+SETTLED = 256
+
+# One id's worth of credit, and how many times the counts a predicted id may weigh at most.
+CREDIT, MAX_ODDS = 256, 64
 
 
 class DamagedBlock(ValueError):
@@ -41,80 +46,95 @@ class DamagedBlock(ValueError):
 
 
 class _Model:
-    """The models of many blocks at one position.
+    """The models of many blocks at one position. Arrays of two rows hold order 1 and order 2.
 
-    A symbol is an id's place in the alphabets of all lanes, laid end to end. Arrays of two rows hold
-    order 1 and order 2.
+    A symbol is an id's place in its block's alphabet. Its frequency is its count, plus the *spike*
+    of each order that predicts it. A prediction is the symbol that last followed the context, times
+    four, plus how often in a row that was right. Spikes are learned by expectation-maximisation,
+    for each pair of those confidences and for whether the orders agree.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, history: np.ndarray):
         lanes = len(alphabet_sizes)
-        self._history, self._counted = history, 0
+        self._history, self._counted, self._sizes = history, 0, alphabet_sizes
         self._bounds = bounds_of(alphabet_sizes)
         self._first, symbols = self._bounds[:-1], self._bounds[-1]
         self._counts = np.ones(symbols, np.int64)
-        sizes = np.append(alphabet_sizes, np.full(lanes, 1 << CONTEXT_BITS))
-        self._predictions = np.repeat(np.tile(self._first << 2, 2).astype(np.int32), sizes)
+        self._predictions = np.zeros(symbols + (lanes << CONTEXT_BITS), np.uint16)
         self._hashed_from = symbols + (np.arange(lanes) << CONTEXT_BITS)
         self._contexts = np.array([self._first, self._hashed_from])
-        self._previous = np.zeros(lanes, np.int64)
-        self._weights_from = np.arange(lanes) * 64 + np.arange(2)[:, None]
-        confidences = np.arange(32)[:, None] >> [0, 2] & 3
-        self._weights = np.tile((2048 + 8192 * confidences).astype(np.int32).ravel(), lanes)
-        self._recount(0)
-
-    def predict(self, position: int, spans: np.ndarray) -> None:
-        """Share out each lane's range: a spike for each order's id, and the rest by counts."""
-        if position == max(2 * self._counted, FIRST_RECOUNT):
-            self._recount(position)
-        self._entries = self._predictions.take(self._contexts).astype(np.int64)
-        self._guesses, self._confidence = self._entries >> 2, self._entries & 3
-        agreed = self._guesses[0] == self._guesses[1]
-        state = (self._confidence[0] << 1) + (self._confidence[1] << 3) + agreed * 32
-        self._chosen = self._weights_from + state
-        self._mix = self._weights.take(self._chosen)
-        self._spikes = (spans >> WEIGHT_BITS) * self._mix
-        self._unit = (spans - self._spikes[0] - self._spikes[1]) // self._totals
+        self._previous = np.zeros(lanes, np.uint16)
+        # Each state starts as if the counts had explained four ids, and confident orders a few.
+        confidences = np.arange(32) >> np.array([[0], [2]]) & 3
+        self._credit = np.tile(CREDIT // 4 + CREDIT * confidences**2, lanes)
+        self._uses, self._states_from = 4 * CREDIT + self._credit.sum(axis=0), 32 * np.arange(lanes)
+        self._last_update = max((at for at in UPDATES if at < len(history)), default=0)
+        self._update(0)
+
+    def predict(self, position: int) -> np.ndarray:
+        """Look up the predictions for a position, and return each lane's total frequency."""
+        if position in UPDATES:
+            self._update(position)
+        self._learns = position < self._last_update and (position < SETTLED or position % 4 == 0)
+        entries = self._predictions.take(self._contexts)
+        guesses, confidence = self._guesses, self._confidence = entries >> 2, entries & 3
+        agreed = (guesses[0] == guesses[1]) * np.uint16(16)
+        self._states = self._states_from + (confidence[0] + (confidence[1] << 2) + agreed)
+        self._spikes = self._spike_table.take(self._states, axis=1)
+        return self._totals + self._spikes[0] + self._spikes[1]
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds each lane's point."""
+        """The symbol whose interval of frequencies holds each lane's point."""
         if self._by_count is None:
-            self._by_count = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        spike_starts = (self._below.take(self._guesses) - self._origins) * self._unit
+            symbols = np.arange(len(self._counts)) - self._first.repeat(self._sizes)
+            self._by_count = symbols.astype(np.uint16).repeat(self._counts)
+        beyond = points - self._below.take(self._guesses + self._first)
         swapped = self._guesses[1] < self._guesses[0]
-        spike_starts[0] += self._spikes[1] * swapped
-        spike_starts[1] += self._spikes[0] * ~swapped
-        passed = np.minimum(np.maximum(points - spike_starts, 0), self._spikes)
-        counts = (points - passed[0] - passed[1]) // self._unit
-        return self._by_count.take(counts + self._origins, mode="clip").astype(np.int64)
+        beyond[0] -= self._spikes[1] * swapped
+        beyond[1] -= self._spikes[0] * ~swapped
+        passed = np.minimum(np.maximum(beyond, 0), self._spikes)
+        # A point lies beyond its lane's total only in a block that has ended or is damaged.
+        counted = np.minimum((points - passed[0] - passed[1]).view(np.uint32), self._last)
+        return self._by_count.take(counted + self._origins)
 
     def accept(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the width of each symbol's interval. Then learn from the symbols."""
-        hits = self._guesses == symbols
+        hits, places = self._guesses == symbols, self._first + symbols
         own, earlier = self._spikes * hits, self._spikes * (self._guesses < symbols)
-        below = self._below.take(symbols)
-        starts = (below - self._origins) * self._unit + earlier[0] + earlier[1]
-        widths = (self._below[1:].take(symbols) - below) * self._unit + own[0] + own[1]
-        # Each weight moves towards its order's share in the symbol, but never to all or nothing.
-        shares = own // ((widths >> WEIGHT_BITS) + 1)
-        self._weights[self._chosen] = self._mix + (shares - (shares >> 5) + 256 - self._mix >> 5)
-        fresh = symbols << 2
-        change = self._confidence + hits * 4
-        kept = self._entries + CONFIDENCE_CHANGES.take(change) - fresh
-        self._predictions[self._contexts] = fresh + kept * (change > 0)
-        latest = symbols - self._first
-        mixed = (self._previous * 0x2F0B4A87 + latest) * 0x9E3779B1 >> 24
-        self._contexts[0] = symbols
-        self._contexts[1] = self._hashed_from + (mixed & (1 << CONTEXT_BITS) - 1)
-        self._previous = latest
+        intervals = self._intervals.take(places)
+        starts = (intervals >> 16) + earlier[0] + earlier[1]
+        widths = (intervals & 0xFFFF) + own[0] + own[1]
+        if self._learns:
+            np.add.at(self._uses, self._states, CREDIT)
+            for credit, share in zip(self._credit, own * CREDIT // widths):
+                np.add.at(credit, self._states, share.astype(np.int64))
+        entries = (symbols << 2) + np.minimum(self._confidence + 1, 3) * hits
+        self._predictions[self._contexts.ravel()] = entries.ravel()
+        scattered = symbols * np.uint16(0x9E37)
+        self._contexts[0] = places
+        hashed = (self._previous ^ scattered) * np.uint16(0x6A09) >> 16 - CONTEXT_BITS
+        np.add(self._hashed_from, hashed, out=self._contexts[1])
+        self._previous = scattered >> 3
         return starts, widths
 
-    def _recount(self, position: int) -> None:
-        recent = self._history[self._counted : position].ravel()
-        self._counts += np.bincount(recent, minlength=len(self._counts))
-        self._below, self._by_count = bounds_of(self._counts).astype(np.int32), None
-        limits = self._below[self._bounds].astype(np.int64)
-        self._origins, self._totals, self._counted = limits[:-1], np.diff(limits), position
+    def _update(self, position: int) -> None:
+        for lanes in _lane_groups(len(self._first), 256):
+            recent = self._history[self._counted : position, lanes] + self._first[lanes]
+            np.add.at(self._counts, recent.ravel(), 1)
+        running = bounds_of(self._counts)
+        self._origins, totals = running[self._first], np.diff(running[self._bounds])
+        below = (running[:-1] - self._origins.repeat(self._sizes)).astype(np.int32)
+        self._below, self._intervals = below.astype(np.uint16), below << 16 | np.int32(self._counts)
+        self._totals, self._counted, self._by_count = totals.astype(np.int32), position, None
+        self._last = (totals - 1).astype(np.uint32)
+        by_counts, scale = self._uses - self._credit.sum(axis=0), totals.repeat(32)
+        spikes = np.minimum(self._credit * scale // by_counts, MAX_ODDS * scale)
+        self._spike_table = np.maximum(spikes, 1).astype(np.int32)
+
+
+def _lane_groups(lanes: int, size: int = LANES_PER_COPY) -> list[slice]:
+    """Runs of lanes that are few enough to stay in the processor's cache."""
+    return [slice(first, first + size) for first in range(0, lanes, size)]
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -127,15 +147,16 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     longest = max(map(len, blocks))
     if longest > MAX_BLOCK_IDS:
         raise ValueError(f"A block holds at most {MAX_BLOCK_IDS} ids.")
-    places = np.empty(max(int(ids.max()) for ids in blocks) + 1, np.int32)
-    history, alphabets, first = np.empty((len(blocks), longest), np.int32), [], 0
-    for ids, symbols in zip(blocks, history):
-        ordered = np.sort(ids.astype(np.uint32))
-        alphabets.append(np.append(ordered[0], ordered[1:].compress(ordered[1:] != ordered[:-1])))
-        places[alphabets[-1]] = np.arange(first, first + len(alphabets[-1]))
-        symbols[: len(ids)], symbols[len(ids) :] = places.take(ids), first
-        first += len(alphabets[-1])
-    history = np.ascontiguousarray(history.T)
+    places = np.empty(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
+    history, alphabets = np.empty((longest, len(blocks)), np.uint16), []
+    for lanes in _lane_groups(len(blocks)):
+        rows = np.zeros((len(blocks[lanes]), longest), np.uint16)
+        for ids, symbols in zip(blocks[lanes], rows):
+            ordered = np.sort(ids.astype(np.int32))
+            alphabets.append(ordered.compress(run_heads(ordered)))
+            places.put(alphabets[-1], np.arange(len(alphabets[-1]), dtype=np.uint16))
+            symbols[: len(ids)] = places.take(ids)
+        history[:, lanes] = rows.T
     lengths = np.array([len(ids) for ids in blocks])
     coded = _encode(_Model(np.array([len(each) for each in alphabets]), history), history, lengths)
     return [
@@ -150,10 +171,11 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
         lengths, checksums, alphabets, words = zip(*map(_parse, blocks))
     except (struct.error, zstandard.ZstdError, IndexError, ValueError) as error:
         raise DamagedBlock("The header of a block cannot be read.") from error
-    history = np.zeros((max(lengths), len(blocks)), np.int32)
+    history, decoded = np.zeros((max(lengths), len(blocks)), np.uint16), []
     _decode(_Model(np.array([len(each) for each in alphabets]), history), history, words)
-    ids = np.concatenate(alphabets).astype(np.uint32)
-    decoded = [ids.take(symbols[:length]) for symbols, length in zip(history.T, lengths)]
+    for lanes in _lane_groups(len(blocks)):
+        rows = zip(alphabets[lanes], history[:, lanes].copy().T, lengths[lanes])
+        decoded += [ids.astype(np.uint32).take(symbols[:length]) for ids, symbols, length in rows]
     if tuple(map(checksum, decoded)) != checksums:
         raise DamagedBlock("The checksum of a block does not match its ids.")
     return decoded
@@ -173,13 +195,13 @@ def _encode(model: _Model, history: np.ndarray, lengths: np.ndarray) -> list[np.
     spans, lows = np.full(lanes, MIN_RANGE), np.zeros(lanes, np.int64)
     finished = []
     for position, symbols in enumerate(history):
-        model.predict(position, spans)
-        starts, widths = model.accept(symbols.astype(np.int64))
+        units = spans // model.predict(position)
+        starts, widths = (units * part for part in model.accept(symbols))
         if position >= shortest:
             ended = position >= lengths
             starts[ended], widths[ended] = 0, spans[ended]
         lows, spans = lows + starts, widths
-        narrow = np.flatnonzero(spans < MIN_RANGE)
+        (narrow,) = (spans < MIN_RANGE).nonzero()
         finished.append((narrow.astype(np.int32), lows[narrow]))
         lows[narrow] = 0
         spans[narrow] <<= WORD_BITS
@@ -197,11 +219,11 @@ def _decode(model: _Model, history: np.ndarray, words: Sequence[np.ndarray]) ->
     stream, cursors = np.concatenate(words), bounds_of([len(each) for each in words])[:-1]
     spans, points = np.full(len(words), MIN_RANGE), stream.take(cursors, mode="clip").astype(np.int64)
     for position in range(len(history)):
-        model.predict(position, spans)
-        history[position] = symbols = model.symbols_at(points)
-        starts, spans = model.accept(symbols)
+        units = spans // model.predict(position)
+        history[position] = symbols = model.symbols_at((points // units).astype(np.int32))
+        starts, spans = (units * part for part in model.accept(symbols))
         points -= starts
-        narrow = np.flatnonzero(spans < MIN_RANGE)
+        (narrow,) = (spans < MIN_RANGE).nonzero()
         cursors[narrow] = following = cursors[narrow] + 1
         points[narrow] = points[narrow] << WORD_BITS | stream.take(following, mode="clip")
         spans[narrow] <<= WORD_BITS
