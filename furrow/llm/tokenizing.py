@@ -2,17 +2,20 @@
 
 import json
 import re
-from itertools import chain
+from array import array
+from codecs import charmap_decode
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from furrow.llm.arrays import bounds_of, ranges
+from furrow.llm.arrays import bounds_of
 from furrow.llm.words import concatenated, pieces_of
 
-MAX_REMEMBERED_BYTES = 12 << 20
-PIECES_PER_CALL = 2048
+MAX_REMEMBERED = 1_000_000
+
+# Latin or Cyrillic letters after at most one space, which the pre-tokenizer would leave in one piece.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
 
 # Every white-space character beyond ASCII has one of these as its last byte but one in UTF-8.
 WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
@@ -31,49 +34,39 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._id_type = np.min_scalar_type(len(self._token_bytes))
-        self._forget()
+        self._id_type = "H" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        self._merge, self._spelling = self._tokenizer.model.tokenize, _byte_spelling()
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's. Null is empty."""
-        if not self._by_pieces:
-            return self._library_ids(texts.fill_null("").to_pylist(), pretokenized=False)
         data, origins = concatenated(texts)
-        cuts = _word_ends(np.frombuffer(data, np.uint8), origins)
-        pieces = self._remember(pieces_of(data, cuts))
-        starts = self._bounds[pieces]
-        sizes = self._bounds[pieces + 1] - starts
-        return self._ids[ranges(starts, sizes)], bounds_of(sizes)[np.searchsorted(cuts, origins)]
-
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.empty(0, self._id_type), np.zeros(1, np.int64)
-
-    def _remember(self, pieces: pa.Array) -> np.ndarray:
-        """Encode the pieces that are new, and return the place of each in the memory."""
-        if self._pieces.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
-        local, known = pieces.dictionary_encode(), len(self._pieces)
-        merged = pa.concat_arrays([self._pieces, local.dictionary]).dictionary_encode()
-        fresh = merged.dictionary[known:].cast(pa.large_string())
-        calls = (fresh[at : at + PIECES_PER_CALL] for at in range(0, len(fresh), PIECES_PER_CALL))
-        encoded = [self._library_ids([call.to_pylist()], pretokenized=True)[0] for call in calls]
-        ids = np.concatenate([self._ids, *encoded])
-        # Tokens cover the bytes of their piece exactly, which shows where each piece's ids end.
-        covered = np.cumsum(self._token_bytes[ids[len(self._ids) :]])
-        ends = len(self._ids) + np.searchsorted(covered, concatenated(fresh)[1][1:], "right")
-        self._pieces, self._ids, self._bounds = merged.dictionary, ids, np.append(self._bounds, ends)
-        return merged.indices.to_numpy()[known:][local.indices.to_numpy()]
-
-    def _library_ids(self, inputs: list, pretokenized: bool) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(
-            inputs, is_pretokenized=pretokenized, add_special_tokens=False
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._id_type)
-        return ids, bounds_of([len(each) for each in encodings])
+        cuts = _word_ends(np.frombuffer(data, np.uint8), origins) if self._by_pieces else origins
+        pieces = pieces_of(data, cuts).dictionary_encode()
+        if len(self._known) > MAX_REMEMBERED or not self._by_pieces:
+            self._known.clear()
+        distinct, recall = pieces.dictionary.to_numpy(zero_copy_only=False), self._known.get
+        encoded = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.binary())
+        _, offsets, packed = encoded.cast(pa.large_binary()).take(pieces.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, origins)]
+        bounds = ends // np.dtype(self._id_type).itemsize
+        return np.frombuffer(packed, self._id_type, bounds[-1]), bounds
+
+    def _learn(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self._by_pieces and PLAIN_WORD.fullmatch(text):
+            tokens = self._merge(charmap_decode(piece, "strict", self._spelling)[0])
+            ids = [token.id for token in tokens]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._known[piece] = array(self._id_type, ids).tobytes()
+        return packed
+
+
+def _byte_spelling() -> str:
+    """The character by which a byte-level vocabulary writes each byte: itself if it is visible."""
+    hidden = [code for code in range(256) if not chr(code).isprintable() or code == ord(" ")]
+    return "".join(chr(256 + hidden.index(code) if code in hidden else code) for code in range(256))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -97,13 +90,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _word_ends(codes: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Cuts between texts, where white space begins, and between a letter and a comma or stop."""
+    """Where no token can span: between texts, at the start of white space, between a letter and a
+    comma or stop, and between a lone line break and a letter.
+    """
     before, after = codes[:-1], codes[1:]
     cuts = np.zeros(len(codes) + 1, bool)
     cuts[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     for code in WIDE_SPACE_BYTES:
         cuts[2:-1] &= codes[:-2] != code
-    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
-    cuts[1:-1] |= ((after == ord(",")) | (after == ord("."))) & is_letter
+    is_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
+    cuts[1:-1] |= ((after == ord(",")) | (after == ord("."))) & is_letter[:-1]
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & is_letter[1:]
     cuts[origins] = True
     return np.flatnonzero(cuts)
