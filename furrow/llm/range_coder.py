@@ -13,7 +13,9 @@ and the length of its alphabet in bytes (32 bits each); the alphabet, its distin
 
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import zstandard
@@ -28,7 +30,7 @@ MAX_BLOCK_IDS = 1 << 13
 MIN_RANGE = 1 << 30
 WORD_BITS = 32
 
-CONTEXT_BITS = 11
+CONTEXT_BITS = 12
 LANES_PER_COPY = 16
 
 # The model is brought up to date at these positions: often at first, and then ever more rarely.
@@ -50,23 +52,22 @@ class _Model:
 
     A symbol is an id's place in its block's alphabet. Its frequency is its count, plus the *spike*
     of each order that predicts it. A prediction is the symbol that last followed the context, times
-    four, plus how often in a row that was right. Spikes are learned by expectation-maximisation,
-    for each pair of those confidences and for whether the orders agree.
+    four, plus how often in a row it did so, up to three. Spikes are learned by
+    expectation-maximisation, for each pair of those confidences and for whether the orders agree.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, history: np.ndarray):
         lanes = len(alphabet_sizes)
         self._history, self._counted, self._sizes = history, 0, alphabet_sizes
-        self._bounds = bounds_of(alphabet_sizes)
-        self._first, symbols = self._bounds[:-1], self._bounds[-1]
-        self._counts = np.ones(symbols, np.int64)
+        self._first, symbols = bounds_of(alphabet_sizes)[:-1], alphabet_sizes.sum()
+        self._counts = np.ones(symbols, np.int32)
         self._predictions = np.zeros(symbols + (lanes << CONTEXT_BITS), np.uint16)
         self._hashed_from = symbols + (np.arange(lanes) << CONTEXT_BITS)
         self._contexts = np.array([self._first, self._hashed_from])
         self._previous = np.zeros(lanes, np.uint16)
         # Each state starts as if the counts had explained four ids, and confident orders a few.
         confidences = np.arange(32) >> np.array([[0], [2]]) & 3
-        self._credit = np.tile(CREDIT // 4 + CREDIT * confidences**2, lanes)
+        self._credit = np.tile(CREDIT * confidences**3 // 3, lanes)
         self._uses, self._states_from = 4 * CREDIT + self._credit.sum(axis=0), 32 * np.arange(lanes)
         self._last_update = max((at for at in UPDATES if at < len(history)), default=0)
         self._update(0)
@@ -86,9 +87,8 @@ class _Model:
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbol whose interval of frequencies holds each lane's point."""
         if self._by_count is None:
-            symbols = np.arange(len(self._counts)) - self._first.repeat(self._sizes)
-            self._by_count = symbols.astype(np.uint16).repeat(self._counts)
-        beyond = points - self._below.take(self._guesses + self._first)
+            self._by_count = self._all_symbols.repeat(self._counts)
+        beyond = points - (self._intervals.take(self._guesses + self._first) >> 16)
         swapped = self._guesses[1] < self._guesses[0]
         beyond[0] -= self._spikes[1] * swapped
         beyond[1] -= self._spikes[0] * ~swapped
@@ -108,7 +108,7 @@ class _Model:
             np.add.at(self._uses, self._states, CREDIT)
             for credit, share in zip(self._credit, own * CREDIT // widths):
                 np.add.at(credit, self._states, share.astype(np.int64))
-        entries = (symbols << 2) + np.minimum(self._confidence + 1, 3) * hits
+        entries = (symbols << 2 | 1) + np.minimum(self._confidence, 2) * hits
         self._predictions[self._contexts.ravel()] = entries.ravel()
         scattered = symbols * np.uint16(0x9E37)
         self._contexts[0] = places
@@ -117,16 +117,24 @@ class _Model:
         self._previous = scattered >> 3
         return starts, widths
 
+    @cached_property
+    def _all_symbols(self) -> np.ndarray:
+        return np.concatenate([np.arange(size, dtype=np.uint16) for size in self._sizes])
+
     def _update(self, position: int) -> None:
-        for lanes in _lane_groups(len(self._first), 256):
+        for lanes in _lane_groups(len(self._first), 128):
             recent = self._history[self._counted : position, lanes] + self._first[lanes]
-            np.add.at(self._counts, recent.ravel(), 1)
-        running = bounds_of(self._counts)
-        self._origins, totals = running[self._first], np.diff(running[self._bounds])
-        below = (running[:-1] - self._origins.repeat(self._sizes)).astype(np.int32)
-        self._below, self._intervals = below.astype(np.uint16), below << 16 | np.int32(self._counts)
-        self._totals, self._counted, self._by_count = totals.astype(np.int32), position, None
-        self._last = (totals - 1).astype(np.uint32)
+            np.add.at(self._counts, recent.ravel(), np.int32(1))
+        totals = self._sizes + position
+        # Taking each lane's total off at its end makes the running sum start again from zero.
+        intervals = np.append(np.int32(0), self._counts[:-1])
+        intervals[self._first[1:]] -= totals[:-1]
+        np.cumsum(intervals, out=intervals)
+        intervals <<= 16
+        intervals |= self._counts
+        self._intervals, self._origins = intervals, bounds_of(totals)[:-1]
+        self._totals, self._last = totals.astype(np.int32), (totals - 1).astype(np.uint32)
+        self._counted, self._by_count = position, None
         by_counts, scale = self._uses - self._credit.sum(axis=0), totals.repeat(32)
         spikes = np.minimum(self._credit * scale // by_counts, MAX_ODDS * scale)
         self._spike_table = np.maximum(spikes, 1).astype(np.int32)
@@ -185,33 +193,32 @@ def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     length, expected, alphabet_bytes = struct.unpack_from(HEADER, block)
     if not 0 < length <= MAX_BLOCK_IDS:
         raise ValueError(length)
-    alphabet = unpack_ascending(block[HEADER_BYTES :][:alphabet_bytes])
+    alphabet = unpack_ascending(block[HEADER_BYTES:][:alphabet_bytes])
     return length, expected, alphabet, np.frombuffer(block, "<u4", -1, HEADER_BYTES + alphabet_bytes)
 
 
-def _encode(model: _Model, history: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+def _encode(model: _Model, history: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The words of each lane. Starts are summed per word, and carried over only at the end."""
     lanes, shortest = len(lengths), lengths.min()
-    spans, lows = np.full(lanes, MIN_RANGE), np.zeros(lanes, np.int64)
-    finished = []
+    spans, lows, cursors = np.full(lanes, MIN_RANGE), np.zeros(lanes, np.int64), np.arange(lanes)
+    sums = np.zeros((len(history) + 1) * lanes, np.int64)
     for position, symbols in enumerate(history):
         units = spans // model.predict(position)
-        starts, widths = (units * part for part in model.accept(symbols))
+        starts, widths = model.accept(symbols)
+        starts, widths = units * starts, units * widths
         if position >= shortest:
-            ended = position >= lengths
+            (ended,) = (position >= lengths).nonzero()
             starts[ended], widths[ended] = 0, spans[ended]
         lows, spans = lows + starts, widths
         (narrow,) = (spans < MIN_RANGE).nonzero()
-        finished.append((narrow.astype(np.int32), lows[narrow]))
-        lows[narrow] = 0
+        places = cursors[narrow]
+        sums[places], cursors[narrow], lows[narrow] = lows[narrow], places + lanes, 0
         spans[narrow] <<= WORD_BITS
-    finished.append((np.arange(lanes), lows))
-    owners, sums = (np.concatenate(parts) for parts in zip(*finished))
-    words = sums[np.argsort(owners.astype(np.min_scalar_type(lanes)), kind="stable")]
-    while (carries := words >> WORD_BITS).any():
-        words &= (1 << WORD_BITS) - 1
-        words[:-1] += carries[1:]
-    return np.split(words.astype("<u4"), np.cumsum(np.bincount(owners))[:-1])
+    sums[cursors], sizes = lows, cursors // lanes + 1
+    words = sums.reshape(-1, lanes)[: sizes.max()]
+    for later, earlier in pairwise(words[::-1]):
+        earlier += later >> WORD_BITS
+    return (own[:size] for own, size in zip(words.astype("<u4").T, sizes))
 
 
 def _decode(model: _Model, history: np.ndarray, words: Sequence[np.ndarray]) -> None:
@@ -221,8 +228,8 @@ def _decode(model: _Model, history: np.ndarray, words: Sequence[np.ndarray]) ->
     for position in range(len(history)):
         units = spans // model.predict(position)
         history[position] = symbols = model.symbols_at((points // units).astype(np.int32))
-        starts, spans = (units * part for part in model.accept(symbols))
-        points -= starts
+        starts, widths = model.accept(symbols)
+        points, spans = points - units * starts, units * widths
         (narrow,) = (spans < MIN_RANGE).nonzero()
         cursors[narrow] = following = cursors[narrow] + 1
         points[narrow] = points[narrow] << WORD_BITS | stream.take(following, mode="clip")

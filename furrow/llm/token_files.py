@@ -84,28 +84,42 @@ def _segments(
     # A worker keeps a broadcast value between tasks, and with it the encoder and what that knows.
     if "encoder" not in shared.value:
         shared.value["encoder"] = TextEncoder(shared.value["definition"])
-    held = []
+    pending = _Segment(shared.value["encoder"], end_id, block_ids)
     for batch in batches:
         for rows in chunks(batch["text"], CHUNK_BYTES):
-            ids, bounds = shared.value["encoder"].encode(batch["text"][rows])
-            ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
-            held.append((batch["doc_id"][rows], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
-            if sum(len(ids) for _, _, ids in held) >= SEGMENT_BLOCKS * block_ids:
-                yield _segment(*zip(*held), block_ids)
-                held = []
-    if held:
-        yield _segment(*zip(*held), block_ids)
-
-
-def _segment(doc_ids: tuple, lengths: tuple, ids: tuple, block_ids: int) -> pa.RecordBatch:
-    stream = np.concatenate(ids)
-    lists = {
-        "doc_ids": pa.concat_arrays(doc_ids),
-        "lengths": np.concatenate(lengths),
-        "blocks": encode_blocks(np.split(stream, range(block_ids, len(stream), block_ids))),
-    }
-    row = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
-    return pa.record_batch({"n_ids": [len(stream)], **row})
+            pending.add(batch[rows])
+            if pending.n_ids >= SEGMENT_BLOCKS * block_ids:
+                yield pending.flush()
+    if pending.n_ids:
+        yield pending.flush()
+
+
+class _Segment:
+    """The documents that a task has tokenized and not yet written."""
+
+    def __init__(self, encoder: TextEncoder, end_id: int, block_ids: int):
+        self._encoder, self._end_id, self._block_ids = encoder, end_id, block_ids
+        self._doc_ids, self._lengths, self._ids, self.n_ids = [], [], [], 0
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        """Tokenize some more documents."""
+        ids, bounds = self._encoder.encode(rows["text"])
+        ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(self._end_id)), copy=False)
+        # Copied, so that the ids do not keep their whole batch of texts in memory.
+        self._doc_ids.append(pa.concat_arrays([rows["doc_id"]]))
+        self._lengths.append(np.diff(bounds) + 1)
+        self._ids.append(np.insert(ids, bounds[1:], self._end_id))
+        self.n_ids += len(self._ids[-1])
+
+    def flush(self) -> pa.RecordBatch:
+        """Give up the documents as one row of ``segments``."""
+        lists = {"doc_ids": pa.concat_arrays(self._doc_ids), "lengths": np.hstack(self._lengths)}
+        stream, size = np.hstack(self._ids), self._block_ids
+        self._doc_ids, self._lengths, self._ids, self.n_ids = [], [], [], 0
+        pa.default_memory_pool().release_unused()
+        lists["blocks"] = encode_blocks(np.split(stream, range(size, len(stream), size)))
+        row = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+        return pa.record_batch({"n_ids": [len(stream)], **row})
 
 
 def _documents(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from furrow.llm.arrays import bounds_of
 from furrow.llm.words import concatenated, pieces_of
 
-MAX_REMEMBERED = 1_000_000
+# Frequent pieces come early, so the memory keeps the first that it meets. It starts afresh after
+# missing ten times as many, in case the texts have changed.
+MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 650_000, 40
 
 # Latin or Cyrillic letters after at most one space, which the pre-tokenizer would leave in one piece.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
@@ -37,14 +38,15 @@ class TextEncoder:
         self._id_type = "H" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
         self._merge, self._spelling = self._tokenizer.model.tokenize, _byte_spelling()
         self._known: dict[bytes, bytes] = {}
+        self._misses = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the bounds of each text's. Null is empty."""
         data, origins = concatenated(texts)
         cuts = _word_ends(np.frombuffer(data, np.uint8), origins) if self._by_pieces else origins
         pieces = pieces_of(data, cuts).dictionary_encode()
-        if len(self._known) > MAX_REMEMBERED or not self._by_pieces:
-            self._known.clear()
+        if self._misses > 10 * MAX_REMEMBERED:
+            self._known, self._misses = {}, 0
         distinct, recall = pieces.dictionary.to_numpy(zero_copy_only=False), self._known.get
         encoded = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.binary())
         _, offsets, packed = encoded.cast(pa.large_binary()).take(pieces.indices).buffers()
@@ -59,7 +61,10 @@ class TextEncoder:
             ids = [token.id for token in tokens]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self._known[piece] = array(self._id_type, ids).tobytes()
+        packed = array(self._id_type, ids).tobytes()
+        self._misses += 1
+        if self._misses <= MAX_REMEMBERED and len(piece) <= MAX_REMEMBERED_BYTES:
+            self._known[piece] = packed
         return packed
 
 
@@ -98,8 +103,12 @@ def _word_ends(codes: np.ndarray, origins: np.ndarray) -> np.ndarray:
     cuts[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     for code in WIDE_SPACE_BYTES:
         cuts[2:-1] &= codes[:-2] != code
-    is_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
-    cuts[1:-1] |= ((after == ord(",")) | (after == ord("."))) & is_letter[:-1]
-    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & is_letter[1:]
+    in_letter = (codes | 0x20) - np.uint8(ord("a")) < 26
+    # The characters from À to ÿ are all letters, but for the signs × and ÷.
+    accented = (before == 0xC3) & (after | 0x20 != 0xB7)
+    in_letter[:-1] |= accented
+    in_letter[1:] |= accented
+    cuts[1:-1] |= ((after == ord(",")) | (after == ord("."))) & in_letter[:-1]
+    cuts[1:-1] |= cuts[:-2] & (before == ord("\n")) & in_letter[1:]
     cuts[origins] = True
     return np.flatnonzero(cuts)

@@ -18,7 +18,7 @@ from furrow.llm.range_coder import DamagedBlock, decode_blocks, encode_blocks
 from tests.llm.support import ODD_ROWS, prose
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [*" \n\t\r,.'s1aZéè©🙂\x85\xa0   　\x1c\x00", "  ", "<|endoftext|>", "ll"]
+FRAGMENTS = [*" \n\t\r,.'s1aZéèÑ×÷ÿж©\xad🙂\x85\xa0   　\x1c\x00", "  ", "<|endoftext|>", "ll"]
 
 
 def definition(name="byte_bpe_50k.json"):
@@ -48,7 +48,7 @@ def test_encoding_by_pieces_equals_the_library(library, encoder, texts):
 
 
 def test_a_full_memory_is_emptied_without_harm(library, encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 200)
     for text in (prose(seed, 300) for seed in range(9)):
         assert encoded(encoder, [text]) == [library(text)]
 
