@@ -65,6 +65,7 @@ class _Model:
         self._hashed_from = symbols + (np.arange(lanes) << CONTEXT_BITS)
         self._contexts = np.array([self._first, self._hashed_from])
         self._previous = np.zeros(lanes, np.uint16)
+        self._strides = (alphabet_sizes | 1).astype(np.uint16)
         # Each state starts as if the counts had explained four ids, and confident orders a few.
         confidences = np.arange(32) >> np.array([[0], [2]]) & 3
         self._credit = np.tile(CREDIT * confidences**3 // 3, lanes)
@@ -110,11 +111,9 @@ class _Model:
                 np.add.at(credit, self._states, share.astype(np.int64))
         entries = (symbols << 2 | 1) + np.minimum(self._confidence, 2) * hits
         self._predictions[self._contexts.ravel()] = entries.ravel()
-        scattered = symbols * np.uint16(0x9E37)
         self._contexts[0] = places
-        hashed = (self._previous ^ scattered) * np.uint16(0x6A09) >> 16 - CONTEXT_BITS
-        np.add(self._hashed_from, hashed, out=self._contexts[1])
-        self._previous = scattered >> 3
+        self._contexts[1] = self._hashed_from + (self._previous + symbols & (1 << CONTEXT_BITS) - 1)
+        self._previous = symbols * self._strides
         return starts, widths
 
     @cached_property
