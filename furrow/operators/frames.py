@@ -44,9 +44,13 @@ def settled(summary: DataFrame, inline_rows: int = MAX_LISTED) -> DataFrame:
     """Compute a summary once: into the plan itself if it has few rows, or else into a table."""
     if summary.isLocal():
         return summary
-    few = summary.limit(inline_rows + 1).toArrow()
-    if len(few) > inline_rows:
-        return materialize(summary)
+    cached = summary.coalesce(task_slots(summary.sparkSession)).persist()
+    try:
+        few = cached.limit(inline_rows + 1).toArrow()
+        if len(few) > inline_rows:
+            return materialize(cached)
+    finally:
+        cached.unpersist()
     return summary.sparkSession.createDataFrame(few, summary.schema)
 
 
@@ -83,8 +87,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -
 
 def fingerprint(df: DataFrame) -> str:
     """A text that changes with the rows, but not with their order."""
-    total = F.sum(content_hash(df, df.columns).cast("decimal(20, 0)"))
-    return df.agg(F.concat_ws(":", F.count("*"), total)).first()[0]
+    return df.agg(_summed(content_hash(df, df.columns))).first()[0]
+
+
+def fingerprints_by(df: DataFrame, column: str) -> dict[str, str]:
+    """A fingerprint for each of a column's few values, which sees even the last bit of a number."""
+    exact = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
+    found = collect_bounded(df.groupBy(column).agg(_summed(exact)), f"values of {column}")
+    return {str(value): text for value, text in sorted(found)}
+
+
+def _summed(hashes: Column) -> Column:
+    return F.concat_ws(":", F.count("*"), F.sum(hashes.cast("decimal(20, 0)")))
 
 
 def content_hash(df: DataFrame, columns: Sequence[str], seed: int = 0) -> Column:

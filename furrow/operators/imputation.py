@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import join_null_safe, join_summary
@@ -10,9 +10,21 @@ from furrow.operators.joins import join_null_safe, join_summary
 NO_LEVEL = "none"
 
 
-def fill_with_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each column's nulls with its mean. A column without values stays null."""
-    means = df.agg(*map(F.avg, columns)).first()
+def _mean(column: str, weight: str | None) -> Column:
+    if weight is None:
+        return F.avg(column)
+    counted = F.when(F.col(column).isNotNull(), F.col(weight))
+    return F.try_divide(F.sum(F.col(column) * counted), F.sum(counted))
+
+
+def fill_with_mean(
+    df: DataFrame, columns: Sequence[str], among: DataFrame | None = None, weight: str | None = None
+) -> DataFrame:
+    """Replace each column's nulls with its mean. A column without values stays null.
+
+    The means may be taken ``among`` cheaper rows, each of which stands for ``weight`` of these.
+    """
+    means = (df if among is None else among).agg(*(_mean(name, weight) for name in columns)).first()
     return df.withColumns({name: F.coalesce(name, F.lit(m)) for name, m in zip(columns, means)})
 
 
@@ -20,11 +32,7 @@ def fill_with_group_mean(
     df: DataFrame, column: str, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
     """Replace nulls with their group's mean, optionally weighted, if the group has one."""
-    if weight is None:
-        mean = F.avg(column)
-    else:
-        mean = F.try_divide(F.sum(F.col(column) * F.col(weight)), F.sum(weight))
-    means = df.dropna(subset=column).groupBy(*by).agg(mean.alias("_mean"))
+    means = df.dropna(subset=column).groupBy(*by).agg(_mean(column, weight).alias("_mean"))
     filled = join_summary(df, means, by, "left").withColumn(column, F.coalesce(column, "_mean"))
     return filled.drop("_mean")
 

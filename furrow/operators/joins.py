@@ -69,18 +69,42 @@ class HotKeys:
         return cls(column, [row[0] for row in hot.take(task_slots(counts.sparkSession))])
 
     def join(
-        self, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        null_safe: bool = False,
     ) -> DataFrame:
         """An inner or left join that spreads each hot key's facts over many tasks."""
+        join = join_null_safe if null_safe else DataFrame.join
         if not self.values:
-            return facts.join(lookup, list(on), how)
+            return join(facts, lookup, list(on), how)
         key = F.col(self.column)
         is_hot = key.isin(self.values) | (key.isNull() & F.lit(None in self.values))
         lanes = F.when(is_hot, task_slots(facts.sparkSession)).otherwise(1)
         # The partition number separates identical rows too, and is the same when a task is retried.
         salted = facts.withColumn("_lane", F.spark_partition_id() % lanes)
         copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return salted.join(copied, [*on, "_lane"], how).drop("_lane")
+        return join(salted, copied, [*on, "_lane"], how).drop("_lane")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark knows a table to be so small that it will broadcast it in a join."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Join facts to a lookup without letting a hot key's facts meet in one task.
+
+    Unless the lookup is broadcast, the facts are read once more to find those keys.
+    """
+    hot = HotKeys(key, []) if fits_broadcast(lookup) else HotKeys.find(facts, key)
+    return hot.join(facts, lookup, [key], how, null_safe)
 
 
 def cogroup_in_lanes(

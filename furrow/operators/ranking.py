@@ -18,7 +18,7 @@ from furrow.operators.joins import join_summary
 from furrow.session import task_slots
 
 BUCKETS_PER_SLOT = 8
-MAX_RANGE_BUCKETS = 4096
+SPARE_RANGE_BUCKETS = 4096
 COPIES_PER_CHUNK = 10_000
 
 
@@ -64,7 +64,8 @@ class Ordering:
     @classmethod
     def sorted(cls, df: DataFrame, by: Sequence[str], key: str) -> Self:
         """The order of a unique numeric key."""
-        buckets = min(task_slots(df.sparkSession) * BUCKETS_PER_SLOT, MAX_RANGE_BUCKETS)
+        slots = task_slots(df.sparkSession)
+        buckets = max(min(slots * BUCKETS_PER_SLOT, SPARE_RANGE_BUCKETS), slots)
         shares = [index / buckets for index in range(1, buckets)]
         bounds = sorted(set(df.approxQuantile(key, shares, 0.25 / buckets)))
         return cls(df.withColumn("_bucket", _count_below(bounds, key)), by, [key])

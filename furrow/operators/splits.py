@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from furrow.functions.scalars import entry_at, position_in
 from furrow.operators.frames import collect_bounded
-from furrow.operators.joins import join_null_safe
+from furrow.operators.joins import join_salted
 from furrow.operators.ranking import Ordering, with_content_ids
 from furrow.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.2
 TRAIN, TEST = "train", "test"
+ROW_KEY = ("row_id", "_exact")
 
 
 def held_out_quotas(sizes: Sequence[int], test_share: float) -> list[int]:
@@ -35,6 +36,14 @@ def held_out_quotas(sizes: Sequence[int], test_share: float) -> list[int]:
     return quotas
 
 
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """The rows with the ``ROW_KEY`` that splits draw them by, added and stored if they lack it."""
+    if set(ROW_KEY) <= set(df.columns):
+        return df
+    # Rows that differ only in the last digits of a number share an id; the exact hash orders them.
+    return materialize(with_content_ids(df, "row_id").withColumn("_exact", F.xxhash64(*df.columns)))
+
+
 def stratified_split(
     df: DataFrame,
     stratum: str,
@@ -44,16 +53,16 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split``, with each stratum's exact quota of test rows, and a 64-bit ``row_id``.
 
-    Rows need no key: identical ones are drawn independently of each other. A stratum smaller than
-    ``min_stratum_rows`` is an error.
+    Rows need no key: identical ones are drawn independently of each other. Several splits of one
+    table can share the work of ``with_row_ids``. A stratum smaller than ``min_stratum_rows`` is an
+    error.
     """
-    # Rows that differ only in the last digits of a number share an id; the exact hash orders them.
-    keyed = with_content_ids(df, "row_id").withColumn("_exact", F.xxhash64(*df.columns))
-    ordering = Ordering.shuffled(materialize(keyed), [stratum], ["row_id", "_exact"], seed)
+    ordering = Ordering.shuffled(with_row_ids(df), [stratum], ROW_KEY, seed)
     sizes = _stratum_sizes(ordering)
     if too_small := [name for name, size in sizes.items() if size < min_stratum_rows]:
         raise ValueError(f"Strata with fewer than {min_stratum_rows} rows: {too_small}.")
-    return _with_split(ordering, sizes, test_share).select(*df.columns, "split", "row_id")
+    given = (name for name in df.columns if name not in ROW_KEY)
+    return _with_split(ordering, sizes, test_share).select(*given, "split", "row_id")
 
 
 def grouped_split(
@@ -63,7 +72,7 @@ def grouped_split(
     groups = materialize(df.select(group, F.lit(0).alias("_stratum")).distinct())
     ordering = Ordering.shuffled(groups, ["_stratum"], [group], seed)
     sides = _with_split(ordering, _stratum_sizes(ordering), test_share)
-    return join_null_safe(df, sides.select(group, "split"), [group])
+    return join_salted(df, sides.select(group, "split"), group, null_safe=True)
 
 
 def shuffled_folds(

@@ -26,6 +26,7 @@ from furrow.sources.tables import (
 )
 
 CROP_AT_PLACE = ["id_municipio", "id_cultura"]
+SEASON = ["id_municipio", "ano"]
 RISK = "risco_zarc_medio"
 
 # Despite its name ("previous year's mean price"), this is the mean over all months.
@@ -80,12 +81,10 @@ def with_price(crops_at_places: DataFrame, means: DataFrame) -> DataFrame:
     return with_fallback_mean(crops_at_places, means, PRICE_LEVELS, PRICE, "price_level")
 
 
-def with_ndvi(harvests: DataFrame, ndvi: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_ndvi(harvests: DataFrame, ndvi: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per harvest and vegetation reading of its season, with flags for the gaps."""
-    season = ["id_municipio", "ano"]
-    readings = with_year(ndvi).select(*season, *NDVI_MEASURES)
-    join = hot.join if hot else DataFrame.join
-    return join(harvests, readings, season, "left").selectExpr(
+    readings = with_year(ndvi).select(*SEASON, *NDVI_MEASURES)
+    return hot.join(harvests, readings, SEASON, "left").selectExpr(
         *harvests.columns,
         *NDVI_MEASURES,
         "ndvi_max_safra IS NULL AS max_missing",
@@ -130,7 +129,9 @@ def fill_ndvi_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvests with their season's vegetation index; a gap gets the mean over these same rows."""
     production, ndvi = read_tables(spark, data_dir, PRODUCTION, NDVI)
     harvests = with_year(production.select(*HARVEST_KEY))
-    return fill_with_mean(with_ndvi(harvests, ndvi), NDVI_MEASURES)
+    joined = with_ndvi(harvests, ndvi, HotKeys.find(production, "id_municipio"))
+    weighted = with_year(ndvi).join(harvests.groupBy(*SEASON).count(), SEASON)
+    return fill_with_mean(joined, NDVI_MEASURES, among=weighted, weight="count")
 
 
 def fill_risk_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.scalars import map_category
 from furrow.operators.frames import local_frame
+from furrow.operators.joins import join_salted
 from furrow.operators.neighbours import with_nearest_site
 from furrow.operators.quantiles import exact_quantiles
 from furrow.sources.scratch import materialize
@@ -47,7 +48,7 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate(municipalities: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add coordinates and region. Codes are compared as text: a malformed one matches nothing."""
     by_text = coordinates.withColumn("codigo_ibge", F.col("codigo_ibge").cast("string"))
-    joined = municipalities.join(by_text, "codigo_ibge", "left")
+    joined = join_salted(municipalities, by_text, "codigo_ibge", "left")
     return with_region(joined.select(*municipalities.columns, "latitude", "longitude"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.scalars import linear_score, parse_year, scaled_ratio
-from furrow.operators.joins import HotKeys
+from furrow.operators.joins import HotKeys, join_salted
 from furrow.operators.metrics import regression_metrics
 from furrow.session import run_concurrently
 from furrow.sources.outputs import Outputs, write_table
@@ -47,7 +47,8 @@ def usable_harvests(production: DataFrame) -> DataFrame:
 
 def read_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipality, crop, year and yield of every usable report."""
-    return usable_harvests(PRODUCTION.read(spark, data_dir)).select(*HARVEST_KEY, YIELD)
+    promising = F.expr("area_colhida_ha > 0 AND qtde_produzida_ton IS NOT NULL")
+    return usable_harvests(PRODUCTION.read(spark, data_dir, promising)).select(*HARVEST_KEY, YIELD)
 
 
 def newest_year(df: DataFrame) -> int | None:
@@ -81,7 +82,7 @@ def production_csv_round_trip(
     """Export the reports with their municipality's names as CSV, and return what a reader gets."""
     path = Outputs.at(spark, output_dir).data("production_csv")
     production, municipalities = read_tables(spark, data_dir, PRODUCTION, MUNICIPALITIES)
-    named = production.drop("carregado_em").join(municipalities, "id_municipio", "left")
+    named = join_salted(production.drop("carregado_em"), municipalities, "id_municipio", "left")
     write_csv(named, path)
     return read_csv(spark, path, named.schema)
 

@@ -7,6 +7,7 @@ from furrow.functions.scalars import stratum_key
 from furrow.ml.encoding import IndicatorEncoder
 from furrow.ml.stage import save_model
 from furrow.operators import splits
+from furrow.operators.joins import join_salted
 from furrow.operators.splits import SEED, TEST, TRAIN
 from furrow.plans.bands import BAND, read_banded_yields
 from furrow.plans.geography import read_regions
@@ -52,12 +53,9 @@ def one_hot_crop_region(
     A new row with a category that no past season had is rejected: its indicators are null.
     """
     outputs = Outputs.at(spark, output_dir)
-    rows = materialize(
-        read_yields(spark, data_dir)
-        .join(CROPS.read(spark, data_dir), "id_cultura")
-        .join(read_regions(spark, data_dir), "id_municipio")
-        .selectExpr(*HARVEST_KEY, "nome_padronizado AS cultura", "regiao")
-    )
+    placed = join_salted(read_yields(spark, data_dir), read_regions(spark, data_dir), "id_municipio")
+    named = join_salted(placed, CROPS.read(spark, data_dir), "id_cultura")
+    rows = materialize(named.selectExpr(*HARVEST_KEY, "nome_padronizado AS cultura", "regiao"))
     is_new = F.col("ano") == newest_year(rows)
     encoder = IndicatorEncoder(input_cols=["cultura", "regiao"]).fit(rows.where(~is_new))
     encoded = encoder.transform(rows.withColumn("split", F.when(is_new, "new").otherwise(TRAIN)))

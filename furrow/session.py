@@ -25,18 +25,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Saves some 40 ms per Python task. A cluster's temporary folder may have too long a path for it.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("furrow").config(map={**SETTINGS, **(settings or {})})
+    chosen = SETTINGS | (LOCAL_SETTINGS if _names_local(master or "") else {}) | dict(settings or {})
+    builder = SparkSession.builder.appName("furrow").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process on this machine."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    return _names_local(spark.sparkContext.master)
+
+
+def _names_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
 
 
 def task_slots(spark: SparkSession) -> int:

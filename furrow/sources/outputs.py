@@ -1,5 +1,7 @@
 """The layout of an output folder."""
 
+import hashlib
+import json
 import logging
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +14,15 @@ from furrow.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 
+class StaleOutput(RuntimeError):
+    """Something in the output folder was made from other input than the rest."""
+
+
+def digest(*facts: Any) -> str:
+    """A short name that changes with any of some facts, which must fit in JSON."""
+    return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class Outputs:
     """Where jobs leave their work. Jobs given the same root build on each other's output."""
@@ -46,6 +57,16 @@ class Outputs:
         """What a stopped job needs in order to resume."""
         return f"{self.root}/progress/{name}"
 
+    def stamp(self, folder: str, origin: str) -> None:
+        """Record, in a folder that has just been written, a name for the input it was made from."""
+        files.write_json(self.spark, f"{folder}/_origin", origin)
+
+    def origin_of(self, folder: str) -> str | None:
+        """What ``stamp`` recorded. None unless the folder was finished and stamped."""
+        path = f"{folder}/_origin"
+        stamped = files.is_complete(self.spark, folder) and files.exists(self.spark, path)
+        return files.read_json(self.spark, path) if stamped else None
+
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's headline figures and keep them with its results."""
         for label, value in figures.items():

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from furrow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that the threads which a step starts inherit it.
+SCOPE_PROPERTY = "furrow.scratch.scope"
+
 # Parquet is written and read thousands of rows at a time, too many when each row packs a block.
 PACKED_ROW_OPTIONS = {
     "parquet.block.size": 8 << 20,
@@ -47,13 +52,17 @@ def write_parquet(
 
 
 class ScratchTable:
-    """A DataFrame's rows, written once to a new folder that lasts as long as the application."""
+    """A DataFrame's rows, written once to a new folder.
+
+    It lasts as long as the ``scratch_scope`` that it was made in, or else the application.
+    """
 
     def __init__(
         self, df: DataFrame, partition_by: str | None = None, compression: str | None = None
     ):
         spark = df.sparkSession
-        folder = new_folder(spark, "scratch")
+        scope = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+        folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
         write_parquet(df, folder, partition_by, compression)
         self._file_system, self._path = files.resolve(spark, folder)
         self._file_system.deleteOnExit(self._path)
@@ -70,6 +79,20 @@ class ScratchTable:
         self._file_system.delete(self._path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the scratch tables that a step made when it ends. Its results must lie elsewhere."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    context.setLocalProperty(SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCOPE_PROPERTY, outer)
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 

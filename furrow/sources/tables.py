@@ -1,9 +1,9 @@
 """The source tables: their names, their declared schemas and how they are read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from furrow.session import map_concurrently
 from furrow.sources import files
@@ -34,13 +34,20 @@ class Table:
             return text.withColumns({name: text[name].cast(t) for name, t in self.columns.items()})
         raise FileNotFoundError(f"Source table {self.name} is missing from {data_dir}.")
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
         """The declared columns in their declared types, with NaN read as null.
 
         The schema is enforced here because Spark's reader would fill a missing column with nulls.
+        ``where`` sees the stored values, NaN included. Unlike a later filter on a DOUBLE column, it
+        lets the scan skip data.
         """
+        stored = self.read_stored(spark, data_dir)
         typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return nan_as_null(self.read_stored(spark, data_dir).selectExpr(*typed))
+        return nan_as_null((stored if where is None else stored.where(where)).selectExpr(*typed))
+
+    def with_columns(self, **more: str) -> "Table":
+        """The same table, for a job that needs more of its columns."""
+        return replace(self, columns={**self.columns, **more})
 
     def read_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The same rows as ``read``, as a stream of arriving files."""
@@ -63,6 +70,15 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return map_concurrently(spark, lambda table: table.read(spark, data_dir), tables)
 
 
+def file_listing(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame | None:
+    """The name, size and time of the tables' files, which are not read. None if there are none."""
+    names = {f"{table.name}.{kind}" for table in tables for kind in ("parquet", "csv")}
+    paths = [f"{data_dir}/{name}" for name in files.list_names(spark, data_dir) if name in names]
+    if not paths:
+        return None
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 HARVEST_MEASURES = (
     "area_plantada_ha",
     "area_colhida_ha",

@@ -37,6 +37,27 @@ def test_a_summary_too_large_to_inline_is_stored_whole(skewed):
     assert large.inputFiles() and not small.inputFiles()
 
 
+def test_a_large_summary_is_computed_once(spark, skewed):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    settled(skewed.mapInArrow(counted, skewed.schema).groupBy("key").count(), inline_rows=10)
+    assert seen.value == 3000
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_a_hot_null_key_is_salted_too(spark, skewed, null_safe):
+    facts, lookup = (df.selectExpr("nullif(key, 7) AS key", "id") for df in (skewed, skewed.limit(3)))
+    hot, lookup = HotKeys.find(facts, "key", rows=500), lookup.withColumnRenamed("id", "detail")
+    assert hot.values == [None]
+    plain = HotKeys("key", []).join(facts, lookup, ["key"], "left", null_safe)
+    assert rows_of(hot.join(facts, lookup, ["key"], "left", null_safe)) == rows_of(plain)
+
+
 @pytest.mark.parametrize(("groups", "is_broadcast"), [(10, True), (10_001, False)])
 def test_only_a_summary_counted_to_be_small_is_broadcast(spark, capsys, groups, is_broadcast):
     rows = spark.range(20_002).selectExpr(f"id % {groups} AS key")

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from furrow.operators import splits
-from furrow.plans import bands, enrichment, grading, harvests, votes
+from furrow.plans import bands, enrichment, features, grading, harvests, votes
+from furrow.sources import scratch
 
 
 @pytest.fixture
@@ -34,6 +35,25 @@ def test_a_crop_filter_reaches_the_scan(spark, small_dir, plan_of):
     assert "valor_producao_mil_reais" not in plan
 
 
+def test_the_yield_filters_reach_the_scan(spark, small_dir, plan_of):
+    [pushed] = re.findall("PushedFilters: .*", plan_of(harvests.read_yields(spark, small_dir)))
+    assert "GreaterThan(area_colhida_ha,0.0)" in pushed and "IsNotNull(qtde_produzida_ton)" in pushed
+
+
+def test_the_feature_build_reads_each_fact_table_once_and_stays_distributed(
+    spark, small_dir, plan_of, monkeypatch
+):
+    write, steps = scratch.write_parquet, []
+    monkeypatch.setattr(scratch, "write_parquet", lambda df, *to: (steps.append(df), write(df, *to)))
+    steps.append(features.FeatureBuild.open(spark, small_dir).rows())
+    plans = "\n".join(map(plan_of, steps))
+    facts = re.findall(r"Location: .*/(fato_\w+)", plans)
+    assert len(facts) == len(set(facts)) == 6
+    assert len(re.findall(r"PushedFilters: .*In\(id_cultura, \[1,2\]\)", plans)) >= 4
+    assert not re.search("EvalPython|Cartesian|NestedLoop|Window|SinglePartition", plans)
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plans, re.MULTILINE)) == 1
+
+
 def test_top_yields_are_cut_before_they_are_gathered(spark, small_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(harvests.top_yields(spark, small_dir))
 
