@@ -1,173 +1,154 @@
-"""Rows as trees see them: a byte per feature and an integer label, packed into blocks."""
+"""Bins for rows that are spread over many tasks, and tallies of their statistics in those bins.
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from itertools import chain, starmap
-from typing import NamedTuple
+Bins come from every row, never from a sample. Each task counts its values, and the counts merge to
+the same result in any order. A feature with few values keeps each of them, however rare.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from furrow.functions.sql_text import per_group
-from furrow.ml.learner import GroupSummary, TrainingSet
-from furrow.ml.trees import BINS, Tally
-from furrow.operators.batches import each_row, positions_by, to_matrix
-from furrow.operators.merging import merge_down, parts_of
-from furrow.session import task_slots
-
-# The most rows that are ever gathered in one task. More are tallied wherever they lie.
-TASK_ROWS = 500_000
-BLOCK_ROWS = 131_072
-BLOCKS_PER_TASK = 16
-EDGE_SAMPLE_ROWS = 20_000
-TALLY_BYTES = 256 << 20
-
-
-class Units(NamedTuple):
-    """A label is ``origin + step * units``, with the units a whole number."""
-
-    origin: float
-    step: float
-
-    @classmethod
-    def of(cls, group: GroupSummary) -> "Units":
-        """2^-32 of the labels' range, or coarser if a sum over all rows would not fit 64 bits."""
-        bits = min(32, 60 - group.rows.bit_length())
-        return cls(group.mean, (group.high - group.low or 1) / 2**bits)
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
+import numpy as np
 
-def record_type(width: int) -> np.dtype:
-    """One row of a block."""
-    return np.dtype([("key", "i8"), ("label", "i8"), ("codes", "u1", (width,))])
+from furrow.ml import trees
 
+BINS = 256
 
-def codes_of(records: np.ndarray) -> np.ndarray:
-    """The records' bins as (feature, row)."""
-    return np.ascontiguousarray(records["codes"].T)
+# Values are counted this many times as finely as they are binned.
+FINENESS = 64
 
 
-def bin_edges(train: TrainingSet) -> dict[int, np.ndarray]:
-    """Per group, each feature's borders between bins of about equal count.
+class ValueCounts(NamedTuple):
+    """Per feature, ascending stretches of values: their lowest and highest, and their rows.
 
-    As in Spark ML, the borders come from a bounded sample. Every row is then binned and used.
+    Values are kept as integers that sort like them. Where a feature has more than ``limit``, as
+    many trailing bits are ignored as it takes to leave no more stretches than that.
     """
 
-    def borders(sample: pa.Table) -> pa.Table:
-        edges = np.stack(list(map(_feature_edges, _coarsened(to_matrix(sample["vector"])))))
-        return pa.table({"group": sample["group"][:1], "edges": [edges.tobytes()]})
-
-    size = per_group({number: own.rows for number, own in train.groups.items()}, "bigint", "group")
-    sample = train.rows.where(f"pmod(xxhash64(key), {size}) < {EDGE_SAMPLE_ROWS}")
-    found = sample.groupBy("group").applyInArrow(borders, "group int, edges binary").collect()
-    return {group: np.frombuffer(edges).reshape(train.width, -1) for group, edges in found}
-
-
-def _coarsened(vectors: np.ndarray) -> np.ndarray:
-    """Features as (feature, row), at a precision that the order of an upstream sum cannot move."""
-    limit = np.finfo(np.float32).max
-    return np.clip(vectors.T, -limit, limit).astype(np.float32).astype(float, order="C")
-
-
-def _feature_edges(values: np.ndarray) -> np.ndarray:
-    distinct, counts = np.unique(values, return_counts=True)
-    edges = (distinct[:-1] + distinct[1:]) / 2
-    if len(distinct) > BINS:
-        _, first = np.unique(np.cumsum(counts)[:-1] * (BINS - 1) // len(values), return_index=True)
-        edges = edges[first]
-    return np.append(edges, np.full(BINS - 1 - len(edges), np.inf))
-
-
-def to_codes(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bins of feature vectors, as (feature, row)."""
-    return np.uint8(list(map(np.searchsorted, edges, _coarsened(vectors))))
-
-
-def to_blocks(
-    rows: DataFrame, edges: Mapping[int, np.ndarray], units: Mapping[int, Units] | None = None
-) -> DataFrame:
-    """Pack ``key``, ``label`` and ``vector`` into blocks of one group each, without a shuffle."""
-
-    def as_records(own: pa.RecordBatch, group: int) -> np.ndarray:
-        origin, step = units[group] if units else (0, 1)
-        records = np.zeros(len(own), record_type(len(edges[group])))
-        records["key"] = own["key"].to_numpy()
-        records["label"] = np.rint((own["label"].to_numpy() - origin) / step)
-        records["codes"] = to_codes(to_matrix(own["vector"]), edges[group]).T
-        return records
-
-    def block(group: int, pending: list[np.ndarray]) -> pa.RecordBatch:
-        columns = [np.int32([group]), [sum(map(len, pending))], [b"".join(pending)]]
-        return pa.record_batch(columns, ["group", "rows", "records"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = defaultdict(list)
-        for batch in batches:
-            for group, own in positions_by(batch["group"].to_numpy()):
-                pending[group].append(as_records(batch.take(own), group))
-                if sum(map(len, pending[group])) >= BLOCK_ROWS:
-                    yield block(group, pending.pop(group))
-        yield from starmap(block, pending.items())
-
-    usable = rows.where(F.col("group").isin(list(edges))).dropna(subset="vector")
-    return usable.mapInArrow(pack, "group int, rows bigint, records binary")
+    features: list[np.ndarray]
+    limit: int
 
+    @classmethod
+    def of(cls, values: np.ndarray, bins: int) -> Self:
+        """The counts of single-precision values, finely enough for so many bins."""
+        distinct = (np.unique(_flipped(own.view(np.int32)), return_counts=True) for own in values)
+        exact = [np.array([keys, keys, counts]) for keys, counts in distinct]
+        return cls.total([cls(exact, bins * FINENESS)])
 
-def scan_tasks(blocks: DataFrame, rows: int) -> int:
-    """About how many tasks it takes to scan so many rows in blocks."""
-    return max(task_slots(blocks.sparkSession), rows // (BLOCKS_PER_TASK * BLOCK_ROWS))
+    @classmethod
+    def total(cls, parts: Sequence[Self]) -> Self:
+        """The counts of all the rows behind the given ones."""
+        by_feature, limit = zip(*(part.features for part in parts)), parts[0].limit
+        return cls([_coarsened(np.hstack(stretches), limit) for stretches in by_feature], limit)
 
+    def edges(self) -> np.ndarray:
+        """The upper ends of bins of about equal count, feature after feature, each up to infinity."""
+        return np.concatenate([_edges(own, self.limit // FINENESS) for own in self.features])
 
-def tallies_by_tree(
-    blocks: DataFrame,
-    count: Callable[[dict], Iterator[tuple[tuple[int, ...], Tally]]],
-    tree_key: Mapping[str, str],
-    n_targets: int,
-    tasks: int,
-) -> GroupedData:
-    """Gather what ``count`` tallies in each block for each tree, whose key has the given types.
 
-    Tallies are added up within each of about ``tasks`` tasks, and then in a tree of merges.
-    """
+def _flipped(bits: np.ndarray) -> np.ndarray:
+    """Turns the bits of floats into integers in the same order, and back."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = chain.from_iterable(map(count, each_row(batches)))
-        for key, total in _running_totals(counted):
-            if len(total.cells):
-                yield pa.record_batch([*zip(key), [_packed(total)]], [*tree_key, "part"])
 
-    def merge(parts: list[bytes]) -> bytes:
-        return _packed(_unpacked(parts, n_targets))
+def _coarsened(stretches: np.ndarray, limit: int) -> np.ndarray:
+    def differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.frexp((one ^ other) & 0xFFFFFFFF)[1]
 
-    schema = ", ".join([*(f"{name} bigint" for name in tree_key), "part binary"])
-    typed = {name: F.col(name).cast(kind) for name, kind in tree_key.items()}
-    partial = blocks.mapInArrow(emit, schema).withColumns(typed)
-    return merge_down(partial, list(tree_key), tasks, merge).groupBy(*tree_key)
+    lows, highs, counts = stretches[:, np.argsort(stretches[0], kind="stable")]
+    gaps = differing_bits(lows[1:], lows[:-1])
+    needed = np.sort(gaps)[-limit] if len(gaps) >= limit else 0
+    starts = np.flatnonzero(np.append(True, gaps > max(needed, differing_bits(lows, highs).max())))
+    merged = lows[starts], np.maximum.reduceat(highs, starts), np.add.reduceat(counts, starts)
+    return np.array(merged)
 
 
-def as_tally(rows: pa.Table, n_targets: int) -> Tally:
-    """The total of one group of ``tallies_by_tree``."""
-    return _unpacked(parts_of(rows), n_targets)
+def _edges(stretches: np.ndarray, bins: int) -> np.ndarray:
+    lows, highs = _flipped(stretches[:2].astype(np.int32)).view(np.float32)
+    edges, below = trees.between(highs[:-1], lows[1:]), np.cumsum(stretches[2])
+    if len(edges) >= bins:
+        edges = edges[np.unique(below[:-1] * (bins - 1) // below[-1], return_index=True)[1]]
+    return np.append(edges, np.float32(np.inf))
 
 
-def _running_totals(counted: Iterator[tuple[tuple, Tally]]) -> Iterator[tuple[tuple, Tally]]:
-    """Each key's total; in several instalments if all of them would not fit in memory."""
-    totals, held = {}, 0
-    for key, own in counted:
-        earlier = [totals[key]] if key in totals else []
-        totals[key] = Tally.total([*earlier, own]) if earlier else own
-        held += totals[key].sums.nbytes - sum(past.sums.nbytes for past in earlier)
-        if held > TALLY_BYTES:
-            yield from totals.items()
-            totals, held = {}, 0
-    yield from totals.items()
+class Tally(NamedTuple):
+    """The occupied cells of a table with all bins for each of some nodes, and their sums."""
 
+    cells: np.ndarray
+    sums: np.ndarray
 
-def _packed(tally: Tally) -> bytes:
-    return tally.cells.tobytes() + tally.sums.tobytes()
+    @classmethod
+    def of_table(cls, table: np.ndarray) -> Self:
+        """The occupied part of a table of (statistic, node, bin)."""
+        cells = np.flatnonzero(table[0] > 0)
+        return cls(cells, table.reshape(len(table), -1).take(cells, axis=1))
 
+    @classmethod
+    def total(cls, parts: Sequence[Self]) -> Self:
+        """The tally of all the rows behind the given ones."""
+        size = 1 + max(part.cells.max(initial=0) for part in parts)
+        return cls.of_table(cls.table(parts, 1, size))
 
-def _unpacked(parts: list[bytes], n_targets: int) -> Tally:
-    tables = (np.frombuffer(part, np.int64).reshape(2 + n_targets, -1) for part in parts)
-    return Tally.total([Tally(table[0], table[1:]) for table in tables])
+    @classmethod
+    def unpacked(cls, packed: tuple) -> Self:
+        """The tally that ``packed`` was called on."""
+        occupied, weights, targets = packed
+        return cls(np.flatnonzero(np.unpackbits(occupied).view(bool)), np.vstack([weights, targets]))
+
+    def packed(self) -> tuple:
+        """The same as plain arrays that take less than half the space."""
+        occupied, weights = np.zeros(1 + self.cells.max(initial=0), bool), self.sums[0]
+        occupied[self.cells] = True
+        narrow = weights.astype(np.min_scalar_type(-1 - weights.max(initial=0)))
+        return np.packbits(occupied), narrow, self.sums[1:]
+
+    @staticmethod
+    def table(parts: Sequence["Tally"], nodes: int, bins: int) -> np.ndarray:
+        """The same total as a full table of (statistic, node, bin)."""
+        table = np.zeros((len(parts[0].sums), nodes * bins), np.int64)
+        for part in parts:
+            for total, sums in zip(table, part.sums):
+                np.add.at(total, part.cells, sums)
+        return table.reshape(-1, nodes, bins)
+
+
+class Bins:
+    """The bins of all features, numbered through, from the ``edges`` of their ``ValueCounts``."""
+
+    def __init__(self, edges: np.ndarray):
+        self.edges = edges
+        self._bounds = np.append(0, np.flatnonzero(edges == np.inf) + 1)
+
+    def __len__(self) -> int:
+        return len(self.edges)
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        """The bin of each value."""
+        spans = zip(self._bounds, self._bounds[1:], values)
+        found = [start + np.searchsorted(self.edges[start:end], own) for start, end, own in spans]
+        return np.array(found, np.min_scalar_type(len(self)))
+
+    def tally(self, slots: np.ndarray, count: int, binned: np.ndarray, stats: np.ndarray) -> Tally:
+        """Sum the rows' statistics for ``count`` nodes. Rows with a negative slot are in none."""
+        rows = np.flatnonzero(slots >= 0)
+        cells = (binned.take(rows, axis=1) + slots.take(rows) * len(self)).ravel()
+        table = np.zeros((len(stats), count * len(self)), np.int64)
+        for total, own in zip(table, stats):
+            np.add.at(total, cells, np.tile(own.take(rows), len(binned)))
+        return Tally.of_table(table)
+
+    def best_cuts(self, counted: Tally, rule: trees.Rule, depth: int) -> trees.Cuts:
+        """Each node's best cut, with the bin that it follows: the middle one, where some are empty."""
+        nodes, width = counted.cells[-1] // len(self) + 1, len(self._bounds) - 1
+        limits = np.arange(nodes)[:, None] * len(self) + self._bounds[1:]
+        ends = np.searchsorted(counted.cells, limits.ravel()) - 1
+        runs = np.arange(nodes * width).reshape(nodes, width).T
+        best = trees.best_cuts(np.cumsum(counted.sums, axis=1), ends, runs, rule, depth)
+        middle = (counted.cells[best.cell] + counted.cells.take(best.cell + 1, mode="clip")) // 2
+        return best._replace(cell=middle % len(self))
+
+
+def slots_of(chosen: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``nodes`` nodes, its place among the ``chosen``, or -1."""
+    slots = np.full(nodes, -1)
+    slots[chosen] = np.arange(len(chosen))
+    return slots

@@ -1,30 +1,33 @@
-"""The steps of growing a tree that tasks run: tally rows into cells, split, and send rows down.
+"""Trees as arrays of nodes: choosing cuts, adding a level, and sending rows down.
 
-A tree grows a level at a time. A cell is one bin of one feature in one open node, and holds the
-sums of its rows' statistics: their weight, then their weighted targets. Cells from any number of
-tasks simply add up. The sums are integers, so a tree does not depend on how its rows were spread.
-With one target per class, lowering the squared error is the same as lowering Gini impurity.
+A row's *statistics* are its weight, then its weighted targets. They are integers, so their sums,
+and with them a tree, do not depend on how the rows were spread over tasks. With one target per
+class, lowering the squared error is the same as lowering Gini impurity.
 
-Throughout, ``codes`` are bins as (feature, row), and ``at`` is the node that each row has reached.
+Throughout, ``values`` are features as (feature, row), and ``at`` is the node each row has reached.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-BIN_BITS = 8
-BINS = 1 << BIN_BITS
-
 # The depth that stands in for no limit. It allows a billion leaves.
 FULL_DEPTH = 30
 
 # In place of a left child: a finished leaf, and a node that may yet be split.
 LEAF, OPEN = -1, -2
 
-# A gain below this share of the node's own score is rounding error.
-NEGLIGIBLE_GAIN = 1e-13
+# A node, a rank and a row must fit in one 64-bit sort key.
+MAX_SUBTREE_ROWS = 1 << 20
+
+
+def checked_depth(max_depth: int | None) -> int:
+    """The depth to grow to. None means no limit; a depth that cannot be honoured is an error."""
+    if max_depth is not None and not 1 <= max_depth <= FULL_DEPTH:
+        raise ValueError(f"max_depth must be None or between 1 and {FULL_DEPTH}, not {max_depth}.")
+    return max_depth or FULL_DEPTH
 
 
 @dataclass(frozen=True)
@@ -42,192 +45,159 @@ class Rule:
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         """The squared error that is removed by giving rows with these sums their own value."""
-        return np.square(sums[1:], dtype=float).sum(axis=0) / (sums[0] + self.penalty)
-
-
-class Tally(NamedTuple):
-    """The occupied cells, numbered by feature, then open node, then bin, and their sums."""
-
-    cells: np.ndarray
-    sums: np.ndarray
+        first, *others = np.square(sums[1:], dtype=float)
+        return sum(others, first) / (sums[0] + self.penalty)
 
-    @classmethod
-    def of_table(cls, sums: np.ndarray) -> "Tally":
-        """The occupied part of a table with a column for every cell."""
-        cells = np.flatnonzero(sums[0] > 0)
-        return cls(cells, sums.take(cells, axis=1))
 
-    @classmethod
-    def total(cls, tallies: Sequence["Tally"]) -> "Tally":
-        """The tally of all the rows behind the given ones."""
-        size = 1 + max(own.cells.max(initial=0) for own in tallies)
-        table = np.zeros((len(tallies[0].sums), size), np.int64)
-        for own in tallies:
-            for total, values in zip(table, own.sums):
-                np.add.at(total, own.cells, values)
-        return cls.of_table(table)
-
-
-class _Cuts(NamedTuple):
-    """Each open node's sums and best cut. The score is -1 if its rows cannot be told apart."""
+class Cuts(NamedTuple):
+    """Each node's sums and best cut, which follows ``cell``. Without any cut, the score is -1."""
 
     total: np.ndarray
     left: np.ndarray
     feature: np.ndarray
-    bin: np.ndarray
+    cell: np.ndarray
     score: np.ndarray
 
 
 def node_type(targets: int) -> np.dtype:
-    """Rows with ``feature`` up to bin ``cut`` go to node ``left``, the others to the next one."""
-    shape = [("left", "i4"), ("feature", "i2"), ("cut", "u1"), ("depth", "u1")]
+    """Rows with ``feature`` up to ``cut`` go to node ``left``, the others to the next one."""
+    shape = [("left", "i4"), ("feature", "i2"), ("depth", "i2"), ("cut", "f4")]
     return np.dtype([*shape, ("rows", "f4"), ("gain", "f4"), ("value", "f4", (targets,))])
 
 
-def seedling(targets: int, depth: int = 0) -> np.ndarray:
-    """A tree that is only an open root."""
-    root = np.zeros(1, node_type(targets))
-    root["left"], root["depth"] = OPEN, depth
-    return root
+def seedling(targets: int, depth: int = 0, roots: int = 1) -> np.ndarray:
+    """A tree that is only an open root, or several such trees in one array."""
+    nodes = np.zeros(roots, node_type(targets))
+    nodes["left"], nodes["depth"] = OPEN, depth
+    return nodes
 
 
-def descend(nodes: np.ndarray, codes: np.ndarray, rule: Rule | None = None) -> np.ndarray:
+def descend(
+    nodes: np.ndarray, values: np.ndarray, rule: Rule | None = None, root: int = 0
+) -> np.ndarray:
     """The node at which each row comes to rest, in the tree as ``rule`` would have grown it."""
     splits = (nodes["left"] >= 0) & (rule.allows(nodes) if rule else True)
-    at, rows = np.zeros(codes.shape[1], np.intp), np.arange(codes.shape[1])
-    while len(rows := rows.compress(splits.take(at.take(rows)))):
-        _step_down(nodes, at, codes, rows)
+    # A node that does not split sends its rows to itself.
+    left = np.where(splits, nodes["left"], np.arange(len(nodes)))
+    cut, offset = np.where(splits, nodes["cut"], np.inf), nodes["feature"] * np.intp(values.shape[1])
+    at, rows = np.full(values.shape[1], root), np.arange(values.shape[1])
+    while splits.take(at).any():
+        at = left.take(at) + (values.take(offset.take(at) + rows) > cut.take(at))
     return at
 
 
-def _step_down(nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> None:
-    own = nodes.take(at.take(rows))
-    bins = codes.take(own["feature"] * np.intp(codes.shape[1]) + rows)
-    at[rows] = own["left"] + (bins > own["cut"])
-
-
-def tally(nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, stats: np.ndarray) -> Tally:
-    """Sum the statistics of the rows that are at open nodes."""
-    is_open = nodes["left"] == OPEN
-    rows, per_feature = np.flatnonzero(is_open.take(at)), np.count_nonzero(is_open) * BINS
-    first_cell = (np.cumsum(is_open) - 1).take(at.take(rows)) * BINS
-    if len(rows) < len(at):
-        codes, stats = codes.take(rows, axis=1), stats.take(rows, axis=1)
-    # Sorting the rows beats a table of all cells once most of those would stay empty.
-    count = _tally_in_table if 4 * len(rows) > per_feature else _tally_by_sorting
-    return count(first_cell, codes, stats, per_feature)
-
-
-def _tally_in_table(
-    first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int
-) -> Tally:
-    sums = np.zeros((len(stats), len(codes), per_feature), np.int64)
-    for feature, bins in enumerate(codes):
-        cell = first_cell + bins
-        for total, values in zip(sums[:, feature], stats):
-            np.add.at(total, cell, values)
-    return Tally.of_table(sums.reshape(len(stats), -1))
-
-
-def _tally_by_sorting(
-    first_cell: np.ndarray, codes: np.ndarray, stats: np.ndarray, per_feature: int
-) -> Tally:
-    row_bits = len(first_cell).bit_length()
-    keys = np.left_shift(codes, row_bits, dtype=np.int64)
-    keys += (first_cell << row_bits) + np.arange(len(first_cell))
-    keys.sort(axis=1)
-    rows = (keys & ((1 << row_bits) - 1)).ravel()
-    keys >>= row_bits
-    keys += np.arange(len(codes))[:, None] * per_feature
-    ends = _run_ends(keys.ravel())
-    running = np.cumsum(stats.take(rows, axis=1), axis=1).take(ends, axis=1)
-    return Tally(keys.take(ends), np.diff(running, prepend=0))
-
-
-def _run_ends(ordered: np.ndarray) -> np.ndarray:
+def between(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """A single-precision cut halfway between two values, or on the lower if there is no room."""
+    middle = ((lower.astype(float) + upper) / 2).astype(np.float32)
+    return np.where(middle < upper, middle, lower)
+
+
+def run_ends(ordered: np.ndarray) -> np.ndarray:
+    """The last position of each run of equal values."""
     is_last = np.ones(len(ordered), bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_last[:-1])
     return np.flatnonzero(is_last)
 
 
-def extend(nodes: np.ndarray, counted: Tally, rule: Rule, eager: bool = False) -> np.ndarray:
-    """Split or close each open node, given the tally of all their rows.
+def best_cuts(running: np.ndarray, ends: np.ndarray, runs: np.ndarray, rule: Rule, depth: int) -> Cuts:
+    """Choose a cut for each node from the ``running`` sums of the statistics over occupied cells.
 
-    An ``eager`` node takes its best cut even if that gains nothing, as a later cut still may.
+    The cells of one feature in one node form a run, in the order of their values. Run ``r`` ends at
+    cell ``ends[r]``, and ``runs[feature, node]`` tells which run is which.
     """
-    open_nodes = np.flatnonzero(nodes["left"] == OPEN)
-    depth = int(nodes["depth"][-1])
-    best = _best_cuts(counted, len(open_nodes), rule, depth)
-    gain = best.score - rule.score(best.total)
-    worthwhile = best.score >= 0 if eager else gain > NEGLIGIBLE_GAIN * np.abs(best.score)
-    chosen = np.flatnonzero(worthwhile & (best.total[0] >= rule.min_split))
+    starts = np.append(0, ends[:-1] + 1)
+    sizes, after = ends + 1 - starts, running.take(ends, axis=1)
+    before = running.take(starts - 1, axis=1)
+    before[:, 0] = 0
+    left, right = running - before.repeat(sizes, axis=1), after.repeat(sizes, axis=1) - running
+    right[0, ends] = 1
+    scores = rule.score(left) + rule.score(right)
+    scores[ends] = -1
+
+    run_best = np.maximum.reduceat(scores, starts)
+    order = np.random.default_rng([*rule.draw, depth]).permutation(len(runs))
+    feature = order[run_best.take(runs[order]).argmax(axis=0)]
+    winner = runs[feature, np.arange(runs.shape[1])]
+    reaching = np.flatnonzero(scores == run_best.repeat(sizes))
+    cell = reaching[np.searchsorted(reaching, starts[winner])]
+    total = after[:, winner] - before[:, winner]
+    return Cuts(total, left[:, cell], feature, cell, run_best[winner])
+
+
+def extend(
+    nodes: np.ndarray, due: np.ndarray, best: Cuts, cuts: np.ndarray, splits: np.ndarray, rule: Rule
+) -> np.ndarray:
+    """The tree after the ``due`` nodes have been closed, or cut where ``splits`` says so."""
+    chosen = np.flatnonzero(splits & (best.total[0] >= rule.min_split))
     sides = np.stack([best.left, best.total - best.left], axis=-1)[:, chosen]
-
     grown = np.zeros(len(nodes) + 2 * len(chosen), nodes.dtype)
     grown.view(np.uint8)[: nodes.nbytes] = nodes.view(np.uint8)
-    children, parents = slice(len(nodes), None), open_nodes[chosen]
-    for place, sums in ((open_nodes, best.total), (children, sides.reshape(len(sides), -1))):
+    children, parents = slice(len(nodes), None), due[chosen]
+    for place, sums in ((due, best.total), (children, sides.reshape(len(sides), -1))):
         grown["rows"][place] = sums[0]
         grown["value"][place] = np.rint(sums[1:] / (sums[0] + rule.penalty)).T
-    grown["depth"][children] = depth + 1
+    grown["depth"][children] = nodes["depth"][-1] + 1
     grown["left"][children] = np.where(rule.allows(grown[children]), OPEN, LEAF)
-    grown["left"][open_nodes] = LEAF
+    grown["left"][due] = LEAF
     grown["left"][parents] = np.arange(len(nodes), len(grown), 2)
-    for name, values in (("feature", best.feature), ("cut", best.bin), ("gain", gain.clip(0))):
-        grown[name][parents] = values[chosen]
+    gain = np.maximum(best.score - rule.score(best.total), 0)
+    for name, figures in (("feature", best.feature), ("cut", cuts), ("gain", gain)):
+        grown[name][parents] = figures[chosen]
     return grown
 
 
-def _best_cuts(counted: Tally, n_open: int, rule: Rule, depth: int) -> _Cuts:
-    # A run is the cells of one feature in one node. A cut can follow any of them but the last.
-    cells, running = counted.cells, np.cumsum(counted.sums, axis=1)
-    run = cells >> BIN_BITS
-    run_end = running.take(_run_ends(run), axis=1)
-    run_total = np.diff(run_end, prepend=0)
-    cuts = np.flatnonzero(run[1:] == run[:-1])
-    run = run.take(cuts)
-    right = run_end.take(run, axis=1) - running.take(cuts, axis=1)
-    scores = rule.score(run_total.take(run, axis=1) - right) + rule.score(right)
-
-    run_best = np.full(run_end.shape[1], -1.0)
-    np.maximum.at(run_best, run, scores)
-    reaching = np.flatnonzero(scores == run_best.take(run))
-    best_cell = np.full(len(run_best), len(cells) - 1)
-    np.minimum.at(best_cell, run.take(reaching), cuts.take(reaching))
-
-    order = np.random.default_rng([*rule.draw, depth]).permutation(len(run_best) // n_open)
-    feature = order[run_best.reshape(-1, n_open)[order].argmax(axis=0)]
-    winner = feature * n_open + np.arange(n_open)
-    cell, total = best_cell[winner], run_total[:, :n_open]
-    left = total - run_end[:, winner] + running[:, cell]
-    halfway = (cells[cell] + cells.take(cell + 1, mode="clip") - 1) // 2 % BINS
-    return _Cuts(total, left, feature, halfway, run_best[winner])
+def label_ranges(slots: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` slots, the greatest of its rows' labels and of their negatives."""
+    ranges = np.full((2, count), np.iinfo(np.int64).min)
+    np.maximum.at(ranges[0], slots, labels)
+    np.maximum.at(ranges[1], slots, -labels)
+    return ranges
 
 
 def grow(
-    root: np.ndarray,
-    codes: np.ndarray,
-    stats: np.ndarray,
-    rule: Rule,
-    labels: np.ndarray | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The subtree under a root whose rows are all in this task, and each row's leaf in it.
-
-    Given the rows' ``labels``, it grows until those in a leaf agree or cannot be told apart.
+    root: np.ndarray, values: np.ndarray, stats: np.ndarray, labels: np.ndarray, rule: Rule
+) -> np.ndarray:
+    """The subtree under a root whose rows are all in this task. Every possible cut is tried.
+
+    It grows until the labels in a leaf agree or its rows cannot be told apart. A node takes its
+    best cut even if that gains nothing, as a later cut still may.
     """
-    nodes, at = root, np.zeros(codes.shape[1], np.intp)
-    eager = labels is not None and labels.min() < labels.max()
-    while OPEN in nodes["left"]:
-        nodes = extend(nodes, tally(nodes, at, codes, stats), rule, eager)
-        moving = np.flatnonzero((nodes["left"] >= 0).take(at))
-        _step_down(nodes, at, codes, moving)
-        if eager:
-            _close_pure(nodes, at.take(moving), labels.take(moving))
-    return nodes, at
-
-
-def _close_pure(nodes: np.ndarray, at: np.ndarray, labels: np.ndarray) -> None:
-    example, pure = np.zeros(len(nodes), labels.dtype), nodes["left"] == OPEN
-    example[at] = labels
-    pure[at.compress(labels != example.take(at))] = False
-    nodes["left"][pure] = LEAF
+    width, bits = len(values), len(labels).bit_length()
+    ranks = np.array([np.unique(feature, return_inverse=True)[1] for feature in values])
+    nodes, rows, at = root, np.arange(len(labels)), np.zeros(len(labels), np.intp)
+    ranked = ranks << bits | rows
+    while len(rows):
+        is_open = nodes["left"] == OPEN
+        due, slots = np.flatnonzero(is_open), (np.cumsum(is_open) - 1).take(at)
+        keys = ranked.take(rows, axis=1)
+        keys |= slots << 2 * bits
+        keys.sort(axis=1)
+        in_order = (keys & (1 << bits) - 1).ravel()
+        keys >>= bits
+        changes = np.ones(keys.shape, bool)
+        np.not_equal(keys[:, 1:], keys[:, :-1], out=changes[:, :-1])
+        cells = np.flatnonzero(changes)
+        running = np.cumsum(stats.take(in_order, axis=1), axis=1).take(cells, axis=1)
+        closes_node = np.zeros(keys.shape, bool)
+        closes_node[:, run_ends(keys[0] >> bits)] = True
+        ends, runs = np.flatnonzero(closes_node.take(cells)), np.arange(width * len(due))
+        best = best_cuts(running, ends, runs.reshape(width, -1), rule, int(nodes["depth"][-1]))
+
+        last = cells[best.cell]
+        sides = (values[best.feature, in_order.take(last + step, mode="clip")] for step in (0, 1))
+        mixed = label_ranges(slots, labels.take(rows), len(due)).sum(axis=0) > 0
+        nodes = extend(nodes, due, best, between(*sides), mixed & (best.score >= 0), rule)
+        own = nodes.take(at)
+        at = own["left"] + (values[own["feature"], rows] > own["cut"])
+        onward = np.flatnonzero((own["left"] >= 0) & (nodes["left"].take(at) == OPEN))
+        rows, at = rows.take(onward), at.take(onward)
+    return nodes
+
+
+def graft(nodes: np.ndarray, subtrees: Mapping[int, np.ndarray]) -> np.ndarray:
+    """One tree, in which some open nodes are replaced by the subtrees that were grown under them."""
+    whole, end = np.concatenate([nodes, *subtrees.values()]), len(nodes)
+    for node, subtree in subtrees.items():
+        whole["left"][end : end + len(subtree)] += end * (subtree["left"] >= 0)
+        whole[node], end = whole[end], end + len(subtree)
+    return whole

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
-from furrow.ml import binning
+from furrow.ml import blocks, boosting_chains
+from furrow.ml.binning import ValueCounts
 from furrow.ml.boosting import BoostedTrees
 from furrow.ml.forest import DecisionTree, ForestClassifier, ForestRegressor
 from furrow.ml.learner import bootstrap_counts
 from furrow.operators import merging
+from furrow.sources.scratch import ScratchTable
 from tests.support import labelled_frame, outputs_of, rows_of
 
 RNG = np.random.default_rng(5)
@@ -24,10 +26,26 @@ def frame(spark):
 @pytest.fixture
 def cramped(monkeypatch):
     """Limits so low that tallies are flushed early and merged in several steps."""
-    monkeypatch.setattr(binning, "TALLY_BYTES", 10_000)
+    monkeypatch.setattr(blocks, "HELD_BYTES", 10_000)
     monkeypatch.setattr(merging, "FAN_IN", 3)
 
 
+@pytest.fixture
+def copied_bytes(monkeypatch):
+    """After each write of packed rows to the shared folder, how many bytes of them lie there."""
+    write, drop, held, history = ScratchTable.__init__, ScratchTable.drop, {}, []
+
+    def measured(table, *arguments):
+        write(table, *arguments)
+        for column in {"records", "block"} & set(table.rows.columns):
+            held[table] = table.rows.selectExpr(f"sum(length({column}))").first()[0] or 0
+            history.append(sum(held.values()))
+
+    monkeypatch.setattr(ScratchTable, "__init__", measured)
+    monkeypatch.setattr(ScratchTable, "drop", lambda table: (held.pop(table, 0), drop(table)))
+    return history
+
+
 def plain_tree(x, y, weights, depth, penalty=0.0):
     """Each row's leaf value, found by trying every cut."""
 
@@ -77,8 +95,9 @@ def test_a_forest_is_the_same_when_no_task_may_hold_its_rows(frame):
     expected = [outputs_of(learner.with_settings(**own).fit(frame), frame) for own in candidates]
     in_tasks = learner.fit_candidates(frame, candidates)
     in_pieces = learner.with_settings(task_rows=12).fit_candidates(frame.repartition(3), candidates)
-    assert in_pieces.table.select("depth").distinct().count() > 2
-    for model in (in_tasks, in_tasks.with_settings(broadcast_bytes=0), in_pieces):
+    assert in_pieces.table.select("tier").distinct().count() > 2
+    by_tiers = in_pieces.with_settings(broadcast_bytes=0, bundle_bytes=0)
+    for model in (in_tasks, in_tasks.with_settings(broadcast_bytes=0), in_pieces, by_tiers):
         scored = model.transform_candidates(frame).toPandas().sort_values(["candidate", "row_id"])
         assert scored.prediction.to_numpy() == pytest.approx(np.concatenate(expected), abs=1e-9)
     shares = [dict(model.importances().collect()) for model in (in_tasks, in_pieces)]
@@ -87,7 +106,7 @@ def test_a_forest_is_the_same_when_no_task_may_hold_its_rows(frame):
 
 def test_a_classifier_is_the_same_in_pieces(spark, cramped):
     frame = labelled_frame(spark, X, np.digitize(Y, [30, 80])).repartition(20)
-    whole, split = (ForestClassifier(trees=2, task_rows=rows).fit(frame) for rows in (600, 400))
+    whole, split = (ForestClassifier(trees=2, task_rows=rows).fit(frame) for rows in (600, 150))
     found = outputs_of(split, frame, "probabilities")
     assert found == pytest.approx(outputs_of(whole, frame, "probabilities"))
     assert found.sum(axis=1) == pytest.approx(1)
@@ -99,12 +118,59 @@ def test_a_large_and_a_small_group_grow_side_by_side(frame):
         "row_id", "if(row_id = 0, NULL, features) AS features", "int(row_id % 3) AS side"
     )
     learner = ForestRegressor(trees=2, group_col="side")
-    models = [learner.with_settings(task_rows=rows).fit(grouped) for rows in (500, 300)]
+    models = [learner.with_settings(task_rows=rows).fit(grouped) for rows in (500, 120)]
     whole, split = (rows_of(m.transform(asked).select("row_id", "prediction")) for m in models)
     assert split == whole
     assert [key for key, value in split if value is None] == [0, *range(2, 600, 3)]
 
 
+def test_value_counts_do_not_depend_on_how_the_rows_were_divided():
+    random = np.random.default_rng(1)
+    values = np.float32([random.normal(size=9000), random.exponential(size=9000), np.arange(9000)])
+    parts = [ValueCounts.of(own.copy(), 4) for own in np.split(values, [5, 100, 4000], axis=1)]
+    merged = ValueCounts.total([ValueCounts.total(parts[::2]), *parts[1::2]])
+    assert merged.edges().tolist() == ValueCounts.of(values, 4).edges().tolist()
+    assert all(own.shape[1] <= merged.limit and own[2].sum() == 9000 for own in merged.features)
+
+
+def test_features_that_few_of_many_rows_have_are_split_on(spark):
+    flags = "transform(sequence(0, 14), n -> double(id % 20000 = n)) AS features"
+    frame = spark.range(100_000).selectExpr("id AS row_id", flags, "int(id % 20000 < 15) AS label")
+    boosted = BoostedTrees(trees=1, max_depth=15, learning_rate=1.0)
+    for learner in (DecisionTree(), boosted):
+        assert learner.fit(frame).transform(frame).where("round(prediction) != label").isEmpty()
+
+
+@pytest.mark.parametrize("settings", [{}, {"bins": 8, "task_rows": 50}])
+def test_a_full_tree_cuts_inside_a_bin(spark, settings):
+    frame = labelled_frame(spark, np.arange(10_000)[:, None], (np.arange(10_000) >= 9985) * 1)
+    found = outputs_of(DecisionTree(**settings).fit(frame), frame)
+    assert np.flatnonzero(found).tolist() == list(range(9985, 10_000))
+
+
+def test_no_task_grows_a_whole_tree(frame):
+    pieces = DecisionTree().fit(frame.withColumn("label", frame.row_id % 2)).table
+    assert pieces.where("tier = 1").count() > 1
+
+
+def test_waves_change_no_prediction_and_bound_the_copies(frame, copied_bytes):
+    learner, peaks = ForestRegressor(max_depth=7, task_rows=20), []
+    for trees in (1, 3):
+        in_waves = learner.with_settings(trees=trees, wave_rows=1).fit(frame)
+        peaks.append(max(copied_bytes))
+    at_once = learner.with_settings(trees=3).fit(frame)
+    assert peaks[1] < 1.2 * peaks[0] and max(copied_bytes) > 1.8 * peaks[0]
+    found = outputs_of(in_waves.with_settings(broadcast_bytes=0), frame)
+    assert found.tolist() == outputs_of(at_once, frame).tolist()
+
+
+@pytest.mark.parametrize("learner", [ForestRegressor, BoostedTrees])
+@pytest.mark.parametrize("depth", [0, 31])
+def test_a_depth_that_cannot_be_honoured_is_refused(frame, learner, depth):
+    with pytest.raises(ValueError, match="between 1 and 30"):
+        learner(max_depth=depth).fit(frame)
+
+
 def test_importances_favour_the_features_that_matter(frame):
     shares = dict(ForestRegressor(trees=10).fit(frame).importances().collect())
     assert sum(shares.values()) == pytest.approx(1)
@@ -126,11 +192,33 @@ def test_boosting_equals_plain_boosting_after_every_tree(frame):
     assert found == pytest.approx(np.concatenate(fitted), abs=1e-4)
 
 
-def test_boosting_is_the_same_when_no_task_may_hold_its_rows(frame, cramped):
+def test_chains_grown_together_equal_those_grown_alone(frame, request):
     halves = frame.withColumn("half", frame.row_id % 2)
     candidates = [{"trees": 2}, {"trees": 3}, {"trees": 2, "max_depth": 1, "learning_rate": 0.5}]
+    candidates.append({"trees": 1, "penalty": 9.0, "bins": 4})
     learner = BoostedTrees(max_depth=3, group_col="half")
     expected = [outputs_of(learner.with_settings(**own).fit(halves), halves) for own in candidates]
-    model = learner.with_settings(task_rows=10).fit_candidates(halves, candidates)
+    request.getfixturevalue("cramped")
+    model = learner.fit_candidates(halves, candidates)
     scored = model.transform_candidates(halves).toPandas().sort_values(["candidate", "row_id"])
     assert scored.prediction.tolist() == np.concatenate(expected).tolist()
+
+
+def test_boosting_shares_its_rows_seldom_stores_them_and_survives_losing_them(
+    spark, frame, copied_bytes, monkeypatch
+):
+    learner, tally, senders = BoostedTrees(trees=25, max_depth=1), boosting_chains._Residuals.tally, []
+    expected = outputs_of(learner.fit(frame), frame)
+    assert len(copied_bytes) == 2
+
+    def lose_the_cache_at_times(rows, requests):
+        if len(senders) in (3, 23):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        found = tally(rows, requests)
+        senders.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(boosting_chains._Residuals, "tally", lose_the_cache_at_times)
+    assert outputs_of(learner.fit(frame), frame).tolist() == expected.tolist()
+    assert min(senders) > 1
