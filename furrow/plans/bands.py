@@ -1,14 +1,16 @@
 """Yield bands: whether a harvest is low, medium or high for its own crop."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.ml.encoding import LabelEncoder
 from furrow.ml.stage import save_model
-from furrow.operators.frames import settled
+from furrow.operators.frames import fingerprints_by, settled
 from furrow.operators.joins import join_summary
 from furrow.operators.quantiles import estimated_quantiles, exact_quantiles, with_bands
-from furrow.plans.harvests import YIELD, newest_year, read_yields
+from furrow.plans.harvests import YIELD, read_yields
 from furrow.sources.outputs import Outputs
 from furrow.sources.snapshots import Layout, SnapshotStore
 
@@ -75,31 +77,48 @@ def band_store(outputs: Outputs) -> SnapshotStore:
     return SnapshotStore(outputs.spark, outputs.data("banded_yields"), **layouts)
 
 
-def add_seasons(store: SnapshotStore, yields: DataFrame, through: int) -> None:
-    """Add the years up to ``through`` that the store lacks, and band everything by the new cuts."""
-    held = store.notes().get("through", -1)
-    if through <= held:
-        return
-    stored = store.read("yields").select(*yields.columns, F.col(BAND).alias("previous_class"))
-    arrived = yields.where(F.col("ano").between(held + 1, through))
-    rows = stored.unionByName(arrived, allowMissingColumns=True)
-    cuts = band_cuts(rows)
+def _store_earlier_seasons(
+    store: SnapshotStore, yields: DataFrame, seasons: Mapping[str, str], newest: int
+) -> None:
+    earlier = yields.where(F.col("ano") < newest)
+    cuts, held = band_cuts(earlier), {year: own for year, own in seasons.items() if int(year) < newest}
+    fresh = {"previous_class": F.lit(None).cast("string"), "action": F.lit("inserted")}
+    store.commit({"seasons": held}, yields=with_band(earlier, cuts).withColumns(fresh), cuts=cuts)
+
+
+def _merge_seasons(
+    store: SnapshotStore, yields: DataFrame, seasons: Mapping[str, str], newest: int
+) -> None:
+    """Load each season that is new or has changed, and band all rows with and without the newest."""
+    held = store.notes()["seasons"]
+    unchanged = [int(year) for year, own in seasons.items() if held.get(year) == own]
+    stored = store.read("yields").select(*yields.columns).where(F.col("ano").isin(unchanged))
+    rows = stored.unionByName(yields.where(~F.col("ano").isin(unchanged)))
+    only_adds_newest = len(held) == len(unchanged) == len(seasons) - 1 and newest not in unchanged
+    past_cuts = store.read("cuts") if only_adds_newest else band_cuts(rows.where(f"ano < {newest}"))
+    previous = F.when(F.col("ano") < newest, F.col(BAND)).alias("previous_class")
+    before, cuts = with_band(rows, past_cuts).select(*rows.columns, previous), band_cuts(rows)
     action = (
-        F.when(F.col("ano") > held, "inserted")
+        F.when(F.col("ano") == newest, "inserted")
         .when(F.col("previous_class") != F.col(BAND), "updated")
         .otherwise("unchanged")
     )
-    banded = with_band(rows, cuts).withColumn("action", action)
-    store.commit({"through": through}, yields=banded, cuts=cuts)
+    banded = with_band(before, cuts).withColumn("action", action)
+    store.commit({"seasons": seasons}, yields=banded, cuts=cuts)
 
 
 def refresh_yield_bands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the newest season to the stored bands, and show which older harvests it moves."""
+    """Add the newest season to the stored bands, and show which older harvests it moves.
+
+    The store keeps a fingerprint of each season, so late and corrected reports are taken in too.
+    """
     store, yields = band_store(Outputs.at(spark, output_dir)), read_yields(spark, data_dir)
-    newest = newest_year(yields)
-    if newest is not None:
-        add_seasons(store, yields, through=newest - 1)
-        add_seasons(store, yields, through=newest)
+    seasons = fingerprints_by(yields, "ano")
+    newest = max(map(int, seasons), default=0)
+    if "seasons" not in store.notes():
+        _store_earlier_seasons(store, yields, seasons, newest)
+    if store.notes()["seasons"] != seasons:
+        _merge_seasons(store, yields, seasons, newest)
     return store.read("yields")

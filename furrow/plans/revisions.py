@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.frames import collect_bounded
+from furrow.operators.frames import distinct_values, fingerprints_by, latest_per_key
 from furrow.plans.harvests import HARVEST_KEY, with_year, without_year
 from furrow.session import map_concurrently
 from furrow.sources.outputs import Outputs, write_table
@@ -27,28 +27,43 @@ def harvest_store(outputs: Outputs) -> SnapshotStore:
     return SnapshotStore(outputs.spark, outputs.data("current_harvests"), harvests=layout)
 
 
+def _redo_seasons(store: SnapshotStore, delivered: DataFrame, redone: dict[str, str | None]) -> None:
+    """Work out anew the seasons that some deliveries mention, or did before they were changed.
+
+    Merging such a delivery again would not do: a report that it withdraws could still win.
+    """
+    reports = with_year(delivered).drop("delivery")
+    is_redone = F.year("carregado_em").isin(list(map(int, redone)))
+    seasons = distinct_values(store.read("harvests").unionByName(reports).where(is_redone), "ano")
+    current = latest_per_key(reports.where(F.col("ano").isin(seasons)), HARVEST_KEY, RECENCY)
+    store.commit(redone, seasons, harvests=current)
+
+
 def upsert_production_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge each delivery that is new, or has grown since it was merged, and return the table.
+    """Merge each delivery that is new, or has changed since it was merged, and return the table.
 
-    A delivery is all the reports that were loaded in one calendar year.
+    A delivery is all the reports that were loaded in one calendar year. The source must keep the
+    earlier ones: a delivery that is gone counts as withdrawn.
     """
     outputs = Outputs.at(spark, output_dir)
     store, production = harvest_store(outputs), PRODUCTION.read(spark, data_dir)
     delivered = production.withColumn("delivery", F.year("carregado_em"))
-    sizes, merged = collect_bounded(delivered.groupBy("delivery").count(), "years"), store.notes()
-    pending = {year: size for year, size in sorted(sizes) if merged.get(str(year)) != size}
+    found, merged = fingerprints_by(delivered, "delivery"), store.notes()
+    pending = [year for year in sorted(found | merged) if found.get(year) != merged.get(year)]
     # Sorted into folders once, no delivery has to scan the others.
-    staged = materialize(delivered.where(F.col("delivery").isin(list(pending))), "delivery")
-    deliveries = {year: staged.where(F.col("delivery") == year) for year in pending}
+    staged = materialize(delivered.where(F.col("delivery").isin(list(map(int, pending)))), "delivery")
+    deliveries = {year: staged.where(F.col("delivery") == int(year)) for year in pending}
 
-    def set_aside(year: int) -> None:
+    def set_aside(year: str) -> None:
         undated = without_year(deliveries[year]).drop("delivery")
         write_table(undated, outputs.data(f"harvests_set_aside/delivery={year}"))
 
     map_concurrently(spark, set_aside, deliveries)
     for year, reports in deliveries.items():
-        notes = {str(year): pending[year]}
-        store.upsert("harvests", with_year(reports), HARVEST_KEY, RECENCY, notes)
+        if not merged.get(year):
+            store.upsert("harvests", with_year(reports), HARVEST_KEY, RECENCY, {year: found[year]})
+    if changed := {year: found.get(year) for year in pending if merged.get(year)}:
+        _redo_seasons(store, delivered, changed)
     return store.read("harvests").select(*HARVEST_KEY, *HARVEST_MEASURES)

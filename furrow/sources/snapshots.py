@@ -46,12 +46,21 @@ class SnapshotStore:
         folders = [f"{self._folder}/{stored[partition]}" for partition in sorted(wanted)]
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def commit(self, notes: Mapping[str, Any] | None = None, **tables: DataFrame) -> None:
-        """Replace tables in one step. Partitions for which no row is given stay as they are."""
-        previous = self._manifest()
+    def commit(
+        self,
+        notes: Mapping[str, Any] | None = None,
+        emptied: Iterable[Any] = (),
+        **tables: DataFrame,
+    ) -> None:
+        """Replace tables in one step.
+
+        Partitions for which no row is given stay as they are, unless they are among the ``emptied``.
+        """
+        previous, gone = self._manifest(), set(map(str, emptied))
         current = dict(previous["tables"])
         for name, rows in tables.items():
-            current[name] = {**current.get(name, {}), **self._write(name, rows)}
+            kept = {part: own for part, own in current.get(name, {}).items() if part not in gone}
+            current[name] = kept | self._write(name, rows)
         manifest = {"tables": current, "notes": {**previous["notes"], **(notes or {})}}
         files.write_json(self._spark, self._manifest_path(self._version() + 1), manifest)
         self._drop_superseded(manifest, previous)

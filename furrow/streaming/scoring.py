@@ -4,35 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.ml.stage import load_model
+from furrow.operators.frames import fingerprints_by
+from furrow.operators.joins import HotKeys
 from furrow.plans.bands import BAND, CUTS_SCHEMA, band_cuts, with_band
 from furrow.plans.geography import read_regions
 from furrow.plans.grading import BAYES_GRADER, GRADE, PROBABILITY, SAMPLE, save_bayes_grader
-from furrow.plans.harvests import HARVEST_KEY, YIELD, newest_year, read_yields, usable_harvests
+from furrow.plans.harvests import HARVEST_KEY, YIELD, read_yields, usable_harvests
 from furrow.sources import files
-from furrow.sources.outputs import Outputs
+from furrow.sources.outputs import Outputs, digest
 from furrow.sources.snapshots import Layout, SnapshotStore
 from furrow.sources.tables import PRODUCTION, SAMPLES
 from furrow.streaming.sinks import append_to_table
 
 
+def _fixed_cuts(outputs: Outputs, yields: DataFrame) -> tuple[int, DataFrame]:
+    """The newest season, and the stored cuts of those before it, renewed if they have changed."""
+    store = SnapshotStore(outputs.spark, outputs.model("season_cuts"), cuts=Layout(CUTS_SCHEMA))
+    past = fingerprints_by(yields, "ano")
+    season = max(map(int, past), default=0)
+    past.pop(str(season), None)
+    if store.notes().get("past") != past:
+        store.commit({"past": past}, cuts=band_cuts(yields.where(F.col("ano") < season)))
+    return season, store.read("cuts")
+
+
 def stream_band_new_harvest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Band the newest season's reports against the cuts of the seasons before it.
 
-    The first run fixes the season and the cuts, so a band never depends on when a report came.
+    The table and its checkpoint belong to one season and one set of cuts. When a newer season
+    begins, or late reports of earlier ones move a cut, the stream starts a new table, so a band
+    never depends on when a report came. The job's report names the current table.
     """
-    outputs = Outputs.at(spark, output_dir)
-    fixed = SnapshotStore(spark, outputs.model("season_cuts"), cuts=Layout(CUTS_SCHEMA))
-    if fixed.notes().get("season") is None:
-        yields = read_yields(spark, data_dir)
-        season = newest_year(yields)
-        fixed.commit({"season": season}, cuts=band_cuts(yields.where(F.col("ano") < season)))
-    arriving = usable_harvests(PRODUCTION.read_stream(spark, data_dir))
-    in_season = arriving.where(F.col("ano") == fixed.notes()["season"])
-    placed = in_season.join(read_regions(spark, data_dir), "id_municipio", "left")
-    banded = with_band(placed, fixed.read("cuts")).select(*HARVEST_KEY, YIELD, "regiao", BAND)
-    return append_to_table(banded, outputs, "season_bands")
+    outputs, yields = Outputs.at(spark, output_dir), read_yields(spark, data_dir)
+    season, cuts = _fixed_cuts(outputs, yields)
+    name = f"season_bands/{season}-{digest(fingerprints_by(cuts.drop('n'), 'id_cultura'))}"
+    arriving = usable_harvests(PRODUCTION.read_stream(spark, data_dir)).where(f"ano = {season}")
+    hot = HotKeys.find(yields, "id_municipio")
+    placed = hot.join(arriving, read_regions(spark, data_dir), ["id_municipio"], "left")
+    banded = with_band(placed, cuts).select(*HARVEST_KEY, YIELD, "regiao", BAND)
+    table = append_to_table(banded, outputs, name)
+    outputs.report("season_bands", season=season, table=outputs.data(name))
+    return table
 
 
 def stream_grade_samples(
