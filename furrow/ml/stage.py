@@ -7,7 +7,6 @@ from typing import Any, Self
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params
-from pyspark.ml.pipeline import PipelineSharedReadWrite
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,7 +74,9 @@ class _StageWriter(MLWriter):
             files.write_arrays(self.sparkSession, f"{path}/arrays.npz", stage.arrays)
         if stage.table is not None:
             write_parquet(stage.table, f"{path}/table")
-        _write_metadata(self.sparkSession, path, stage, vars(stage.settings))
+        kind = f"{type(stage).__module__}.{type(stage).__name__}"
+        metadata = {"class": kind, "uid": stage.uid, "paramMap": vars(stage.settings)}
+        files.write_json(self.sparkSession, f"{path}/metadata", metadata)
 
 
 class _StageReader(MLReader):
@@ -93,34 +94,11 @@ class _StageReader(MLReader):
         )
 
 
-class _PipelineWriter(MLWriter):
-    """Writes what ``PipelineModel.load`` reads, without a Spark job for one line of metadata."""
-
-    def __init__(self, pipeline: PipelineModel):
-        super().__init__()
-        self.pipeline = pipeline
-
-    def saveImpl(self, path: str) -> None:
-        spark, stages = self.sparkSession, self.pipeline.stages
-        folder = f"{path}/stages"
-        for index, stage in enumerate(stages):
-            own = PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), folder)
-            stage.write().session(spark).save(own)
-        settings = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
-        _write_metadata(spark, path, self.pipeline, settings)
-        files.mark_complete(spark, path)
-
-
-def _write_metadata(spark: SparkSession, path: str, saved: Params, settings: Mapping) -> None:
-    kind = f"{type(saved).__module__}.{type(saved).__name__}"
-    metadata = {"class": kind, "uid": saved.uid, "paramMap": settings}
-    files.write_json(spark, f"{path}/metadata", metadata)
-
-
 def save_model(spark: SparkSession, path: str, *stages: Transformer) -> None:
     """Replace ``path`` with one ``PipelineModel`` of the stages; nested pipelines are flattened."""
     flat = [part for stage in stages for part in getattr(stage, "stages", [stage])]
-    _PipelineWriter(PipelineModel(flat)).session(spark).overwrite().save(path)
+    PipelineModel(flat).write().session(spark).overwrite().save(path)
+    files.mark_complete(spark, path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
