@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import JOBS, STORED_INPUT_STAGES
 from furrow.session import build_session
-from furrow.sources.outputs import Outputs, write_table
+from furrow.sources.outputs import Outputs, StaleOutput, write_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -47,8 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     try:
         result = _run(spark, options)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from missing
+    except (FileNotFoundError, StaleOutput) as unusable:
+        raise SystemExit(str(unusable)) from unusable
     if options.output:
         result = write_table(result, Outputs(spark, options.output).result(options.job))
     result.show(options.show)

@@ -1,7 +1,7 @@
 """From the feature table to train and test sets: band the target, split, encode and scale."""
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +16,20 @@ from furrow.ml.encoding import (
     Standardizer,
 )
 from furrow.ml.stage import Stage, load_model, save_model
-from furrow.operators.frames import collect_bounded, settled, union_all
-from furrow.operators.splits import TEST, TRAIN, stratified_split
+from furrow.operators.frames import collect_bounded, fingerprint, settled, union_all
+from furrow.operators.splits import TEST, TRAIN, stratified_split, with_row_ids
 from furrow.plans.bands import BAND, band_cuts, with_band
-from furrow.plans.features import compute_features, ensure_feature_csv, read_feature_csv
+from furrow.plans.features import (
+    FEATURE_CSV,
+    compute_features,
+    ensure_feature_csv,
+    feature_origin,
+    read_feature_csv,
+)
 from furrow.plans.harvests import HARVEST_KEY, YIELD
 from furrow.session import map_concurrently, run_concurrently
 from furrow.sources import files
-from furrow.sources.outputs import Outputs, write_table
-from furrow.sources.scratch import materialize
+from furrow.sources.outputs import Outputs, StaleOutput, write_table
 
 # The numeric model inputs, in order. Ids and the never-filled humidity are left out, and so are
 # harvested area, quantity and value, which would give the yield away.
@@ -55,12 +60,16 @@ SETS, CLASS_NAMES = "model_sets", "class_names"
 
 @dataclass(frozen=True)
 class TaskSet:
-    """A task's encoded rows with their ``split`` and ``row_id``, and what encoded them."""
+    """A task's encoded rows with their ``split`` and ``row_id``, and what encoded them.
+
+    ``origin`` names the input that they come from, as ``feature_origin`` does.
+    """
 
     task: str
     rows: DataFrame
     encoder: PipelineModel
     classes: LabelEncoderModel | None = None
+    origin: str | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -96,24 +105,34 @@ def encoding_stages(categories: list[str] = CATEGORIES, keep_unseen: bool = Fals
     ]
 
 
+def scaling_stage() -> Standardizer:
+    """The stage that makes ``scaled_features``: z-scores of the numbers, then the indicators."""
+    return Standardizer(output_col="scaled_features", leading=len(NUMERIC_FEATURES))
+
+
+def reject_unseen(encoder: PipelineModel, rows: DataFrame) -> None:
+    """Stop if a row has a category that the encoder did not meet in training."""
+    encoded = encoder.stages[0].transform(rows.select(*CATEGORIES))
+    if unseen := encoded.where("indicators IS NULL").first():
+        raise ValueError(f"A test row has a category unseen in training: {unseen[:-1]}.")
+
+
 def split_rows(rows: DataFrame, task: str) -> DataFrame:
     """Hold out a fifth of each of the task's strata. For classification the rows need a band."""
-    layered = rows.select(*MODEL_COLUMNS, stratum_key(STRATA[task]).alias("stratum"))
+    layered = with_row_ids(rows).withColumn("stratum", stratum_key(STRATA[task])).drop(BAND)
     return stratified_split(layered, "stratum", min_stratum_rows=2)
 
 
 def split_and_encode(rows: DataFrame, task: str) -> TaskSet:
     """Split complete rows, and encode them by what the training rows alone show."""
     split = split_rows(rows, task)
-    scaler = Standardizer(output_col="scaled_features", leading=len(NUMERIC_FEATURES))
-    pipeline = Pipeline(stages=[*encoding_stages(), scaler])
+    pipeline = Pipeline(stages=[*encoding_stages(), scaling_stage()])
     encoder, combinations = run_concurrently(
         rows.sparkSession,
         lambda: pipeline.fit(split.where(F.col("split") == TRAIN)),
         lambda: settled(split.select(*CATEGORIES).distinct()),
     )
-    if unseen := encoder.stages[0].transform(combinations).where("indicators IS NULL").first():
-        raise ValueError(f"A {task} test row has a category unseen in training: {unseen[:-1]}.")
+    reject_unseen(encoder, combinations)
     return TaskSet(task, encoder.transform(split), encoder)
 
 
@@ -124,6 +143,7 @@ def _labelled(task_set: TaskSet, cuts: DataFrame, classes: LabelEncoderModel) ->
 
 def _prepare(rows: DataFrame, tasks: list[str]) -> tuple[DataFrame, list[TaskSet]]:
     """The band cuts of complete rows, and their sets for some tasks."""
+    rows = with_row_ids(rows)
     cuts = band_cuts(rows, "cultura")
     banded = with_band(rows, cuts, "cultura")
     classes, unlabelled = run_concurrently(
@@ -135,36 +155,48 @@ def _prepare(rows: DataFrame, tasks: list[str]) -> tuple[DataFrame, list[TaskSet
 
 
 def read_task_set(outputs: Outputs, task: str) -> TaskSet:
-    """A task's sets as ``prepare_stage`` stored them."""
-    spark = outputs.spark
-    if not files.is_complete(spark, outputs.data(SETS)):
+    """A task's sets as ``prepare_stage`` stored them, unless the feature table has changed since."""
+    spark, origin = outputs.spark, outputs.origin_of(outputs.data(SETS))
+    if origin is None:
         raise FileNotFoundError(f"No sets at {outputs.data(SETS)}. Run prepare_datasets first.")
+    if outputs.origin_of(outputs.data(FEATURE_CSV)) not in (None, origin):
+        raise StaleOutput("The sets are of an earlier feature table. Run prepare_datasets again.")
     rows, encoder, classes = run_concurrently(
         spark,
         lambda: spark.read.parquet(outputs.data(f"{SETS}/task={task}")),
         lambda: load_model(spark, outputs.model(f"{task}/encoder")),
         lambda: load_model(spark, outputs.model(CLASS_NAMES)).stages[0],
     )
-    return TaskSet(task, rows, encoder, classes)
+    return TaskSet(task, rows, encoder, classes, origin)
+
+
+def ensure_sets(outputs: Outputs, data_dir: str) -> None:
+    """Prepare the sets unless the stored ones come from these sources."""
+    if ensure_feature_csv(outputs, data_dir) != outputs.origin_of(outputs.data(SETS)):
+        prepare_stage(outputs)
 
 
 def open_task(
     spark: SparkSession, data_dir: str, output_dir: str | None, task: str
 ) -> tuple[Outputs, TaskSet]:
-    """The output folder and its sets. If it has none, the same sets are made from the sources."""
+    """The output folder and the task's sets for these sources.
+
+    A feature table or sets in that folder are used, and renewed first if the sources have changed.
+    If it has neither, the same sets are made without being stored.
+    """
     outputs = Outputs.at(spark, output_dir)
-    if files.is_complete(spark, outputs.data(SETS)):
+    if any(files.exists(spark, outputs.data(name)) for name in (FEATURE_CSV, SETS)):
+        ensure_sets(outputs, data_dir)
         return outputs, read_task_set(outputs, task)
+    origin = feature_origin(spark, data_dir)
     rows = complete_rows(compute_features(spark, data_dir, MODEL_COLUMNS))
-    if task == REGRESSION:
-        return outputs, split_and_encode(rows, task)
-    _, [task_set] = _prepare(rows, [task])
-    return outputs, task_set
+    task_set = split_and_encode(rows, task) if task == REGRESSION else _prepare(rows, [task])[1][0]
+    return outputs, replace(task_set, origin=origin)
 
 
 def prepare_stage(outputs: Outputs) -> DataFrame:
     """Store both tasks' sets and encoders for the stored feature table, and return the sets."""
-    features = materialize(read_feature_csv(outputs).select(*MODEL_COLUMNS))
+    features = read_feature_csv(outputs).select(*MODEL_COLUMNS)
     lacking = features.where(lacks_a_feature())
     (cuts, task_sets), n_lacking = run_concurrently(
         outputs.spark,
@@ -184,6 +216,8 @@ def prepare_stage(outputs: Outputs) -> DataFrame:
         class_counts=class_counts,
         set_sizes=set_sizes,
     )
+    origin = outputs.origin_of(outputs.data(FEATURE_CSV)) or fingerprint(features)
+    outputs.stamp(outputs.data(SETS), origin)
     return stored.select("task", *SET_COLUMNS)
 
 

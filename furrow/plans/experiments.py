@@ -36,9 +36,12 @@ class Experiment:
         """Save a pipeline that goes all the way from feature rows to a yield or a band name."""
         naming = [task_set.classes.decoder("prediction")] if self.learner.classifies else []
         save_model(outputs.spark, self.path(outputs, variant), task_set.encoder, model, *naming)
+        outputs.stamp(self.path(outputs, variant), task_set.origin)
 
-    def load(self, outputs: Outputs, variant: str) -> Predictor:
-        """The part of a saved pipeline that scores encoded rows."""
+    def load(self, outputs: Outputs, variant: str, task_set: TaskSet) -> Predictor | None:
+        """The part of a saved pipeline that scores encoded rows, if it was fitted on these sets."""
+        if outputs.origin_of(self.path(outputs, variant)) != task_set.origin:
+            return None
         stages = load_model(outputs.spark, self.path(outputs, variant)).stages
         return next(stage for stage in stages if isinstance(stage, Predictor))
 

@@ -1,5 +1,6 @@
 """The feature table: nine sources joined into one row per harvest and vegetation reading."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators.frames import fingerprint
 from furrow.operators.imputation import fill_with_group_mean, fill_with_mean
 from furrow.operators.joins import HotKeys
 from furrow.operators.profiling import table_shapes
@@ -15,10 +17,12 @@ from furrow.plans.enrichment import CROP_AT_PLACE, RISK
 from furrow.plans.harvests import HARVEST_KEY, YIELD, harvested, with_year, with_yield, without_year
 from furrow.session import run_concurrently
 from furrow.sources import files, tables
-from furrow.sources.outputs import Outputs, write_table
+from furrow.sources.outputs import Outputs, digest, write_table
 from furrow.sources.scratch import materialize
 from furrow.sources.text_formats import read_csv, write_csv
 
+log = logging.getLogger(__name__)
+
 # The crop ids of soy and corn.
 MODELLED_CROPS = (1, 2)
 
@@ -67,7 +71,7 @@ FINISHING_COLUMNS = (
 )
 TRACE_COLUMNS = ("max_missing", "mean_missing", "risk_missing", "price_level")
 
-FEATURE_CSV = "features_csv"
+FEATURE_CSV, BUILD_REPORT = "features_csv", "feature_build"
 PREVIEW_ROWS = 5
 
 
@@ -145,6 +149,20 @@ def compute_features(spark: SparkSession, data_dir: str, columns: Collection[str
     return FeatureBuild.open(spark, data_dir).rows(columns)
 
 
+def feature_origin(
+    spark: SparkSession,
+    data_dir: str,
+    crops: Sequence[int] = MODELLED_CROPS,
+    weather_years: float = geography.WEATHER_YEARS,
+) -> str | None:
+    """A name that changes with the sources' files and the build's settings; None without sources.
+
+    The feature table carries it, and so do the sets, models and results that derive from it.
+    """
+    listing = tables.file_listing(spark, data_dir, *tables.FEATURE_SOURCES)
+    return listing and digest(fingerprint(listing), sorted(crops), float(weather_years))
+
+
 def read_feature_csv(outputs: Outputs) -> DataFrame:
     """The feature table that an earlier build finished writing."""
     path = outputs.data(FEATURE_CSV)
@@ -166,7 +184,10 @@ def build_feature_table(
     Production rows with an unreadable year are set aside. Row counts and a preview are reported.
     """
     outputs = Outputs.at(spark, output_dir)
-    build = FeatureBuild.open(spark, data_dir, crops=crops, weather_years=weather_years)
+    settings = {"crops": list(crops), "weather_years": weather_years}
+    # Named before they are read, sources that change during the build are seen to have changed.
+    origin = feature_origin(spark, data_dir, **settings)
+    build = FeatureBuild.open(spark, data_dir, **settings)
     undated = without_year(build.of_crops(tables.PRODUCTION))
     features, shapes, _ = run_concurrently(
         spark,
@@ -183,16 +204,28 @@ def build_feature_table(
         lambda: preview.take(PREVIEW_ROWS),
     )
     outputs.report(
-        "feature_build",
+        BUILD_REPORT,
+        settings=settings,
         source_rows={row.table_name: row.n_rows for row in shapes},
         stations=n_stations,
         feature_rows=n_rows,
         preview=[row.asDict() for row in first_rows],
     )
+    outputs.stamp(outputs.data(FEATURE_CSV), origin)
     return features
 
 
-def ensure_feature_csv(outputs: Outputs, data_dir: str) -> None:
-    """Build the feature table unless the output folder already holds a finished one."""
-    if not files.is_complete(outputs.spark, outputs.data(FEATURE_CSV)):
-        build_feature_table(outputs.spark, data_dir, outputs.root)
+def ensure_feature_csv(outputs: Outputs, data_dir: str) -> str:
+    """Build the feature table unless the stored one comes from these sources; return its origin.
+
+    A rebuild keeps the settings of the earlier build. Without any sources, the stored table is used.
+    """
+    spark, path = outputs.spark, outputs.data(FEATURE_CSV)
+    stored = outputs.origin_of(path)
+    settings = outputs.read_report(BUILD_REPORT)["settings"] if stored else {}
+    current = stored and feature_origin(spark, data_dir, **settings)
+    if stored and current is None:
+        log.warning("There are no sources in %s. Using the stored feature table.", data_dir)
+    elif not stored or current != stored:
+        build_feature_table(spark, data_dir, outputs.root, **settings)
+    return outputs.origin_of(path)

@@ -8,8 +8,10 @@ import pytest
 from furrow import cli
 from furrow.plans import evaluation, training, workflow
 from furrow.plans.datasets import CLASSIFICATION, REGRESSION
+from furrow.session import run_concurrently
 from furrow.sources import files
 from furrow.sources.outputs import Outputs
+from furrow.sources.scratch import materialize
 from tests.support import rows_of
 
 
@@ -80,21 +82,25 @@ def test_evaluation_fits_base_models_when_none_are_saved(spark, small_dir, tmp_p
     assert per_model == {"forest": 22, "knn": 31, "bagged_mlp": 31}
 
 
-def test_a_step_with_unfinished_output_is_redone_with_all_after_it(spark, tmp_path):
-    outputs, ran = Outputs.at(spark, str(tmp_path)), []
+def test_a_step_that_is_unfinished_or_outdated_is_redone_with_all_after_it(spark, tmp_path):
+    outputs, ran, scratch = Outputs.at(spark, str(tmp_path)), [], []
 
     def step(name, leaves, reads=()):
         def run(_):
             ran.append(name)
+            scratch.extend(*run_concurrently(spark, lambda: materialize(spark.range(1)).inputFiles()))
             files.mark_complete(spark, outputs.data(leaves))
 
         return workflow.Step(name, run, list(map(outputs.data, reads)), [outputs.data(leaves)])
 
-    workflow.run_steps(outputs, [step("a", "one"), step("b", "two", ["one"]), step("c", "three")])
-    workflow.run_steps(outputs, [step("a", "one"), step("b", "elsewhere"), step("c", "three")])
-    assert ran == [*"abc", *"bc"]
+    plan = [step("a", "one"), step("b", "two", ["one"]), step("c", "three")]
+    workflow.run_steps(outputs, plan, "monday")
+    workflow.run_steps(outputs, [plan[0], step("b", "elsewhere"), plan[2]], "monday")
+    workflow.run_steps(outputs, plan, "tuesday")
+    assert ran == [*"abc", *"bc", *"abc"]
+    assert scratch and not any(files.exists(spark, path) for path in scratch)
     with pytest.raises(FileNotFoundError, match="lacks its input"):
-        workflow.run_steps(outputs, [step("d", "four", ["nowhere"])])
+        workflow.run_steps(outputs, [step("d", "four", ["nowhere"])], "tuesday")
 
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, small_dir, tmp_path, capsys):
