@@ -6,6 +6,7 @@ than the last, deviations are the population's, and a gap stays null instead of
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from furrow.functions.scalars import entry_at, group_number, position_in
 from furrow.functions.sql_text import per_group, quoted
 from furrow.ml.stage import Setting, Stage
 from furrow.operators.frames import collect_bounded, distinct_values
-from furrow.operators.profiling import entry_moments
+from furrow.operators.profiling import Moments, entry_moments, moments_elsewhere
 
 
 class _LabelColumns(Stage):
@@ -123,17 +124,28 @@ class _ScaledColumns(Stage):
 class Standardizer(_ScaledColumns, Estimator):
     """Learns each entry's mean and population deviation, which is taken as 1 if it is constant."""
 
+    def fit_elsewhere(self, dataset: DataFrame, groups: Sequence[int]) -> "StandardizerModel":
+        """For each of ``groups``, the statistics of all rows outside it, from one aggregate."""
+        return self._of_moments(moments_elsewhere(self._moments(dataset), groups))
+
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
-        own, fitted = self.settings, defaultdict(list)
+        return self._of_moments(self._moments(dataset))
+
+    def _moments(self, dataset: DataFrame) -> dict[tuple, Moments]:
+        own = self.settings
         grouped = dataset.select(group_number(own.group_col), own.input_col)
-        for entry in entry_moments(grouped, own.input_col, ["group"]):
-            if own.leading is not None and entry.position >= own.leading:
-                fitted[entry.group].append([0.0, 1.0])
+        return entry_moments(grouped, own.input_col, ["group"])
+
+    def _of_moments(self, moments: Mapping[tuple, Moments]) -> "StandardizerModel":
+        leading, fitted = self.settings.leading, defaultdict(list)
+        for (group, position), entry in moments.items():
+            if leading is not None and position >= leading:
+                fitted[group].append([0.0, 1.0])
             # Sums of a constant can miss it by rounding, so constants are told by their extremes.
             elif entry.low == entry.high:
-                fitted[entry.group].append([entry.low, 1.0])
+                fitted[group].append([entry.low, 1.0])
             else:
-                fitted[entry.group].append([entry.mean, math.sqrt(entry.variance) or 1.0])
+                fitted[group].append([entry.mean, math.sqrt(entry.variance) or 1.0])
         return self._copyValues(StandardizerModel(statistics=list(fitted.items())))
 
 

@@ -5,7 +5,7 @@ trained, and one per candidate setting, which is how a grid is searched.
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from types import SimpleNamespace
 from typing import Any, NamedTuple
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.scalars import entry_at, group_number, position_in
+from furrow.ml.encoding import StandardizerModel
 from furrow.ml.stage import Setting, Stage
 from furrow.operators.frames import collect_bounded
 from furrow.operators.splits import SEED
@@ -52,6 +53,12 @@ class TrainingSet:
         return max((group.rows for group in self.groups.values()), default=0)
 
 
+def training_copies(df: DataFrame, column: str, groups: Sequence[int]) -> DataFrame:
+    """A copy of each row for each of ``groups`` but its own, with that group in ``column``."""
+    others = F.array_remove(F.lit(list(groups)).cast("array<int>"), F.col(column))
+    return df.withColumn(column, F.explode(others))
+
+
 class _ModelColumns(Stage):
     features_col = Setting("features", "an ARRAY<DOUBLE>; rows where it is null are passed over")
     group_col = Setting(None, "a number from 0; each group gets a model of its own")
@@ -68,14 +75,33 @@ class Learner(_ModelColumns, Estimator):
 
     def fit_candidates(self, dataset: DataFrame, candidates: Sequence[Candidate]) -> "Predictor":
         """One model that holds a fit for each of the given changes to the settings."""
-        plans = [self.with_settings(**candidate).settings for candidate in candidates]
-        train = self._training_set(dataset)
-        model = self._copyValues(self._learn(train, plans))
-        return model._set(classes=train.classes, n_candidates=len(plans))
+        return self._fit_with(self._learn, dataset, candidates)
+
+    def fit_elsewhere(
+        self,
+        dataset: DataFrame,
+        groups: Sequence[int],
+        candidates: Sequence[Candidate] = ({},),
+        scaler: StandardizerModel | None = None,
+    ) -> "Predictor":
+        """For each of ``groups``, a fit on all rows outside it, as ``scaler`` has them for it.
+
+        Unless a learner knows a better way, every group gets a copy of those rows.
+        """
+        copies = training_copies(dataset, self.settings.group_col, groups)
+        return self.fit_candidates(scaler.transform(copies) if scaler else copies, candidates)
 
     def _fit(self, dataset: DataFrame) -> "Predictor":
         return self.fit_candidates(dataset, [{}])
 
+    def _fit_with(
+        self, learn: Callable, dataset: DataFrame, candidates: Sequence[Candidate]
+    ) -> "Predictor":
+        plans = [self.with_settings(**candidate).settings for candidate in candidates]
+        train = self._training_set(dataset)
+        model = self._copyValues(learn(train, plans))
+        return model._set(classes=train.classes, n_candidates=len(plans))
+
     @abstractmethod
     def _learn(self, train: TrainingSet, candidates: list[SimpleNamespace]) -> "Predictor":
         """Fit every candidate on every group, sharing what work can be shared."""

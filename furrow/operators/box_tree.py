@@ -54,11 +54,17 @@ class BoxTree:
         return nodes
 
     def away(
-        self, queries: np.ndarray, home: np.ndarray, reach: np.ndarray, power: int
+        self,
+        queries: np.ndarray,
+        home: np.ndarray,
+        reach: np.ndarray,
+        power: int,
+        beyond: np.ndarray | None = None,
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf, with the queries from other leaves that have its box within their ``reach``.
 
-        The caller may shrink ``reach`` in place between leaves.
+        Boxes that are not ``beyond`` an earlier reach are left out. The caller may shrink ``reach``
+        in place between leaves.
         """
         pending = [(0, np.arange(len(queries)))]
         while pending:
@@ -66,40 +72,52 @@ class BoxTree:
             own = queries[rows]
             gaps = own - np.clip(own, self.low[node], self.high[node])
             costs = np.einsum("ij,ij->i", gaps, gaps if power == 2 else np.sign(gaps))
-            rows = rows[costs <= reach[rows]]
+            within = costs <= reach[rows]
             if self.left[node] == LEAF:
-                yield node, rows[home[rows] != node]
-            elif len(rows):
+                fresh = True if beyond is None else costs > beyond[rows]
+                yield node, rows[within & fresh & (home[rows] != node)]
+            elif len(rows := rows[within]):
                 pending += [(self.left[node] + 1, rows), (self.left[node], rows)]
 
 
 class PointIndex:
-    """Finds the ``k`` nearest of the points that one task holds. Earlier points win ties."""
+    """Finds the ``k`` nearest of the points that one task holds. Earlier points win ties.
 
-    def __init__(self, points: np.ndarray, metric: Metric, k: int):
-        self.points, self.metric, self.k = points, metric, k
+    Every point has a tag, and a query may shun the points with one tag.
+    """
+
+    def __init__(self, points: np.ndarray, tags: np.ndarray, metric: Metric, k: int):
+        self.points, self.tags, self.metric, self.k = points, tags, metric, k
         self.embedded = metric.embed(points)
         self.tree = BoxTree(self.embedded, metric.leaf_size)
         for leaf, rows in self.tree.members.items():
             if (self.tree.low[leaf] == self.tree.high[leaf]).all():
-                self.tree.members[leaf] = rows[:k]
+                firsts = [alike[:k] for _, alike in positions_by(tags[rows])]
+                self.tree.members[leaf] = rows[np.concatenate(firsts)]
 
     def search(
-        self, queries: np.ndarray, slack: float = 0.0, radius: np.ndarray | float = np.inf
+        self,
+        queries: np.ndarray,
+        shunned: np.ndarray | int,
+        slack: float = 0.0,
+        radius: np.ndarray | float = np.inf,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How many neighbours each query has, then their positions and distances, nearest first.
 
         Points whose cost exceeds a query's ``radius`` may be left out.
         """
+        shunned = np.broadcast_to(shunned, len(queries))
         with np.errstate(over="ignore", invalid="ignore"):
-            query, point = self._candidates(self.metric.embed(queries), slack, radius)
+            query, point = self._candidates(self.metric.embed(queries), shunned, slack, radius)
             distance = self.metric.exact(queries[query], self.points[point])
         order = np.lexsort((point, distance, query))
         counts = np.bincount(query, minlength=len(queries))
         kept = order[_places(counts) < self.k]
         return np.minimum(counts, self.k), point[kept], distance[kept]
 
-    def _candidates(self, queries: np.ndarray, slack: float, radius) -> tuple[np.ndarray, ...]:
+    def _candidates(
+        self, queries: np.ndarray, shunned: np.ndarray, slack: float, radius: np.ndarray | float
+    ) -> tuple[np.ndarray, ...]:
         """The pairs that the estimates cannot rule out."""
         tree, metric, k = self.tree, self.metric, self.k
         radius = np.full(len(queries), radius)
@@ -114,6 +132,8 @@ class PointIndex:
                 box = tree.low[leaf], tree.high[leaf]
                 estimate = metric.estimate(queries[rows], self.embedded[members], *box)
                 query, point, cost = estimate.pairs_within(radius[rows])
+                allowed = self.tags[members][point] != shunned[rows][query]
+                query, point, cost = query[allowed], point[allowed], cost[allowed]
                 query, error = rows[query], estimate.error[query]
                 changed = _keep_least(least_costs, query, cost + error)
                 radius[changed] = least_costs[changed, -1]

@@ -1,8 +1,9 @@
 """The k-nearest-neighbour join, without comparing every query with every point.
 
 Points that fit under a size limit are broadcast and searched in place. Beyond it, space is cut
-into cells of bounded size. A query first searches the cell that it falls in, and then only the
-cells that come closer than the neighbours it found there.
+into cells, which are counted and held in parts of bounded size. A query first searches the cell
+that it falls in, then the cells that come much closer than the neighbours it found there, and last,
+with the radius that is left, any others that could still hold something nearer.
 """
 
 import math
@@ -18,17 +19,28 @@ from furrow.functions.scalars import group_number, haversine_km
 from furrow.operators.batches import from_matrix, to_matrix, vectors_by_group, with_vector_result
 from furrow.operators.box_tree import BoxTree, PointIndex
 from furrow.operators.distances import METRICS
-from furrow.operators.frames import spread
-from furrow.operators.joins import BROADCAST_BYTES, cogroup_in_lanes
+from furrow.operators.frames import settled, spread
+from furrow.operators.joins import (
+    BROADCAST_BYTES,
+    cogroup_in_lanes,
+    fits_broadcast,
+    join_salted,
+    join_summary,
+)
 from furrow.session import task_slots
 from furrow.sources.scratch import materialize, with_stable_ids
 
 NEIGHBOURS_TYPE = "array<struct<distance: double, id: bigint, label: int>>"
-PROBE_SCHEMA = "_query bigint, group int, vector array<double>, cell bigint"
 
 CELL_ROWS = 100_000
 QUERIES_PER_LANE = 10_000
 
+# The shares of its radius within which a query visits other cells, step by step.
+VISITING_STEPS = (0.5, 1.0)
+
+# The tag of all points when queries see their own group, which no query shuns.
+UNTAGGED = -1
+
 # Cells are hashed to tasks, so it takes spare tasks to keep costly cells from sharing one.
 TASKS_PER_CELL = 8
 
@@ -41,12 +53,14 @@ class NeighbourSearch:
     """How to search.
 
     With ``slack`` 0 the result is exact. Otherwise regions are skipped that could shorten a
-    distance by no more than the factor ``1 + slack``.
+    distance by no more than the factor ``1 + slack``. With ``elsewhere``, a query sees the points of
+    all groups but its own, as cross-validation needs.
     """
 
     k: int
     metric: str = "euclidean"
     slack: float = 0.0
+    elsewhere: bool = False
     broadcast_bytes: int = BROADCAST_BYTES
     cell_rows: int = CELL_ROWS
 
@@ -60,11 +74,14 @@ class NeighbourSearch:
         ``group_col``. It gets null if it has no vector or its group has no points.
         """
         rows, width = points.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 0)")).first()
+        pooled = {"group": F.lit(0), "tag": F.col("group")}
+        points = points.withColumns(pooled if self.elsewhere else {"tag": F.lit(UNTAGGED)})
         if rows * (width + 3) * 8 <= self.broadcast_bytes:
             return _broadcast_join(self, queries, points, vector_col, group_col)
         numbered = with_stable_ids(queries, "_query")
-        probes = numbered.select("_query", group_number(group_col), vector_col).dropna()
-        found = _cell_join(self, probes.withColumnRenamed(vector_col, "vector"), points, rows)
+        probes = numbered.select("_query", group_number(group_col), F.col(vector_col).alias("vector"))
+        probes = probes.dropna().withColumns(pooled if self.elsewhere else {"tag": F.col("group")})
+        found = _cell_join(self, probes, points, rows)
         return numbered.join(found, "_query", "left").drop("_query")
 
 
@@ -92,7 +109,8 @@ def with_nearest_site(
     found = search.join(places.withColumn("_spot", spot), points.dropna(), "_spot")
     matched = found.select(*places.columns, F.expr("neighbours[0].id").alias(site_id))
     site_spot = dict(zip(coordinates, ("_site_latitude", "_site_longitude")))
-    return matched.join(sites.withColumnsRenamed(site_spot), site_id, "left").select(
+    matched = matched if fits_broadcast(sites) else materialize(matched)
+    return join_salted(matched, sites.withColumnsRenamed(site_spot), site_id, "left").select(
         *places.columns,
         site_id,
         haversine_km(latitude, longitude, *map(F.col, site_spot.values())).alias(distance_col),
@@ -106,13 +124,15 @@ class _HeldPoints:
     def __init__(self, points: pa.Table, metric: str, k: int):
         ordered = points.sort_by([("id", "ascending"), ("label", "ascending")])
         self.ids, self.labels = ordered["id"].to_numpy(), ordered["label"].to_numpy()
-        self.index = PointIndex(to_matrix(ordered["vector"]), METRICS[metric], k)
+        vectors, tags = to_matrix(ordered["vector"]), ordered["tag"].to_numpy()
+        self.index = PointIndex(vectors, tags, METRICS[metric], k)
 
-    def neighbours(self, vectors: np.ndarray, slack: float, radius=np.inf) -> pa.Array:
-        counts, found, distances = self.index.search(vectors, slack, radius)
+    def neighbours(self, vectors: np.ndarray, shunned, slack: float, radius=np.inf) -> pa.Array:
+        counts, found, distances = self.index.search(vectors, shunned, slack, radius)
         fields = {"distance": distances, "id": self.ids[found], "label": self.labels[found]}
         entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), entries)
+        offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, entries, mask=pa.array(counts == 0))
 
 
 def _broadcast_join(
@@ -122,14 +142,15 @@ def _broadcast_join(
     vector_col: str,
     group_col: str | None,
 ) -> DataFrame:
-    table, slack = points.toArrow(), search.slack
+    table, slack, elsewhere = points.toArrow(), search.slack, search.elsewhere
     held = {
         group: _HeldPoints(table.take(rows), search.metric, search.k)
         for group, rows, _ in vectors_by_group(table, "vector", "group")
     }
 
     def find(group: int, vectors: np.ndarray) -> pa.Array | None:
-        return held[group].neighbours(vectors, slack) if group in held else None
+        seen = held.get(0 if elsewhere else group)
+        return seen and seen.neighbours(vectors, group, slack)
 
     return with_vector_result(
         spread(queries), find, vector_col, group_col, "neighbours", NEIGHBOURS_TYPE
@@ -140,25 +161,43 @@ def _cell_join(
     search: NeighbourSearch, probes: DataFrame, points: DataFrame, rows: int
 ) -> DataFrame:
     # Identical points cannot be parted into cells, but only the first k of them can ever be chosen.
-    same_spot = Window.partitionBy(F.xxhash64("group", "vector"), "group", "vector")
+    same_spot = Window.partitionBy(F.xxhash64("group", "tag", "vector"), "group", "tag", "vector")
     copy = F.row_number().over(same_spot.orderBy("id", "label"))
     thinned = materialize(points.withColumn("copy", copy).where(F.col("copy") <= search.k))
     trees = _outline_cells(search, thinned)
-    cells = materialize(_with_home_cell(thinned.drop("copy"), trees, search.metric))
-    _measure_cells(trees, cells, search.metric)
+    cells = materialize(_with_home_cell(thinned, trees, search.metric))
+    # Outlines come from a sample, so a cell may be somewhat over its size before it is parted.
+    sizes = _measure_cells(trees, cells, search.metric)
+    parts = sizes.selectExpr("group", "cell", f"ceil(n / {2 * search.cell_rows}) AS parts")
+    part = F.pmod(F.xxhash64("tag", "vector", "copy"), F.col("parts"))
+    held = join_summary(cells, parts, ["group", "cell"]).withColumn("part", part)
     tasks = max(task_slots(probes.sparkSession), TASKS_PER_CELL * rows // search.cell_rows)
 
-    housed = _with_home_cell(probes, trees, search.metric).withColumn("radius", F.lit(math.inf))
-    at_home = materialize(_search_cells(search, housed, cells, tasks))
-    kth = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf))
-    visits = _visits(at_home.withColumn("radius", kth).drop("neighbours"), trees, search)
-    found = at_home.unionByName(_search_cells(search, visits, cells, tasks))
-
+    def search_cells(visits: DataFrame) -> DataFrame:
+        every_part = F.expr("explode(sequence(0L, parts - 1))")
+        copied = join_summary(visits, parts, ["group", "cell"]).withColumn("part", every_part)
+        return _search_cells(search, copied, held, tasks)
+
+    housed = materialize(_with_home_cell(probes, trees, search.metric))
+    best = _nearest(search_cells(housed.withColumn("radius", F.lit(math.inf))), search.k)
+    kth = F.coalesce(F.get("neighbours", search.k - 1)["distance"], F.lit(math.inf)).alias("radius")
+    housed = housed.withColumn("visited", F.lit(-1.0))
+    for share in VISITING_STEPS:
+        best = materialize(best)
+        reaching = materialize(housed.join(best.select("_query", kth), "_query", "left"))
+        reaching = reaching.fillna(math.inf, ["radius"]).withColumn("reach", F.col("radius") * share)
+        best = _nearest(best.unionByName(search_cells(_visits(reaching, trees, search))), search.k)
+        housed = reaching.withColumn("visited", F.col("reach")).drop("radius", "reach")
+    return best
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    """Each query's first ``k`` among several lists of its neighbours."""
     entries = found.select("_query", F.explode("neighbours").alias("entry"))
     place = F.row_number().over(Window.partitionBy("_query").orderBy("entry"))
     return (
         entries.withColumn("place", place)
-        .where(F.col("place") <= search.k)
+        .where(F.col("place") <= k)
         .groupBy("_query")
         .agg(F.sort_array(F.collect_list("entry")).alias("neighbours"))
     )
@@ -187,8 +226,8 @@ def _with_home_cell(df: DataFrame, trees: dict[int, BoxTree], metric: str) -> Da
     return with_vector_result(df, home, "vector", "group", "cell", "bigint").dropna(subset="cell")
 
 
-def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) -> None:
-    """Widen each cell's box from the sample's extent to that of all its points."""
+def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) -> DataFrame:
+    """Widen each cell's box from the sample's extent to that of all its points, and count them."""
 
     def embed(_: int, vectors: np.ndarray) -> pa.Array:
         return from_matrix(METRICS[metric].embed(vectors))
@@ -199,24 +238,30 @@ def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) ->
         F.expr(f"array({', '.join(f'{end}(spot[{axis}])' for axis in axes)}) AS {end}")
         for end in ("min", "max")
     ]
-    boxes = spots.groupBy("group", "cell").agg(*corners).toArrow()
+    measured = settled(spots.groupBy("group", "cell").agg(*corners, F.count("*").alias("n")))
+    boxes = measured.toArrow()
     for group, rows, low in vectors_by_group(boxes, "min", "group"):
         own = boxes.take(rows)
         trees[group].enclose(own["cell"].to_numpy(), low, to_matrix(own["max"]))
+    return measured
 
 
 def _visits(probes: DataFrame, trees: dict[int, BoxTree], search: NeighbourSearch) -> DataFrame:
-    """A copy of each probe for every other cell within its radius."""
+    """A copy of each probe for every other cell within its ``reach``, beyond what it ``visited``."""
     metric, slack = METRICS[search.metric], search.slack
 
+    def costs(distances: pa.Array) -> np.ndarray:
+        known = distances.to_numpy()
+        return np.where(known < 0, -1, metric.relaxed(metric.cost(np.abs(known)), slack))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell_at = batch.schema.get_field_index("cell")
             for group, rows, vectors in vectors_by_group(batch, "vector", "group"):
                 own = batch.take(rows)
-                reach = metric.relaxed(metric.cost(own["radius"].to_numpy()), slack)
+                reach, visited = costs(own["reach"]), costs(own["visited"])
                 spots, home = metric.embed(vectors), own["cell"].to_numpy()
-                for cell, visitors in trees[group].away(spots, home, reach, metric.power):
+                for cell, visitors in trees[group].away(spots, home, reach, metric.power, visited):
                     if len(visitors):
                         target = pa.array(np.full(len(visitors), cell))
                         yield own.take(visitors).set_column(cell_at, "cell", target)
@@ -227,21 +272,26 @@ def _visits(probes: DataFrame, trees: dict[int, BoxTree], search: NeighbourSearc
 def _search_cells(
     search: NeighbourSearch, probes: DataFrame, cells: DataFrame, tasks: int
 ) -> DataFrame:
-    metric, k, slack = search.metric, search.k, search.slack
+    metric, k, slack, keys = search.metric, search.k, search.slack, ["group", "cell", "part"]
+    # The lanes of one part follow each other within a task, so they share its index.
+    indexed = {}
 
     def find(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        key = tuple(cell[name][0].as_py() for name in keys)
+        if key not in indexed:
+            indexed.clear()
+            indexed[key] = _HeldPoints(cell, metric, k)
         radius = METRICS[metric].cost(visitors["radius"].to_numpy())
-        held = _HeldPoints(cell, metric, k)
-        found = held.neighbours(to_matrix(visitors["vector"]), slack, radius)
-        kept = visitors.select(["_query", "group", "vector", "cell"])
-        return kept.append_column("neighbours", found).filter(found.value_lengths().to_numpy() > 0)
+        vectors, shunned = to_matrix(visitors["vector"]), visitors["tag"].to_numpy()
+        found = indexed[key].neighbours(vectors, shunned, slack, radius)
+        return pa.table({"_query": visitors["_query"], "neighbours": found}).drop_null()
 
     return cogroup_in_lanes(
         probes,
         cells,
-        ["group", "cell"],
+        keys,
         find,
-        f"{PROBE_SCHEMA}, neighbours {NEIGHBOURS_TYPE}",
+        f"_query bigint, neighbours {NEIGHBOURS_TYPE}",
         load=F.lit(1 / QUERIES_PER_LANE),
         spread_by="_query",
         tasks=tasks,

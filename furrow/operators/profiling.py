@@ -1,9 +1,12 @@
 """Summaries of whole tables: sizes, gaps, descriptive statistics and correlations."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import quoted
@@ -11,7 +14,7 @@ from furrow.operators.frames import collect_bounded, local_frame, union_all
 from furrow.operators.quantiles import exact_quantiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-DISTINCT_BUCKETS = 16_384
+DISTINCT_ERROR = 0.01
 MAX_MOMENTS = 1_000_000
 
 
@@ -49,24 +52,10 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def estimated_distinct(df: DataFrame, column: str, by: str) -> DataFrame:
     """Per group and, under a null ``by``, over all: exact ``n_rows`` and about ``n_distinct``.
 
-    Values are hashed into buckets, and the smaller the least hash in each, the more values it holds
-    (after Giroire, 2009). The error is about 0.8%. Unlike that of Spark's mergeable sketches, the
-    estimate does not change with the order or the repetition of rows.
+    The estimate is off by about 1%, and does not change with the order or the repetition of rows.
     """
-    hashed, scale = f"xxhash64({quoted(column)})", 1 << 32
-    bucket = F.expr(f"nvl2({quoted(column)}, pmod({hashed}, {DISTINCT_BUCKETS}), NULL) AS _bucket")
-    least = F.expr(f"min(shiftrightunsigned({hashed}, 32)) AS _least")
-    n_rows = F.expr("sum(n_rows) AS n_rows")
-    sketches = (
-        df.groupBy(by, bucket)
-        .agg(F.expr("count(*) AS n_rows"), least)
-        .groupingSets([[by, "_bucket"], ["_bucket"]], by, "_bucket")
-        .agg(F.grouping(by).alias("_all"), n_rows, F.expr("min(_least) AS _least"))
-    )
-    searched = f"{DISTINCT_BUCKETS} - sum(nvl2(_bucket, {scale} - _least, 0)) / {scale}"
-    estimate = f"bigint(round({DISTINCT_BUCKETS} * count(_bucket) / ({searched})))"
-    totals = sketches.groupBy(by, "_all").agg(n_rows, F.expr(f"{estimate} AS n_distinct"))
-    return totals.drop("_all")
+    estimate = F.approx_count_distinct(column, DISTINCT_ERROR).alias("n_distinct")
+    return df.rollup(by).agg(F.count("*").alias("n_rows"), estimate)
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,14 +74,49 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def entry_moments(df: DataFrame, array_col: str, by: Sequence[str]) -> list[Row]:
-    """``n``, ``mean``, ``variance``, ``low`` and ``high``, sorted by group and ``position``."""
+class Moments(NamedTuple):
+    """The number, mean, population variance and extremes of some values; all None without any."""
+
+    n: int = 0
+    mean: float | None = None
+    variance: float | None = None
+    low: float | None = None
+    high: float | None = None
+
+    @classmethod
+    def pooled(cls, parts: Sequence[Self]) -> Self:
+        """The moments of all the values behind the given ones."""
+        if not (filled := [part for part in parts if part.n]):
+            return cls()
+        sizes, means, variances, lows, highs = np.transpose(filled)
+        mean = np.average(means, weights=sizes)
+        variance = np.average(variances + (means - mean) ** 2, weights=sizes)
+        return cls(int(sizes.sum()), *map(float, (mean, variance, lows.min(), highs.max())))
+
+    def standardised(self, centre: float, deviation: float) -> Self:
+        """The moments of ``(value - centre) / deviation``."""
+        mean, low, high = ((x - centre) / deviation for x in (self.mean, self.low, self.high))
+        return type(self)(self.n, mean, self.variance / deviation**2, low, high)
+
+
+def entry_moments(df: DataFrame, array_col: str, by: Sequence[str]) -> dict[tuple, Moments]:
+    """The moments of each entry of an array, under its group and position, in their sort order."""
     # For a plain explode, Spark would compute each array twice more just to filter out empty ones.
     entries = df.select(*by, F.posexplode_outer(array_col).alias("position", "x"))
     figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
     moments = entries.groupBy(*by, "position").agg(*(f("x").alias(n) for n, f in figures.items()))
     found = collect_bounded(moments, "entries over all groups", MAX_MOMENTS)
-    return sorted(row for row in found if row.position is not None)
+    rows, keys = sorted(row for row in found if row.position is not None), len(by) + 1
+    return {row[:keys]: Moments(*row[keys:]) for row in rows}
+
+
+def moments_elsewhere(moments: Mapping[tuple, Moments], groups: Sequence) -> dict[tuple, Moments]:
+    """For each of ``groups``, the pooled ``entry_moments`` of the keys that begin with another."""
+    parts = defaultdict(list)
+    for (own, *rest), figures in moments.items():
+        for group in set(groups) - {own}:
+            parts[group, *rest].append(figures)
+    return {key: Moments.pooled(parts[key]) for key in sorted(parts)}
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

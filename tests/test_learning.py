@@ -134,6 +134,14 @@ def test_out_of_fold_predictions_equal_a_separate_fit(frame, learner):
     assert_same_rows(together.select("row_id", "prediction"), alone.select("row_id", "prediction"))
 
 
+@pytest.mark.parametrize("learner", [GaussianNaiveBayes(smoothing=0.1), NearestNeighbours()])
+def test_a_scaler_never_sees_the_fold_that_it_scales(frame, learner):
+    stages, shown = [Standardizer(), learner], ["row_id", "features", "probabilities"]
+    alone = Pipeline(stages=stages).fit(frame.where("fold != 1")).transform(frame.where("fold = 1"))
+    together = selection.cross_val_predict(frame, stages).where("fold = 1")
+    assert_same_rows(together.select(shown), alone.select(shown))
+
+
 def test_learners_and_folds_work_with_spark_ml_tuning(frame):
     learner = BoostedTrees(trees=3)
     theirs = CrossValidator(

@@ -14,6 +14,7 @@ from furrow.plans import (
     generalisation,
     grading,
     grading_trials,
+    training,
     yield_models,
 )
 from furrow.plans.datasets import CATEGORIES, CLASSIFICATION, NUMERIC_FEATURES, REGRESSION
@@ -55,6 +56,14 @@ def run(spark, medium_dir, output_dir, sets):
     return cached
 
 
+def with_production(data_dir, folder, production_sql):
+    """A copy of the sources in which the production table is what the SQL makes of it."""
+    for table in tables.FEATURE_SOURCES:
+        sql = production_sql if table is tables.PRODUCTION else f"FROM {table.name}"
+        add_file(folder, table, run_sql(sql, data_dir))
+    return str(folder)
+
+
 def tuples(frame, *columns):
     return frame[list(columns)].itertuples(index=False)
 
@@ -160,6 +169,20 @@ def test_band_neighbours_equal_brute_force(run, sets):
     assert_same_rows(tuples(scored, *HARVEST_KEY, "prediction", "votes"), expected)
 
 
+def test_naive_bayes_reports_the_posterior_of_its_band(run, sets):
+    own = sets[CLASSIFICATION]
+    vectors, is_train = np.stack(own.scaled_features), (own.split == "train").to_numpy()
+    scores = []
+    for code in range(3):
+        members = vectors[is_train & (own.class_code == code)]
+        spread = members.var(axis=0) + 1e-9 * vectors[is_train].var(axis=0).max()
+        misfit = (vectors - members.mean(axis=0)) ** 2 / spread + np.log(spread)
+        scores.append(np.log(len(members)) - misfit.sum(axis=1) / 2)
+    expected = own.assign(probability=1 / np.exp(scores - np.max(scores, axis=0)).sum(axis=0))
+    found = run(band_models.naive_bayes_band_model)
+    assert_same_rows(*(tuples(frame, *HARVEST_KEY, "probability") for frame in (found, expected)))
+
+
 def test_the_ensemble_repeats_its_members_votes(run):
     ensemble = held_out(run(band_models.band_vote_ensemble))
     members = {
@@ -200,6 +223,41 @@ def test_the_newest_season_is_scored_or_explained(run, feature_rows):
     assert r2(scored.dropna()) > 0.65
 
 
+def test_the_newest_bands_equal_a_brute_force_vote(run, feature_rows):
+    is_new = feature_rows.ano == feature_rows.ano.max()
+    past, new = feature_rows[~is_new].dropna(subset=NUMERIC_FEATURES), feature_rows[is_new]
+    cuts = {crop: np.quantile(own, [0.333, 0.666]) for crop, own in past.groupby("cultura")[YIELD]}
+
+    def encoded(rows):
+        numbers = rows[NUMERIC_FEATURES] - past[NUMERIC_FEATURES].mean()
+        flags = [rows[c] == value for c in CATEGORIES for value in sorted(set(past[c]))[1:]]
+        bands = [np.searchsorted(cuts[crop], own) for crop, own in tuples(rows, "cultura", YIELD)]
+        scaled = np.column_stack([numbers / past[NUMERIC_FEATURES].std(ddof=0), *flags])
+        return scaled, np.array([1, 2, 0])[bands]
+
+    (points, codes), expected = encoded(past), []
+    for key, vector, code in zip(tuples(new, *HARVEST_KEY), *encoded(new)):
+        distances = np.abs(points - vector).sum(axis=1)
+        near = np.lexsort((codes, distances))[:7]
+        exact = distances[near] == 0
+        votes = np.bincount(codes[near], exact if exact.any() else 1 / distances[near])
+        verdict = "scored", NAMES[votes.argmax()], votes.max() / votes.sum()
+        unscored = "missing_feature", None, None
+        expected.append((*key, NAMES[code], *(unscored if np.isnan(vector).any() else verdict)))
+    found = run(generalisation.classify_new_season).replace({np.nan: None})
+    assert_same_rows(found.itertuples(index=False), expected)
+
+
+def test_a_crop_that_only_the_newest_season_has_stops_the_error_curve(spark, small_dir, tmp_path):
+    only_new_corn = "FROM fato_producao_pam WHERE id_cultura = 1 OR ano = '2022'"
+    data_dir = with_production(small_dir, tmp_path, only_new_corn)
+    with pytest.raises(ValueError, match="unseen in training"):
+        generalisation.boosting_error_curve(spark, data_dir)
+    corn = generalisation.classify_new_season(spark, data_dir).where("id_cultura = 2").collect()
+    assert {(row.classe_desempenho, row.prediction) for row in corn} == {(None, None)}
+    assert "unseen_category" in {row.status for row in corn}
+
+
 def test_boosting_starts_at_the_mean_and_keeps_improving(spark, medium_dir, feature_rows):
     curve = generalisation.boosting_error_curve(spark, medium_dir).toPandas().sort_values("trees")
     complete = feature_rows.dropna(subset=NUMERIC_FEATURES)
@@ -224,10 +282,8 @@ def test_the_newest_yields_have_no_say_in_their_predictions(spark, small_dir, tm
     doubled = """
         SELECT * REPLACE (qtde_produzida_ton * if(ano = '2022', 2, 1) AS qtde_produzida_ton)
         FROM fato_producao_pam"""
-    for table in tables.FEATURE_SOURCES:
-        sql = doubled if table is tables.PRODUCTION else f"FROM {table.name}"
-        add_file(tmp_path, table, run_sql(sql, small_dir))
-    plain, changed = (generalisation.score_new_season(spark, str(d)) for d in (small_dir, tmp_path))
+    folders = small_dir, with_production(small_dir, tmp_path, doubled)
+    plain, changed = (generalisation.score_new_season(spark, folder) for folder in folders)
     assert_same_rows(changed, plain.withColumn(YIELD, plain[YIELD] * 2))
 
 
@@ -250,6 +306,41 @@ def test_every_forest_candidate_beats_the_mean_on_every_fold(run, sets):
     assert found.index[found.is_best].tolist() == [found.mean_mae.idxmin()]
 
 
+@pytest.mark.parametrize(
+    ("job", "task", "metric", "floors", "grid_sizes"),
+    [
+        (
+            training.train_yield_regressors,
+            REGRESSION,
+            "r2",
+            {"mlp": 0.6, "forest": 0.6, "boosted": 0.6},
+            [8, 12, 18],
+        ),
+        (
+            training.train_band_classifiers,
+            CLASSIFICATION,
+            "accuracy",
+            {"naive_bayes": 0.45, "knn": 0.55, "mlp": 0.55, "bagged_mlp": 0.55},
+            [4, 20, 12, 12],
+        ),
+    ],
+    ids=[REGRESSION, CLASSIFICATION],
+)
+def test_tuning_scores_every_candidate_and_keeps_the_best(
+    spark, run, sets, output_dir, job, task, metric, floors, grid_sizes
+):
+    found = run(job).set_index(["model", "variant"])
+    assert sorted(found.index) == sorted(product(floors, ["base", "tuned"]))
+    assert set(tuples(found, "n_train", "n_test")) == {tuple(sets[task].split.value_counts())}
+    for (model, floor), size in zip(floors.items(), grid_sizes):
+        assert found[metric][model].min() >= floor
+        tried = Outputs.at(spark, output_dir).read_report(f"{task}_search/{model}")["candidates"]
+        scores = [candidate.pop(training.DECIDING_SCORE[task]) for candidate in tried]
+        assert len(set(map(str, tried))) == size and np.isfinite(scores).all()
+        best = tried[np.argmin(scores) if task == REGRESSION else np.argmax(scores)]
+        assert found.params[model, "tuned"] == {n: training.spelled(v) for n, v in best.items()}
+
+
 @pytest.mark.parametrize(
     ("job", "least_accuracy"),
     [(grading.tree_grade_samples, 0.68), (grading.bagged_trees_grade_samples, 0.8)],
@@ -278,6 +369,7 @@ def test_scaling_matters_to_networks_but_not_to_trees(spark, medium_dir, tmp_pat
     ("job", "n_rows"),
     [
         (generalisation.score_new_season, 0),
+        (generalisation.classify_new_season, 0),
         (generalisation.boosting_error_curve, 101),
         (generalisation.spatial_cross_validation, 0),
         (yield_models.forest_yield_model, 0),

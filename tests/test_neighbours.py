@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from furrow.operators import neighbours
 from furrow.operators.frames import local_frame
 from furrow.operators.neighbours import NeighbourSearch, with_nearest_site
 from tests.support import assert_same_rows, rows_of
@@ -31,8 +32,11 @@ def awkward_vectors(rng, metric, count):
 
 
 @pytest.mark.parametrize("route", ROUTES)
-@pytest.mark.parametrize("metric", ["euclidean", "manhattan", "great_circle"])
-def test_join_equals_brute_force(spark, metric, route):
+@pytest.mark.parametrize(
+    ("metric", "elsewhere"),
+    [("euclidean", False), ("manhattan", False), ("great_circle", False), ("manhattan", True)],
+)
+def test_join_equals_brute_force(spark, metric, elsewhere, route):
     rng, k = np.random.default_rng(3), 5
     vectors, asked = awkward_vectors(rng, metric, 900), awkward_vectors(rng, metric, 200)
     ids, groups = rng.permutation(900) + 2**40, np.append([2, 2], rng.integers(0, 2, 898))
@@ -40,14 +44,14 @@ def test_join_equals_brute_force(spark, metric, route):
     rows = [(n, n % 4, vector) for n, vector in enumerate(asked.tolist())] + [(200, 0, None)]
     queries = local_frame(spark, rows, "n int, fold int, spot array<double>")
 
-    search = NeighbourSearch(k, metric, **ROUTES[route])
+    search = NeighbourSearch(k, metric, elsewhere=elsewhere, **ROUTES[route])
     found = search.join(queries, points, "spot", "fold").collect()
     assert sorted(row.n for row in found) == list(range(201))
     for row in found:
-        if row.fold == 3 or row.spot is None:
+        own = (groups == row.fold) != elsewhere
+        if not own.any() or row.spot is None:
             assert row.neighbours is None
             continue
-        own = groups == row.fold
         expected = sorted(zip(true_distances(metric, row.spot, vectors[own]), ids[own]))[:k]
         assert [near[1:] for near in row.neighbours] == [(i, i % 3) for _, i in expected]
         assert [near.distance for near in row.neighbours] == pytest.approx([d for d, _ in expected])
@@ -65,6 +69,22 @@ def test_slack_bounds_every_distance(spark, route):
         assert ([found.distance for found in near] <= 1.5 * best + 1e-12).all()
 
 
+def test_a_cell_that_was_outlined_too_large_is_parted(spark, monkeypatch):
+    cogroup, largest = neighbours.cogroup_in_lanes, []
+
+    def measured(probes, held, keys, *others, **settings):
+        largest.append(held.groupBy(*keys).count().groupBy().max("count").first()[0])
+        return cogroup(probes, held, keys, *others, **settings)
+
+    monkeypatch.setattr(neighbours, "cogroup_in_lanes", measured)
+    monkeypatch.setattr(neighbours, "MAX_OUTLINE_ROWS", 1)
+    vectors = np.random.default_rng(5).normal(size=(1000, 3)).tolist()
+    points = local_frame(spark, [(0, n, 0, vector) for n, vector in enumerate(vectors)], POINTS)
+    found = [NeighbourSearch(3, **route).join(points, points, "vector") for route in ROUTES.values()]
+    assert_same_rows(*(df.selectExpr("id", "neighbours.id AS near") for df in found))
+    assert max(largest) < 3 * 64
+
+
 def nearest(spark, places, sites):
     spots = "latitude double, longitude double"
     found = with_nearest_site(
