@@ -14,8 +14,10 @@ from furrow.plans import (
     grading,
     grading_trials,
     harvests,
+    history,
     holdouts,
     revisions,
+    spatial,
     training,
     votes,
     workflow,
@@ -26,15 +28,18 @@ from furrow.streaming import monitoring, scoring, vegetation, weather
 _ALL = (
     workflow.run_all_stages,
     features.build_feature_table,
+    history.point_in_time_features,
     exploration.regional_yield_rainfall,
     exploration.describe_weather,
     exploration.approx_weather_quartiles,
     exploration.yield_histogram,
     exploration.yield_density,
+    exploration.stacked_yield_curves,
     exploration.yield_box_stats,
     exploration.yield_outliers,
     exploration.feature_correlations,
     exploration.temperature_yield_grid,
+    spatial.yield_spatial_autocorrelation,
     exploration.profile_feature_table,
     datasets.prepare_datasets,
     training.train_yield_regressors,
@@ -78,6 +83,7 @@ _ALL = (
     yield_models.actual_vs_predicted_grid,
     yield_models.forest_grid_search,
     generalisation.score_new_season,
+    generalisation.classify_new_season,
     generalisation.boosting_error_curve,
     generalisation.spatial_cross_validation,
     generalisation.split_leakage_effect,

@@ -54,8 +54,8 @@ bars AS (
 SELECT *, (sum(n) OVER (PARTITION BY bin ORDER BY id_cultura))::BIGINT AS n_stacked FROM bars
 """
 
-YIELD_DENSITY = f"""
-WITH yields AS (SELECT id_cultura, produtividade_kg_ha AS y FROM {YIELDS}),
+_DENSITY = """
+WITH yields AS (SELECT id_cultura, produtividade_kg_ha AS y FROM {rows}),
 span AS (SELECT min(y) AS lo, max(y) AS hi FROM yields),
 crops AS (
     SELECT id_cultura, count(*) AS n, stddev_samp(y) * pow(count(*), -0.2) AS bandwidth
@@ -75,6 +75,14 @@ SELECT id_cultura, point, x, bandwidth, if(height < 1e-30, 0, height) AS density
 FROM curves
 """
 
+YIELD_DENSITY = _DENSITY.format(rows=YIELDS)
+
+STACKED_CURVES = f"""
+SELECT id_cultura, point, x, scaled_count,
+    sum(scaled_count) OVER (PARTITION BY point ORDER BY id_cultura) AS stacked_count
+FROM ({_DENSITY.format(rows=f"({FEATURES})")})
+"""
+
 _FENCED_YIELDS = f"""(
     WITH yields AS (
         SELECT id_municipio, id_cultura, ano, produtividade_kg_ha AS y, regiao

@@ -27,18 +27,18 @@ SELECT id_municipio, count(*) AS n_readings,
 FROM {WEATHER} GROUP BY id_municipio
 """
 
+HERE_TO_THERE_KM = """2 * 6371.0 * asin(sqrt(least(1,
+    sin(radians(there.latitude - here.latitude) / 2) ** 2
+    + cos(radians(here.latitude)) * cos(radians(there.latitude))
+        * sin(radians((there.longitude - here.longitude) % 360) / 2) ** 2
+)))"""
+
 NEAREST_STATIONS = f"""
 WITH placed AS (SELECT * FROM ({LOCATIONS}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 stations AS (SELECT * FROM placed SEMI JOIN fato_meteorologia USING (id_municipio)),
 nearest AS (
-    SELECT here.id_municipio, min({{
-        'km': 2 * 6371.0 * asin(sqrt(least(1,
-            sin(radians(there.latitude - here.latitude) / 2) ** 2
-            + cos(radians(here.latitude)) * cos(radians(there.latitude))
-                * sin(radians((there.longitude - here.longitude) % 360) / 2) ** 2
-        ))),
-        'station': there.id_municipio
-    }}) AS best
+    SELECT here.id_municipio,
+        min({{'km': {HERE_TO_THERE_KM}, 'station': there.id_municipio}}) AS best
     FROM placed here, stations there GROUP BY here.id_municipio
 )
 SELECT id_municipio, best.station AS id_estacao_proxima, best.km AS distancia_estacao_km
