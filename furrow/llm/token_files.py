@@ -29,7 +29,7 @@ from furrow.sources.scratch import PACKED_ROW_OPTIONS
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 4096
 SEGMENT_BLOCKS = 2048
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 24 << 20
 
 
 def write_token_files(

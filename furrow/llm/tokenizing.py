@@ -2,21 +2,26 @@
 
 import json
 import re
-from array import array
 from codecs import charmap_decode
+from collections.abc import Iterable
+from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from furrow.llm.words import concatenated, pieces_of
+from furrow.llm.arrays import bounds_of
+from furrow.llm.words import chunks, concatenated, pieces_of
 
-# Frequent pieces come early, so the memory keeps the first that it meets. It starts afresh after
-# missing ten times as many, in case the texts have changed.
-MAX_REMEMBERED, MAX_REMEMBERED_BYTES = 650_000, 40
+# Frequent pieces come early, so a full memory keeps its older half.
+MAX_REMEMBERED_BYTES = 24 << 20
+CHUNK_BYTES = 2 << 20
+PIECES_AT_ONCE = 1024
 
-# Latin or Cyrillic letters after at most one space, which the pre-tokenizer would leave in one piece.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# Latin or Cyrillic letters after at most one space, which the pre-tokenizer leaves in one piece.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+\z"
 
 # Every white-space character beyond ASCII has one of these as its last byte but one in UTF-8.
 WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
@@ -35,37 +40,67 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _is_plain_byte_level(json.loads(definition))
-        self._id_type = "H" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
-        self._merge, self._spelling = self._tokenizer.model.tokenize, _byte_spelling()
-        self._known: dict[bytes, bytes] = {}
-        self._misses = 0
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._spelling = _byte_spelling()
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after the other, and the bounds of each text's. Null is empty."""
-        data, origins = concatenated(texts)
-        cuts = _word_ends(np.frombuffer(data, np.uint8), origins) if self._by_pieces else origins
-        pieces = pieces_of(data, cuts).dictionary_encode()
-        if self._misses > 10 * MAX_REMEMBERED:
-            self._known, self._misses = {}, 0
-        distinct, recall = pieces.dictionary.to_numpy(zero_copy_only=False), self._known.get
-        encoded = pa.array([recall(piece) or self._learn(piece) for piece in distinct], pa.binary())
-        _, offsets, packed = encoded.cast(pa.large_binary()).take(pieces.indices).buffers()
-        ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, origins)]
-        bounds = ends // np.dtype(self._id_type).itemsize
-        return np.frombuffer(packed, self._id_type, bounds[-1]), bounds
-
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._by_pieces and PLAIN_WORD.fullmatch(text):
-            tokens = self._merge(charmap_decode(piece, "strict", self._spelling)[0])
-            ids = [token.id for token in tokens]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array(self._id_type, ids).tobytes()
-        self._misses += 1
-        if self._misses <= MAX_REMEMBERED and len(piece) <= MAX_REMEMBERED_BYTES:
-            self._known[piece] = packed
-        return packed
+        """The ids of some texts, one after the other, and the bounds of each text's. Null is empty."""
+        if not self._by_pieces:
+            return self._unpacked(self._encoded(texts.fill_null("")))
+        parts, text_bounds = zip(*(_pieces(texts[rows]) for rows in chunks(texts, CHUNK_BYTES)))
+        found = self._recall(pa.concat_arrays([part.dictionary for part in parts]))
+        ids, lengths = [], []
+        for part, bounds in zip(parts, text_bounds):
+            own, ends = self._unpacked(found.take(part.indices))
+            found = found[len(part.dictionary) :]
+            ids.append(own)
+            lengths.append(np.diff(ends[bounds]))
+        return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece. Those that are new get encoded and remembered."""
+        while self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        held, merged = len(self._known), pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        fresh = merged.dictionary[held:].cast(pa.large_string())
+        plain = pc.match_substring_regex(fresh, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = fresh.filter(plain), self._encoded(fresh.filter(~plain))
+        runs = (words.slice(at, PIECES_AT_ONCE) for at in range(0, len(words), PIECES_AT_ONCE))
+        places = np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1
+        learned = pa.concat_arrays([others, *map(self._merged, runs)]).take(places)
+        self._known = merged.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids[:held], learned])
+        return self._known_ids.take(merged.indices[held:])
+
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of any texts, by the whole tokenizer."""
+        ids = [self._tokenizer.encode(own, add_special_tokens=False).ids for own in texts.to_pylist()]
+        return self._packed(chain.from_iterable(ids), ids)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The packed ids of plain words, which need only the tokenizer's model."""
+        data, bounds = concatenated(words)
+        spelled, _ = charmap_decode(data, "strict", self._spelling)
+        merge = self._tokenizer.model.tokenize
+        tokens = [merge(spelled[start:end]) for start, end in pairwise(bounds.tolist())]
+        return self._packed(map(attrgetter("id"), chain.from_iterable(tokens)), tokens)
+
+    def _packed(self, ids: Iterable[int], lists: list[list]) -> pa.Array:
+        bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return pieces_of(np.fromiter(ids, self._id_type, bounds[-1]), bounds * self._id_type.itemsize)
+
+    def _unpacked(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        _, offsets, data = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(packed) + 1) // self._id_type.itemsize
+        return np.frombuffer(data, self._id_type, bounds[-1]), bounds
+
+
+def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at word ends, and the bounds of each text's pieces."""
+    data, origins = concatenated(texts)
+    cuts = _word_ends(np.frombuffer(data, np.uint8), origins)
+    return pieces_of(data, cuts).dictionary_encode(), np.searchsorted(cuts, origins)
 
 
 def _byte_spelling() -> str:
