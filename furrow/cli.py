@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,15 @@ from furrow.session import build_session
 from furrow.sources.outputs import Outputs, StaleOutput, write_table
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in JOBS.items()]
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs.items()]
     parser = argparse.ArgumentParser(
         prog="furrow",
         description="Run a job and show the start of its result.",
         epilog="jobs:\n" + "\n".join(listing).replace("%", "%%"),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("--data", help="the source tables; a later stage needs only --output")
     parser.add_argument("--output", help="where to keep the whole result and all the job stores")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -28,17 +28,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, job: Callable, options: argparse.Namespace) -> DataFrame:
     if options.data is None:
         return STORED_INPUT_STAGES[options.job](Outputs.at(spark, options.output))
-    job = JOBS[options.job]
     stores = "output_dir" in inspect.signature(job).parameters
     return job(spark, options.data, **({"output_dir": options.output} if stores else {}))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
     if options.data is None and not (options.output and options.job in STORED_INPUT_STAGES):
         parser.error(f"{options.job} needs --data")
@@ -46,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("furrow").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
-        result = _run(spark, options)
+        result = _run(spark, jobs[options.job], options)
     except (FileNotFoundError, StaleOutput) as unusable:
         raise SystemExit(str(unusable)) from unusable
     if options.output:

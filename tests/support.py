@@ -57,11 +57,9 @@ def outputs_of(model: Transformer, frame: DataFrame, column: str = "prediction")
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over whichever source tables the folder has."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{pattern}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return connection.sql(sql).to_arrow_table()
 
 
