@@ -79,12 +79,14 @@ class LanguageIdentifier:
         and scored 0, and so is every text if no language was learned. Rows are judged each on their
         own, repeats included. An empty table gives no rows.
         """
+        weights = self.weights.astype(np.float64)
 
         def guess(texts: pa.Array) -> list[np.ndarray]:
             counts = _ngram_counts(texts)
             shares = np.zeros((len(texts), len(self.languages) + 2))
             known = counts.any(axis=1) & bool(self.languages)
-            shares[known, 2:] = self.decode(_features(counts[known]) @ self.weights)
+            # Rounding hides the last bits, which depend on a row's place in a matrix product.
+            shares[known, 2:] = self.decode(_features(counts[known]) @ weights).round(9)
             second, best = np.sort(shares, axis=1)[:, -2:].T
             names = np.array([UNDETERMINED, UNDETERMINED, *self.languages], object)
             return [names[shares.argmax(axis=1)], best, ~known | (best - second < min_lead)]
@@ -116,7 +118,9 @@ def error_correcting_code(classes: int, random: np.random.Generator) -> np.ndarr
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(classes, 1)].max())
 
 
-def _logistic_weights(counts: TermCounts, bits: np.ndarray, random: np.random.Generator):
+def _logistic_weights(
+    counts: TermCounts, bits: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """One column of weights per bit, by stochastic gradient descent with momentum."""
     weights, velocity = np.zeros((2, 1 << TERM_BITS, bits.shape[1]), np.float32)
     if bits.size:
@@ -130,7 +134,7 @@ def _logistic_weights(counts: TermCounts, bits: np.ndarray, random: np.random.Ge
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    return unit_rows(np.sqrt(counts, dtype=np.float32))
+    return unit_rows(np.sqrt(counts))
 
 
 def _ngram_counts(texts: pa.Array) -> np.ndarray:

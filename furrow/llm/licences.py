@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import join_salted, row_key, spread_texts
+from furrow.llm.frames import row_key, spread_texts
 from furrow.llm.licence_templates import RIGHTS_RESERVED, common_templates
 from furrow.operators.frames import settled
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_salted, join_summary
 from furrow.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"

@@ -113,3 +113,17 @@ def stored_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
 def token_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as range-coded token ids, and list what the files hold."""
     return stored_tokens(DOCUMENTS.read(spark, data_dir), output_dir)
+
+
+_ALL = (
+    document_quality,
+    document_languages,
+    language_model_scores,
+    simhash_duplicates,
+    embedding_duplicates,
+    benchmark_leaks,
+    source_mix,
+    shuffled_shards,
+    token_stream,
+)
+JOBS = {job.__name__: job for job in _ALL}

@@ -80,7 +80,8 @@ def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 42) -> D
     """Write the rows of ``assign_shards`` to a new folder, and return them as stored.
 
     ``shard=S/part=P`` holds one Parquet file with a run of consecutive slots in order, so reading
-    a shard's parts by number gives its shuffled rows. Many tasks write each large shard.
+    a shard's parts by number gives its shuffled rows. Many tasks write each large shard. Like
+    ``shard`` and ``slot``, ``part`` replaces a column of that name.
     """
     spark = docs.sparkSession
     with short_lived_shuffles(spark):

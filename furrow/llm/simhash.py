@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from furrow.functions.sql_text import constant
 from furrow.llm.arrays import bounds_of, owners_of, ranges, run_heads
 from furrow.llm.components import local_roots, with_component_minimum
-from furrow.llm.frames import join_salted, row_key, with_text_results
+from furrow.llm.frames import row_key, with_text_results
 from furrow.llm.words import SPACED_WORDS, Words
 from furrow.operators.frames import settled, union_all
-from furrow.operators.joins import join_summary
+from furrow.operators.joins import join_salted, join_summary
 from furrow.session import task_slots
 from furrow.sources.scratch import materialize
 

@@ -4,13 +4,14 @@ import hashlib
 import re
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furrow.llm import queries
+from furrow.llm import queries, queries_sql
 from furrow.llm.decontamination import cut_leaks, drop_leaks, find_leaks
 from furrow.llm.fm_index import FMIndex, suffix_array
 from furrow.operators.frames import local_frame
@@ -83,3 +84,13 @@ def test_the_job_equals_a_plain_scan(spark, medium_dir):
     ]
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_leaks(spark, medium_dir).drop("n_spans"), expected)
+
+
+def test_the_job_matches_its_sql(spark, medium_dir):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
+        expected = connection.sql(queries_sql.BENCHMARK_LEAKS).to_arrow_table()
+    found = queries.benchmark_leaks(spark, medium_dir).toArrow()
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(found, expected)

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from furrow import cli
+from furrow.llm.queries import JOBS
 from furrow.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
@@ -65,3 +67,8 @@ def test_odd_rows_pass_unchanged_or_go(spark, small_dir, odd_docs, stage):
 @each_stage
 def test_no_rows(spark, small_dir, no_docs, stage):
     assert materialize(stage(spark, materialize(no_docs), small_dir)).isEmpty()
+
+
+def test_the_command_line_runs_a_corpus_job(spark, small_dir, tmp_path):
+    cli.main(["shuffled_shards", "--data", small_dir, "--output", str(tmp_path)], JOBS)
+    assert spark.read.parquet(f"{tmp_path}/data/shards").count() == 200
