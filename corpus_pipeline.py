@@ -13,16 +13,19 @@ from furrow.llm.mixing import apply_mix
 from furrow.llm.quality import QualityClassifier
 from furrow.llm.simhash import drop_near_copies
 from furrow.llm.tables import BENCHMARK, DOCUMENTS, LABELS
-from furrow.sources.scratch import ScratchTable
+from furrow.sources.outputs import Outputs, write_table
+from furrow.sources.scratch import scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled neighbours vote against.
 
-    A null or empty text follows the majority of the labels, and repeated rows share their fate. A
-    tied vote keeps the document, as does having no labels at all.
+    The voters are the texts that the folder's labels were given to. A null or empty text follows
+    their majority, and repeated rows share their fate. A tied vote keeps the document, as does
+    having no labels at all.
     """
-    return QualityClassifier.fit(docs, LABELS.read(spark, sf_dir)).accepted(docs)
+    labelled, labels = DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir)
+    return QualityClassifier.fit(labelled, labels).accepted(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs, stored = DOCUMENTS.read_stored(spark, sf_dir), None
-    for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        stored = stored.replaced_by(result) if stored else ScratchTable(result)
-        docs = stored.rows
+    """Apply all stages to ``documents``, and return what the token files hold.
+
+    Each result is written as Parquet, under the stage's name in a new, logged folder, and read from
+    there by the next stage.
+    """
+    docs, outputs = DOCUMENTS.read_stored(spark, sf_dir), Outputs.at(spark, None)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), outputs.data(name))
     return docs
