@@ -50,10 +50,12 @@ def _roots(links: DataFrame, block_links: int, level: int = 0) -> DataFrame:
     """For each linked ``node``, a ``root`` that it shares with exactly its component."""
     contract = partial(_contract, block_links=block_links, seed=level)
     merged = materialize(links.select("a", "b").mapInArrow(contract, "node bigint, local bigint"))
-    chosen = F.min_by("local", F.xxhash64(F.lit(level), "local"))
-    parents = merged.groupBy("node").agg(chosen.alias("root"))
-    bridges = merged.join(parents, "node").where("local != root")
-    bridges = materialize(bridges.selectExpr("root AS a", "local AS b").distinct().sort("a", "b"))
+    # A node has at most one local root per block, and blocks that share many nodes mostly agree.
+    drawn = F.collect_set(F.struct(F.xxhash64(F.lit(level), "local"), "local"))
+    met = merged.groupBy("node").agg(F.sort_array(drawn)["local"].alias("locals"))
+    parents = met.selectExpr("node", "locals[0] AS root")
+    bridges = met.selectExpr("locals[0] AS a", "explode(locals) AS b").where("a != b")
+    bridges = materialize(bridges.distinct().sort("a", "b"))
     remaining = bridges.count()
     if not remaining:
         return parents
