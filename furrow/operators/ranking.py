@@ -1,4 +1,4 @@
-"""Row numbers within groups of any size.
+"""Row numbers and prefix sums within groups of any size.
 
 A window over a group puts the whole group in one task. Here the sort order is cut into buckets;
 the rows of each bucket are numbered separately, and the sizes of the buckets before it are added.
@@ -16,6 +16,7 @@ from furrow.functions.sql_text import constant, quoted
 from furrow.operators.frames import content_hash, settled
 from furrow.operators.joins import join_summary
 from furrow.session import task_slots
+from furrow.sources.scratch import with_stable_ids
 
 BUCKETS_PER_SLOT = 8
 SPARE_RANGE_BUCKETS = 4096
@@ -78,12 +79,14 @@ class Ordering:
         """The rows with their ``_position`` from 0, and their group's ``_size``."""
         return self._numbered(self._buckets)
 
-    def flag_first(self, quota: Column, output: str) -> DataFrame:
+    def flag_first(self, quota: Column, output: str, figures: DataFrame | None = None) -> DataFrame:
         """The rows, with whether each is among the first ``quota`` of its group.
 
-        Only the bucket in which a quota ends is sorted. All other rows stay where they are.
+        The quota may use a table of ``figures`` per group. Only the bucket in which it ends is
+        sorted. All other rows stay where they are.
         """
-        buckets = self._buckets.withColumn("_quota", quota)
+        buckets = join_summary(self._buckets, figures, self.by) if figures else self._buckets
+        buckets = buckets.withColumn("_quota", quota)
         straddling = buckets.where("_quota > _offset AND _quota <= _offset + _rows")
         last = self._numbered(straddling).where("_position = _quota - 1")
         limits = last.select(*self.by, F.struct(*self.order).alias("_last"))
@@ -104,6 +107,36 @@ class Ordering:
         return joined.withColumn("_position", F.col("_offset") + within - 1)
 
 
+def with_sum_before(
+    df: DataFrame, value: str, output: str, order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each group, in an order led by a number.
+
+    The order is cut into ranges of about equal size. Each range is summed on its own and starts
+    from the total of those before it, so a group of any size is shared by many tasks.
+    """
+
+    def earlier(column: str, keys: Sequence[str], along: Sequence[str]) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(*along).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(column).over(frame) - F.col(column)
+
+    rows, keys = Ordering.sorted(df, by, order[0]).rows, [*by, "_bucket"]
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_total"))
+    offsets = totals.select(*keys, earlier("_total", by, ["_bucket"]).alias("_offset"))
+    total = F.col("_offset") + earlier(value, keys, order)
+    return join_summary(rows, offsets, keys).select(*df.columns, total.alias(output))
+
+
+def accumulated(summary: DataFrame, value: str, output: str, *order: Column | str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of a summary, in any unique order."""
+    known = settled(summary)
+    if known.isLocal():
+        running = F.sum(value).over(Window.partitionBy(F.isnull(value)).orderBy(*order))
+        return known.coalesce(1).withColumn(output, running - F.col(value))
+    placed = with_stable_ids(known.sort(*order), "_place")
+    return with_sum_before(placed, value, output, ["_place"]).drop("_place")
+
+
 def _count_below(bounds: Sequence[float], value: str) -> Column:
     """How many of the sorted ``bounds`` lie below a column's value, by binary search."""
     steps = ", ".join(str(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1))

@@ -1,17 +1,15 @@
 """Train/test splits and folds of exact sizes that depend only on the rows and a seed."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.scalars import entry_at, position_in
-from furrow.operators.frames import collect_bounded
-from furrow.operators.joins import join_salted
-from furrow.operators.ranking import Ordering, with_content_ids
+from furrow.operators.frames import local_frame, settled
+from furrow.operators.joins import join_salted, join_summary
+from furrow.operators.ranking import Ordering, accumulated, with_content_ids
 from furrow.sources.scratch import materialize
 
 SEED = 42
@@ -25,10 +23,8 @@ def held_out_quotas(sizes: Sequence[int], test_share: float) -> list[int]:
 
     Equal remainders favour the earlier stratum.
     """
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
     total = sum(sizes)
-    places = math.ceil(Fraction(str(test_share)) * total)
+    places = _places(total, test_share)
     quotas = [places * size // total for size in sizes]
     by_remainder = sorted(range(len(sizes)), key=lambda index: -(places * sizes[index] % total))
     for index in by_remainder[: places - sum(quotas)]:
@@ -58,8 +54,8 @@ def stratified_split(
     error.
     """
     ordering = Ordering.shuffled(with_row_ids(df), [stratum], ROW_KEY, seed)
-    sizes = _stratum_sizes(ordering)
-    if too_small := [name for name, size in sizes.items() if size < min_stratum_rows]:
+    sizes = settled(ordering.sizes())
+    if too_small := [row[0] for row in sizes.where(f"_size < {min_stratum_rows}").take(10)]:
         raise ValueError(f"Strata with fewer than {min_stratum_rows} rows: {too_small}.")
     given = (name for name in df.columns if name not in ROW_KEY)
     return _with_split(ordering, sizes, test_share).select(*given, "split", "row_id")
@@ -71,7 +67,7 @@ def grouped_split(
     """Add ``split`` such that all rows of a group fall on one side; the share is of the groups."""
     groups = materialize(df.select(group, F.lit(0).alias("_stratum")).distinct())
     ordering = Ordering.shuffled(groups, ["_stratum"], [group], seed)
-    sides = _with_split(ordering, _stratum_sizes(ordering), test_share)
+    sides = _with_split(ordering, settled(ordering.sizes()), test_share)
     return join_salted(df, sides.select(group, "split"), group, null_safe=True)
 
 
@@ -81,11 +77,10 @@ def shuffled_folds(
     """Add a pseudo-random ``fold``. Sizes differ by at most one, overall and in each stratum."""
     layered = df.withColumn("_stratum", F.col(stratum) if stratum else F.isnull(key))
     ordering = Ordering.shuffled(layered, ["_stratum"], [key], seed)
-    sizes = _stratum_sizes(ordering)
     # Each stratum carries on dealing where the one before it stopped.
-    start = _per_stratum("_stratum", sizes, accumulate(sizes.values(), initial=0))
-    fold = ((start + F.col("_position")) % folds).cast("int")
-    return ordering.numbered().select(*df.columns, fold.alias("fold"))
+    starts = accumulated(ordering.sizes(), "_size", "_start", "_stratum").drop("_size")
+    placed = join_summary(ordering.numbered(), starts, ["_stratum"])
+    return placed.select(*df.columns, F.expr(f"int((_start + _position) % {folds}) AS fold"))
 
 
 def interleaved_folds(df: DataFrame, key: str, folds: int, stratum: str) -> DataFrame:
@@ -100,21 +95,28 @@ def consecutive_folds(df: DataFrame, key: str, folds: int, stratum: str) -> Data
     return placed.select(*df.columns, F.expr(f"int(_position * {folds} DIV _size) AS fold"))
 
 
-def _with_split(ordering: Ordering, sizes: dict, test_share: float) -> DataFrame:
-    quota = _per_stratum(*ordering.by, sizes, held_out_quotas(list(sizes.values()), test_share))
-    flagged = ordering.flag_first(quota, "split")
-    return flagged.withColumn("split", F.when(F.col("split"), TEST).otherwise(TRAIN))
+def _places(total: int, test_share: float) -> int:
+    if not 0 <= test_share <= 1:
+        raise ValueError(f"The test share must lie between 0 and 1, not {test_share}.")
+    return math.ceil(Fraction(str(test_share)) * total)
 
 
-def _stratum_sizes(ordering: Ordering) -> dict:
-    """Rows per stratum, in the strata's sort order with null first."""
-    counts = collect_bounded(ordering.sizes(), "strata")
-    return dict(sorted(counts, key=lambda row: (row[0] is not None, row[0])))
+def _with_split(ordering: Ordering, sizes: DataFrame, test_share: float) -> DataFrame:
+    flagged = ordering.flag_first(F.col("_held_out"), "split", _quotas(sizes, test_share))
+    return flagged.withColumn("split", F.when(F.col("split"), TEST).otherwise(TRAIN))
 
 
-def _per_stratum(stratum: str, names: Iterable, figures: Iterable[int]) -> Column:
-    """The figure that is listed for the row's stratum."""
-    listed = dict(zip(names, figures))
-    of_null = listed.pop(None, 0)
-    named = entry_at(list(listed.values()), position_in(list(listed), F.col(stratum)))
-    return F.coalesce(named, F.lit(of_null))
+def _quotas(sizes: DataFrame, test_share: float) -> DataFrame:
+    """The ``held_out_quotas`` of the strata in sort order, even if they are too many to collect."""
+    stratum, _ = sizes.columns
+    if sizes.isLocal():
+        listed = dict(sorted(sizes.collect(), key=lambda row: (row[0] is not None, row[0])))
+        rows = zip(listed, held_out_quotas(list(listed.values()), test_share))
+        return local_frame(sizes.sparkSession, rows, sizes.schema).toDF(stratum, "_held_out")
+    total = sizes.agg(F.sum("_size")).first()[0]
+    places = _places(total, test_share)
+    shares = sizes.selectExpr("*", f"{places}BD * _size div {total} AS _whole", "1 AS _one")
+    spare = places - shares.agg(F.sum("_whole")).first()[0]
+    remainder = F.expr(f"{places}BD * _size % {total}")
+    ranked = accumulated(shares, "_one", "_rank", remainder.desc(), stratum)
+    return ranked.select(stratum, F.expr(f"_whole + int(_rank < {spare}) AS _held_out"))

@@ -1,6 +1,7 @@
 """Splits and folds: exact in size, complete, and independent of how the rows are stored."""
 
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -57,6 +58,23 @@ def test_split_is_exact_complete_and_repeatable(rows):
     assert Counter(row[1] for row in other if row[2] == "test") == tested
 
 
+def test_more_strata_than_can_be_listed(spark):
+    rows = spark.range(50_000).selectExpr("id", "int(pow(id, 0.87)) AS stratum")
+    split = splits.stratified_split(rows, "stratum").groupBy("stratum")
+    _, sizes, tested = zip(*rows_of(split.agg(F.count("*"), F.expr("count_if(split = 'test')"))))
+    assert len(sizes) > 12_000 and list(tested) == splits.held_out_quotas(sizes, 0.2)
+    dealt = rows_of(splits.shuffled_folds(rows, "id", 7, "stratum").drop("id"))
+    assert len(set(dealt)) == 50_000 and spread_of([fold for _, fold in dealt], 7) == 1
+
+
+def test_prefix_sums_restart_in_each_group_and_share_out_a_hot_one(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS g", "id % 7 AS x")
+    summed = ranking.with_sum_before(rows, "x", "before", ["id"], ["g"])
+    found = dict(summed.select("id", "before").collect())
+    for group in (range(0, 3000, 10), [n for n in range(3000) if n % 10]):
+        assert [found[n] for n in group] == list(accumulate((n % 7 for n in group), initial=0))[:-1]
+
+
 def test_a_one_row_stratum_can_be_refused(rows):
     with pytest.raises(ValueError, match="fewer than 2 rows"):
         splits.stratified_split(rows.where("value < 2"), "stratum", min_stratum_rows=2)
