@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from furrow.llm.arrays import bounds_of, lists_of, owners_of, ranges
 from furrow.llm.fm_index import FMIndex
-from furrow.llm.frames import with_sum_before, with_text_results
+from furrow.llm.frames import with_text_results
 from furrow.llm.words import ALPHANUMERIC_WORDS, Words
+from furrow.operators.ranking import with_sum_before
 from furrow.sources.scratch import materialize, with_stable_ids
 
 SHARD_BYTES = 2 << 20
 PART_BYTES = 8 << 20
 
-# Symbol 0 ends the index and symbol 1 ends each text, so that no phrase runs from one into the next.
+# Symbol 0 ends the index and symbol 1 ends each text, so no phrase runs from one into the next.
 TEXT_END, FIRST_WORD = 1, 2
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")

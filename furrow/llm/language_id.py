@@ -35,7 +35,7 @@ _GUESSES = "lang_pred string, score double, ambiguous boolean"
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The codewords of the learned ``languages``, and a linear classifier for each of their bits."""
+    """The codewords of the learned ``languages``, and a linear classifier for each bit."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -72,7 +72,7 @@ class LanguageIdentifier:
         return cls(languages.tolist(), codewords, weights, right / right.sum(axis=1, keepdims=True))
 
     def transform(self, docs: DataFrame, min_lead: float = 0.5) -> DataFrame:
-        """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, from the whole text alone.
+        """Add ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``, by the whole text alone.
 
         A guess is ambiguous if it leads the second best by less than ``min_lead``. A tie goes to
         the language that sorts first. A text that is null or has no letter is ``und``, ambiguous

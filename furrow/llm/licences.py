@@ -44,11 +44,11 @@ def scan_licences(
     licence beats a bare reservation of rights, and then the match with more evidence wins. Ties go
     to the licence that sorts first.
 
-    Returns per input row: ``doc_id``, ``path``, ``licence``, its ``similarity``, ``origin`` (``own``,
-    ``inherited`` or ``none``) and the ``directory`` it was inherited from. A licence file that
-    matches nothing passes on ``NOASSERTION`` rather than let a licence from above through. A null
-    or empty text states nothing but inherits, and a null path inherits nothing. Repeated rows and
-    null ids each get their row. Other columns are ignored, and an empty table gives no rows.
+    Returns per input row: ``doc_id``, ``path``, ``licence``, its ``similarity``, ``origin``
+    (``own``, ``inherited`` or ``none``) and the ``directory`` it was inherited from. A licence file
+    that matches nothing passes on ``NOASSERTION`` rather than let a licence from above through. A
+    null or empty text states nothing but inherits, and a null path inherits nothing. Repeated rows
+    and null ids each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
     scanned = materialize(_with_passages(spread_texts(files.select("doc_id", "path", "text"))))
@@ -155,7 +155,7 @@ def _match(licence: Column, similarity: Column, evidence: Column) -> Column:
 
 
 def _inheritance(rows: DataFrame) -> DataFrame:
-    """For each ``folder`` at or below a licence file, the nearest such file's match, as ``above``."""
+    """For each ``folder`` at or below a licence file, the nearest one's match, as ``above``."""
     unknown = _match(F.lit(UNRECOGNISED), F.lit(0.0), F.lit(0.0))
     governed = rows.where("governs").groupBy(F.col("folder").alias("directory"))
     governed = governed.agg(F.min(F.coalesce("own", unknown)).alias("match"))

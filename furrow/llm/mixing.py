@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import row_key, spread_texts, with_sum_before
+from furrow.llm.frames import row_key, spread_texts
 from furrow.operators.frames import settled
 from furrow.operators.joins import join_null_safe, join_summary
-from furrow.sources.scratch import materialize, with_stable_ids
+from furrow.operators.ranking import accumulated, with_sum_before
+from furrow.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,9 +24,8 @@ EXACT = "decimal(18, 12)"
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the pattern, repeated over them by code point with null last."""
-    sources = docs.select("source").distinct().sort(F.asc_nulls_last("source"))
-    listed = with_stable_ids(sources, "place").withColumn("one", F.lit(1))
-    ranked = with_sum_before(listed, "one", "rank", ["place"])
+    sources = docs.select("source", F.lit(1).alias("one")).distinct()
+    ranked = accumulated(sources, "one", "rank", F.asc_nulls_last("source"))
     weights, turn = F.lit([float(weight) for weight in pattern]), F.col("rank") % len(pattern)
     return ranked.select("source", F.get(weights, turn.cast("int")).alias("weight"))
 

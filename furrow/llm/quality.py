@@ -58,7 +58,8 @@ class QualityClassifier:
         known = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
         known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
         drawn = known.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id")).sort("turn")
-        sample = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
+        chosen = F.broadcast(drawn.limit(max_examples))
+        sample = docs.select("doc_id", "text").join(chosen, "doc_id")
         examples = sample_term_counts(sample, _term_counts, max_examples)
         counts = TermCounts(examples, TERMS)
         axes = _latent_axes(counts, idf, min(dimensions, len(counts)), seed)
@@ -174,7 +175,7 @@ def _term_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """2 for a word that equals the one before, 1 if it ends three words that the text had before."""
+    """2 for a word that equals the one before, 1 if it ends a repeat of three words, or else 0."""
     repeats = np.zeros(len(hashes), np.int64)
     ends = 2 + np.flatnonzero(owners[2:] == owners[:-2])
     triples = ((hashes[ends - 2] * 5 + hashes[ends - 1] * 3 + hashes[ends]) >> 32).view(np.int64)

@@ -193,7 +193,8 @@ def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
     if not 0 < length <= MAX_BLOCK_IDS:
         raise ValueError(length)
     alphabet = unpack_ascending(block[HEADER_BYTES:][:alphabet_bytes])
-    return length, expected, alphabet, np.frombuffer(block, "<u4", -1, HEADER_BYTES + alphabet_bytes)
+    words = np.frombuffer(block, "<u4", offset=HEADER_BYTES + alphabet_bytes)
+    return length, expected, alphabet, words
 
 
 def _encode(model: _Model, history: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
@@ -223,7 +224,8 @@ def _encode(model: _Model, history: np.ndarray, lengths: np.ndarray) -> Iterator
 def _decode(model: _Model, history: np.ndarray, words: Sequence[np.ndarray]) -> None:
     """Fill ``history`` with the symbols of each lane."""
     stream, cursors = np.concatenate(words), bounds_of([len(each) for each in words])[:-1]
-    spans, points = np.full(len(words), MIN_RANGE), stream.take(cursors, mode="clip").astype(np.int64)
+    spans = np.full(len(words), MIN_RANGE)
+    points = stream.take(cursors, mode="clip").astype(np.int64)
     for position in range(len(history)):
         units = spans // model.predict(position)
         history[position] = symbols = model.symbols_at((points // units).astype(np.int32))

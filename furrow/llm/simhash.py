@@ -105,7 +105,7 @@ def ball_links(
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's fingerprint; and per fingerprint, its ``first`` row and its group's ``leader``."""
+    """Each row's fingerprint; per fingerprint, its ``first`` row and its group's ``leader``."""
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     prints = materialize(prints.select("doc_id", row_key("text").alias("key"), "fingerprint"))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import bounds_of
-from furrow.llm.frames import with_sum_before
 from furrow.llm.range_coder import checksum, decode_blocks, encode_blocks
 from furrow.llm.tokenizing import TextEncoder
 from furrow.llm.words import chunks
 from furrow.operators.joins import join_summary
+from furrow.operators.ranking import with_sum_before
 from furrow.session import task_slots
 from furrow.sources.scratch import PACKED_ROW_OPTIONS
 

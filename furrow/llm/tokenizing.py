@@ -1,4 +1,4 @@
-"""Turning texts into token ids with the ``tokenizers`` library, encoding each distinct word once."""
+"""Turning texts into token ids with the ``tokenizers`` library, each distinct word only once."""
 
 import json
 import re
@@ -45,7 +45,7 @@ class TextEncoder:
         self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some texts, one after the other, and the bounds of each text's. Null is empty."""
+        """The ids of some texts, one after the other, and each text's bounds. Null is empty."""
         if not self._by_pieces:
             return self._unpacked(self._encoded(texts.fill_null("")))
         parts, text_bounds = zip(*(_pieces(texts[rows]) for rows in chunks(texts, CHUNK_BYTES)))
@@ -75,7 +75,8 @@ class TextEncoder:
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
         """The packed ids of any texts, by the whole tokenizer."""
-        ids = [self._tokenizer.encode(own, add_special_tokens=False).ids for own in texts.to_pylist()]
+        encode = self._tokenizer.encode
+        ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return self._packed(chain.from_iterable(ids), ids)
 
     def _merged(self, words: pa.Array) -> pa.Array:
@@ -88,7 +89,8 @@ class TextEncoder:
 
     def _packed(self, ids: Iterable[int], lists: list[list]) -> pa.Array:
         bounds = bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
-        return pieces_of(np.fromiter(ids, self._id_type, bounds[-1]), bounds * self._id_type.itemsize)
+        flat = np.fromiter(ids, self._id_type, bounds[-1])
+        return pieces_of(flat, bounds * flat.itemsize)
 
     def _unpacked(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, offsets, data = packed.buffers()

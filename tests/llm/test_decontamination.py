@@ -4,7 +4,6 @@ import hashlib
 import re
 from collections import defaultdict
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from furrow.llm.decontamination import cut_leaks, drop_leaks, find_leaks
 from furrow.llm.fm_index import FMIndex, suffix_array
 from furrow.operators.frames import local_frame
 from tests.llm.support import LOWER, ODD_ROWS, frame_of, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -41,10 +40,14 @@ def plain_leaks(rows, items, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 4), max_size=90), st.lists(st.integers(1, 9), min_size=1, max_size=3))
+@given(
+    text=st.lists(st.integers(1, 4), max_size=90),
+    phrase=st.lists(st.integers(1, 9), min_size=1, max_size=3),
+)
 def test_the_index_finds_every_occurrence(text, phrase):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    in_order = sorted(range(len(ended)), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
     index = FMIndex(np.array(text, np.int32))
     [first], [count] = index.search(np.array([[*phrase, -1]]))
     expected = [i for i in range(len(text)) if text[i : i + len(phrase)] == phrase]
@@ -55,7 +58,8 @@ def test_the_index_finds_every_occurrence(text, phrase):
 def test_odd_rows_and_odd_items(spark, limits):
     rows = [*ODD_ROWS, *((100 + n, prose(n, 40, 4)) for n in range(40)), (8, "x y"), (9, "z")]
     items = [(n, prose(500 + n, 2 + n, 4)) for n in range(8, 12)]
-    items += [(9, "ONE!"), (1, None), (2, "?"), (None, "日本語 🙂"), (3, "y z"), (4, "école"), (9, "one")]
+    items += [(9, "ONE!"), (9, "one"), (1, None), (2, "?"), (None, "日本語 🙂")]
+    items += [(3, "y z"), (4, "école")]
     found = find_leaks(frame_of(spark, rows), local_frame(spark, items, ITEMS), 5, **limits)
     shown = found.select("doc_id", "n_words", "n_hit", "item_ids")
     assert_same_rows(shown, plain_leaks(rows, items, 5))
@@ -67,7 +71,8 @@ def test_touching_occurrences_merge_and_are_cut_by_character(spark):
     [spans] = find_leaks(docs, benchmark, 2).where("doc_id = 1").select("spans").first()
     assert [tuple(span) for span in spans] == [(2, 8, 6, 19), (10, 12, 28, 31)]
     clean = [(2, None), (3, "a x b")]
-    assert_same_rows(cut_leaks(docs, benchmark, 2), frame_of(spark, [(1, "Ça 🙂: . Stay à !"), *clean]))
+    shortened = frame_of(spark, [(1, "Ça 🙂: . Stay à !"), *clean])
+    assert_same_rows(cut_leaks(docs, benchmark, 2), shortened)
     assert_same_rows(drop_leaks(docs, benchmark, 2), frame_of(spark, clean))
 
 
@@ -77,7 +82,8 @@ def test_no_rows_and_no_items(spark, no_docs, odd_docs):
 
 
 def test_the_job_equals_a_plain_scan(spark, medium_dir):
-    rows, items = (rows_of(pq.read_table(f"{medium_dir}/{n}.parquet")) for n in ("documents", "benchmark"))
+    rows = rows_of(pq.read_table(f"{medium_dir}/documents.parquet"))
+    items = rows_of(pq.read_table(f"{medium_dir}/benchmark.parquet"))
     expected = [
         (key, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for key, words, hit, ids in plain_leaks(rows, items, 10)
@@ -87,10 +93,5 @@ def test_the_job_equals_a_plain_scan(spark, medium_dir):
 
 
 def test_the_job_matches_its_sql(spark, medium_dir):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{medium_dir}/{name}.parquet'")
-        expected = connection.sql(queries_sql.BENCHMARK_LEAKS).to_arrow_table()
-    found = queries.benchmark_leaks(spark, medium_dir).toArrow()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_same_rows(found, expected)
+    found = queries.benchmark_leaks(spark, medium_dir)
+    assert_matches_sql(found, queries_sql.BENCHMARK_LEAKS, medium_dir)

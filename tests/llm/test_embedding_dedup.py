@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     lone = [None, [], [0.0] * 3, [1.0, None, 3.0], [1.0, nan, 3.0], [inf, 2.0, 3.0]] * 2
     rows = [(20 + n, vector, 0) for n, vector in enumerate([*lone, [*unit, 0.0]])]
     rows += [(40, unit, None), (41, unit, None), (42, unit, 1)]
-    alike = [(3, unit), (3, unit), (None, unit), (5, [1e300, 2e300, 3e300]), (9, [1e-300, 2e-300, 3e-300])]
+    alike = [(3, unit), (3, unit), (None, unit)]
+    alike += [(5, [1e300, 2e300, 3e300]), (9, [1e-300, 2e-300, 3e-300])]
     frame = local_frame(spark, rows + [(*row, 0) for row in alike], COLUMNS)
     frame = frame.withColumns({name: F.lit(1) for name in ("node", "vector", "digest", "kept")})
     expected = [(key, 0, key, True) for key, *_ in rows] + [(k, 4, 3, k == 3) for k, _ in alike]

@@ -12,8 +12,9 @@ from tests.support import assert_same_rows, rows_of
 
 def invented(language, seed, words=30):
     """Text in a made-up language, which has its own syllables over a shared alphabet."""
-    syllables = ["".join(s) for s in np.random.default_rng(language).choice([*"aeiouktsnréж"], (25, 2))]
-    return " ".join(map("".join, np.random.default_rng([language, seed]).choice(syllables, (words, 3))))
+    letters = np.random.default_rng(language).choice([*"aeiouktsnréж"], (25, 2))
+    drawn = np.random.default_rng([language, seed]).choice(list(map("".join, letters)), (words, 3))
+    return " ".join(map("".join, drawn))
 
 
 @pytest.mark.parametrize(("classes", "distance"), [(2, 1), (4, 4), (6, 16), (20, 14)])
@@ -27,7 +28,8 @@ def test_wrong_bits_are_corrected_up_to_half_the_distance(classes, distance):
 
 def test_an_unreliable_bit_counts_for_less():
     code, margins = np.array([[1, 1], [-1, -1]]), np.array([[2.0, -3.0]])
-    even, skewed = (LanguageIdentifier([], code, None, np.array([w, w])) for w in ([0.5, 0.5], [0.9, 0.1]))
+    even = LanguageIdentifier([], code, None, np.full((2, 2), 0.5))
+    skewed = LanguageIdentifier([], code, None, np.array([[0.9, 0.1]] * 2))
     assert (even.decode(margins).argmax(), skewed.decode(margins).argmax()) == (1, 0)
 
 
@@ -37,7 +39,8 @@ def test_many_unequal_languages_are_learned_and_a_blend_is_flagged(spark):
     identifier = LanguageIdentifier.fit(frame_of(spark, rows), max_examples=200)
     asked = [(k, invented(k, 999).upper()) for k in range(9)]
     blend = (9, " ".join(invented(k, 998) for k in (1, 2, 3)))
-    found = rows_of(identifier.transform(frame_of(spark, [*asked, blend])).select("doc_id", "lang_pred", "ambiguous"))
+    guessed = identifier.transform(frame_of(spark, [*asked, blend]))
+    found = rows_of(guessed.select("doc_id", "lang_pred", "ambiguous"))
     assert found[:9] == [(k, f"l{k}", False) for k in range(9)]
     assert found[9][2]
 
@@ -47,7 +50,8 @@ def test_odd_rows_are_judged_each_on_its_own(spark, odd_docs):
     identifier, shown = LanguageIdentifier.fit(docs), ["doc_id", "lang_pred", F.round("score", 4)]
     found = identifier.transform(docs.coalesce(1)).select(shown).collect()
     assert_same_rows(identifier.transform(docs.repartition(7)).select(shown), found)
-    assert {(row[0], row[2]) for row in found if row[1] == "und"} == {(k, 0) for k in (1, 2, 3, 8, None)}
+    undetermined = {(key, score) for key, language, score in found if language == "und"}
+    assert undetermined == {(key, 0) for key in (1, 2, 3, 8, None)}
     assert len(found) == docs.count() and all(0 <= row[2] <= 1 for row in found)
 
 

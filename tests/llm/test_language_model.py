@@ -32,7 +32,8 @@ def plain_unigrams(rows, trains):
 def events(text):
     """For each token, its context and itself at orders one to three."""
     tokens = [None, None, *spaced_words(text), END]
-    return [[(tuple(tokens[i - n : i]), tokens[i]) for n in range(3)] for i in range(2, len(tokens))]
+    positions = range(2, len(tokens))
+    return [[(tuple(tokens[at - n : at]), tokens[at]) for n in range(3)] for at in positions]
 
 
 def counted(texts):

@@ -40,7 +40,8 @@ def test_the_job_meets_every_target(spark, medium_dir):
 
 def test_odd_rows_are_planned_and_emitted_whole(odd_docs):
     plan = queries.standard_mix(odd_docs)
-    assert_same_rows(plan.select("doc_id", "size"), [(r[0], len(spaced_words(r[1]))) for r in ODD_ROWS])
+    sizes = [(key, len(spaced_words(text))) for key, text, *_ in ODD_ROWS]
+    assert_same_rows(plan.select("doc_id", "size"), sizes)
     assert_standard_mix(plan.collect())
     mixed = mixing.apply_mix(odd_docs, plan)
     assert mixed.columns == odd_docs.columns and set(rows_of(mixed)) <= set(rows_of(odd_docs))

@@ -22,7 +22,8 @@ JUNK, COPY, NEAR_COPY, LEAK = range(9000, 9004)
 def planted_dir(medium_dir, tmp_path_factory):
     """The documents, and four made up for the test from long, good ones."""
     folder = tmp_path_factory.mktemp("planted")
-    tables = {n: pq.read_table(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels", "benchmark")}
+    names = "documents", "labels", "benchmark"
+    tables = {name: pq.read_table(f"{medium_dir}/{name}.parquet") for name in names}
     good = tables["documents"].join(tables["labels"], "doc_id").to_pandas().query("quality == 1")
     long, item = good.nlargest(1, "n_chars").text.item(), tables["benchmark"]["text"][0].as_py()
     texts = ["spam " * 200, long, f"{long} The end.", f"{long[:1500]}\n{item}"]
@@ -42,7 +43,7 @@ def test_each_stage_takes_effect(spark, planted_dir):
         docs = materialize(stage(spark, docs, planted_dir))
         kept.append(Counter(key for (key,) in docs.select("doc_id").collect()))
     accepted, unique, clean, mixed, written = kept
-    labels = rows_of(spark.read.parquet(f"{planted_dir}/labels.parquet").select("doc_id", "quality"))
+    labels = rows_of(pq.read_table(f"{planted_dir}/labels.parquet", columns=["doc_id", "quality"]))
     assert sum((key in accepted) != quality for key, quality in labels) <= 2
     assert [sorted(key for key in own if key >= JUNK) for own in (accepted, unique, clean)] == [
         [COPY, NEAR_COPY, LEAK],

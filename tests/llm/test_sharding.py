@@ -26,7 +26,8 @@ def test_every_slot_is_filled_once_and_can_be_traced_back(rows):
 
 def test_the_shuffle_is_thorough_at_any_size_and_follows_the_seed():
     numbers, layout = np.arange(10**12, 10**12 + 24_000), ShardLayout(3 * 10**12, 24)
-    (shards, slots), (others, _) = layout.place(numbers), ShardLayout(3 * 10**12, 24, 1).place(numbers)
+    shards, slots = layout.place(numbers)
+    others, _ = ShardLayout(3 * 10**12, 24, seed=1).place(numbers)
     assert (layout.row_at(shards, slots) == numbers).all()
     assert abs(np.corrcoef(numbers, slots)[0, 1]) < 0.03 and np.ptp(np.bincount(shards)) < 200
     assert (shards == others).mean() == pytest.approx(1 / 24, abs=0.01)

@@ -58,7 +58,8 @@ def test_balls_connect_exactly_the_close_pairs(spark, distance, cell_variants):
     prints = sorted(prints)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     frame = local_frame(spark, zip(signed), "fingerprint bigint")
-    links = [map(signed.index, row) for row in simhash.ball_links(frame, distance, cell_variants).collect()]
+    found = simhash.ball_links(frame, distance, cell_variants)
+    links = [map(signed.index, row) for row in found.collect()]
     expected = components_of(len(prints), close_pairs(prints, distance))
     assert components_of(len(prints), links) == expected
 

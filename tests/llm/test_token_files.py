@@ -62,7 +62,8 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 @settings(deadline=None, database=None, max_examples=60)
 @given(st.lists(st.lists(st.integers(0, 5) | st.integers(0, 300_000), min_size=1), min_size=1))
 def test_blocks_come_back_exactly(blocks):
-    assert [own.tolist() for own in decode_blocks(encode_blocks(list(map(np.array, blocks))))] == blocks
+    coded = encode_blocks(list(map(np.array, blocks)))
+    assert [own.tolist() for own in decode_blocks(coded)] == blocks
 
 
 def test_blocks_are_independent_and_every_order_of_context_pays():
@@ -82,7 +83,8 @@ def test_blocks_are_independent_and_every_order_of_context_pays():
 def test_damage_is_noticed():
     [block] = encode_blocks([np.random.default_rng(1).integers(0, 99, 300)])
     # These blocks are corrupted on purpose: a bit is flipped, or the end is cut off.
-    flipped = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in (0, 5, 8, 12, 30, 150)]
+    places = 0, 5, 8, 12, 30, 150
+    flipped = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in places]
     for damaged in (*flipped, block[:-40], block[:5]):
         with pytest.raises(DamagedBlock):
             decode_blocks([damaged])
