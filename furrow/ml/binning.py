@@ -41,7 +41,7 @@ class ValueCounts(NamedTuple):
         return cls([_coarsened(np.hstack(stretches), limit) for stretches in by_feature], limit)
 
     def edges(self) -> np.ndarray:
-        """The upper ends of bins of about equal count, feature after feature, each up to infinity."""
+        """The upper ends of bins of about equal count, by feature. Each one's last is infinity."""
         return np.concatenate([_edges(own, self.limit // FINENESS) for own in self.features])
 
 
@@ -92,7 +92,8 @@ class Tally(NamedTuple):
     def unpacked(cls, packed: tuple) -> Self:
         """The tally that ``packed`` was called on."""
         occupied, weights, targets = packed
-        return cls(np.flatnonzero(np.unpackbits(occupied).view(bool)), np.vstack([weights, targets]))
+        cells = np.flatnonzero(np.unpackbits(occupied).view(bool))
+        return cls(cells, np.vstack([weights, targets]))
 
     def packed(self) -> tuple:
         """The same as plain arrays that take less than half the space."""
@@ -137,7 +138,7 @@ class Bins:
         return Tally.of_table(table)
 
     def best_cuts(self, counted: Tally, rule: trees.Rule, depth: int) -> trees.Cuts:
-        """Each node's best cut, with the bin that it follows: the middle one, where some are empty."""
+        """Each node's best cut and the bin that it follows: the middle one, if some are empty."""
         nodes, width = counted.cells[-1] // len(self) + 1, len(self._bounds) - 1
         limits = np.arange(nodes)[:, None] * len(self) + self._bounds[1:]
         ends = np.searchsorted(counted.cells, limits.ravel()) - 1

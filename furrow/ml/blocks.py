@@ -125,7 +125,9 @@ def findings_in(rows: pa.Table) -> list:
     return list(map(pickle.loads, parts_of(rows)))
 
 
-def bin_edges(blocks: DataFrame, keys: Sequence[str], width: int, bins: int, tasks: int) -> DataFrame:
+def bin_edges(
+    blocks: DataFrame, keys: Sequence[str], width: int, bins: int, tasks: int
+) -> DataFrame:
     """For each value of ``keys``, the packed ``edges`` of up to ``bins`` bins over all its rows."""
     if bins < 2:
         raise ValueError("A feature needs at least two bins.")

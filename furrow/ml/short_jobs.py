@@ -21,7 +21,7 @@ MANY_OBJECTS = 20_000
 
 
 def short_task(function: Callable[..., Iterator]) -> Callable[..., Callable]:
-    """Pickle ``function(rows, *arguments)`` once. The result binds arguments for ``mapPartitions``."""
+    """Pickle ``function(rows, *arguments)`` once. The result binds the arguments of one job."""
 
     def promptly(*arguments) -> Iterator:
         _acknowledge_at_once()
@@ -35,7 +35,7 @@ def short_task(function: Callable[..., Iterator]) -> Callable[..., Callable]:
 
 
 def _acknowledge_at_once() -> None:
-    """Linux delays TCP acknowledgements by 40 ms, and the executor sends no rows until it has one."""
+    """Linux delays TCP acknowledgements by 40 ms, and the executor waits for one to send rows."""
     if not hasattr(socket, "TCP_QUICKACK"):
         return
     for descriptor in range(FIRST_DESCRIPTORS):

@@ -79,7 +79,8 @@ def descend(
     splits = (nodes["left"] >= 0) & (rule.allows(nodes) if rule else True)
     # A node that does not split sends its rows to itself.
     left = np.where(splits, nodes["left"], np.arange(len(nodes)))
-    cut, offset = np.where(splits, nodes["cut"], np.inf), nodes["feature"] * np.intp(values.shape[1])
+    cut = np.where(splits, nodes["cut"], np.inf)
+    offset = nodes["feature"] * np.intp(values.shape[1])
     at, rows = np.full(values.shape[1], root), np.arange(values.shape[1])
     while splits.take(at).any():
         at = left.take(at) + (values.take(offset.take(at) + rows) > cut.take(at))
@@ -99,7 +100,9 @@ def run_ends(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_last)
 
 
-def best_cuts(running: np.ndarray, ends: np.ndarray, runs: np.ndarray, rule: Rule, depth: int) -> Cuts:
+def best_cuts(
+    running: np.ndarray, ends: np.ndarray, runs: np.ndarray, rule: Rule, depth: int
+) -> Cuts:
     """Choose a cut for each node from the ``running`` sums of the statistics over occupied cells.
 
     The cells of one feature in one node form a run, in the order of their values. Run ``r`` ends at
@@ -195,7 +198,7 @@ def grow(
 
 
 def graft(nodes: np.ndarray, subtrees: Mapping[int, np.ndarray]) -> np.ndarray:
-    """One tree, in which some open nodes are replaced by the subtrees that were grown under them."""
+    """One tree, in which some open nodes are replaced by the subtrees grown under them."""
     whole, end = np.concatenate([nodes, *subtrees.values()]), len(nodes)
     for node, subtree in subtrees.items():
         whole["left"][end : end + len(subtree)] += end * (subtree["left"] >= 0)

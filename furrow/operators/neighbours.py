@@ -53,8 +53,8 @@ class NeighbourSearch:
     """How to search.
 
     With ``slack`` 0 the result is exact. Otherwise regions are skipped that could shorten a
-    distance by no more than the factor ``1 + slack``. With ``elsewhere``, a query sees the points of
-    all groups but its own, as cross-validation needs.
+    distance by no more than the factor ``1 + slack``. With ``elsewhere``, a query sees the points
+    of all groups but its own, as cross-validation needs.
     """
 
     k: int
@@ -79,7 +79,8 @@ class NeighbourSearch:
         if rows * (width + 3) * 8 <= self.broadcast_bytes:
             return _broadcast_join(self, queries, points, vector_col, group_col)
         numbered = with_stable_ids(queries, "_query")
-        probes = numbered.select("_query", group_number(group_col), F.col(vector_col).alias("vector"))
+        vector = F.col(vector_col).alias("vector")
+        probes = numbered.select("_query", group_number(group_col), vector)
         probes = probes.dropna().withColumns(pooled if self.elsewhere else {"tag": F.col("group")})
         found = _cell_join(self, probes, points, rows)
         return numbered.join(found, "_query", "left").drop("_query")
@@ -185,7 +186,8 @@ def _cell_join(
     for share in VISITING_STEPS:
         best = materialize(best)
         reaching = materialize(housed.join(best.select("_query", kth), "_query", "left"))
-        reaching = reaching.fillna(math.inf, ["radius"]).withColumn("reach", F.col("radius") * share)
+        reaching = reaching.fillna(math.inf, ["radius"])
+        reaching = reaching.withColumn("reach", F.col("radius") * share)
         best = _nearest(best.unionByName(search_cells(_visits(reaching, trees, search))), search.k)
         housed = reaching.withColumn("visited", F.col("reach")).drop("radius", "reach")
     return best
@@ -247,7 +249,7 @@ def _measure_cells(trees: dict[int, BoxTree], cells: DataFrame, metric: str) ->
 
 
 def _visits(probes: DataFrame, trees: dict[int, BoxTree], search: NeighbourSearch) -> DataFrame:
-    """A copy of each probe for every other cell within its ``reach``, beyond what it ``visited``."""
+    """A copy of each probe for every other cell in ``reach``, beyond what it has ``visited``."""
     metric, slack = METRICS[search.metric], search.slack
 
     def costs(distances: pa.Array) -> np.ndarray:

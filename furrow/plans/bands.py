@@ -81,7 +81,8 @@ def _store_earlier_seasons(
     store: SnapshotStore, yields: DataFrame, seasons: Mapping[str, str], newest: int
 ) -> None:
     earlier = yields.where(F.col("ano") < newest)
-    cuts, held = band_cuts(earlier), {year: own for year, own in seasons.items() if int(year) < newest}
+    cuts = band_cuts(earlier)
+    held = {year: own for year, own in seasons.items() if int(year) < newest}
     fresh = {"previous_class": F.lit(None).cast("string"), "action": F.lit("inserted")}
     store.commit({"seasons": held}, yields=with_band(earlier, cuts).withColumns(fresh), cuts=cuts)
 
@@ -89,7 +90,7 @@ def _store_earlier_seasons(
 def _merge_seasons(
     store: SnapshotStore, yields: DataFrame, seasons: Mapping[str, str], newest: int
 ) -> None:
-    """Load each season that is new or has changed, and band all rows with and without the newest."""
+    """Load the new and the changed seasons, and band all rows without and with the newest."""
     held = store.notes()["seasons"]
     unchanged = [int(year) for year, own in seasons.items() if held.get(year) == own]
     stored = store.read("yields").select(*yields.columns).where(F.col("ano").isin(unchanged))

@@ -155,7 +155,7 @@ def _prepare(rows: DataFrame, tasks: list[str]) -> tuple[DataFrame, list[TaskSet
 
 
 def read_task_set(outputs: Outputs, task: str) -> TaskSet:
-    """A task's sets as ``prepare_stage`` stored them, unless the feature table has changed since."""
+    """A task's sets as ``prepare_stage`` stored them, unless the feature table has changed."""
     spark, origin = outputs.spark, outputs.origin_of(outputs.data(SETS))
     if origin is None:
         raise FileNotFoundError(f"No sets at {outputs.data(SETS)}. Run prepare_datasets first.")

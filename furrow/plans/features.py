@@ -218,7 +218,7 @@ def build_feature_table(
 def ensure_feature_csv(outputs: Outputs, data_dir: str) -> str:
     """Build the feature table unless the stored one comes from these sources; return its origin.
 
-    A rebuild keeps the settings of the earlier build. Without any sources, the stored table is used.
+    A rebuild keeps the earlier build's settings. Without any sources, the stored table is used.
     """
     spark, path = outputs.spark, outputs.data(FEATURE_CSV)
     stored = outputs.origin_of(path)

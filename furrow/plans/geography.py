@@ -8,6 +8,7 @@ from furrow.operators.frames import local_frame
 from furrow.operators.joins import join_salted
 from furrow.operators.neighbours import with_nearest_site
 from furrow.operators.quantiles import exact_quantiles
+from furrow.plans.harvests import read_yields
 from furrow.sources.scratch import materialize
 from furrow.sources.tables import COORDINATES, MUNICIPALITIES, WEATHER, read_tables
 
@@ -45,6 +46,11 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_region(MUNICIPALITIES.read(spark, data_dir)).select("id_municipio", "regiao")
 
 
+def read_regional_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yields of the registered municipalities, with their region."""
+    return join_salted(read_yields(spark, data_dir), read_regions(spark, data_dir), "id_municipio")
+
+
 def locate(municipalities: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Add coordinates and region. Codes are compared as text: a malformed one matches nothing."""
     by_text = coordinates.withColumn("codigo_ibge", F.col("codigo_ibge").cast("string"))

@@ -10,7 +10,7 @@ from furrow.operators import splits
 from furrow.operators.joins import join_salted
 from furrow.operators.splits import SEED, TEST, TRAIN
 from furrow.plans.bands import BAND, read_banded_yields
-from furrow.plans.geography import read_regions
+from furrow.plans.geography import read_regional_yields
 from furrow.plans.harvests import HARVEST_KEY, newest_year, read_yields
 from furrow.session import run_concurrently
 from furrow.sources.outputs import Outputs, write_table
@@ -53,7 +53,7 @@ def one_hot_crop_region(
     A new row with a category that no past season had is rejected: its indicators are null.
     """
     outputs = Outputs.at(spark, output_dir)
-    placed = join_salted(read_yields(spark, data_dir), read_regions(spark, data_dir), "id_municipio")
+    placed = read_regional_yields(spark, data_dir)
     named = join_salted(placed, CROPS.read(spark, data_dir), "id_cultura")
     rows = materialize(named.selectExpr(*HARVEST_KEY, "nome_padronizado AS cultura", "regiao"))
     is_new = F.col("ano") == newest_year(rows)

@@ -27,7 +27,9 @@ def harvest_store(outputs: Outputs) -> SnapshotStore:
     return SnapshotStore(outputs.spark, outputs.data("current_harvests"), harvests=layout)
 
 
-def _redo_seasons(store: SnapshotStore, delivered: DataFrame, redone: dict[str, str | None]) -> None:
+def _redo_seasons(
+    store: SnapshotStore, delivered: DataFrame, redone: dict[str, str | None]
+) -> None:
     """Work out anew the seasons that some deliveries mention, or did before they were changed.
 
     Merging such a delivery again would not do: a report that it withdraws could still win.
@@ -53,7 +55,8 @@ def upsert_production_revisions(
     found, merged = fingerprints_by(delivered, "delivery"), store.notes()
     pending = [year for year in sorted(found | merged) if found.get(year) != merged.get(year)]
     # Sorted into folders once, no delivery has to scan the others.
-    staged = materialize(delivered.where(F.col("delivery").isin(list(map(int, pending)))), "delivery")
+    is_pending = F.col("delivery").isin(list(map(int, pending)))
+    staged = materialize(delivered.where(is_pending), "delivery")
     deliveries = {year: staged.where(F.col("delivery") == int(year)) for year in pending}
 
     def set_aside(year: str) -> None:

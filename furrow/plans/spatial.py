@@ -1,4 +1,4 @@
-"""How alike the yields of neighbouring municipalities are, which models that use location rely on."""
+"""How alike the yields of neighbouring municipalities are, which models of location rely on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

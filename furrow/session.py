@@ -33,7 +33,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit chooses it."""
-    chosen = SETTINGS | (LOCAL_SETTINGS if _names_local(master or "") else {}) | dict(settings or {})
+    local = LOCAL_SETTINGS if _names_local(master or "") else {}
+    chosen = {**SETTINGS, **local, **(settings or {})}
     builder = SparkSession.builder.appName("furrow").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 

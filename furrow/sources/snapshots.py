@@ -54,7 +54,7 @@ class SnapshotStore:
     ) -> None:
         """Replace tables in one step.
 
-        Partitions for which no row is given stay as they are, unless they are among the ``emptied``.
+        Partitions for which no row is given stay as they are, unless they are to be ``emptied``.
         """
         previous, gone = self._manifest(), set(map(str, emptied))
         current = dict(previous["tables"])

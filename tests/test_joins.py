@@ -51,7 +51,8 @@ def test_a_large_summary_is_computed_once(spark, skewed):
 
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_a_hot_null_key_is_salted_too(spark, skewed, null_safe):
-    facts, lookup = (df.selectExpr("nullif(key, 7) AS key", "id") for df in (skewed, skewed.limit(3)))
+    facts = skewed.selectExpr("nullif(key, 7) AS key", "id")
+    lookup = facts.where("id < 3")
     hot, lookup = HotKeys.find(facts, "key", rows=500), lookup.withColumnRenamed("id", "detail")
     assert hot.values == [None]
     plain = HotKeys("key", []).join(facts, lookup, ["key"], "left", null_safe)

@@ -80,7 +80,8 @@ def test_a_cell_that_was_outlined_too_large_is_parted(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_OUTLINE_ROWS", 1)
     vectors = np.random.default_rng(5).normal(size=(1000, 3)).tolist()
     points = local_frame(spark, [(0, n, 0, vector) for n, vector in enumerate(vectors)], POINTS)
-    found = [NeighbourSearch(3, **route).join(points, points, "vector") for route in ROUTES.values()]
+    searches = [NeighbourSearch(3, **route) for route in ROUTES.values()]
+    found = [search.join(points, points, "vector") for search in searches]
     assert_same_rows(*(df.selectExpr("id", "neighbours.id AS near") for df in found))
     assert max(largest) < 3 * 64
 

@@ -37,14 +37,20 @@ def test_a_crop_filter_reaches_the_scan(spark, small_dir, plan_of):
 
 def test_the_yield_filters_reach_the_scan(spark, small_dir, plan_of):
     [pushed] = re.findall("PushedFilters: .*", plan_of(harvests.read_yields(spark, small_dir)))
-    assert "GreaterThan(area_colhida_ha,0.0)" in pushed and "IsNotNull(qtde_produzida_ton)" in pushed
+    assert "GreaterThan(area_colhida_ha,0.0)" in pushed
+    assert "IsNotNull(qtde_produzida_ton)" in pushed
 
 
 def test_the_feature_build_reads_each_fact_table_once_and_stays_distributed(
     spark, small_dir, plan_of, monkeypatch
 ):
     write, steps = scratch.write_parquet, []
-    monkeypatch.setattr(scratch, "write_parquet", lambda df, *to: (steps.append(df), write(df, *to)))
+
+    def recorded(df, *where):
+        steps.append(df)
+        write(df, *where)
+
+    monkeypatch.setattr(scratch, "write_parquet", recorded)
     steps.append(features.FeatureBuild.open(spark, small_dir).rows())
     plans = "\n".join(map(plan_of, steps))
     facts = re.findall(r"Location: .*/(fato_\w+)", plans)

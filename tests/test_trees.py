@@ -207,7 +207,8 @@ def test_chains_grown_together_equal_those_grown_alone(frame, request):
 def test_boosting_shares_its_rows_seldom_stores_them_and_survives_losing_them(
     spark, frame, copied_bytes, monkeypatch
 ):
-    learner, tally, senders = BoostedTrees(trees=25, max_depth=1), boosting_chains._Residuals.tally, []
+    learner, senders = BoostedTrees(trees=25, max_depth=1), []
+    tally = boosting_chains._Residuals.tally
     expected = outputs_of(learner.fit(frame), frame)
     assert len(copied_bytes) == 2
 

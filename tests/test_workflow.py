@@ -88,7 +88,8 @@ def test_a_step_that_is_unfinished_or_outdated_is_redone_with_all_after_it(spark
     def step(name, leaves, reads=()):
         def run(_):
             ran.append(name)
-            scratch.extend(*run_concurrently(spark, lambda: materialize(spark.range(1)).inputFiles()))
+            [table] = run_concurrently(spark, lambda: materialize(spark.range(1)))
+            scratch.extend(table.inputFiles())
             files.mark_complete(spark, outputs.data(leaves))
 
         return workflow.Step(name, run, list(map(outputs.data, reads)), [outputs.data(leaves)])
