@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import scramble
-from furrow.llm.frames import short_lived_shuffles, unwrapped, with_sum_before
+from furrow.llm.frames import short_lived_shuffles, unwrapped
+from furrow.operators.ranking import with_sum_before
 from furrow.session import task_slots
 from furrow.sources.scratch import ScratchTable
 
