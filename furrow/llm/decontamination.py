@@ -19,7 +19,7 @@ from furrow.llm.fm_index import FMIndex
 from furrow.llm.frames import with_text_results
 from furrow.llm.words import ALPHANUMERIC_WORDS, Words
 from furrow.operators.ranking import with_sum_before
-from furrow.sources.scratch import materialize, with_stable_ids
+from furrow.sources.scratch import ScratchTable, materialize, with_stable_ids
 
 SHARD_BYTES = 2 << 20
 PART_BYTES = 8 << 20
@@ -51,12 +51,17 @@ def find_leaks(
     null or empty text has no words, be it a document or an item. Rows that share an ``item_id``
     are one item, and an item with a null id causes hits but is not listed. Documents are searched
     each on their own, repeats included; one longer than ``shard_bytes`` is a shard by itself. An
-    empty benchmark hits nothing, and an empty corpus gives no rows.
+    empty benchmark hits nothing, and an empty corpus gives no rows. Other columns pass through,
+    unless they have the name of an added one.
     """
     if window < 1:
         raise ValueError("A phrase needs at least one word.")
-    so_far = [F.array().cast("array<string>"), F.array().cast(_SPANS)]
-    for part in _parts(benchmark, part_bytes):
+    so_far, stored = [F.array().cast("array<string>"), F.array().cast(_SPANS)], None
+    for number, part in enumerate(_parts(benchmark, part_bytes)):
+        if number:
+            # Storing the rows between passes keeps a task from holding all parts at once.
+            stored = stored.replaced_by(docs) if stored else ScratchTable(docs)
+            docs = stored.rows
         phrases = tuple(_Phrases.of(part.toArrow(), window))
         search = partial(_search_shard, shared=docs.sparkSession.sparkContext.broadcast(phrases))
         docs = with_text_results(docs, search, ["text", *so_far], _FINDINGS, shard_bytes)

@@ -77,7 +77,8 @@ class LanguageIdentifier:
         A guess is ambiguous if it leads the second best by less than ``min_lead``. A tie goes to
         the language that sorts first. A text that is null or has no letter is ``und``, ambiguous
         and scored 0, and so is every text if no language was learned. Rows are judged each on their
-        own, repeats included. An empty table gives no rows.
+        own, repeats included. Other columns pass through, unless they have the name of an added
+        one. An empty table gives no rows.
         """
         weights = self.weights.astype(np.float64)
 

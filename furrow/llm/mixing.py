@@ -44,10 +44,11 @@ def plan_mix(
     Returns per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target``, ``copies``, and the ``key`` by which ``apply_mix`` finds the row again.
 
-    A null text has size 0. Null is a source like any other. A source without words or without a
-    positive weight gets no copies; several weights for one source add up. Repeated rows and null
-    ids count as documents of their own, and equal sizes are ordered by a hash. The result depends
-    only on the rows and ``seed``. An empty table gives no rows.
+    A null or empty text has size 0, and a long one is taken whole or not at all. Null is a source
+    like any other. A source without words or without a positive weight gets no copies; several
+    weights for one source add up. Repeated rows and null ids count as documents of their own, and
+    equal sizes are ordered by a hash. The result depends only on the rows and ``seed``. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if budget < 0 or max_repeats <= 0:
         raise ValueError("The budget cannot be negative, and max_repeats must be positive.")

@@ -77,8 +77,9 @@ class QualityClassifier:
 
         The nearest ``neighbours`` examples by cosine vote, and all that tie with the last of them.
         A text that resembles none, such as a null or empty one, gets the examples' mean label, or
-        0.5 if there are no examples. Whole texts are judged, each on its own, repeats included. An
-        empty table gives no rows.
+        0.5 if there are no examples. Whole texts are judged, each on its own, repeats included.
+        Other columns pass through, unless they have the name of an added one. An empty table gives
+        no rows.
         """
         context = docs.sparkSession.sparkContext
         shared = context.broadcast((self.idf, self.axes, self.vectors, self.labels))

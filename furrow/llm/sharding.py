@@ -64,7 +64,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     Rows are numbered by their numeric ``doc_id``, null first, and placed by ``ShardLayout``. The
     result therefore depends on neither their order nor their partitioning. Rows that share an id
     are ordered by a hash of their text, and repeated rows each get a slot. Null, empty and long
-    texts are rows like any other. An empty table gives no rows.
+    texts are rows like any other. Other columns pass through, unless they have the name of an added
+    one. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -8,6 +8,7 @@ dozens of rows per fingerprint instead of 2,081.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import combinations
 
@@ -52,9 +53,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
-    smallest id that links lead to. No link is missed. Null and empty texts form one group. Repeated
-    rows each get their row. A null id links like any other, but names a group only if the group
-    has no other id. An empty table gives no rows.
+    smallest id that links lead to. No link is missed. Texts count whole, however long, and a tied
+    bit is 0. Null and empty texts form one group. Repeated rows each get their row. A null id links
+    like any other, but names a group only if the group has no other id. Other columns are ignored,
+    and an empty table gives no rows.
     """
     prints, classes = _classes(docs, shingle_words, max_distance)
     groups = classes.selectExpr("node AS fingerprint", "leader.doc_id AS component_id")
@@ -153,7 +155,7 @@ def _fix_bits(pending: DataFrame, free: int, step: int, radius: int) -> DataFram
     )
 
 
-def _meeting(free: int, max_distance: int):
+def _meeting(free: int, max_distance: int) -> Callable[[pa.Table], pa.Table]:
     """The function that spells out one cell's variants and links fingerprints that share one."""
     radius, rest_mask = (max_distance + 1) // 2, (1 << free) - 1
     balls = [np.array(_ball(free, spare)) for spare in range(radius + 1)]
