@@ -1,5 +1,6 @@
 """Starting a session, and using the cluster behind it."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -25,16 +26,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Saves some 40 ms per Python task. A cluster's temporary folder may have too long a path for it.
-LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+# Local sockets save some 40 ms per Python task. Their paths must be short, whatever the settings.
+SOCKET_FOLDER = "/tmp"
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": SOCKET_FOLDER,
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings; without ``master``, spark-submit chooses it."""
-    local = LOCAL_SETTINGS if _names_local(master or "") else {}
-    chosen = {**SETTINGS, **local, **(settings or {})}
+    local = _names_local(master or "") and os.access(SOCKET_FOLDER, os.W_OK)
+    chosen = {**SETTINGS, **(LOCAL_SETTINGS if local else {}), **(settings or {})}
     builder = SparkSession.builder.appName("furrow").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
