@@ -241,9 +241,9 @@ def test_the_newest_bands_equal_a_brute_force_vote(run, feature_rows):
         near = np.lexsort((codes, distances))[:7]
         exact = distances[near] == 0
         votes = np.bincount(codes[near], exact if exact.any() else 1 / distances[near])
-        verdict = "scored", NAMES[votes.argmax()], votes.max() / votes.sum()
+        voted = "scored", NAMES[votes.argmax()], votes.max() / votes.sum()
         unscored = "missing_feature", None, None
-        expected.append((*key, NAMES[code], *(unscored if np.isnan(vector).any() else verdict)))
+        expected.append((*key, NAMES[code], *(unscored if np.isnan(vector).any() else voted)))
     found = run(generalisation.classify_new_season).replace({np.nan: None})
     assert_same_rows(found.itertuples(index=False), expected)
 
