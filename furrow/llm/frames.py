@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from furrow.llm.words import chunks
+from furrow.operators.joins import HotKeys, join_summary
+from furrow.operators.ranking import with_sum_before
+from furrow.sources.scratch import materialize, with_stable_ids
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,6 +72,31 @@ def row_key(*content: str) -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(*content, *gaps)), F.col("doc_id").cast("string"))
 
 
+def deal_copies(docs: DataFrame, key: Column, quotas: DataFrame) -> DataFrame:
+    """Emit the rows of each ``key``, unchanged, as often in all as ``quotas`` gives it ``copies``.
+
+    ``quotas`` also holds how many ``twins`` share the key. They are numbered and take turns. Those
+    of a key that is too frequent for one task skip the join, and are numbered by prefix sums.
+    """
+    quotas, rows = materialize(quotas), docs.select(key.alias("key"), F.struct("*").alias("row"))
+    wanted, hot = quotas.where("copies > 0"), HotKeys.among(quotas, "key", "twins").values
+    is_hot, by_key = F.col("key").isin(hot), Window.partitionBy("key").orderBy("key")
+    ordinary = rows.where(~is_hot) if hot else rows
+    dealt = ordinary.join(wanted, "key").withColumn("twin", F.row_number().over(by_key) - 1)
+    if hot:
+        crowd = join_summary(rows, wanted.where(is_hot), ["key"]).withColumn("one", F.lit(1))
+        crowd = with_sum_before(with_stable_ids(crowd, "place"), "one", "twin", ["place"], ["key"])
+        dealt = dealt.unionByName(crowd.select(*dealt.columns))
+    repeats = F.expr("explode(array_repeat(0, int((copies + twins - 1 - twin) div twins)))")
+    return dealt.select("row", repeats).select("row.*")
+
+
+def sorted_evenly(df: DataFrame, tasks: int, *order: Column | str) -> DataFrame:
+    """Sort rows over ``tasks``. Ties go by the partition they came from, so a flood is cut too."""
+    marked, keys = df.withColumn("_origin", F.spark_partition_id()), (*order, "_origin")
+    return marked.repartitionByRange(tasks, *keys).sortWithinPartitions(*order).drop("_origin")
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free each query's shuffle files when it ends, for steps that store their result."""

@@ -7,10 +7,10 @@ out by size, so that the words taken miss the target by less than the source's l
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import row_key, spread_texts
+from furrow.llm.frames import deal_copies, row_key, spread_texts
 from furrow.operators.frames import settled
 from furrow.operators.joins import join_null_safe, join_summary
 from furrow.operators.ranking import accumulated, with_sum_before
@@ -74,13 +74,12 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows that ``plan_mix`` was given, with all their columns, each as often as planned."""
+    """The rows that ``plan_mix`` was given, with all their columns, each as often as planned.
+
+    Repeated rows share their copies evenly, and many tasks share a row that is repeated very often.
+    """
     planned = plan.groupBy("key").agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
-    rows = docs.select(row_key("source", "text").alias("key"), F.struct("*").alias("row"))
-    twin = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    shared = rows.join(planned.where("copies > 0"), "key").withColumn("twin", twin)
-    repeats = F.expr("explode(array_repeat(0, int((copies + twins - twin) div twins)))")
-    return shared.select("row", repeats).select("row.*")
+    return deal_copies(docs, row_key("source", "text"), planned)
 
 
 def _targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:

@@ -15,13 +15,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.sql_text import constant
 from furrow.llm.arrays import bounds_of, owners_of, ranges, run_heads
 from furrow.llm.components import local_roots, with_component_minimum
-from furrow.llm.frames import row_key, with_text_results
+from furrow.llm.frames import deal_copies, row_key, with_text_results
 from furrow.llm.words import SPACED_WORDS, Words
 from furrow.operators.frames import settled, union_all
 from furrow.operators.joins import join_salted, join_summary
@@ -67,14 +67,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep one row, with all its columns, of each group of ``simhash_groups``: the smallest id.
 
-    Exactly one stays even if that row is repeated, or the group has only null ids.
+    Exactly one stays however often that row is repeated, even if the group has only null ids.
     """
-    _, classes = _classes(docs, shingle_words, max_distance)
-    leaders = classes.where("first.key = leader.key").select("leader.key")
-    rows = docs.select(row_key("text").alias("key"), F.struct("*").alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    kept = rows.join(leaders, "key", "left_semi").withColumn("repeat", repeat)
-    return kept.where("repeat = 1").select("row.*")
+    prints, classes = _classes(docs, shingle_words, max_distance)
+    leaders = classes.where("first.key = leader.key").selectExpr("leader.key", "1 AS copies")
+    entries = prints.selectExpr("key", "0 AS copies").unionByName(leaders).groupBy("key")
+    quotas = entries.agg(F.expr("sum(copies) AS copies"), F.expr("count_if(copies = 0) AS twins"))
+    return deal_copies(docs, row_key("text"), quotas)
 
 
 def ball_links(
