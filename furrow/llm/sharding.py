@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import scramble
-from furrow.llm.frames import short_lived_shuffles, unwrapped
+from furrow.llm.frames import short_lived_shuffles, sorted_evenly, unwrapped
+from furrow.operators.joins import HOT_KEY_ROWS, HotKeys
 from furrow.operators.ranking import with_sum_before
 from furrow.session import task_slots
-from furrow.sources.scratch import ScratchTable
+from furrow.sources.scratch import ScratchTable, with_stable_ids
 
 FEISTEL_STEPS = 8
 MAX_FILE_ROWS = 200_000
@@ -58,7 +59,9 @@ class ShardLayout:
         return values
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 42, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Add ``shard`` and ``slot``. Shards differ by at most one row, and slots have no gaps.
 
     Rows are numbered by their numeric ``doc_id``, null first, and placed by ``ShardLayout``. The
@@ -66,13 +69,20 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     are ordered by a hash of their text, and repeated rows each get a slot. Null, empty and long
     texts are rows like any other. Other columns pass through, unless they have the name of an added
     one. An empty table gives no rows.
+
+    Ranges of ids cannot divide the rows of one id. If more than ``hot_rows`` share one, null
+    included, all rows are first sorted over many tasks, which changes no result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     rows = docs.select(
         "doc_id", F.xxhash64("text").alias("tie"), F.lit(1).alias("one"), F.struct("*").alias("row")
     )
-    numbered = with_sum_before(rows, "one", "number", ["doc_id", "tie"])
+    order = ["doc_id", "tie"]
+    if HotKeys.find(docs.select("doc_id"), "doc_id", hot_rows).values:
+        lined_up = sorted_evenly(rows, task_slots(docs.sparkSession), *order)
+        rows, order = with_stable_ids(lined_up, "rank"), ["rank"]
+    numbered = with_sum_before(rows, "one", "number", order)
     place = _placer(ShardLayout(docs.count(), shards, seed))("number")
     placed = numbered.withColumn("place", place).select("row", "place.*")
     return unwrapped(placed, "shard", "slot")

@@ -38,6 +38,7 @@ def test_odd_rows_keep_their_columns_however_they_are_partitioned(odd_docs):
     assert_same_rows(placed.drop("shard", "slot"), odd_docs)
     assert sorted(row.slot * 3 + row.shard for row in placed.collect()) == list(range(13))
     assert_same_rows(assign_shards(odd_docs.repartition(5), 3), placed)
+    assert_same_rows(assign_shards(odd_docs, 3, hot_rows=1), placed)
 
 
 def test_files_hold_their_slots_in_order(spark, tmp_path):
