@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import bounds_of
+from furrow.llm.frames import sorted_evenly
 from furrow.llm.range_coder import checksum, decode_blocks, encode_blocks
 from furrow.llm.tokenizing import TextEncoder
 from furrow.llm.words import chunks
@@ -52,8 +53,7 @@ def write_token_files(
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(task_slots(spark), *order).sortWithinPartitions(*order)
+    ordered = sorted_evenly(texts, task_slots(spark), "doc_id", F.xxhash64("text"))
     segments = ordered.mapInArrow(
         partial(_segments, shared=shared, end_id=end_id, block_ids=block_ids),
         f"n_ids bigint, doc_ids array<{id_type}>, lengths array<bigint>, blocks array<binary>",
