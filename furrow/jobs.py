@@ -2,6 +2,7 @@
 
 from furrow.plans import (
     audits,
+    backtests,
     band_models,
     bands,
     datasets,
@@ -29,6 +30,7 @@ _ALL = (
     workflow.run_all_stages,
     features.build_feature_table,
     history.point_in_time_features,
+    backtests.backtest_yield_forecast,
     exploration.regional_yield_rainfall,
     exploration.describe_weather,
     exploration.approx_weather_quartiles,
