@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.frames import row_key, spread_texts
+from furrow.llm.licence_sieve import TELLING_TERM, Sieve, beyond_chance
 from furrow.llm.licence_templates import RIGHTS_RESERVED, common_templates
 from furrow.operators.frames import settled
 from furrow.operators.joins import join_salted, join_summary
@@ -17,19 +18,10 @@ from furrow.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+PARAGRAPH_END = r"\n[ \t\r]*\n"
 
-# A passage that holds none of these is not about licensing. Their first letters are left off, so
-# that a capital does not matter.
-LEGAL_CUES = (
-    "icense",
-    "icence",
-    "ights reserved",
-    "ights Reserved",
-    "ermission",
-    "edistribution",
-    "ublic domain",
-    "ublic Domain",
-)
+# Bounds get this much slack, so that rounding cannot lose a passage at the threshold.
+ROUNDING = 1e-6
 
 
 def scan_licences(
@@ -38,11 +30,11 @@ def scan_licences(
     """The licence of every row of ``doc_id``, ``path`` and ``text``.
 
     ``templates`` has the columns ``licence`` and ``text``; by default, the common licences. A
-    header is any line or paragraph of the whole text that uses a legal word; a licence file, known
-    by its name, is also compared whole. Each passage takes its most similar template, if the cosine
-    reaches ``min_similarity``. Among a file's passages, and among a directory's licence files, a
-    licence beats a bare reservation of rights, and then the match with more evidence wins. Ties go
-    to the licence that sorts first.
+    passage is any line or paragraph of a text, or the whole of it. Each passage takes its most
+    similar template, if the cosine reaches ``min_similarity`` by more than a stray word or two.
+    Among a file's passages, and among a directory's licence files, a licence beats a bare
+    reservation of rights, and then the match with more evidence wins. Ties go to the licence that
+    sorts first.
 
     Returns per input row: ``doc_id``, ``path``, ``licence``, its ``similarity``, ``origin``
     (``own``, ``inherited`` or ``none``) and the ``directory`` it was inherited from. A licence file
@@ -51,9 +43,10 @@ def scan_licences(
     and null ids each get their row. Other columns are ignored, and an empty table gives no rows.
     """
     templates = common_templates(files.sparkSession) if templates is None else templates
-    scanned = materialize(_with_passages(spread_texts(files.select("doc_id", "path", "text"))))
-    stated = _best_matches(scanned, templates, min_similarity)
-    rows = materialize(scanned.drop("passages").join(stated, "key", "left"))
+    index = _index(templates)
+    files = _located(spread_texts(files.select("doc_id", "path", "text")))
+    stated = _best_matches(files, index, min_similarity)
+    rows = materialize(files.drop("text").join(stated, "key", "left"))
     rows = join_salted(rows, _inheritance(rows), "folder", "left")
     inherits = F.col("own").isNull() & F.col("above").isNotNull()
     match = F.coalesce("own", "above.match")
@@ -68,36 +61,34 @@ def scan_licences(
     )
 
 
-def _is_legal(text: Column) -> Column:
-    cues = sorted({spelling for cue in LEGAL_CUES for spelling in (cue, cue.upper())})
-    return F.greatest(*(text.contains(cue) for cue in cues))
-
-
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's ``folder`` and its legal ``passages``. The rest of its text is left behind."""
-    text, steps = F.col("text"), F.array_remove(F.split("path", "/"), "")
-    steps = F.array_remove(steps, ".")
+def _located(files: DataFrame) -> DataFrame:
+    """Add each file's ``key``, its ``folder``, and whether it ``governs`` that folder."""
+    steps = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     governs = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENCE_FILE), F.lit(False))
-    pieces = F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r]*\n"))
-    headers = F.when(_is_legal(text), F.filter(pieces, _is_legal)).otherwise(F.array())
-    passages = F.array_distinct(F.array_compact(F.array_append(headers, F.when(governs, text))))
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
-    return files.select(
-        "doc_id",
-        "path",
-        row_key("path", "text").alias("key"),
-        folder.alias("folder"),
-        governs.alias("governs"),
-        passages.alias("passages"),
-    )
+    return files.withColumns({"key": row_key("path", "text"), "folder": folder, "governs": governs})
 
 
-def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term``. Version 2.0 is 2, and licence is license."""
-    plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
+def _words(text: Column | str) -> Column:
+    """The words and numbers of a text. Version 2.0 is 2, and licence is license."""
+    plain = F.regexp_replace(F.lower(text), r"\.0\b(?<=\d\.0)", "")
     plain = F.replace(plain, F.lit("licence"), F.lit("license"))
-    terms = F.regexp_extract_all(plain, F.lit(r"\d++(?:\.\d++)*+|\p{L}++"), 0)
-    counted = texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").count()
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}++|\d++(?:\.\d++)*+"), 0)
+
+
+def _passages(files: DataFrame) -> DataFrame:
+    """The ``words`` of every passage of every file, and whether that is the ``whole`` file."""
+    cuts = (F.split("text", end) for end in (PARAGRAPH_END, r"\n"))
+    pieces = F.array_distinct(F.array_compact(F.concat(F.array("text"), *cuts)))
+    cut = files.select("key", "governs", pieces.alias("pieces"))
+    cut = cut.select("*", F.posexplode_outer("pieces").alias("place", "piece"))
+    whole = F.col("place") == 0
+    return cut.select("key", "governs", whole.alias("whole"), _words("piece").alias("words"))
+
+
+def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The damped frequency ``tf`` of each ``term`` among the ``words``."""
+    counted = texts.select(*keys, F.explode("words").alias("term")).groupBy(*keys, "term").count()
     return counted.select(*keys, "term", (1 + F.log("count")).alias("tf"))
 
 
@@ -107,38 +98,64 @@ def _with_norm(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
     return weights.withColumns({"weight": weight, "norm": norm})
 
 
-def _best_matches(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The best match of each file that has one. A passage that many share is compared once."""
-    passages = scanned.select("key", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.md5("text"))
-    matches = _matches(passages.select("passage", "text").distinct(), templates, min_similarity)
-    found = join_salted(passages.select("key", "passage"), matches, "passage")
-    return found.groupBy("key").agg(F.min("match").alias("own"))
-
-
-def _matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``match`` of each passage with its most similar template. Better matches sort first.
+def _index(templates: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``term`` of each ``wording``, and the wording's ``norm`` and ``size``.
 
     The templates are the collection being searched, so they alone decide how rare a term is, and a
     file's licence does not depend on which other files are scanned with it.
     """
     wordings = templates.select("licence", "text").dropna().distinct()
-    count = wordings.count()
-    terms = _term_weights(wordings.withColumn("wording", F.md5("text")), ["licence", "wording"])
+    count, keys = wordings.count(), ["licence", "wording"]
+    wordings = wordings.withColumns({"wording": F.md5("text"), "words": _words("text")})
     holders = F.count("*").over(Window.partitionBy("term"))
-    terms = terms.withColumn("idf", 1 + F.log((1 + count) / (1 + holders)))
-    index = settled(_with_norm(terms, ["licence", "wording"]))
-    vectors = _term_weights(passages.repartition("passage"), ["passage"])
+    size = F.count("*").over(Window.partitionBy(*keys))
+    terms = _term_weights(wordings, keys).withColumn("idf", 1 + F.log((1 + count) / (1 + holders)))
+    return settled(_with_norm(terms, keys).withColumn("size", size))
+
+
+def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The best match of each file that has one. A passage that many share is compared once."""
+    sieve = Sieve(index, min_similarity - ROUNDING)
+    suspects = sieve.suspect(files.where("NOT governs").withColumn("words", _words("text")))
+    kept = sieve.promising(_passages(suspects.select("key", "governs", "text").distinct()))
+    # Licence files mostly repeat one another, so that merging their passages beats sifting them.
+    kept = kept.unionByName(_passages(files.where("governs")))
+    kept = kept.select(
+        "key",
+        (F.col("governs") & F.col("whole")).alias("declared"),
+        F.array_join("words", " ").alias("text"),
+    )
+    passages = materialize(kept).withColumn("passage", _digest("declared", "text"))
+    distinct = passages.drop("key").distinct().withColumn("words", F.split("text", " "))
+    matches = materialize(_matches(distinct, index, min_similarity))
+    found = join_salted(passages.select("key", "passage"), matches, "passage")
+    return found.groupBy("key").agg(F.min("match").alias("own"))
+
+
+def _digest(*columns: str) -> Column:
+    return F.md5(F.concat_ws(" ", *columns))
+
+
+def _matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``match`` of each passage with its most similar template. Better matches sort first."""
+    vectors = _term_weights(passages.repartition("passage"), ["passage", "declared"])
     vectors = join_summary(vectors, index.select("term", "idf").distinct(), ["term"], "left")
     # A word that no template has, such as a name or a year, counts as the most common of words.
     vectors = _with_norm(vectors.fillna({"idf": 1.0}), ["passage"])
-    vectors = vectors.selectExpr("passage", "term", "weight / norm AS share")
+    vectors = vectors.selectExpr("passage", "declared", "term", "weight / norm AS share")
     cosine = F.round(F.sum(F.col("share") * F.col("weight") / F.col("norm")), 9)
+    # A file that is declared a licence by its name may consist of a single word.
+    convincing = F.col("declared") | beyond_chance(*map(F.col, ("shared", "size", "telling")))
     cosines = (
         join_summary(vectors, index, ["term"])
-        .groupBy("passage", "licence", "wording")
-        .agg(cosine.alias("similarity"), F.round(F.max("norm"), 9).alias("norm"))
-        .where(F.col("similarity") >= min_similarity)
+        .groupBy("passage", "declared", "licence", "wording", "size")
+        .agg(
+            cosine.alias("similarity"),
+            F.round(F.max("norm"), 9).alias("norm"),
+            F.count("*").alias("shared"),
+            F.bool_or(F.col("term").rlike(TELLING_TERM)).alias("telling"),
+        )
+        .where((F.col("similarity") >= min_similarity) & convincing)
     )
     match = _match(F.col("licence"), F.col("similarity"), F.col("similarity") * F.col("norm"))
     best = F.min(F.struct(-F.col("similarity"), match.alias("match")))
