@@ -39,7 +39,7 @@ class Sieve:
         anchor, ample = suffices(F.length("term") * F.col("idf")), suffices(F.desc("share"))
         terms = terms.withColumns({"anchor": anchor, "ample": ample})
         entry = F.struct("term", F.struct("idf", "share"))
-        wordings = terms.groupBy("wording", "size").agg(
+        wordings = terms.groupBy("wording", "size", "length").agg(
             F.collect_list(F.when(F.col("anchor"), F.col("term"))).alias("anchors"),
             F.map_from_entries(F.collect_list(entry)).alias("weights"),
             (F.count_if(~F.col("ample")) + 1).alias("fewest"),
@@ -58,6 +58,20 @@ class Sieve:
         close = _cosine_bound() >= self._threshold
         return self._paired(passages, close).select(*passages.columns)
 
+    def windows(self, texts: DataFrame) -> DataFrame:
+        """Runs of ``words`` as long as a template, whose cosine times coverage may be high enough.
+
+        They start at every word, or for a long template at every eighth of its length.
+        """
+        pairs = self._paired(texts, _coverage() ** 1.5 >= self._threshold)
+        last, step = F.size("words") - F.col("length") + 1, F.expr("greatest(int(length / 8), 1)")
+        starts = F.array_union(F.sequence(F.lit(1), last, step), F.array(last))
+        runs = pairs.where(last > 1).withColumn("start", F.explode(starts))
+        runs = runs.withColumn("words", F.slice("words", "start", "length"))
+        runs = _with_held(runs.where(F.arrays_overlap("words", "anchors")), "words")
+        close = _coverage() * _cosine_bound() >= self._threshold
+        return runs.where(F.when(F.size("held") >= F.col("fewest"), close)).select(*texts.columns)
+
     def _paired(self, passages: DataFrame, also: Column | bool = True) -> DataFrame:
         """Each passage beside the templates that it covers enough, and the terms ``held`` of each."""
         anchors = self._wordings.select("wording", "fewest", F.explode("anchors").alias("term"))

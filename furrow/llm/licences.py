@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from furrow.llm.frames import row_key, spread_texts
 from furrow.llm.licence_sieve import TELLING_TERM, Sieve, beyond_chance
 from furrow.llm.licence_templates import RIGHTS_RESERVED, common_templates
-from furrow.operators.frames import settled
+from furrow.operators.frames import settled, union_all
 from furrow.operators.joins import join_salted, join_summary
 from furrow.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 PARAGRAPH_END = r"\n[ \t\r]*\n"
+SENTENCE_END = rf"[.!?][\"')\]]*\s|{PARAGRAPH_END}"
 
 # Bounds get this much slack, so that rounding cannot lose a passage at the threshold.
 ROUNDING = 1e-6
@@ -30,11 +31,11 @@ def scan_licences(
     """The licence of every row of ``doc_id``, ``path`` and ``text``.
 
     ``templates`` has the columns ``licence`` and ``text``; by default, the common licences. A
-    passage is any line or paragraph of a text, or the whole of it. Each passage takes its most
-    similar template, if the cosine reaches ``min_similarity`` by more than a stray word or two.
-    Among a file's passages, and among a directory's licence files, a licence beats a bare
-    reservation of rights, and then the match with more evidence wins. Ties go to the licence that
-    sorts first.
+    passage is any sentence, line or paragraph of a text, the whole of it, or a window of words as
+    long as a template. Each passage takes its most similar template, if the cosine reaches
+    ``min_similarity`` by more than a stray word or two. Among a file's passages, and among a
+    directory's licence files, a licence beats a bare reservation of rights, and then the match with
+    more evidence wins. Ties go to the licence that sorts first.
 
     Returns per input row: ``doc_id``, ``path``, ``licence``, its ``similarity``, ``origin``
     (``own``, ``inherited`` or ``none``) and the ``directory`` it was inherited from. A licence file
@@ -76,14 +77,33 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"\p{L}++|\d++(?:\.\d++)*+"), 0)
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """The ``words`` of every passage of every file, and whether that is the ``whole`` file."""
-    cuts = (F.split("text", end) for end in (PARAGRAPH_END, r"\n"))
-    pieces = F.array_distinct(F.array_compact(F.concat(F.array("text"), *cuts)))
-    cut = files.select("key", "governs", pieces.alias("pieces"))
-    cut = cut.select("*", F.posexplode_outer("pieces").alias("place", "piece"))
-    whole = F.col("place") == 0
-    return cut.select("key", "governs", whole.alias("whole"), _words("piece").alias("words"))
+def _pieces(files: DataFrame, *ends: str) -> DataFrame:
+    """The ``words`` of each piece that a file falls into when cut at any one kind of ``ends``."""
+    pieces = F.array_distinct(F.concat(*(F.split("text", end) for end in ends)))
+    cut = files.select("key", F.explode(pieces).alias("text"))
+    return cut.select("key", _words("text").alias("words"))
+
+
+def _passages(files: DataFrame, sieve: Sieve) -> DataFrame:
+    """The ``text`` of every passage that may match, and of those to be ``searched`` by windows."""
+
+    def marked(passages: DataFrame, *marks: str) -> DataFrame:
+        flags = (F.lit(name in marks).alias(name) for name in ("declared", "searched"))
+        return passages.select("key", *flags, F.array_join("words", " ").alias("text"))
+
+    files = files.withColumn("words", _words("text"))
+    suspects = sieve.suspect(files.where("NOT governs")).select("key", "text")
+    suspects = spread_texts(materialize(suspects.distinct()))
+    # Licence files mostly repeat one another, so that merging their passages beats sifting them.
+    declared = spread_texts(materialize(files.where("governs").select("key", "text")))
+    parts = [
+        marked(suspects.withColumn("words", _words("text")), "searched"),
+        marked(sieve.promising(_pieces(suspects, PARAGRAPH_END, SENTENCE_END, r"\n"))),
+        marked(declared.withColumn("words", _words("text")), "declared"),
+        marked(_pieces(declared, PARAGRAPH_END), "searched"),
+        marked(_pieces(declared, SENTENCE_END, r"\n")),
+    ]
+    return union_all(parts)
 
 
 def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,8 +125,9 @@ def _index(templates: DataFrame) -> DataFrame:
     file's licence does not depend on which other files are scanned with it.
     """
     wordings = templates.select("licence", "text").dropna().distinct()
-    count, keys = wordings.count(), ["licence", "wording"]
+    count, keys = wordings.count(), ["licence", "wording", "length"]
     wordings = wordings.withColumns({"wording": F.md5("text"), "words": _words("text")})
+    wordings = wordings.withColumn("length", F.size("words")).coalesce(1)
     holders = F.count("*").over(Window.partitionBy("term"))
     size = F.count("*").over(Window.partitionBy(*keys))
     terms = _term_weights(wordings, keys).withColumn("idf", 1 + F.log((1 + count) / (1 + holders)))
@@ -116,20 +137,28 @@ def _index(templates: DataFrame) -> DataFrame:
 def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The best match of each file that has one. A passage that many share is compared once."""
     sieve = Sieve(index, min_similarity - ROUNDING)
-    suspects = sieve.suspect(files.where("NOT governs").withColumn("words", _words("text")))
-    kept = sieve.promising(_passages(suspects.select("key", "governs", "text").distinct()))
-    # Licence files mostly repeat one another, so that merging their passages beats sifting them.
-    kept = kept.unionByName(_passages(files.where("governs")))
-    kept = kept.select(
-        "key",
-        (F.col("governs") & F.col("whole")).alias("declared"),
-        F.array_join("words", " ").alias("text"),
-    )
-    passages = materialize(kept).withColumn("passage", _digest("declared", "text"))
-    distinct = passages.drop("key").distinct().withColumn("words", F.split("text", " "))
+    passages = materialize(_passages(files, sieve))
+    passages = passages.withColumn("source", _digest("declared", "searched", "text"))
+    sources = spread_texts(materialize(passages.drop("key").distinct()))
+    windows = sieve.windows(sources.where("searched").select("source", _split_words()))
+    windows = windows.select("source", F.array_join("words", " ").alias("text"))
+    windows = windows.withColumns({"declared": F.lit(False), "excerpt": F.lit(True)})
+    compared = sources.drop("searched").withColumn("excerpt", F.lit(False)).unionByName(windows)
+    compared = materialize(compared.withColumn("passage", _digest("declared", "excerpt", "text")))
+    distinct = compared.drop("source").distinct().select("*", _split_words())
     matches = materialize(_matches(distinct, index, min_similarity))
-    found = join_salted(passages.select("key", "passage"), matches, "passage")
-    return found.groupBy("key").agg(F.min("match").alias("own"))
+    matched = join_salted(compared.select("source", "passage", "excerpt"), matches, "passage")
+    matched = matched.groupBy("source", "excerpt", "match.licence")
+    matched = materialize(matched.agg(F.min("match").alias("match")))
+    found = join_salted(passages.select("key", "source"), matched, "source")
+    # A window is cut to fit, so its similarity is given only if no other passage has the licence.
+    similarity = F.min(F.struct("excerpt", "match"))["match"]["similarity"]
+    best = F.min("match").withField("similarity", similarity).alias("match")
+    return found.groupBy("key", "licence").agg(best).groupBy("key").agg(F.min("match").alias("own"))
+
+
+def _split_words() -> Column:
+    return F.split("text", " ").alias("words")
 
 
 def _digest(*columns: str) -> Column:
@@ -138,24 +167,28 @@ def _digest(*columns: str) -> Column:
 
 def _matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The ``match`` of each passage with its most similar template. Better matches sort first."""
-    vectors = _term_weights(passages.repartition("passage"), ["passage", "declared"])
+    keys = ["passage", "declared", "excerpt"]
+    vectors = _term_weights(passages.repartition("passage"), keys)
     vectors = join_summary(vectors, index.select("term", "idf").distinct(), ["term"], "left")
     # A word that no template has, such as a name or a year, counts as the most common of words.
     vectors = _with_norm(vectors.fillna({"idf": 1.0}), ["passage"])
-    vectors = vectors.selectExpr("passage", "declared", "term", "weight / norm AS share")
+    vectors = vectors.selectExpr(*keys, "term", "weight / norm AS share")
     cosine = F.round(F.sum(F.col("share") * F.col("weight") / F.col("norm")), 9)
     # A file that is declared a licence by its name may consist of a single word.
     convincing = F.col("declared") | beyond_chance(*map(F.col, ("shared", "size", "telling")))
+    # Prose has windows such as "was released under the terms", which lack much of the template.
+    score = F.col("similarity") * F.when(F.col("excerpt"), F.col("coverage")).otherwise(1.0)
     cosines = (
         join_summary(vectors, index, ["term"])
-        .groupBy("passage", "declared", "licence", "wording", "size")
+        .groupBy(*keys, "licence", "wording", "size")
         .agg(
             cosine.alias("similarity"),
             F.round(F.max("norm"), 9).alias("norm"),
+            F.round(F.sum((F.col("weight") / F.col("norm")) ** 2), 9).alias("coverage"),
             F.count("*").alias("shared"),
             F.bool_or(F.col("term").rlike(TELLING_TERM)).alias("telling"),
         )
-        .where((F.col("similarity") >= min_similarity) & convincing)
+        .where((score >= min_similarity) & convincing)
     )
     match = _match(F.col("licence"), F.col("similarity"), F.col("similarity") * F.col("norm"))
     best = F.min(F.struct(-F.col("similarity"), match.alias("match")))
