@@ -1,5 +1,7 @@
 """Notices and texts of common licences, under their SPDX identifiers."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.frames import local_frame
@@ -64,7 +66,7 @@ def _gnu(name: str, version: str) -> list[str]:
 
 def _creative_commons(short: str, name: str) -> list[str]:
     full = f"This work is licensed under a Creative Commons {name} 4.0 International License."
-    return [f"Licensed under CC {short} 4.0.", full]
+    return [f"Licensed under CC {short} 4.0.", f"{name} 4.0 International", full]
 
 
 # For each licence, the ways in which a file usually states it.
@@ -93,9 +95,17 @@ WORDINGS = {
 }
 
 
+def full_texts() -> dict[str, str]:
+    """Whole licences. Older versions are among them, lest they be taken for their successors."""
+    stored = (resources.files("furrow.llm") / "licence_texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in stored}
+    return texts | {name: WORDINGS[name][-1] for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT")}
+
+
 def common_templates(spark: SparkSession) -> DataFrame:
-    """One row of ``licence`` and ``text`` per wording, SPDX tag and bare reservation of rights."""
+    """One row of ``licence`` and ``text`` per wording, full text, SPDX tag and reservation."""
     rows = [(name, text) for name, texts in WORDINGS.items() for text in texts]
+    rows += sorted(full_texts().items() - set(rows))
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in WORDINGS]
     reserved = [
         (RIGHTS_RESERVED, text)

@@ -21,6 +21,9 @@ LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser
 PARAGRAPH_END = r"\n[ \t\r]*\n"
 SENTENCE_END = rf"[.!?][\"')\]]*\s|{PARAGRAPH_END}"
 
+# The opening paragraphs of a licence file, where its title stands, and the most words of a notice.
+TITLE_PARAGRAPHS, NOTICE_WORDS = 3, 100
+
 # Bounds get this much slack, so that rounding cannot lose a passage at the threshold.
 ROUNDING = 1e-6
 
@@ -35,7 +38,8 @@ def scan_licences(
     long as a template. Each passage takes its most similar template, if the cosine reaches
     ``min_similarity`` by more than a stray word or two. Among a file's passages, and among a
     directory's licence files, a licence beats a bare reservation of rights, and then the match with
-    more evidence wins. Ties go to the licence that sorts first.
+    more evidence wins. Ties go to the licence that sorts first. If the title of a licence file
+    names a licence whose templates are all notices, that beats the full text of a related one.
 
     Returns per input row: ``doc_id``, ``path``, ``licence``, its ``similarity``, ``origin``
     (``own``, ``inherited`` or ``none``) and the ``directory`` it was inherited from. A licence file
@@ -88,7 +92,7 @@ def _passages(files: DataFrame, sieve: Sieve) -> DataFrame:
     """The ``text`` of every passage that may match, and of those to be ``searched`` by windows."""
 
     def marked(passages: DataFrame, *marks: str) -> DataFrame:
-        flags = (F.lit(name in marks).alias(name) for name in ("declared", "searched"))
+        flags = (F.lit(name in marks).alias(name) for name in ("declared", "searched", "title"))
         return passages.select("key", *flags, F.array_join("words", " ").alias("text"))
 
     files = files.withColumn("words", _words("text"))
@@ -96,10 +100,13 @@ def _passages(files: DataFrame, sieve: Sieve) -> DataFrame:
     suspects = spread_texts(materialize(suspects.distinct()))
     # Licence files mostly repeat one another, so that merging their passages beats sifting them.
     declared = spread_texts(materialize(files.where("governs").select("key", "text")))
+    opening = F.slice(F.split("text", f"(?:{PARAGRAPH_END})\\s*"), 1, TITLE_PARAGRAPHS)
+    titles = declared.select("key", F.explode(opening).alias("text"))
     parts = [
         marked(suspects.withColumn("words", _words("text")), "searched"),
         marked(sieve.promising(_pieces(suspects, PARAGRAPH_END, SENTENCE_END, r"\n"))),
         marked(declared.withColumn("words", _words("text")), "declared"),
+        marked(_pieces(titles, PARAGRAPH_END, r"\n"), "title"),
         marked(_pieces(declared, PARAGRAPH_END), "searched"),
         marked(_pieces(declared, SENTENCE_END, r"\n")),
     ]
@@ -139,7 +146,7 @@ def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) ->
     sieve = Sieve(index, min_similarity - ROUNDING)
     passages = materialize(_passages(files, sieve))
     passages = passages.withColumn("source", _digest("declared", "searched", "text"))
-    sources = spread_texts(materialize(passages.drop("key").distinct()))
+    sources = spread_texts(materialize(passages.drop("key", "title").distinct()))
     windows = sieve.windows(sources.where("searched").select("source", _split_words()))
     windows = windows.select("source", F.array_join("words", " ").alias("text"))
     windows = windows.withColumns({"declared": F.lit(False), "excerpt": F.lit(True)})
@@ -150,7 +157,10 @@ def _best_matches(files: DataFrame, index: DataFrame, min_similarity: float) ->
     matched = join_salted(compared.select("source", "passage", "excerpt"), matches, "passage")
     matched = matched.groupBy("source", "excerpt", "match.licence")
     matched = materialize(matched.agg(F.min("match").alias("match")))
-    found = join_salted(passages.select("key", "source"), matched, "source")
+    found = join_salted(passages.select("key", "source", "title"), matched, "source")
+    in_full = {row.licence for row in index.where(F.col("length") > NOTICE_WORDS).collect()}
+    decisive = F.col("title") & ~F.col("licence").isin(sorted(in_full))
+    found = found.withColumn("match", F.col("match").withField("untitled", ~decisive))
     # A window is cut to fit, so its similarity is given only if no other passage has the licence.
     similarity = F.min(F.struct("excerpt", "match"))["match"]["similarity"]
     best = F.min("match").withField("similarity", similarity).alias("match")
@@ -198,6 +208,7 @@ def _matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> Da
 def _match(licence: Column, similarity: Column, evidence: Column) -> Column:
     return F.struct(
         licence.isin(RIGHTS_RESERVED, UNRECOGNISED).alias("grants_nothing"),
+        F.lit(True).alias("untitled"),
         (-evidence).alias("doubt"),
         licence.alias("licence"),
         similarity.alias("similarity"),
