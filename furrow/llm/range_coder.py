@@ -33,11 +33,8 @@ WORD_BITS = 32
 CONTEXT_BITS = 12
 LANES_PER_COPY = 16
 
-# The model is brought up to date at these positions: often at first, and then ever more rarely.
-UPDATES = frozenset([16, 32, 64, 128, 256, 512, 1024, 2048, 4096])
-
-# From this position on, the mixture's weights learn only from every fourth id.
-SETTLED = 256
+# The model is brought up to date at these positions: often at first, and then at even steps.
+UPDATES = frozenset([16, 32, 64, 128, 256, *range(512, MAX_BLOCK_IDS, 512)])
 
 # One id's worth of credit, and how many times the counts a predicted id may weigh at most.
 CREDIT, MAX_ODDS = 256, 64
@@ -70,14 +67,12 @@ class _Model:
         confidences = np.arange(32) >> np.array([[0], [2]]) & 3
         self._credit = np.tile(CREDIT * confidences**3 // 3, lanes)
         self._uses, self._states_from = 4 * CREDIT + self._credit.sum(axis=0), 32 * np.arange(lanes)
-        self._last_update = max((at for at in UPDATES if at < len(history)), default=0)
         self._update(0)
 
     def predict(self, position: int) -> np.ndarray:
         """Look up the predictions for a position, and return each lane's total frequency."""
         if position in UPDATES:
             self._update(position)
-        self._learns = position < self._last_update and (position < SETTLED or position % 4 == 0)
         entries = self._predictions.take(self._contexts)
         guesses, confidence = self._guesses, self._confidence = entries >> 2, entries & 3
         agreed = (guesses[0] == guesses[1]) * np.uint16(16)
@@ -105,10 +100,9 @@ class _Model:
         intervals = self._intervals.take(places)
         starts = (intervals >> 16) + earlier[0] + earlier[1]
         widths = (intervals & 0xFFFF) + own[0] + own[1]
-        if self._learns:
-            np.add.at(self._uses, self._states, CREDIT)
-            for credit, share in zip(self._credit, own * CREDIT // widths):
-                np.add.at(credit, self._states, share.astype(np.int64))
+        np.add.at(self._uses, self._states, CREDIT)
+        for credit, share in zip(self._credit, own * CREDIT // widths):
+            np.add.at(credit, self._states, share.astype(np.int64))
         entries = (symbols << 2 | 1) + np.minimum(self._confidence, 2) * hits
         self._predictions[self._contexts.ravel()] = entries.ravel()
         self._contexts[0] = places

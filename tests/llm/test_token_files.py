@@ -80,6 +80,20 @@ def test_blocks_are_independent_and_every_order_of_context_pays():
     assert 8 < bits[0] < 8.5 and bits[1] < 2.3 and bits[2] < 1.2 and bits[3] < 1.2
 
 
+def test_the_model_still_learns_in_the_second_half_of_a_block():
+    random = np.random.default_rng(2)
+    first, second = random.integers(0, 256, 2048), random.integers(256, 272, 2048)
+    half, whole = encode_blocks([first, np.append(first, second)])
+    assert 8 * (len(whole) - len(half)) / len(second) < 9
+
+
+def test_the_mixture_learns_from_every_id():
+    ids = np.tile(np.arange(64), 64)
+    ids[::4] = np.random.default_rng(3).integers(64, 128, 1024)
+    [block] = encode_blocks([ids])
+    assert 8 * len(block) / len(ids) < 3.5
+
+
 def test_damage_is_noticed():
     [block] = encode_blocks([np.random.default_rng(1).integers(0, 99, 300)])
     # These blocks are corrupted on purpose: a bit is flipped, or the end is cut off.
