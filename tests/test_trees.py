@@ -1,5 +1,7 @@
 """Forests and boosting: against a plain recursive tree, and the same however rows are spread."""
 
+import gc
+
 import numpy as np
 import pytest
 
@@ -204,6 +206,15 @@ def test_chains_grown_together_equal_those_grown_alone(frame, request):
     assert scored.prediction.tolist() == np.concatenate(expected).tolist()
 
 
+def test_boosting_merges_in_steps_and_leaves_the_workers_as_they_were(spark, frame, monkeypatch):
+    learner = BoostedTrees(trees=2, max_depth=2)
+    expected = outputs_of(learner.fit(frame), frame)
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+    assert outputs_of(learner.fit(frame), frame).tolist() == expected.tolist()
+    tasks = spark.sparkContext.parallelize(range(32), 32)
+    assert tasks.map(lambda _: gc.get_freeze_count()).max() == 0
+
+
 def test_boosting_shares_its_rows_seldom_stores_them_and_survives_losing_them(
     spark, frame, copied_bytes, monkeypatch
 ):
