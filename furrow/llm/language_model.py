@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import arrays
-from furrow.llm.frames import short_lived_shuffles, spread_texts
+from furrow.llm.frames import spread_texts
 from furrow.llm.interpolation import Corpus, estimates, event_schema, held_out_events, learn_weights
 from furrow.llm.ngram_counts import FAN_IN, corpus_totals, totals_of
 from furrow.llm.words import SPACED_WORDS, Words, chunks
 from furrow.operators.frames import union_all
-from furrow.session import task_slots
+from furrow.session import short_lived_shuffles, task_slots
 from furrow.sources.scratch import ScratchTable, materialize
 
 MAX_ORDER = 5

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import scramble
-from furrow.llm.frames import short_lived_shuffles, sorted_evenly, unwrapped
+from furrow.llm.frames import sorted_evenly, unwrapped
 from furrow.operators.joins import HOT_KEY_ROWS, HotKeys
 from furrow.operators.ranking import with_sum_before
-from furrow.session import task_slots
+from furrow.session import short_lived_shuffles, task_slots
 from furrow.sources.scratch import ScratchTable, with_stable_ids
 
 FEISTEL_STEPS = 8
