@@ -1,5 +1,6 @@
 """How much a forest shuffles and stores, and for how long."""
 
+import tracemalloc
 from contextlib import ExitStack
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from furrow.ml import forest_growth
 from furrow.ml.forest import ForestRegressor
+from furrow.ml.trees import Rule, descend, grow, seedling
 from furrow.session import SHUFFLE_CLEANUP_SETTING, short_lived_shuffles, task_slots
 from tests.support import labelled_frame
 
@@ -37,6 +39,19 @@ def test_a_full_tree_is_stored_in_a_few_bytes_per_row(frame):
     assert pieces.selectExpr("sum(length(nodes))").first()[0] < 16 * len(X)
 
 
+def test_a_subtree_is_grown_a_few_features_at_a_time():
+    values = np.random.default_rng(9).normal(size=(20, 40_000)).astype(np.float32)
+    labels = np.digitize(values[3] + values[7], [-1, 0, 1])
+    tracemalloc.start()
+    try:
+        nodes = grow(seedling(1), values, np.vstack([labels * 0 + 1, labels]), labels, Rule())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (nodes["value"][descend(nodes, values), 0] == labels).all()
+    assert peak < 8 * values.nbytes
+
+
 def test_shuffles_are_short_lived_until_the_last_of_overlapping_steps_ends(spark):
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     with ExitStack() as first, ExitStack() as second:
