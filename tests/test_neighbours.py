@@ -86,6 +86,27 @@ def test_a_cell_that_was_outlined_too_large_is_parted(spark, monkeypatch):
     assert max(largest) < 3 * 64
 
 
+@pytest.mark.parametrize(("width", "paired"), [(2, False), (10, True)])
+def test_queries_are_copied_to_other_cells_only_if_they_need_few(spark, monkeypatch, width, paired):
+    cogroup, sent, largest = neighbours.cogroup_in_lanes, [], []
+
+    def measured(probes, held, *others, **settings):
+        sent.append(probes.groupBy().sum("rows").first()[0])
+        largest.append(held.groupBy().max("rows").first()[0])
+        return cogroup(probes, held, *others, **settings)
+
+    monkeypatch.setattr(neighbours, "cogroup_in_lanes", measured)
+    if paired:
+        monkeypatch.setattr(neighbours, "MAX_OUTLINE_ROWS", 4)
+    vectors = np.random.default_rng(6).normal(size=(1000, width))
+    points = local_frame(spark, [(0, n, 0, v) for n, v in enumerate(vectors.tolist())], POINTS)
+    found = NeighbourSearch(3, **ROUTES["cells"]).join(points, points, "vector")
+    best = [true_distances("euclidean", own, vectors).argsort()[:3].tolist() for own in vectors]
+    assert rows_of(found.selectExpr("id", "neighbours.id AS near")) == list(enumerate(best))
+    assert sum(sent) == 1000 if paired else 1000 < sum(sent) < 2000
+    assert max(largest) < 3 * 64
+
+
 def nearest(spark, places, sites):
     spots = "latitude double, longitude double"
     found = with_nearest_site(
