@@ -92,7 +92,8 @@ class NeighbourSearch:
 
         ``points`` has the columns ``group``, ``id``, ``label`` and ``vector``, none of them null,
         and is read more than once. A query sees the points of its own group, or of group 0 without
-        ``group_col``. It gets null if it has no vector or its group has no points.
+        ``group_col``. It gets null if it has no vector or its group has no points. The ``label``
+        comes back with each neighbour, and may be any number.
         """
         rows, width = points.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 0)")).first()
         pooled = {"group": F.lit(0), "tag": F.col("group")}
@@ -163,7 +164,7 @@ def _listed(entries: pa.Array, counts: np.ndarray) -> pa.Array:
 
 
 def _neighbours_type(points: DataFrame) -> str:
-    return "array<struct<distance: double, id: bigint, label: int>>"
+    return f"array<struct<distance: double, id: bigint, label: {dict(points.dtypes)['label']}>>"
 
 
 def _broadcast_join(
@@ -354,6 +355,9 @@ def _search_home(atlas: _Atlas, vector_col: str, parcels: pa.Table, shelves: pa.
     [shelf], search, blocks = shelves.to_pylist(), atlas.search, []
     held, queries = _held_on(shelf, search), from_parcels(*parcels["parcel"].to_pylist())
     group, home = queries["_group"][0].as_py(), shelf["shelf"]
+    # Queries of one leaf share their neighbours, which then compress well.
+    leaves = held.index.tree.home(atlas.metric.embed(to_matrix(queries[vector_col])))
+    queries = queries.take(np.argsort(leaves, kind="stable"))
     size = math.ceil(len(queries) / math.ceil(len(queries) / BLOCK_QUERIES))
     for start in range(0, len(queries), size):
         own = queries.slice(start, size)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.scalars import EARTH_RADIUS_KM
 from furrow.operators.frames import collect_bounded, local_frame
-from furrow.operators.joins import HotKeys, join_summary
+from furrow.operators.joins import join_summary
 from furrow.operators.neighbours import NeighbourSearch
 from furrow.plans.geography import municipality_locations
 from furrow.plans.harvests import HARVEST_KEY, YIELD, read_yields
@@ -33,11 +33,9 @@ def yield_spatial_autocorrelation(
     )
     groups = _numbered_groups(places)
     points = join_summary(places, groups, CROP_IN_YEAR).selectExpr(
-        "group", "id", "0 AS label", "vector", "value - mean AS z"
+        "group", "id", "vector", "value - mean AS z"
     )
-    pairs = materialize(_nearest_others(points, neighbours))
-    others = points.selectExpr("group", "id AS other", "z AS other_z")
-    paired = HotKeys.find(pairs, "other").join(pairs, others, ["group", "other"])
+    paired = _nearest_others(points, neighbours)
     # All places of a group have equally many neighbours, so sums over pairs weigh them alike.
     sums = paired.groupBy("group").agg(
         F.expr("avg(km) AS mean_neighbour_km"),
@@ -61,9 +59,10 @@ def _numbered_groups(places: DataFrame) -> DataFrame:
 
 
 def _nearest_others(points: DataFrame, neighbours: int) -> DataFrame:
-    """One row per place and ``other`` place among its nearest, with the distance in ``km``."""
+    """One row per place and other place among its nearest, with ``other_z`` and ``km``."""
     search = NeighbourSearch(neighbours + 1, "great_circle")
-    found = search.join(points.drop("label"), points.drop("z"), "vector", "group")
+    found = search.join(points, points.withColumnRenamed("z", "label"), "vector", "group")
     near = f"explode(slice(filter(neighbours, x -> x.id != id), 1, {neighbours})) AS near"
     arc = f"2 * asin(least(near.distance / 2, 1)) * {EARTH_RADIUS_KM}D AS km"
-    return found.selectExpr("group", "z", near).selectExpr("group", "z", "near.id AS other", arc)
+    pairs = found.selectExpr("group", "z", near)
+    return pairs.selectExpr("group", "z", "near.label AS other_z", arc)

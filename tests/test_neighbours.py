@@ -107,6 +107,15 @@ def test_queries_are_copied_to_other_cells_only_if_they_need_few(spark, monkeypa
     assert max(largest) < 3 * 64
 
 
+@pytest.mark.parametrize("route", ROUTES)
+def test_neighbours_bring_a_measured_label_along(spark, route):
+    rows = [(0, n, n / 7, [float(n * n)]) for n in range(200)]
+    points = local_frame(spark, rows, POINTS.replace("label int", "label double"))
+    found = NeighbourSearch(2, **ROUTES[route]).join(points, points, "vector")
+    expected = [(n, abs(n - 1) / 7) for n in range(200)]
+    assert rows_of(found.selectExpr("id", "neighbours[1].label AS other")) == expected
+
+
 def nearest(spark, places, sites):
     spots = "latitude double, longitude double"
     found = with_nearest_site(
