@@ -234,3 +234,25 @@ def test_boosting_shares_its_rows_seldom_stores_them_and_survives_losing_them(
     monkeypatch.setattr(boosting_chains._Residuals, "tally", lose_the_cache_at_times)
     assert outputs_of(learner.fit(frame), frame).tolist() == expected.tolist()
     assert min(senders) > 1
+
+
+def test_boosting_takes_one_task_per_core_however_many_files_hold_its_rows(
+    spark, frame, monkeypatch
+):
+    learner, cores = BoostedTrees(trees=1, max_depth=2), spark.sparkContext.defaultParallelism
+    expected = outputs_of(learner.fit(frame), frame)
+    start, tasks = boosting_chains._Residuals.__init__, []
+
+    def counted(rows, first, bins):
+        tasks.append(first.getNumPartitions())
+        start(rows, first, bins)
+
+    monkeypatch.setattr(boosting_chains._Residuals, "__init__", counted)
+    monkeypatch.setattr(blocks, "SHARD_ROWS", 200 / cores)
+    spark.conf.set("spark.sql.files.minPartitionNum", 8 * cores)
+    try:
+        model = learner.fit(frame)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tasks == [max(cores, 2)]
+    assert outputs_of(model, frame).tolist() == expected.tolist()
