@@ -161,7 +161,7 @@ def test_waves_change_no_prediction_and_bound_the_copies(frame, copied_bytes):
         in_waves = learner.with_settings(trees=trees, wave_rows=1).fit(frame)
         peaks.append(max(copied_bytes))
     at_once = learner.with_settings(trees=3).fit(frame)
-    assert peaks[1] < 1.2 * peaks[0] and max(copied_bytes) > 1.8 * peaks[0]
+    assert peaks[1] < 1.2 * peaks[0] and max(copied_bytes) == peaks[0]
     found = outputs_of(in_waves.with_settings(broadcast_bytes=0), frame)
     assert found.tolist() == outputs_of(at_once, frame).tolist()
 
