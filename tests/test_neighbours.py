@@ -1,9 +1,12 @@
 """The neighbour join against brute force, by broadcast and by cells."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from furrow.operators import neighbours
+from furrow.operators.distances import Estimate
 from furrow.operators.frames import local_frame
 from furrow.operators.neighbours import NeighbourSearch, with_nearest_site
 from tests.support import assert_same_rows, rows_of
@@ -138,3 +141,17 @@ def test_nearest_site_with_ties_the_date_line_a_pole_and_gaps(spark):
 
 def test_places_are_kept_when_there_are_no_sites(spark):
     assert nearest(spark, [(0, 1, 1)], []) == [(0, None, None)]
+
+
+def test_only_queries_with_a_pair_in_reach_have_all_their_pairs_compared():
+    block = np.full((500, 4000), 9.0)
+    block[7, 11] = block[300, 0] = 1.0
+    estimate = Estimate(block, np.ones(500), 1.0, np.zeros(500))
+    tracemalloc.start()
+    try:
+        found = estimate.pairs_within(np.full(500, 2.0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [own.tolist() for own in found] == [[7, 300], [11, 0], [2.0, 2.0]]
+    assert peak < block.size / 4
