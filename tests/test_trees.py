@@ -256,3 +256,23 @@ def test_boosting_takes_one_task_per_core_however_many_files_hold_its_rows(
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert tasks == [max(cores, 2)]
     assert outputs_of(model, frame).tolist() == expected.tolist()
+
+
+def test_boosting_keeps_its_tasks_few_after_storing_the_residuals(spark, frame, monkeypatch):
+    learner, tally, tasks = BoostedTrees(trees=2, max_depth=1), boosting_chains._Residuals.tally, []
+    expected = outputs_of(learner.fit(frame), frame)
+
+    def counted(rows, requests):
+        found = tally(rows, requests)
+        tasks.append(rows._tasks)
+        return found
+
+    monkeypatch.setattr(boosting_chains._Residuals, "tally", counted)
+    monkeypatch.setattr(boosting_chains, "TREES_PER_SAVE", 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        model = learner.fit(frame)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks == [max(spark.sparkContext.defaultParallelism, 2)] * 2
+    assert outputs_of(model, frame).tolist() == expected.tolist()
