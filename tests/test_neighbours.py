@@ -5,11 +5,14 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from furrow.ml.encoding import Standardizer
+from furrow.ml.knn import NearestNeighbours
+from furrow.ml.learner import Learner
 from furrow.operators import neighbours
 from furrow.operators.distances import Estimate
 from furrow.operators.frames import local_frame
 from furrow.operators.neighbours import NeighbourSearch, with_nearest_site
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, labelled_frame, rows_of
 
 ROUTES = {"broadcast": {}, "cells": {"broadcast_bytes": 0, "cell_rows": 64}}
 POINTS = "group int, id bigint, label int, vector array<double>"
@@ -155,3 +158,31 @@ def test_only_queries_with_a_pair_in_reach_have_all_their_pairs_compared():
         tracemalloc.stop()
     assert [own.tolist() for own in found] == [[7, 300], [11, 0], [2.0, 2.0]]
     assert peak < block.size / 4
+
+
+def test_folds_with_their_own_scalers_share_one_copy_of_the_points(spark):
+    vectors = np.random.default_rng(7).integers(0, 9, (1500, 3)) * [0.1, 1, 700]
+    frame = labelled_frame(spark, vectors, np.arange(1500) % 2)
+    rows, folds = frame.selectExpr("*", "int(row_id % 3) AS fold"), [0, 1, 2]
+    scaler = Standardizer(group_col="fold").fit_elsewhere(rows, folds)
+    learner = NearestNeighbours(group_col="fold")
+    shared = learner.fit_elsewhere(rows, folds, scaler=scaler)
+    copied = Learner.fit_elsewhere(learner, rows, folds, scaler=scaler)
+    assert (shared.table.count(), copied.table.count()) == (1500, 3000)
+    asked = scaler.transform(rows)
+    assert sorted(shared.transform(asked).collect()) == sorted(copied.transform(asked).collect())
+
+
+@pytest.mark.parametrize(("width", "metric"), [(2, "manhattan"), (10, "euclidean")])
+def test_cells_are_searched_in_the_units_of_each_group(spark, width, metric):
+    rng, groups = np.random.default_rng(8), np.arange(600) % 3
+    vectors = rng.normal(size=(600, width))
+    scales = {group: rng.uniform(0.3, 3, (2, width)) for group in range(3)}
+    seen = {group: (vectors - origin) / units for group, (origin, units) in scales.items()}
+    points = local_frame(spark, zip(groups, range(600), groups, vectors.tolist()), POINTS)
+    rows = [(n, group, seen[group][n].tolist()) for n, group in enumerate(groups)]
+    queries = local_frame(spark, rows, "n int, fold int, spot array<double>")
+    search = NeighbourSearch(3, metric, elsewhere=True, scales=scales, **ROUTES["cells"])
+    found = search.join(queries, points, "spot", "fold").selectExpr("n", "neighbours.id AS near")
+    apart = [np.where(groups == g, np.inf, true_distances(metric, v, seen[g])) for _, g, v in rows]
+    assert rows_of(found) == list(enumerate(np.argsort(apart)[:, :3].tolist()))
