@@ -148,13 +148,17 @@ class PointIndex:
         reach = metric.relaxed(radius, slack)
         least_costs = np.tile(radius[:, None], k)
         home = tree.home(queries)
-        away, found = tree.away(queries, home, reach, metric.power), []
+        away = tree.away(queries, home, reach, metric.power)
+        found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
         for leaf, visitors in chain(positions_by(home), away):
-            members = tree.members[leaf]
+            if not len(visitors):
+                continue
+            members, box = tree.members[leaf], (tree.low[leaf], tree.high[leaf])
+            held, asking = self.embedded.take(members, axis=0), queries.take(visitors, axis=0)
+            visitors = visitors[metric.may_reach(asking, held, *box, radius.take(visitors))]
             for start in range(0, len(visitors), QUERIES_PER_BLOCK):
                 rows = visitors[start : start + QUERIES_PER_BLOCK]
-                box = tree.low[leaf], tree.high[leaf]
-                estimate = metric.estimate(queries[rows], self.embedded[members], *box)
+                estimate = metric.estimate(queries.take(rows, axis=0), held, *box)
                 query, point, cost = estimate.pairs_within(radius[rows])
                 allowed = self.tags[members][point] != shunned[rows][query]
                 query, point, cost = query[allowed], point[allowed], cost[allowed]

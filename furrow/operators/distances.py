@@ -13,6 +13,12 @@ INT16_MAX = np.iinfo(np.int16).max
 # A generous bound on the relative rounding error of a sum over the axes.
 ROUNDING = 1e-12
 
+# The same for each term of a sum at single precision.
+SINGLE_ROUNDING = 2.0**-22
+
+# So many queries' products with a leaf stay in cache.
+SCREENED_QUERIES = 256
+
 
 class Estimate(NamedTuple):
     """Query i to point j costs ``offset[i] + unit * block[i, j]``, give or take ``error[i]``."""
@@ -59,6 +65,10 @@ class Metric:
         """The distance of each query from the point in the same row."""
         raise NotImplementedError
 
+    def may_reach(self, queries: np.ndarray, points: np.ndarray, low, high, radius) -> np.ndarray:
+        """False for queries that surely have no point within their radius, if that is cheap."""
+        return np.ones(len(queries), bool)
+
     def estimate(self, queries: np.ndarray, points: np.ndarray, low, high) -> Estimate:
         """Costs from embedded queries to embedded points that lie between ``low`` and ``high``."""
         raise NotImplementedError
@@ -70,6 +80,22 @@ class Euclidean(Metric):
     def exact(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         return np.sqrt(sum(np.square(queries - points).T))
 
+    def may_reach(self, queries: np.ndarray, points: np.ndarray, low, high, radius) -> np.ndarray:
+        # In units of the box, single precision is too narrow only for absurdly distant queries.
+        centre, unit = (low + high) / 2, (high - low).max()
+        if not 1e-100 < unit < 1e100 or np.isinf(radius).all():
+            return np.ones(len(queries), bool)
+        queries, points = (queries - centre) * (1 / unit), (points - centre) * (1 / unit)
+        query_norms = np.einsum("ij,ij->i", queries, queries)
+        point_norms = np.einsum("ij,ij->i", points, points)
+        left = np.ones((len(queries), len(low) + 1), np.float32)
+        left[:, :-1] = queries
+        right = np.vstack([-2 * points.T, point_norms], dtype=np.float32)
+        parts = np.split(left, range(SCREENED_QUERIES, len(left), SCREENED_QUERIES))
+        least = query_norms + np.concatenate([(part @ right).min(axis=1) for part in parts])
+        error = SINGLE_ROUNDING * (len(low) + 4) * (query_norms + point_norms.max())
+        return ~((least - error) * unit**2 > radius) | (query_norms > 1e60)
+
     def estimate(self, queries: np.ndarray, points: np.ndarray, low, high) -> Estimate:
         centre = (low + high) / 2
         queries, points = queries - centre, points - centre
@@ -110,6 +136,8 @@ class GreatCircle(Euclidean):
 
     leaf_size = 128
     embedding_error = 1e-14
+    # On a map, most queries that reach a leaf's box reach one of its points too.
+    may_reach = Metric.may_reach
 
     def embed(self, vectors: np.ndarray) -> np.ndarray:
         latitude, longitude = np.radians(vectors).T

@@ -9,7 +9,7 @@ from furrow.ml.encoding import Standardizer
 from furrow.ml.knn import NearestNeighbours
 from furrow.ml.learner import Learner
 from furrow.operators import neighbours
-from furrow.operators.distances import Estimate
+from furrow.operators.distances import METRICS, Estimate
 from furrow.operators.frames import local_frame
 from furrow.operators.neighbours import NeighbourSearch, with_nearest_site
 from tests.support import assert_same_rows, labelled_frame, rows_of
@@ -186,3 +186,13 @@ def test_cells_are_searched_in_the_units_of_each_group(spark, width, metric):
     found = search.join(queries, points, "spot", "fold").selectExpr("n", "neighbours.id AS near")
     apart = [np.where(groups == g, np.inf, true_distances(metric, v, seen[g])) for _, g, v in rows]
     assert rows_of(found) == list(enumerate(np.argsort(apart)[:, :3].tolist()))
+
+
+@pytest.mark.parametrize(("origin", "unit"), [(0, 1), (1e9, 1), (0, 1e-60), (0, 1e60)])
+def test_the_quick_screen_drops_far_queries_and_none_at_the_edge(origin, unit):
+    rng, metric = np.random.default_rng(9), METRICS["euclidean"]
+    points, queries = origin + unit * rng.normal(size=(2, 400, 19))
+    nearest = np.array([true_distances("euclidean", own, points).min() for own in queries])
+    box = points.min(axis=0), points.max(axis=0)
+    assert metric.may_reach(queries, points, *box, metric.cost(nearest)).all()
+    assert not metric.may_reach(queries, points, *box, metric.cost(0.999 * nearest)).any()
