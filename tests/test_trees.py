@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from furrow.ml import blocks, boosting_chains
-from furrow.ml.binning import ValueCounts
+from furrow.ml.binning import Bins, ValueCounts
 from furrow.ml.boosting import BoostedTrees
 from furrow.ml.forest import DecisionTree, ForestClassifier, ForestRegressor
 from furrow.ml.learner import bootstrap_counts
@@ -276,3 +276,12 @@ def test_boosting_keeps_its_tasks_few_after_storing_the_residuals(spark, frame,
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert tasks == [max(spark.sparkContext.defaultParallelism, 2)] * 2
     assert outputs_of(model, frame).tolist() == expected.tolist()
+
+
+def test_binned_rows_take_one_byte_per_feature():
+    values = np.random.default_rng(2).normal(size=(19, 3000)).astype(np.float32)
+    bins = Bins(ValueCounts.of(values, 256).edges())
+    binned = bins.of(values)
+    assert len(bins) > 4000 and binned.nbytes == values.size
+    tally = bins.tally(np.zeros(3000, int), 1, binned, np.ones((1, 3000), int))
+    assert tally.cells.tolist() == list(range(len(bins))) and tally.sums.sum() == values.size
