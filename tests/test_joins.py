@@ -87,6 +87,14 @@ def test_a_hot_key_is_served_by_several_bounded_calls(spark, skewed):
     assert {call.held for call in calls} == {2}
 
 
+def test_finding_the_lanes_takes_no_shuffle_of_either_side(spark, capsys):
+    sides = (spark.range(10**9).selectExpr("id", "id % 1000 AS key") for _ in range(2))
+    lanes = {"load": F.lit(1e-5), "spread_by": "id", "tasks": 4}
+    cogroup_in_lanes(*sides, ["key"], lambda own, _: own, "id bigint", **lanes).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") == 2
+
+
 def test_fingerprint_sees_rows_but_not_their_order(skewed):
     assert fingerprint(skewed) == fingerprint(skewed.repartition(4))
     assert fingerprint(skewed) != fingerprint(skewed.withColumn("key", F.expr("key + int(id = 5)")))
