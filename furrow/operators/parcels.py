@@ -1,27 +1,33 @@
 """Rows that travel together as one compressed value, which takes far less room than row by row."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from furrow.operators.batches import positions_by
+from furrow.operators.batches import positions_by, to_matrix
 
 GATHERED_BYTES = 32 << 20
 
 
 def to_parcel(rows: pa.Table) -> bytes:
-    """The rows as a compressed Arrow stream."""
-    sink = pa.BufferOutputStream()
+    """The rows as a compressed Arrow stream, beside which vectors are packed axis by axis."""
+    sink, matrices = pa.BufferOutputStream(), {}
+    for place, field in enumerate(rows.schema):
+        if _is_matrix(rows[place]):
+            matrices[place] = _packed(to_matrix(rows[place]))
+            rows = rows.set_column(place, field, _as_lists(np.empty((len(rows), 0)), field))
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows.combine_chunks())
-    return sink.getvalue().to_pybytes()
+    return pickle.dumps((sink.getvalue().to_pybytes(), matrices))
 
 
 def from_parcels(*parcels: bytes) -> pa.Table:
     """The rows of one or more parcels with the same columns."""
-    return pa.concat_tables(pa.ipc.open_stream(own).read_all() for own in parcels).combine_chunks()
+    return pa.concat_tables(map(_rows_in, parcels)).combine_chunks()
 
 
 def parcels_by(labels: np.ndarray, rows: pa.Table, name: str) -> Iterator[pa.RecordBatch]:
@@ -42,3 +48,51 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
             pending, held = [], 0
     if pending:
         yield pa.Table.from_batches(pending).combine_chunks()
+
+
+def _rows_in(parcel: bytes) -> pa.Table:
+    stream, matrices = pickle.loads(parcel)
+    rows = pa.ipc.open_stream(stream).read_all()
+    for place, packed in matrices.items():
+        field = rows.field(place)
+        rows = rows.set_column(place, field, _as_lists(_unpacked(*packed, len(rows)), field))
+    return rows
+
+
+def _is_matrix(column: pa.ChunkedArray) -> bool:
+    """Whether a column holds equally long arrays of doubles, without any gap."""
+    if not pa.types.is_list(column.type) or column.type.value_type != pa.float64():
+        return False
+    lengths = pc.list_value_length(column).unique().to_pylist()
+    return len(lengths) == 1 and bool(lengths[0]) and not pc.list_flatten(column).null_count
+
+
+def _as_lists(matrix: np.ndarray, field: pa.Field) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), field.type)
+
+
+def _packed(matrix: np.ndarray) -> tuple[list[int], bytes, bytes]:
+    """Per axis: how many values differ in any bit, those values, and which of them each row has.
+
+    Scaling fills all eight bytes of a measure, but leaves it as few values as it had.
+    """
+    axes = [pa.array(axis).dictionary_encode() for axis in matrix.view(np.int64).T.copy()]
+    values = np.concatenate([axis.dictionary.to_numpy() for axis in axes])
+    codes = np.concatenate([axis.indices.to_numpy() for axis in axes])
+    return [len(axis.dictionary) for axis in axes], _compressed(values), _compressed(codes)
+
+
+def _unpacked(sizes: list[int], values: bytes, codes: bytes, rows: int) -> np.ndarray:
+    places = _decompressed(codes, np.int32, len(sizes) * rows).reshape(-1, rows).T
+    return _decompressed(values, np.float64, sum(sizes)).take(places + np.cumsum([0, *sizes[:-1]]))
+
+
+def _compressed(numbers: np.ndarray) -> bytes:
+    by_byte = numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+    return pa.compress(by_byte, "zstd", asbytes=True)
+
+
+def _decompressed(content: bytes, kind: type, count: int) -> np.ndarray:
+    by_byte = pa.decompress(content, count * np.dtype(kind).itemsize, "zstd")
+    return np.stack(np.frombuffer(by_byte, np.uint8).reshape(-1, count), axis=1).ravel().view(kind)
