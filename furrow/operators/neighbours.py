@@ -62,6 +62,7 @@ MAX_OUTLINE_ROWS = 1_000_000
 
 _PARCELS = "shelf bigint, rows bigint, parcel binary"
 # A block's queries with the neighbours from their own shelf, and what other shelves are asked.
+# The vectors of the unsettled ones are stored only once, with the visitors.
 _BLOCKS = (
     "block string, group bigint, home bigint, rows bigint, settled binary, unsettled binary,"
     " visitors binary, wanted array<bigint>, visits bigint"
@@ -306,10 +307,12 @@ def _cell_join(
         answers = paired.mapInArrow(partial(_answer_paired, search), _ANSWERS)
     waiting, answered = (
         side.repartition(max(tasks // TASKS_PER_CELL, task_slots(side.sparkSession)), "block")
-        for side in (going.select("block", "unsettled"), answers)
+        for side in (going.select("block", "unsettled", "visitors"), answers)
     )
     met = waiting.groupBy("block").cogroup(answered.groupBy("block"))
-    merged = met.applyInArrow(lambda own, more: _nearest(own, more, search.k), "parcel binary")
+    merged = met.applyInArrow(
+        lambda own, more: _nearest(own, more, vector_col, search.k), "parcel binary"
+    )
     parcels = union_all([strays, blocks.selectExpr("settled AS parcel"), merged])
     blank = F.lit(None).cast(_neighbours_type(points))
     return _opened(parcels, queries.withColumn("neighbours", blank).schema)
@@ -327,11 +330,17 @@ def _shelved(search: NeighbourSearch, points: DataFrame, rows: int) -> tuple[_At
         points = materialize(numbered.where(F.col("copy") <= search.k))
         sizes = _measure_cells(trees, points, search.metric)
     atlas, columns = _Atlas(search, trees, sizes), ["tag", "id", "label", "vector"]
+    metric = atlas.metric
 
     def index(parcels: pa.Table) -> pa.Table:
         held = _in_order(from_parcels(*parcels["parcel"].to_pylist()).select(columns))
-        tree = _HeldPoints(held, search).index.tree
-        shelf = {"rows": len(held), "points": to_parcel(held), "tree": pickle.dumps(vars(tree))}
+        tree = BoxTree(metric.embed(to_matrix(held["vector"])), metric.leaf_size, search.units)
+        # A point's leaf takes far less room than its position in a list of the leaf's members.
+        leaves, boxes = np.empty(len(held), np.int32), dict(vars(tree))
+        for leaf, members in boxes.pop("members").items():
+            leaves[members] = leaf
+        stored = to_parcel(held.append_column("leaf", [leaves]))
+        shelf = {"rows": len(held), "points": stored, "tree": pickle.dumps(boxes)}
         return pa.Table.from_pylist([{"shelf": parcels["shelf"][0].as_py()} | shelf])
 
     drawn = points.select("group", *columns, F.xxhash64(*columns).alias("_draw"))
@@ -390,8 +399,9 @@ def _measure_cells(trees: dict[int, BoxTree], points: DataFrame, metric: str) ->
 
 
 def _held_on(shelf: dict, search: NeighbourSearch) -> _HeldPoints:
-    tree = BoxTree.restored(pickle.loads(shelf["tree"]))
-    return _HeldPoints(from_parcels(shelf["points"]), search, tree)
+    points, boxes = from_parcels(shelf["points"]), pickle.loads(shelf["tree"])
+    members = dict(positions_by(points["leaf"].to_numpy()))
+    return _HeldPoints(points, search, BoxTree.restored(boxes | {"members": members}))
 
 
 def _search_home(atlas: _Atlas, vector_col: str, parcels: pa.Table, shelves: pa.Table) -> pa.Table:
@@ -418,7 +428,7 @@ def _search_home(atlas: _Atlas, vector_col: str, parcels: pa.Table, shelves: pa.
         own, visitors = own.append_column("neighbours", found), visitors.filter(visits > 0)
         block = {"block": uuid.uuid4().hex, "group": group, "home": home, "rows": len(own)}
         block["settled"] = to_parcel(own.filter(visits == 0))
-        block["unsettled"] = to_parcel(own.filter(visits > 0))
+        block["unsettled"] = to_parcel(own.drop_columns(vector_col).filter(visits > 0))
         block["visitors"] = to_parcel(visitors.append_column("query", [np.arange(len(visitors))]))
         blocks.append(block | {"wanted": np.array(wanted, np.int64), "visits": visits.sum()})
     return pa.Table.from_pylist(blocks)
@@ -472,9 +482,9 @@ def _answer(
     return pa.record_batch({"block": [block], "parcel": [to_parcel(lists)]})
 
 
-def _nearest(block: pa.Table, answers: pa.Table, k: int) -> pa.Table:
+def _nearest(block: pa.Table, answers: pa.Table, vector_col: str, k: int) -> pa.Table:
     """A block's unsettled queries, each with the first ``k`` of all that was found for it."""
-    rows = from_parcels(*block["unsettled"].to_pylist())
+    rows, visitors = (from_parcels(*block[name].to_pylist()) for name in ("unsettled", "visitors"))
     at_home = pa.table({"query": np.arange(len(rows)), "neighbours": rows["neighbours"]})
     found = pa.concat_tables([at_home, *map(from_parcels, answers["parcel"].to_pylist())])
     lists = found["neighbours"].combine_chunks()
@@ -484,7 +494,7 @@ def _nearest(block: pa.Table, answers: pa.Table, k: int) -> pa.Table:
     counts = np.bincount(query, minlength=len(rows))
     nearest = _listed(entries.take(order.filter(places_in(counts) < k)), np.minimum(counts, k))
     merged = rows.drop_columns("neighbours").append_column("neighbours", nearest)
-    return pa.table({"parcel": [to_parcel(merged)]})
+    return pa.table({"parcel": [to_parcel(merged.append_column(vector_col, visitors["vector"]))]})
 
 
 def _opened(parcels: DataFrame, schema: StructType) -> DataFrame:

@@ -196,3 +196,22 @@ def test_the_quick_screen_drops_far_queries_and_none_at_the_edge(origin, unit):
     box = points.min(axis=0), points.max(axis=0)
     assert metric.may_reach(queries, points, *box, metric.cost(nearest)).all()
     assert not metric.may_reach(queries, points, *box, metric.cost(0.999 * nearest)).any()
+
+
+def test_cells_store_no_lists_of_members_and_each_query_once(spark, monkeypatch):
+    store, sizes = neighbours.materialize, {}
+
+    def kept(df):
+        table = store(df)
+        stored = table.toArrow()
+        sizes.update({name: stored[name].nbytes for name in table.columns})
+        return table
+
+    monkeypatch.setattr(neighbours, "materialize", kept)
+    vectors = np.random.default_rng(10).normal(size=(6000, 20))
+    points = local_frame(spark, [(0, n, 0, v) for n, v in enumerate(vectors.tolist())], POINTS)
+    search = NeighbourSearch(2, slack=0.1, broadcast_bytes=0, cell_rows=2500)
+    found = search.join(points, points, "vector").select("id", "vector")
+    assert sorted(found.collect()) == list(enumerate(vectors.tolist()))
+    assert sizes["tree"] < 4 * len(vectors)
+    assert sizes["settled"] + sizes["unsettled"] + sizes["visitors"] < 1.5 * vectors.nbytes
