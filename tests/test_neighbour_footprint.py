@@ -3,7 +3,7 @@
 import pytest
 
 from furrow.operators.neighbours import NeighbourSearch
-from furrow.plans import generalisation
+from furrow.plans import band_models, generalisation
 
 
 @pytest.fixture
@@ -19,9 +19,17 @@ def searched(monkeypatch):
     return found
 
 
+def test_the_band_vote_is_stored_only_as_the_saved_model(spark, small_dir, tmp_path, searched):
+    voted = band_models.knn_band_model(spark, small_dir, str(tmp_path))
+    _, files = searched["scaled_features"]
+    assert files and all(str(tmp_path) in name for name in files)
+    assert voted.where("(prediction IS NULL) = (split = 'test')").isEmpty()
+
+
 def test_the_new_season_is_searched_with_few_columns_in_the_saved_model(
-    spark, small_dir, tmp_path, searched
+    spark, small_dir, tmp_path, searched, monkeypatch
 ):
+    monkeypatch.setattr("furrow.ml.knn.materialize", lambda _: pytest.fail("Stored twice."))
     named = generalisation.classify_new_season(spark, small_dir, str(tmp_path))
     columns, _ = searched["scaled_features"]
     assert set(columns) - set(named.columns) == {"scaled_features"}
