@@ -111,7 +111,9 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     prints = materialize(prints.select("doc_id", row_key("text").alias("key"), "fingerprint"))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))
     nodes = materialize(prints.groupBy("fingerprint").agg(first.alias("first")))
-    links = ball_links(nodes.select("fingerprint"), max_distance)
+    # A task that both found and merged links would start a second Python worker. Spark keeps it
+    # and gives it later tasks in turn, so every core would hold the memory of two.
+    links = materialize(ball_links(nodes.select("fingerprint"), max_distance))
     nodes = nodes.withColumnRenamed("fingerprint", "node")
     return prints, with_component_minimum(nodes, links, "first", "leader")
 

@@ -24,13 +24,13 @@ from furrow.llm.tokenizing import TextEncoder
 from furrow.llm.words import chunks
 from furrow.operators.joins import join_summary
 from furrow.operators.ranking import with_sum_before
-from furrow.session import task_slots
+from furrow.session import batches_within, task_slots
 from furrow.sources.scratch import PACKED_ROW_OPTIONS
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BLOCK_IDS = 4096
 SEGMENT_BLOCKS = 2048
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def write_token_files(
@@ -58,7 +58,10 @@ def write_token_files(
         partial(_segments, shared=shared, end_id=end_id, block_ids=block_ids),
         f"n_ids bigint, doc_ids array<{id_type}>, lengths array<bigint>, blocks array<binary>",
     ).withColumn("segment", F.monotonically_increasing_id())
-    segments.write.options(**PACKED_ROW_OPTIONS).parquet(f"{folder}/segments", compression="none")
+    # Outside its heap, an executor holds several copies of each batch on the way to a worker.
+    with batches_within(spark, CHUNK_BYTES):
+        writer = segments.write.options(**PACKED_ROW_OPTIONS)
+        writer.parquet(f"{folder}/segments", compression="none")
     sizes = spark.read.parquet(f"{folder}/segments").select("segment", "n_ids")
     with_sum_before(sizes, "n_ids", "start", ["segment"]).write.parquet(f"{folder}/index")
 
@@ -123,6 +126,8 @@ class _Segment:
 
 
 def _documents(batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
+    # Decoding works in NumPy, which cannot reuse what Arrow kept from encoding.
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         for start, *lists in zip(*batch.select(["start", "doc_ids", "lengths", "blocks"]).columns):
             doc_ids, lengths, blocks = (each.values for each in lists)

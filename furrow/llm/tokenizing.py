@@ -42,7 +42,7 @@ class TextEncoder:
         self._by_pieces = _is_plain_byte_level(json.loads(definition))
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._spelling = _byte_spelling()
-        self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._known = self._known_ids = pa.chunked_array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, one after the other, and each text's bounds. Null is empty."""
@@ -61,17 +61,30 @@ class TextEncoder:
     def _recall(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece. Those that are new get encoded and remembered."""
         while self._known.nbytes > MAX_REMEMBERED_BYTES:
-            self._known = self._known[: len(self._known) // 2]
-        held, merged = len(self._known), pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        fresh = merged.dictionary[held:].cast(pa.large_string())
-        plain = pc.match_substring_regex(fresh, PLAIN_WORD).to_numpy(zero_copy_only=False)
-        words, others = fresh.filter(plain), self._encoded(fresh.filter(~plain))
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        # Only the pieces at hand are hashed. A table of the known ones takes many times their size.
+        asked = pieces.dictionary_encode()
+        places = pc.index_in(self._known, asked.dictionary)
+        recalled, met = self._known_ids.filter(places.is_valid()), places.drop_null().to_numpy()
+        is_new = np.ones(len(asked.dictionary), bool)
+        is_new[met] = False
+        fresh = asked.dictionary.filter(is_new)
+        learned = self._learn(fresh.cast(pa.large_string()))
+        if len(fresh):
+            self._known = pa.chunked_array([*self._known.chunks, fresh])
+            self._known_ids = pa.chunked_array([*self._known_ids.chunks, learned])
+        order = np.cumsum(is_new) - 1
+        order[met] = len(fresh) + np.arange(len(met))
+        return pa.concat_arrays([learned, *recalled.chunks]).take(order[asked.indices.to_numpy()])
+
+    def _learn(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of pieces that are not remembered."""
+        plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(plain), self._encoded(pieces.filter(~plain))
         runs = (words.slice(at, PIECES_AT_ONCE) for at in range(0, len(words), PIECES_AT_ONCE))
         places = np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1
-        learned = pa.concat_arrays([others, *map(self._merged, runs)]).take(places)
-        self._known = merged.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids[:held], learned])
-        return self._known_ids.take(merged.indices[held:])
+        return pa.concat_arrays([others, *map(self._merged, runs)]).take(places)
 
     def _encoded(self, texts: pa.Array) -> pa.Array:
         """The packed ids of any texts, by the whole tokenizer."""
